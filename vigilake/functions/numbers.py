@@ -1,4 +1,4 @@
-"""Exact arithmetic on counts."""
+"""Exact arithmetic on counts, and numbers that stand for values."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,16 @@ def percentage(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, floor_div(part * 20_000 + whole, whole * 2) / 100)
 
 
+def row_hash(seed: int, *values: Column) -> Column:
+    """A 64-bit hash. Spark's own passes over nulls, so that it cannot tell which value was null."""
+    return F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values))
+
+
+def fingerprint(*values: Column) -> Column:
+    """128 bits that stand for the values: among a trillion different rows, a clash has a chance of 10**-14."""
+    return F.struct(row_hash(1, *values).alias("high"), row_hash(2, *values).alias("low"))
+
+
 def commonest(value: str, count: str) -> Column:
     """Aggregate: the value with the highest count, ties going to the smallest value."""
     return F.min(F.struct((-F.col(count)).alias("rarity"), F.col(value)))[value]

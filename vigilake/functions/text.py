@@ -10,7 +10,8 @@ _VISIBLE_CHARACTER = r"[^\p{IsWhite_Space}\x1c-\x1f]"
 
 def is_blank(text: Column) -> Column:
     """True for null, empty and white-space-only text, Unicode white space included."""
-    return text.isNull() | ~text.rlike(_VISIBLE_CHARACTER)
+    # Nearly every value begins with a visible ASCII character, which a comparison sees sooner than a pattern.
+    return text.isNull() | ~(text.between("!", "~") | text.rlike(_VISIBLE_CHARACTER))
 
 
 def is_filled(text: Column) -> Column:

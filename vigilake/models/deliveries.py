@@ -38,11 +38,10 @@ class DeliveryHabits:
         """Learn from the zones as earlier runs left them."""
         term_counts = materialize(processed.groupBy("study_id", _term().alias("term")).agg(F.count("*").alias("seen")))
 
-        history = both_zones(processed, quarantine).withColumn("valid", F.col("zone") == PROCESSED)
-        own_measures = _own_measures()
+        history = _measured(both_zones(processed, quarantine), valid=F.col("zone") == PROCESSED)
         habits = history.groupBy("study_id").agg(
             F.count("*").alias("past_records"),
-            *(_moments(measure, F.lit(1)).alias(name) for name, measure in own_measures.items()),
+            *(_moments(F.col(name), F.lit(1)).alias(name) for name in MEASURES if name != "terms"),
         )
         # A past record is scored against the others alone, just as a new one will be.
         term_habits = term_counts.groupBy("study_id").agg(
@@ -105,11 +104,11 @@ class DeliveryHabits:
 
     def _parts(self, records: DataFrame) -> DataFrame:
         """For each file and study: the volume score, and each measure's summed deviations from the habit."""
-        rows = records.withColumns({"valid": is_valid(), "term": _term()})
-        rows = rows.join(self.term_counts, ["study_id", "term"], "left")
-        measures = {**_own_measures(), "terms": F.when(F.col("valid"), _rarity(F.coalesce("seen", F.lit(0))))}
         parts = (
-            rows.withColumns(measures)
+            _measured(records, is_valid())
+            .withColumn("term", _term())
+            .join(self.term_counts, ["study_id", "term"], "left")
+            .withColumn("terms", F.when(F.col("valid"), _rarity(F.zeroifnull("seen"))))
             .groupBy("file_id", "study_id")
             .agg(
                 F.min("landed_at").alias("landed_at"),
@@ -134,14 +133,17 @@ class DeliveryHabits:
         )
 
 
-def _own_measures() -> dict[str, Column]:
-    """The measures that need nothing but the record and whether it is `valid`."""
-    valid, lag = F.col("valid"), reporting_lag()
-    return {
-        "rejections": (~valid).cast("double"),
-        "severity": F.when(valid, severity_rank().cast("double")),
-        "lag": F.when(valid, F.log1p(F.when(lag > _LONGEST_LAG_DAYS, _LONGEST_LAG_DAYS).otherwise(lag))),
-    }
+def _measured(records: DataFrame, valid: Column) -> DataFrame:
+    """Add `valid` and the measures that need nothing but the record itself."""
+    is_accepted, days = F.col("valid"), F.col("days")
+    capped_days = F.when(days > _LONGEST_LAG_DAYS, _LONGEST_LAG_DAYS).otherwise(days)
+    return records.withColumns({"valid": valid, "days": reporting_lag()}).withColumns(
+        {
+            "rejections": (~is_accepted).cast("double"),
+            "severity": F.when(is_accepted, severity_rank().cast("double")),
+            "lag": F.when(is_accepted, F.log1p(capped_days)),
+        }
+    )
 
 
 def _term() -> Column:

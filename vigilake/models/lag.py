@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vigilake.operators.safety import lags_at_positions, with_lag
 from vigilake.operators.skew import lookup
-from vigilake.sources.scratch import materialize
+from vigilake.sources.scratch import checkpointed, materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,10 +39,10 @@ class LagModel:
             "median": count / 2,
             "high": count / 2 + margin,
         }
-        medians = materialize(lags_at_positions(histogram, keys, positions))
+        medians = checkpointed(lags_at_positions(histogram, keys, positions))
         usual = medians.where(F.col("study_id").isNull()).select("severity", F.col("median").alias("usual"))
         days = F.greatest("low", F.least("usual", "high")).cast("double")
-        return cls(lookup(medians, usual, ["severity"]).select(*keys, days.alias("days")))
+        return cls(materialize(lookup(medians, usual, ["severity"]).select(*keys, days.alias("days"))))
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add `expected_days`. Unseen studies and severities get a value too."""

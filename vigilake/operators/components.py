@@ -4,18 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.operators.skew import lookup
-from vigilake.sources.scratch import materialize
+from vigilake.sources.scratch import checkpointed, materialize
 
 EDGES_PER_CHUNK = 2_000_000
 
 
 def cluster_by_shared_keys(rows: DataFrame, keys: Column) -> DataFrame:
-    """Add `cluster`, which is equal for rows that are connected through shared keys.
+    """Add `cluster`, which is equal for rows that are connected through shared keys, and `linked`.
 
-    `keys` gives an array for each row. `cluster` is null for a row that shares none. The rows with
-    one key are each linked to the first of them, so a key costs as many links as it has rows.
+    `keys` gives an array for each row; a row that shares none is not linked and stands alone. The
+    rows with one key are each tied to the first of them, so a key costs as many links as it has rows.
     """
-    nodes = materialize(rows.withColumn("node", F.monotonically_increasing_id()))
+    nodes = checkpointed(rows.withColumn("node", F.monotonically_increasing_id()))
     holders = nodes.select("node", F.explode(keys).alias("key"))
     hubs = (
         holders.groupBy("key")
@@ -23,7 +23,12 @@ def cluster_by_shared_keys(rows: DataFrame, keys: Column) -> DataFrame:
         .where(F.col("holders") > 1)
     )
     links = lookup(holders, hubs, ["key"], "inner").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    return nodes.join(connected_components(links), "node", "left").drop("node")
+    alone = F.struct(F.lit(-1).alias("depth"), F.col("node").alias("root"))
+    return (
+        nodes.join(connected_components(links), "node", "left")
+        .withColumns({"linked": F.col("cluster").isNotNull(), "cluster": F.coalesce("cluster", alone)})
+        .drop("node")
+    )
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilake.functions.numbers import fingerprint
 from vigilake.operators.components import cluster_by_shared_keys
 from vigilake.operators.skew import Series, lookup, smallest, total
 from vigilake.schema import FIELDS, PROCESSED_COLUMNS, SUBJECT_KEY
@@ -45,21 +46,19 @@ def without_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
 def resent_files(records: DataFrame) -> DataFrame:
     """The files that hold the same records as an earlier one, each as often, in whatever order.
 
-    Files are compared by the sum of their records' SHA-256 digests, 180 bits of each. A sum can be
-    built up in parts, so no file is ever gathered or sorted.
+    Files are compared by the sum of their records' fingerprints. A sum can be built up in parts, so
+    no file is ever gathered or sorted.
     """
-    digest = F.sha2(F.to_json(F.array(*FIELDS)), 256)
-    words = (F.conv(F.substring("digest", start, 15), 16, 10).cast("long") for start in (1, 16, 31))
-    files = (
-        records.select("file_id", "landed_at", digest.alias("digest"))
+    sums = (F.sum(F.col("record")[half].cast("decimal(28, 0)")) for half in ("high", "low"))
+    files = materialize(
+        records.select("file_id", "landed_at", fingerprint(*map(F.col, FIELDS)).alias("record"))
         .groupBy("file_id")
         .agg(
             F.min("landed_at").alias("landed_at"),
             F.count("*").alias("record_count"),
-            F.array(*(F.sum(word.cast("decimal(28, 0)")) for word in words)).alias("fingerprint"),
+            F.array(*sums).alias("fingerprint"),
         )
     )
-    files = materialize(files)
     content = ["record_count", "fingerprint"]
     originals = files.groupBy(*content).agg(
         F.min_by("file_id", F.struct("landed_at", "file_id")).alias("original_file_id")
@@ -76,17 +75,15 @@ def report_clusters(processed: DataFrame) -> DataFrame:
 
     Clusters are numbered within each subject, in the order of their smallest records.
     """
-    keys = F.array(*(F.struct(*SUBJECT_KEY, _all_but(name, REPORT_DETAILS).alias("rest")) for name in REPORT_DETAILS))
-    members = materialize(
-        cluster_by_shared_keys(processed.select(*FIELDS).distinct(), keys).where(F.col("cluster").isNotNull())
-    )
+    keys = F.array(*(fingerprint(*_all_but(name, FIELDS)) for name in REPORT_DETAILS))
+    members = materialize(cluster_by_shared_keys(processed.select(*FIELDS).distinct(), keys).where("linked"))
     clusters = members.groupBy(*SUBJECT_KEY, "cluster").agg(
         F.min(F.struct(*REPORT_DETAILS)).alias("smallest"), F.count("*").alias("cluster_size")
     )
     numbered = (
         Series.of(clusters, SUBJECT_KEY, ["smallest"])
         .before(earlier=total(F.lit(1)))
-        .rows.select("cluster", (F.col("earlier") + 1).cast("int").alias("cluster_no"), "cluster_size")
+        .rows.select("cluster", (F.zeroifnull("earlier") + 1).cast("int").alias("cluster_no"), "cluster_size")
     )
     return lookup(members, numbered, ["cluster"], "inner").select(*FIELDS, "cluster_no", "cluster_size")
 
@@ -98,18 +95,11 @@ def resubmissions(quarantine: DataFrame, processed: DataFrame) -> DataFrame:
     Rows that share five fields form a timeline, and each quarantined row looks ahead along it, so
     the work grows with the rows and not with the pairs of them.
     """
-    asked = _five_field_views(quarantine.select(*PROCESSED_COLUMNS).distinct())
-    asked = asked.where(F.array_size(F.array_compact("rest.values")) == len(FIELDS) - 1)
-    # Hashes only narrow the search; what follows compares the values themselves.
-    wanted = materialize(asked.select(F.xxhash64("rest").alias("hash")).distinct())
-    offered = materialize(
-        _five_field_views(processed)
-        .join(wanted, F.xxhash64("rest") == F.col("hash"), "left_semi")
-        .select("rest", "value", "time")
-        .distinct()
-    )
+    # Hashes only narrow the search; the timelines compare the values themselves.
+    wanted = materialize(_five_field_views(quarantine).select("hash").distinct())
+    offered = materialize(_five_field_views(processed).join(wanted, "hash", "left_semi").drop("row").distinct())
+    asked = lookup(_five_field_views(quarantine), offered.select("hash").distinct(), ["hash"], "left_semi").distinct()
     last_seen = offered.groupBy("rest", "value").agg(F.max("time").alias("last_seen"))
-    asked = lookup(asked, offered.select("rest").distinct(), ["rest"], "left_semi")
     timeline = lookup(offered.unionByName(asked, allowMissingColumns=True), last_seen, ["rest", "value"])
 
     is_offer, time = F.col("row").isNull(), F.col("time")
@@ -137,17 +127,19 @@ def resubmissions(quarantine: DataFrame, processed: DataFrame) -> DataFrame:
     return lookup(quarantine.select(*PROCESSED_COLUMNS), matches, PROCESSED_COLUMNS, "inner")
 
 
-def _all_but(left_out: str, names: Sequence[str]) -> Column:
-    """A key that two records share if they agree in all the named fields except perhaps one."""
-    values = F.array(*(name for name in names if name != left_out))
-    return F.struct(F.lit(names.index(left_out)).alias("left_out"), values.alias("values"))
+def _all_but(left_out: str, names: Sequence[str]) -> list[Column]:
+    """What two records have in common if they agree in all the named fields except perhaps one."""
+    return [F.lit(left_out), *(F.col(name) for name in names if name != left_out)]
 
 
 def _five_field_views(rows: DataFrame) -> DataFrame:
-    """Each row six times: with the `value` of one field, and the other five as `rest`."""
-    views = (F.struct(_all_but(name, FIELDS).alias("rest"), F.col(name).alias("value")) for name in FIELDS)
-    return rows.select(
+    """Each row six times: with the `value` of one field, the other five as `rest`, and a `hash` of those."""
+    hashes = F.array(*(F.xxhash64(*_all_but(name, FIELDS)) for name in FIELDS))
+    left_out = F.col("left_out")
+    return rows.select("*", F.posexplode(hashes).alias("left_out", "hash")).select(
         F.struct(*PROCESSED_COLUMNS).alias("row"),
         F.col("ingestion_timestamp").alias("time"),
-        F.inline(F.array(*views)),
+        F.array(*FIELDS)[left_out].alias("value"),
+        F.array(*(F.when(left_out != index, F.col(name)) for index, name in enumerate(FIELDS))).alias("rest"),
+        "hash",
     )

@@ -10,10 +10,10 @@ from vigilake.schema import SUBJECT_KEY
 _MERGE_GROUPS = 256
 
 
-def distinct_subjects(processed: DataFrame, precision: int = 14) -> DataFrame:
+def distinct_subjects(processed: DataFrame, precision: int = 13) -> DataFrame:
     """Subjects with events for each study and month, for each study, and overall.
 
-    The sketches have 2**precision registers; 14 gives a standard error of 0.8%. The coarser levels
+    The sketches have 2**precision registers; 13 gives a standard error of 1.2%. The coarser levels
     merge the finer sketches and do not read the records again.
     """
     months = processed.groupBy("study_id", utc_month("ingestion_timestamp").alias("ingestion_month")).agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilake.functions.numbers import ceil_div, commonest
+from vigilake.functions.numbers import ceil_div, commonest, row_hash
 from vigilake.functions.rules import format_rules, is_valid
 from vigilake.functions.severity import reads_as_high_severity
 from vigilake.functions.text import ascii_upper, shape
@@ -85,8 +85,7 @@ def review_sample(quarantine: DataFrame, one_in: int = 50, at_least: int = 5, se
     """
     columns = quarantine.columns
     copies = quarantine.groupBy(*columns).agg(F.count("*").alias("copies"))
-    # The hash passes over nulls, so their places go into it separately.
-    lot = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns), "copy")
+    lot = row_hash(seed, F.col("copy"), *map(F.col, columns))
     lots = (
         repeat_rows(copies, "copies", number_as="copy")
         .withColumn("lot", lot)

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilake.sources.scratch import materialize
+from vigilake.sources.scratch import checkpointed, materialize
 
 _COPIES_PER_BLOCK = 50_000
 
@@ -18,8 +18,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     which is not so when the table has just been aggregated by the same columns. Joining on a
     struct of the keys gives the table that shuffle. A small table is broadcast as usual.
     """
-    key = F.struct(*keys)
-    return rows.withColumn("_key", key).join(table.withColumn("_key", key).drop(*keys), "_key", how).drop("_key")
+    key, found = F.struct(*keys), F.col("_key")
+    entries = table.withColumn("_key", key).drop(*keys)
+    if how == "inner":
+        # In a true inner join, Spark may broadcast `rows` on the strength of a size estimate that is far too low.
+        return rows.join(entries, key == found, "left").where(key.eqNullSafe(found)).drop("_key")
+    return rows.join(entries, key == found, how).drop("_key")
 
 
 def repeat_rows(rows: DataFrame, copies: str, number_as: str) -> DataFrame:
@@ -40,7 +44,7 @@ def repeat_rows(rows: DataFrame, copies: str, number_as: str) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class Fold:
-    """An aggregate that can be computed for parts of a series and then put together."""
+    """An aggregate that can be computed for parts of a series and then put together; null without values."""
 
     value: Column
     aggregate: Callable[[Column], Column]
@@ -48,8 +52,8 @@ class Fold:
 
 
 def total(value: Column) -> Fold:
-    """The sum of the values, 0 if there are none."""
-    return Fold(value, F.sum, lambda near, far: F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0)))
+    """The sum of the values that are not null."""
+    return Fold(value, F.sum, lambda near, far: F.coalesce(near + far, near, far))
 
 
 def largest(value: Column) -> Fold:
@@ -73,12 +77,13 @@ class Series:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    split_keys: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
         """Slice rows whose `order` columns, ascending, tell all rows of a key apart."""
-        ranges = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-        return cls(materialize(ranges), keys, order)
+        sliced = checkpointed(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+        return cls(sliced, keys, order, _split_keys(sliced, keys))
 
     @property
     def rows(self) -> DataFrame:
@@ -100,10 +105,18 @@ class Series:
 
         part = [*self.keys, "_slice"]
         passed_rows, passed_slices = passed(part, self.order), passed(self.keys, ["_slice"])
-        totals = self.sliced.groupBy(*part).agg(
-            *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
+        within = self.sliced.withColumns(
+            {name: fold.aggregate(fold.value).over(passed_rows) for name, fold in folds.items()}
+        )
+        if self.split_keys is None:
+            return replace(self, sliced=within)
+
+        # A cut runs through at most one key, so both broadcasts have fewer rows than there are shuffle partitions.
+        totals = (
+            lookup(self.sliced, F.broadcast(self.split_keys), self.keys, "left_semi")
+            .groupBy(*part)
+            .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
         )
-        # A cut between two slices runs through at most one key, so this has fewer rows than there are slices.
         carried = totals.select(
             *part,
             F.count("*").over(passed_slices).alias("_passed"),
@@ -111,10 +124,17 @@ class Series:
                 *(fold.aggregate(F.col(name)).over(passed_slices).alias(name) for name, fold in folds.items())
             ).alias("_carried"),
         ).where(F.col("_passed") > 0)
-        within = self.sliced.withColumns(
-            {name: fold.aggregate(fold.value).over(passed_rows) for name, fold in folds.items()}
-        )
         whole = lookup(within, F.broadcast(carried), part).withColumns(
             {name: fold.combine(F.col(name), F.col("_carried")[name]) for name, fold in folds.items()}
         )
         return replace(self, sliced=whole.drop("_passed", "_carried"))
+
+
+def _split_keys(sliced: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys, if there are any, whose rows lie in several slices. Only a slice's first and last key can."""
+    if sliced.rdd.getNumPartitions() <= 1:
+        return None
+    key = F.struct(*keys)
+    outermost = sliced.groupBy("_slice").agg(F.array_distinct(F.array(F.min(key), F.max(key))).alias("outermost"))
+    split = materialize(outermost.select(F.inline("outermost")).groupBy(*keys).count().where(F.col("count") > 1))
+    return None if split.isEmpty() else split

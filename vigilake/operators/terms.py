@@ -10,7 +10,7 @@ from vigilake.functions.text import spelling
 from vigilake.operators.components import cluster_by_shared_keys
 from vigilake.operators.skew import lookup
 from vigilake.schema import SUBJECT_KEY
-from vigilake.sources.scratch import materialize
+from vigilake.sources.scratch import checkpointed, materialize
 
 
 def preferred_spellings(processed: DataFrame, min_length: int = 5, max_length: int = 60) -> DataFrame:
@@ -26,7 +26,7 @@ def preferred_spellings(processed: DataFrame, min_length: int = 5, max_length: i
     keys = F.when(F.length(text).between(min_length, max_length), _single_edit_keys(text))
     members = cluster_by_shared_keys(spellings, keys)
     clusters = (
-        members.where(F.col("cluster").isNotNull())
+        members.where("linked")
         .groupBy("cluster")
         .agg(commonest("spelling", "record_count").alias("preferred"), F.count("*").alias("size"))
     )
@@ -62,7 +62,7 @@ def frequent_term_sets(processed: DataFrame, min_subjects: int = 10, one_in: int
     same `rest` of terms that could still extend it. MLlib's FP-growth is not used because its tree
     is as deep as the longest list of terms, and one placeholder subject overflows the stack.
     """
-    has_term = materialize(processed.select(*SUBJECT_KEY, F.col("adverse_event").alias("term")).distinct())
+    has_term = checkpointed(processed.select(*SUBJECT_KEY, F.col("adverse_event").alias("term")).distinct())
     all_subjects = has_term.select(*SUBJECT_KEY).distinct().count()
     threshold = max(min_subjects, -(-all_subjects // one_in))
 
@@ -76,7 +76,7 @@ def frequent_term_sets(processed: DataFrame, min_subjects: int = 10, one_in: int
     )
     found = []
     while True:
-        holders = materialize(_extended(holders))
+        holders = checkpointed(_extended(holders))
         frequent = materialize(
             holders.select("terms", "subjects", F.explode("rest").alias("term"))
             .groupBy("terms", "term")

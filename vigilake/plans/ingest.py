@@ -11,17 +11,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.functions.rules import Rules
-from vigilake.operators.validation import accepted, rejected, validate, validity_counts
+from vigilake.functions.rules import Rules, is_valid
+from vigilake.operators.validation import counts_per_file, failing
 from vigilake.schema import PROCESSED_COLUMNS, QUARANTINE_COLUMNS
 from vigilake.sources.deliveries import BAD_HEADER, Deliveries, from_folder
-from vigilake.sources.scratch import cached, materialize
-from vigilake.sources.stored import new_run_id
+from vigilake.sources.scratch import cached
+from vigilake.sources.stored import StoredTable, new_run_id
 from vigilake.sources.zones import Zones
 
 log = logging.getLogger(__name__)
 
 _FILES_NAMED_IN_LOG = 100
+_FILE_COUNTS = ("valid_records", "invalid_records")
 
 
 @dataclass(frozen=True)
@@ -71,18 +72,17 @@ def ingest(
     run_id = run_id or new_run_id()
     started = zones.start_time(run_id)
     records = deliveries.records(approved_columns)
-    records = records.withColumn("ingestion_timestamp", F.lit(started) if stamp is None else stamp).drop("landed_at")
+    records = records.withColumn("ingestion_timestamp", F.lit(started) if stamp is None else stamp)
 
     report_bad_headers(deliveries, zones, run_id)
-    with cached(validate(records, rules)) as validated:
-        per_file = materialize(validated.groupBy("file_id").agg(*_counts()))
-        counts = count_and_log(validated, run_id)
-        if counts.total:
+    # Parsing costs more than validating, so it is the parsed records that are kept for both writes.
+    with cached(records.select(*PROCESSED_COLUMNS, *approved_columns)) as parsed:
+        if parsed.count():
             zones.note_start(run_id, started)
-        _store(validated, counts, zones, run_id, approved_columns)
+        counts = route(parsed, zones, run_id, rules, approved_columns)
 
-    files = deliveries.files.join(per_file.drop("total_records"), "file_id", "left")
-    return IngestResult(run_id, zones, counts, files.fillna(0, ["valid_records", "invalid_records"]))
+    per_file = counts_per_file(records, rules).select("file_id", *_FILE_COUNTS)
+    return IngestResult(run_id, zones, counts, deliveries.files.join(per_file, "file_id", "left").fillna(0, _FILE_COUNTS))
 
 
 def route(
@@ -94,20 +94,19 @@ def route(
 ) -> RunCounts:
     """Ingest records that are already split into the six fields and have an ingestion_timestamp."""
     run_id = run_id or new_run_id()
-    with cached(validate(records.select(*PROCESSED_COLUMNS, *approved_columns), rules)) as validated:
-        counts = count_and_log(validated, run_id)
-        _store(validated, counts, zones, run_id, approved_columns)
-    return counts
+    invalid = quarantine_rejects(records, zones, run_id, rules)
+    valid_records = records.where(is_valid(rules)).select(*PROCESSED_COLUMNS, *approved_columns)
+    valid = _append_any(zones.processed, valid_records, run_id)
+    if valid or invalid:
+        log.info("Run %s: %d records, %d valid, %d invalid", run_id, valid + invalid, valid, invalid)
+    else:
+        log.warning("Run %s found no records and wrote none", run_id)
+    return RunCounts(valid + invalid, valid, invalid)
 
 
-def count_and_log(validated: DataFrame, run_id: str) -> RunCounts:
-    """Count a run's validated records and put the counts in the log."""
-    counts = RunCounts(*validated.agg(*_counts()).first())
-    if counts.total:
-        log.info("Run %s: %d records, %d valid, %d invalid", run_id, counts.total, counts.valid, counts.invalid)
-    else:
-        log.warning("Run %s found no records and writes none", run_id)
-    return counts
+def quarantine_rejects(records: DataFrame, zones: Zones, run_id: str, rules: Rules | None = None) -> int:
+    """Append a run's invalid records, with their reasons, to the quarantine zone, and return their number."""
+    return _append_any(zones.quarantine, failing(records, rules).select(*QUARANTINE_COLUMNS), run_id)
 
 
 def report_bad_headers(deliveries: Deliveries, zones: Zones, run_id: str) -> None:
@@ -123,17 +122,6 @@ def report_bad_headers(deliveries: Deliveries, zones: Zones, run_id: str) -> Non
         log.warning("Run %s lists all its files with a bad header in %s", run_id, zones.rejected_files.root.path)
 
 
-def quarantine_rejects(validated: DataFrame, counts: RunCounts, zones: Zones, run_id: str) -> None:
-    """Append a run's invalid records, if there are any, to the quarantine zone."""
-    if counts.invalid:
-        zones.quarantine.append(rejected(validated).select(*QUARANTINE_COLUMNS), run_id)
-
-
-def _store(validated: DataFrame, counts: RunCounts, zones: Zones, run_id: str, approved_columns: Sequence[str]) -> None:
-    quarantine_rejects(validated, counts, zones, run_id)
-    if counts.valid:
-        zones.processed.append(accepted(validated).select(*PROCESSED_COLUMNS, *approved_columns), run_id)
-
-
-def _counts() -> Sequence[Column]:
-    return validity_counts(F.col("validation_error").isNull())
+def _append_any(zone: StoredTable, rows: DataFrame, run_id: str) -> int:
+    """Append unless there is nothing to, which would leave an empty file."""
+    return 0 if rows.isEmpty() else zone.append(rows, run_id)

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from vigilake.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """This application's folder under `spark.checkpoint.dir`.
@@ -32,9 +35,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     file_system, path = folder.hadoop()
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _made_in_scope.get([]).append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the folders that `new_folder` makes within the block as it ends, for jobs that run for months."""
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            file_system, path = folder.hadoop()
+            file_system.cancelDeleteOnExit(path)
+            file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from a table in the shared folder.
 
@@ -47,6 +66,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but quicker for many rows and without telling the optimizer their size."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for several actions. Lost blocks are computed again."""

@@ -7,7 +7,7 @@ an empty marker file publishes it. A table has one writer at a time.
     <root>/...                             the rows, until the first edition takes their place
     <root>/_editions/edition=<name>/...    the rows of one edition
     <root>/_journal/editions/<name>        marks a published edition
-    <root>/_journal/appends/<run id>/...   marks where an append began, and that it finished
+    <root>/_journal/appends/<run id>/...   marks where an append began, and with how many rows it finished
 """
 
 import re
@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +24,7 @@ from vigilake.sources.folders import Folder
 
 _RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 _ORIGINAL = "original"
-_FINISHED = "finished"
+_FINISHED = "finished-with-"
 
 
 def new_run_id() -> str:
@@ -99,7 +99,7 @@ class StoredTable(_EditionedTable):
 
     def read_appended(self, run_id: str) -> DataFrame:
         """The rows that one run has appended. Only that run's files are opened."""
-        begun_in = [name for name in self._marks_of(run_id).names() if name != _FINISHED]
+        begun_in = [name for name in self._marks_of(run_id).names() if not name.startswith(_FINISHED)]
         parts = [self._read(self._folder_of(name), pathGlobFilter=f"{run_id}.part-*") for name in begun_in]
         return reduce(DataFrame.union, parts) if parts else self._no_rows()
 
@@ -114,20 +114,26 @@ class StoredTable(_EditionedTable):
             return self
         return self.widened(self.spark.read.parquet(self.folder().path, mergeSchema=True).schema)
 
-    def append(self, rows: DataFrame, run_id: str) -> None:
-        """Add a run's rows once. After an interrupted attempt, only the missing ones are written."""
+    def append(self, rows: DataFrame, run_id: str) -> int:
+        """Add a run's rows once, and return their number. After an interruption only the missing ones are written."""
         marks = self._marks_of(run_id)
         earlier_marks = marks.names()
-        if _FINISHED in earlier_marks:
-            return
+        for name in earlier_marks:
+            if name.startswith(_FINISHED):
+                return int(name.removeprefix(_FINISHED))
+
+        count = 0
         if earlier_marks:
             stored = self.widened(rows.schema).read_appended(run_id).select(*rows.columns)
-            if not stored.isEmpty():
+            if count := stored.count():
                 rows = rows.exceptAll(stored)
-        edition = self._current_edition()
+
+        edition, written = self._current_edition(), Observation()
         marks.mark(edition)
-        self._write(self._balanced(rows), self._folder_of(edition), run_id)
-        marks.mark(_FINISHED)
+        self._write(self._balanced(rows).observe(written, F.count("*").alias("rows")), self._folder_of(edition), run_id)
+        count += written.get["rows"]
+        marks.mark(f"{_FINISHED}{count}")
+        return count
 
     def replace(
         self, rows: DataFrame, run_id: str, accept: Callable[[DataFrame], bool] | None = None

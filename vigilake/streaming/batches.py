@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vigilake.sources.scratch import scratch_scope
 from vigilake.sources.stored import StoredTable, new_run_id
 
 
@@ -35,7 +36,8 @@ def start_stream(
     def on_batch(rows: DataFrame, number: int) -> None:
         # The query's id lives in its checkpoint, so a fresh checkpoint never repeats an old run id.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Batch(rows, number, f"{query_id}-{number}"))
+        with scratch_scope():
+            handle(Batch(rows, number, f"{query_id}-{number}"))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)

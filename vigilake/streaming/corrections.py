@@ -8,22 +8,24 @@ from vigilake.operators.corrections import applicable, record_status, winning_fi
 from vigilake.operators.duplicates import records_among
 from vigilake.operators.skew import lookup
 from vigilake.schema import FIELDS, RECORD_DDL
-from vigilake.sources.scratch import cached
+from vigilake.sources.stored import StoredTable
+from vigilake.sources.tables import TABLE_SCHEMAS
 from vigilake.streaming.batches import Batch, UpdateTable, start_stream
 
 
 class CorrectionStatus:
     """Whether the corrections so far resolve each quarantined record. A later one can open it again.
 
-    The state store holds the ids seen and each record's winning fixes. It grows with the
-    corrections, as any of them may be overruled or repeated at any time; on a cluster, use the
-    RocksDB state store, which keeps it on disk.
+    A correction may be overruled or repeated after any delay, so none can ever be forgotten. They
+    are kept in a table and not in the executors' state stores, and a batch works out afresh only
+    the records that it touches.
     """
 
     SCHEMA = f"{RECORD_DDL}, corrections bigint, last_corrected_at timestamp, remaining_error string, status string"
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = UpdateTable(spark, f"{path}/table", self.SCHEMA, keys=FIELDS)
+        self.received = StoredTable(spark, f"{path}/received", TABLE_SCHEMAS["quarantine_corrections"])
         self._checkpoint = f"{path}/checkpoint"
 
     def follow(
@@ -31,15 +33,15 @@ class CorrectionStatus:
     ) -> StreamingQuery:
         """Start or resume applying a stream of corrections to the records in `quarantine`."""
 
-        def store(batch: Batch) -> None:
-            with cached(batch.rows) as fixes:
-                # Counting updates the state once, and shows the optimizer whether the batch can be broadcast.
-                if fixes.count():
-                    of_known_records = lookup(records_among(fixes, quarantine), fixes, FIELDS, "inner")
-                    self.table.update(batch, record_status(of_known_records, rules))
+        def apply(batch: Batch) -> None:
+            if not self.received.append(batch.rows.distinct(), batch.run_id):
+                return
+            named = self.received.read_appended(batch.run_id).select(*FIELDS).distinct()
+            so_far = lookup(self.received.read(), named, FIELDS, "left_semi").distinct()
+            fixes = lookup(winning_fixes(so_far), records_among(named, quarantine), FIELDS, "inner")
+            self.table.update(batch, record_status(fixes, rules))
 
-        fixes_so_far = winning_fixes(applicable(corrections).dropDuplicates(["correction_id"]))
-        return start_stream(fixes_so_far, store, self._checkpoint, interval, output_mode="update")
+        return start_stream(applicable(corrections), apply, self._checkpoint, interval)
 
     def read(self) -> DataFrame:
         """One row for each quarantined record that has a correction."""
