@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vigilake.functions.text import ascii_upper
 from vigilake.schema import HIGH_SEVERITIES, SEVERITIES
 
 
@@ -23,5 +24,5 @@ def is_high_severity() -> Column:
 
 def reads_as_high_severity() -> Column:
     """Like `is_high_severity`, whatever the case, padding and punctuation."""
-    letters = F.upper(F.regexp_replace("severity", "[^A-Za-z]", ""))
+    letters = ascii_upper(F.regexp_replace("severity", "[^A-Za-z]", ""))
     return letters.isin(*(name.replace("_", "") for name in HIGH_SEVERITIES))

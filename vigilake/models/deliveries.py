@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from vigilake.functions.dates import reporting_lag
 from vigilake.functions.rules import is_valid
 from vigilake.functions.severity import severity_rank
-from vigilake.functions.text import spelling
 from vigilake.operators.skew import lookup
 from vigilake.schema import PROCESSED
 from vigilake.sources.scratch import materialize
@@ -147,7 +146,7 @@ def _measured(records: DataFrame, valid: Column) -> DataFrame:
 
 
 def _term() -> Column:
-    return F.xxhash64(spelling(F.col("adverse_event")))
+    return F.xxhash64(F.lower(F.trim("adverse_event")))
 
 
 def _rarity(seen: Column) -> Column:

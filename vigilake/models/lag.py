@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.operators.safety import lags_at_positions, with_lag
 from vigilake.operators.skew import lookup
+from vigilake.operators.timeliness import lag_histogram, lags_at_positions
 from vigilake.sources.scratch import checkpointed, materialize
 
 
@@ -26,12 +26,9 @@ class LagModel:
         """Learn from first reports: lags beyond `longest_days` come from follow-ups and placeholder dates."""
         keys, count = ["severity", "study_id"], F.col("event_count")
         histogram = (
-            with_lag(processed)
-            .where(F.col("lag").between(0, longest_days))
-            .groupBy(*keys, "lag")
-            .count()
+            lag_histogram(processed, keys, counted=F.col("lag").between(0, longest_days))
             .groupingSets([[*keys, "lag"], ["severity", "lag"], ["lag"]], *keys, "lag")
-            .agg(F.sum("count").alias("events"))
+            .agg(F.sum("events").alias("events"))
         )
         margin = (F.sqrt(count) * standard_errors + 1) / 2
         positions = {

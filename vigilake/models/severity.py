@@ -62,8 +62,10 @@ class SeverityModel:
     def predict(self, records: DataFrame) -> DataFrame:
         """Add `high_probability`. Null, malformed and unseen values get one too."""
         scored = (
-            records.withColumns({"term": _bare_term(), "lag_band": _lag_band()})
+            records.withColumn("lag_band", _lag_band())
             .join(self.text_shares, "adverse_event", "left")
+            # Only a text that the model has not seen is worth the patterns that find its term.
+            .withColumn("term", F.when(F.col("text_share").isNull(), _bare_term()).otherwise(F.col("adverse_event")))
             .join(self.term_shares, "term", "left")
             .withColumn("high_probability", F.coalesce("text_share", "term_share", F.lit(self.overall_share)))
         )

@@ -1,10 +1,11 @@
 """Cases and their follow-up reports."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.functions.severity import severity_rank
-from vigilake.schema import CASE_KEY, PROCESSED_COLUMNS
+from vigilake.functions.severity import severity_name, severity_rank
+from vigilake.operators.skew import group_by_hash_first
+from vigilake.schema import CASE_KEY, PROCESSED_COLUMNS, SEVERITIES
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
@@ -14,19 +15,35 @@ def merge_versions(current: DataFrame, reports: DataFrame) -> DataFrame:
 
     The latest report_date wins, then the latest ingestion_timestamp, then the worst severity.
     """
-    versions = current.select(*CASE_KEY, _version().alias("before")).unionByName(
-        reports.select(*CASE_KEY, _version().alias("reported")), allowMissingColumns=True
-    )
-    before, reported = F.col("before"), F.col("reported")
-    action = F.when(before.isNull(), INSERTED).when(reported > before, UPDATED).otherwise(UNCHANGED)
+    versions = _versions(current, stored=True).union(_versions(reports, stored=False))
+    action = F.when(~F.col("known"), INSERTED).when(F.col("latest.stored"), UNCHANGED).otherwise(UPDATED)
     return (
-        versions.groupBy(*CASE_KEY)
-        .agg(F.max(before).alias("before"), F.max(reported).alias("reported"))
-        .withColumns({"after": F.greatest(before, reported), "merge_action": action})
-        .select(*CASE_KEY, "after.*", "merge_action")
+        group_by_hash_first(versions, *CASE_KEY)
+        .agg(F.max("version").alias("latest"), F.bool_or("version.stored").alias("known"))
+        .select(*CASE_KEY, "latest.*", action.alias("merge_action"))
         .select(*PROCESSED_COLUMNS, "merge_action")
     )
 
 
-def _version() -> Column:
-    return F.struct("report_date", "ingestion_timestamp", severity_rank().alias("rank"), "severity")
+def conflicting_severities(processed: DataFrame) -> DataFrame:
+    """The cases and report days with more than one of the four severities, where no date says which is right."""
+    return (
+        processed.where(F.col("severity").isin(*SEVERITIES))
+        .withColumn("rank", severity_rank())
+        .groupBy(*CASE_KEY, "report_date")
+        .agg(F.min("rank").alias("mildest"), F.max("rank").alias("worst"), F.count("*").alias("reports"))
+        .where(F.col("mildest") < F.col("worst"))
+        .select(
+            *CASE_KEY,
+            "report_date",
+            severity_name(F.col("mildest")).alias("mildest_severity"),
+            severity_name(F.col("worst")).alias("worst_severity"),
+            "reports",
+        )
+    )
+
+
+def _versions(records: DataFrame, stored: bool) -> DataFrame:
+    """Each record's `version`, in an order in which a stored one beats a report that merely repeats it."""
+    order = ("report_date", "ingestion_timestamp", severity_rank().alias("rank"), "severity")
+    return records.select(*CASE_KEY, F.struct(*order, F.lit(stored).alias("stored")).alias("version"))

@@ -17,7 +17,7 @@ def cluster_by_shared_keys(rows: DataFrame, keys: Column) -> DataFrame:
     """
     nodes = checkpointed(rows.withColumn("node", F.monotonically_increasing_id()))
     holders = nodes.select("node", F.explode(keys).alias("key"))
-    hubs = (
+    hubs = materialize(
         holders.groupBy("key")
         .agg(F.min("node").alias("hub"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)

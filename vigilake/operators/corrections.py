@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.dates import days_between, utc_day
 from vigilake.functions.rules import Rules
-from vigilake.operators.skew import Series, largest, lookup, smallest
+from vigilake.operators.projection import with_columns_once
+from vigilake.operators.skew import Series, group_by_hash_first, largest, lookup, smallest
 from vigilake.operators.validation import validate, zone_name
 from vigilake.schema import FIELDS, QUARANTINE_COLUMNS
 
@@ -19,20 +20,20 @@ def applicable(corrections: DataFrame) -> DataFrame:
 
 
 def winning_fixes(corrections: DataFrame) -> DataFrame:
-    """One row for each corrected record; works on streams too.
+    """One row for each corrected record.
 
     `fixes` holds the latest correction of each field, ties going to the highest correction_id.
     """
     fix = F.struct("corrected_at", "correction_id", "new_value")
     latest = (F.max(F.when(F.col("field_name") == name, fix)).alias(name) for name in FIELDS)
     return (
-        applicable(corrections)
-        .groupBy(*FIELDS)
+        group_by_hash_first(applicable(corrections), *FIELDS)
         .agg(
             F.struct(*latest).alias("fixes"),
             F.count("*").alias("corrections"),
             F.max("corrected_at").alias("last_corrected_at"),
         )
+        .drop("_order")
     )
 
 
@@ -112,4 +113,4 @@ def _mended(records: DataFrame, rules: Rules | None) -> DataFrame:
         fix = F.col("fixes")[name]
         return F.when(fix.isNull(), F.col(name)).otherwise(fix["new_value"])
 
-    return validate(records.withColumns({name: value(name) for name in FIELDS}), rules)
+    return validate(with_columns_once(records, {name: value(name) for name in FIELDS}), rules)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.numbers import fingerprint
 from vigilake.operators.components import cluster_by_shared_keys
-from vigilake.operators.skew import Series, lookup, smallest, total
+from vigilake.operators.sieve import Sieve
+from vigilake.operators.skew import Series, group_by_hash_first, lookup, smallest, total
 from vigilake.schema import FIELDS, PROCESSED_COLUMNS, SUBJECT_KEY
 from vigilake.sources.scratch import materialize
 
@@ -29,18 +30,15 @@ def repeated_records(processed: DataFrame) -> DataFrame:
     )
 
 
-def records_among(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The records of a batch without repeats that also occur in `stored`, each once.
-
-    The stored rows are looked up in the batch and not the other way, so that a batch small
-    enough to broadcast spares the far larger store a shuffle.
-    """
-    return lookup(stored.select(*FIELDS), batch.select(*FIELDS), FIELDS, "left_semi").distinct()
-
-
-def without_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of a batch without repeats whose record does not occur in `stored`."""
-    return lookup(batch, records_among(batch, stored), FIELDS, "left_anti")
+def new_records(batch: DataFrame, stored: DataFrame, *further: Column) -> DataFrame:
+    """The records of a batch that `stored` lacks, each once, with any further aggregates over its copies."""
+    both = batch.unionByName(stored.select(*FIELDS, F.lit(True).alias("stored")), allowMissingColumns=True)
+    return (
+        both.groupBy(*FIELDS)
+        .agg(F.count("stored").alias("stored_copies"), *further)
+        .where(F.col("stored_copies") == 0)
+        .drop("stored_copies")
+    )
 
 
 def resent_files(records: DataFrame) -> DataFrame:
@@ -76,8 +74,8 @@ def report_clusters(processed: DataFrame) -> DataFrame:
     Clusters are numbered within each subject, in the order of their smallest records.
     """
     keys = F.array(*(fingerprint(*_all_but(name, FIELDS)) for name in REPORT_DETAILS))
-    members = materialize(cluster_by_shared_keys(processed.select(*FIELDS).distinct(), keys).where("linked"))
-    clusters = members.groupBy(*SUBJECT_KEY, "cluster").agg(
+    members = materialize(cluster_by_shared_keys(_with_near_copies(processed), keys).where("linked"))
+    clusters = group_by_hash_first(members, *SUBJECT_KEY, "cluster").agg(
         F.min(F.struct(*REPORT_DETAILS)).alias("smallest"), F.count("*").alias("cluster_size")
     )
     numbered = (
@@ -96,9 +94,10 @@ def resubmissions(quarantine: DataFrame, processed: DataFrame) -> DataFrame:
     the work grows with the rows and not with the pairs of them.
     """
     # Hashes only narrow the search; the timelines compare the values themselves.
-    wanted = materialize(_five_field_views(quarantine).select("hash").distinct())
-    offered = materialize(_five_field_views(processed).join(wanted, "hash", "left_semi").drop("row").distinct())
-    asked = lookup(_five_field_views(quarantine), offered.select("hash").distinct(), ["hash"], "left_semi").distinct()
+    questions = _five_field_views(quarantine).where(F.col("nulls") == F.col("value").isNull().cast("int"))
+    answers = materialize(Sieve.of(questions, ["hash"]).sift(_five_field_views(processed).drop("row", "nulls")))
+    asked = materialize(Sieve.of(answers, ["hash"]).sift(questions.drop("nulls")).distinct())
+    offered = lookup(answers, asked.select("hash").distinct(), ["hash"], "left_semi").distinct()
     last_seen = offered.groupBy("rest", "value").agg(F.max("time").alias("last_seen"))
     timeline = lookup(offered.unionByName(asked, allowMissingColumns=True), last_seen, ["rest", "value"])
 
@@ -127,13 +126,28 @@ def resubmissions(quarantine: DataFrame, processed: DataFrame) -> DataFrame:
     return lookup(quarantine.select(*PROCESSED_COLUMNS), matches, PROCESSED_COLUMNS, "inner")
 
 
+def _with_near_copies(processed: DataFrame) -> DataFrame:
+    """The distinct records that are one detail away from another, and a few more.
+
+    Two such records agree wholly in one half of the details, so it is enough to shuffle two hashes for each row.
+    """
+    halves = (F.xxhash64(*SUBJECT_KEY, *half) for half in (REPORT_DETAILS[::2], REPORT_DETAILS[1::2]))
+    views = processed.select(*FIELDS, F.explode(F.array(*halves)).alias("half"))
+    whole = F.xxhash64(*REPORT_DETAILS)
+    varied = views.groupBy("half").agg((F.min(whole) != F.max(whole)).alias("varies")).where("varies")
+    return Sieve.of(materialize(varied), ["half"]).sift(views).select(*FIELDS).distinct()
+
+
 def _all_but(left_out: str, names: Sequence[str]) -> list[Column]:
     """What two records have in common if they agree in all the named fields except perhaps one."""
     return [F.lit(left_out), *(F.col(name) for name in names if name != left_out)]
 
 
 def _five_field_views(rows: DataFrame) -> DataFrame:
-    """Each row six times: with the `value` of one field, the other five as `rest`, and a `hash` of those."""
+    """Each row six times: with the `value` of one field, the other five as `rest`, and a `hash` of those.
+
+    `nulls` counts the null fields among all six.
+    """
     hashes = F.array(*(F.xxhash64(*_all_but(name, FIELDS)) for name in FIELDS))
     left_out = F.col("left_out")
     return rows.select("*", F.posexplode(hashes).alias("left_out", "hash")).select(
@@ -141,5 +155,6 @@ def _five_field_views(rows: DataFrame) -> DataFrame:
         F.col("ingestion_timestamp").alias("time"),
         F.array(*FIELDS)[left_out].alias("value"),
         F.array(*(F.when(left_out != index, F.col(name)) for index, name in enumerate(FIELDS))).alias("rest"),
+        sum(F.col(name).isNull().cast("int") for name in FIELDS).alias("nulls"),
         "hash",
     )

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.functions.dates import utc_month
-from vigilake.operators.safety import with_lag
+from vigilake.functions.dates import reporting_lag, utc_month
 from vigilake.schema import SUBJECT_KEY
 
 _MERGE_GROUPS = 256
@@ -30,12 +29,13 @@ def lag_percentiles(processed: DataFrame, accuracy: int = 1000) -> DataFrame:
     shares = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
     percentiles = F.percentile_approx("lag", list(shares.values()), accuracy)
     return (
-        with_lag(processed)
+        processed.withColumn("lag", reporting_lag())
         .groupBy("severity", utc_month("ingestion_timestamp").alias("ingestion_month"))
         .agg(
-            F.count("*").alias("event_count"),
+            F.count("lag").alias("event_count"),
             *(percentiles[index].alias(name) for index, name in enumerate(shares)),
         )
+        .where(F.col("event_count") > 0)
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.csv import cell_value, cells, is_skipped
 from vigilake.schema import FIELDS
-from vigilake.sources.deliveries import Deliveries
+from vigilake.sources.deliveries import BAD_HEADER, USABLE, Deliveries
 
 
 def header_check(deliveries: Deliveries) -> DataFrame:
@@ -13,6 +13,19 @@ def header_check(deliveries: Deliveries) -> DataFrame:
     return deliveries.files.select("file_id", "status", "missing_columns", "repeated_columns")
 
 
+def header_layouts(deliveries: Deliveries) -> DataFrame:
+    """The different headers of the files with records, and when each was in use."""
+    return (
+        deliveries.files.where(F.col("status").isin(USABLE, BAD_HEADER))
+        .groupBy(F.array_join("header", ",", "").alias("layout"), "status")
+        .agg(
+            F.count("*").alias("file_count"),
+            F.min("landed_at").alias("first_seen"),
+            F.max("landed_at").alias("last_seen"),
+        )
+    )
+
+
 def line_losses(deliveries: Deliveries) -> DataFrame:
     """For each usable file: the lines skipped, the records padded or cut, and the values cut off."""
     # A skipped line has no cells, and so counts as neither short nor long.

@@ -7,6 +7,7 @@ from vigilake.functions.dates import utc_day, utc_month
 from vigilake.functions.numbers import commonest, percentage
 from vigilake.functions.rules import Rules, is_valid
 from vigilake.functions.text import is_blank
+from vigilake.operators.skew import lookup
 from vigilake.operators.validation import validity_counts
 from vigilake.schema import FIELDS, PROCESSED
 from vigilake.sources.zones import both_zones
@@ -56,9 +57,20 @@ def study_scorecard(processed: DataFrame, quarantine: DataFrame) -> DataFrame:
     )
 
 
-def daily_alerts(
-    records: DataFrame, baseline_days: int = 28, factor: int = 2, rules: Rules | None = None
-) -> DataFrame:
+def lookalike_studies(processed: DataFrame) -> DataFrame:
+    """The study ids that differ from another only in case, spacing, punctuation or leading zeros.
+
+    Each has a partition of its own, so a study that is written in two ways is under-reported in both.
+    """
+    bare_id = F.regexp_replace(F.lower(F.regexp_replace("study_id", r"[^\p{L}\p{N}]", "")), r"\A0+", "")
+    studies = processed.groupBy("study_id").agg(F.count("*").alias("record_count")).withColumn("bare_id", bare_id)
+    groups = studies.groupBy("bare_id").agg(
+        commonest("study_id", "record_count").alias("preferred_study_id"), F.count("*").alias("lookalikes")
+    )
+    return lookup(studies, groups.where(F.col("lookalikes") > 1), ["bare_id"], "inner").drop("bare_id")
+
+
+def daily_alerts(records: DataFrame, baseline_days: int = 28, factor: int = 2, rules: Rules | None = None) -> DataFrame:
     """Each day's share of invalid records, with an alert where it exceeds `factor` times that of the days before."""
     days = (
         records.select(utc_day("landed_at").alias("day"), is_valid(rules).alias("valid"))

@@ -7,6 +7,7 @@ from vigilake.functions.numbers import ceil_div, commonest, row_hash
 from vigilake.functions.rules import format_rules, is_valid
 from vigilake.functions.severity import reads_as_high_severity
 from vigilake.functions.text import ascii_upper, shape
+from vigilake.operators.projection import with_columns_once
 from vigilake.operators.skew import lookup, repeat_rows
 from vigilake.schema import FIELDS, PROCESSED, PROCESSED_COLUMNS, QUARANTINE
 from vigilake.sources.zones import both_zones
@@ -36,10 +37,8 @@ def format_repairs(quarantine: DataFrame) -> DataFrame:
         "onset_date": iso_layout("onset_date"),
         "report_date": iso_layout("report_date"),
     }
-    repaired = F.struct(*(repairs.get(name, F.col(name)).alias(name) for name in PROCESSED_COLUMNS))
-    # Behind a generator the repairs are computed once; a projection would be copied into every rule.
-    rows = quarantine.select(F.struct(*FIELDS).alias("original"), F.inline(F.array(repaired)))
-    return rows.where((F.struct(*FIELDS) != F.col("original")) & is_valid()).drop("original")
+    rows = with_columns_once(quarantine.withColumn("original", F.struct(*FIELDS)), repairs)
+    return rows.where((F.struct(*FIELDS) != F.col("original")) & is_valid()).select(*PROCESSED_COLUMNS)
 
 
 def bad_value_shapes(quarantine: DataFrame) -> DataFrame:
@@ -63,16 +62,20 @@ def bad_value_shapes(quarantine: DataFrame) -> DataFrame:
 
 def hidden_high_severity(processed: DataFrame, quarantine: DataFrame) -> DataFrame:
     """For each study, the high-severity events that the safety report misses as they sit in quarantine."""
-    quarantined = F.count_if(F.col("zone") == QUARANTINE)
+
+    def high_in(zone: str) -> Column:
+        return F.sum(F.when((F.col("zone") == zone) & reads_as_high_severity(), F.col("count")).otherwise(0))
+
+    high = F.col("accepted_high") + F.col("quarantined_high")
+    # Counting first leaves one row for each way of writing a severity, and only those need to be read closely.
     return (
         both_zones(processed, quarantine)
-        .where(reads_as_high_severity())
+        .groupBy("study_id", "severity", "zone")
+        .count()
         .groupBy("study_id")
-        .agg(
-            F.count_if(F.col("zone") == PROCESSED).alias("accepted_high"),
-            quarantined.alias("quarantined_high"),
-            (quarantined / F.count("*")).alias("hidden_share"),
-        )
+        .agg(high_in(PROCESSED).alias("accepted_high"), high_in(QUARANTINE).alias("quarantined_high"))
+        .where(high > 0)
+        .withColumn("hidden_share", F.col("quarantined_high") / high)
     )
 
 

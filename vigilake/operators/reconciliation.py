@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 def count_side_by_side(keys: Sequence[str], *further: Column, **states: DataFrame) -> DataFrame:
     """One row for each key in any of the frames, with a count under each frame's name.
 
-    Further aggregates may tell the frames apart by the column `state`. Null is a key like any other.
+    Further aggregates see the columns of all the frames. Null is a key like any other.
     """
     labelled = (rows.withColumn("state", F.lit(name)) for name, rows in states.items())
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)

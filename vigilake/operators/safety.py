@@ -4,30 +4,35 @@ Each one aggregates in steps, from fine groups to coarse ones, so that a large s
 subject is mostly summed up before its rows meet in one task.
 """
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilake.functions.dates import days_between, month_label, real_day, reporting_lag, utc_day
-from vigilake.functions.numbers import ceil_div
+from vigilake.functions.dates import days_between, month_label, real_day, utc_day
 from vigilake.functions.severity import is_high_severity, severity_name, severity_rank
-from vigilake.operators.skew import lookup
-from vigilake.schema import CASE_KEY, SEVERITIES, SUBJECT_KEY
+from vigilake.operators.skew import group_by_hash_first, lookup
+from vigilake.schema import SEVERITIES, SUBJECT_KEY
 from vigilake.sources.scratch import materialize
 
 
 def severity_rollup(processed: DataFrame) -> DataFrame:
     """Events and subjects by study, severity and onset month (level 0), up to the grand total (level 3)."""
-    return (
-        processed.withColumns({"onset_month": F.substring("onset_date", 1, 7), "home_study": F.col("study_id")})
-        .rollup("study_id", "severity", "onset_month")
+    keys = ["study_id", "severity", "onset_month"]
+    within_studies = (
+        processed.withColumn("onset_month", F.substring("onset_date", 1, 7))
+        .groupingSets([keys, keys[:2], keys[:1]], *keys)
         .agg(
-            F.bit_count(F.grouping_id()).alias("rollup_level"),
-            F.count("*").alias("event_count"),
-            F.count_distinct("home_study", "subject_id").alias("subject_count"),
+            F.bit_count(F.grouping_id()).alias("level"),
+            F.count("*").alias("events"),
+            F.count_distinct("subject_id").alias("subjects"),
         )
-        .select("rollup_level", "study_id", "severity", "onset_month", "event_count", "subject_count")
+    )
+    # A subject belongs to one study, so the totals of the studies add up to the grand total.
+    counts_towards = F.when(F.col("level") == 2, F.lit([2, 3])).otherwise(F.array("level"))
+    study = F.when(F.col("rollup_level") < 3, F.col("study_id")).alias("study_id")
+    return (
+        within_studies.withColumn("rollup_level", F.explode(counts_towards))
+        .groupBy("rollup_level", study, "severity", "onset_month")
+        .agg(F.sum("events").alias("event_count"), F.sum("subjects").alias("subject_count"))
     )
 
 
@@ -71,36 +76,6 @@ def top_events(processed: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def with_lag(records: DataFrame) -> DataFrame:
-    """The records whose dates are both real days, with the reporting `lag` between them."""
-    return records.withColumn("lag", reporting_lag()).where(F.col("lag").isNotNull())
-
-
-def lags_at_positions(histogram: DataFrame, keys: Sequence[str], positions: Mapping[str, Column]) -> DataFrame:
-    """Exact order statistics from a histogram, which counts the `events` of each group and `lag`.
-
-    A position counts from 1 and may use the group's `event_count`. The window holds one row for each
-    different number of days, however many events the group has.
-    """
-    group = Window.partitionBy(*keys)
-    ranked = histogram.withColumns(
-        {"event_count": F.sum("events").over(group), "reached": F.sum("events").over(group.orderBy("lag"))}
-    )
-    lag = F.col("lag")
-    return ranked.groupBy(*keys, "event_count").agg(
-        (F.sum(lag * F.col("events")) / F.sum("events")).alias("mean_days"),
-        *(F.min(F.when(F.col("reached") >= position, lag)).alias(name) for name, position in positions.items()),
-    )
-
-
-def lag_percentiles(processed: DataFrame) -> DataFrame:
-    """The mean, median, 90th percentile and greatest reporting lag of each study and severity, exactly."""
-    keys, count = ["study_id", "severity"], F.col("event_count")
-    histogram = with_lag(processed).groupBy(*keys, "lag").agg(F.count("*").alias("events"))
-    positions = {"median_days": ceil_div(count, 2), "p90_days": ceil_div(count * 9, 10), "max_days": count}
-    return lags_at_positions(histogram, keys, positions)
-
-
 def monthly_cuts(processed: DataFrame) -> DataFrame:
     """What was known of each study at the end of every month since its first, and how much came late."""
     month = F.col("month")
@@ -141,14 +116,14 @@ def monthly_cuts(processed: DataFrame) -> DataFrame:
 def subject_profiles(processed: DataFrame) -> DataFrame:
     """Each subject's events summed up, with the earliest of the most severe ones singled out."""
     worst_first = F.struct((-severity_rank()).alias("mildness"), "onset_date", "adverse_event", "severity")
-    terms = processed.groupBy(*SUBJECT_KEY, "adverse_event").agg(
+    terms = group_by_hash_first(processed, *SUBJECT_KEY, "adverse_event").agg(
         F.count("*").alias("event_count"),
         F.min("onset_date").alias("first_onset"),
         F.max("onset_date").alias("last_onset"),
         F.min(worst_first).alias("worst"),
     )
     worst = F.min("worst")
-    return terms.groupBy(*SUBJECT_KEY).agg(
+    subjects = group_by_hash_first(terms, *SUBJECT_KEY).agg(
         F.sum("event_count").alias("event_count"),
         F.count("*").alias("distinct_events"),
         F.min("first_onset").alias("first_onset"),
@@ -157,6 +132,7 @@ def subject_profiles(processed: DataFrame) -> DataFrame:
         worst["adverse_event"].alias("worst_event"),
         worst["onset_date"].alias("worst_onset"),
     )
+    return subjects.drop("_order")
 
 
 def escalations(processed: DataFrame) -> DataFrame:
@@ -164,12 +140,13 @@ def escalations(processed: DataFrame) -> DataFrame:
     series = [*SUBJECT_KEY, "adverse_event"]
     days = (
         processed.where(F.col("severity").isin(*SEVERITIES))
-        .groupBy(*series, real_day(F.col("report_date")).alias("day"))
-        .agg(F.max(severity_rank()).alias("rank"))
-        .where(F.col("day").isNotNull())
+        .withColumn("day", real_day(F.col("report_date")))
+        .groupBy(*series, "day")
+        .agg(F.max(F.when(F.col("day").isNotNull(), severity_rank())).alias("rank"))
+        .where(F.col("rank").isNotNull())
     )
     # A series is down to one row for each calendar day by now, whatever its number of reports.
-    in_order = Window.partitionBy(*series).orderBy("day")
+    in_order = Window.partitionBy(F.xxhash64(*series), *series).orderBy("day")
     day, previous_day = F.col("day"), F.col("previous_day")
     return (
         days.withColumns({"previous_day": F.lag(day).over(in_order), "previous_rank": F.lag("rank").over(in_order)})
@@ -183,28 +160,3 @@ def escalations(processed: DataFrame) -> DataFrame:
             days_between(previous_day, day).alias("days_between"),
         )
     )
-
-
-def reporting_ratios(processed: DataFrame, min_cases: int = 3) -> DataFrame:
-    """The proportional reporting ratio: a term's share of a study's cases against its share in all others."""
-    counts = materialize(
-        processed.select(*CASE_KEY)
-        .distinct()
-        .groupBy("study_id", "adverse_event")
-        .agg(F.count("*").alias("case_count"))
-    )
-    cases = F.col("case_count")
-    studies = counts.groupBy("study_id").agg(F.sum(cases).alias("study_cases"))
-    terms = counts.groupBy("adverse_event").agg(F.sum(cases).alias("term_cases"))
-    all_cases = counts.select(F.sum(cases)).scalar()
-
-    table = lookup(lookup(counts.where(cases >= min_cases), studies, ["study_id"]), terms, ["adverse_event"]).select(
-        "study_id",
-        "adverse_event",
-        "case_count",
-        "study_cases",
-        (F.col("term_cases") - cases).alias("other_case_count"),
-        (all_cases - F.col("study_cases")).alias("other_cases"),
-    )
-    ratio = (cases / F.col("study_cases")) / (F.col("other_case_count") / F.col("other_cases"))
-    return table.withColumn("reporting_ratio", F.when(F.col("other_case_count") > 0, ratio))

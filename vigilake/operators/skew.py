@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from vigilake.sources.scratch import checkpointed, materialize
@@ -12,18 +12,30 @@ _COPIES_PER_BLOCK = 50_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table that has one row for each key. Null equals null.
+    """Join rows to a table that has one row for each key, in columns of the same types. Null equals null.
 
-    Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle,
-    which is not so when the table has just been aggregated by the same columns. Joining on a
-    struct of the keys gives the table that shuffle. A small table is broadcast as usual.
+    The join is on a hash of the keys, and the keys themselves are compared on the rows that it pairs.
+    One number sorts several times faster than a few texts do. It also gives the table a shuffle even
+    if it has just been aggregated by the keys, without which adaptive execution could not split a
+    hot key. A small table is broadcast as usual.
     """
     key, found = F.struct(*keys), F.col("_key")
     entries = table.withColumn("_key", key).drop(*keys)
+    # Written as an equality, the comparison would become a second join key.
+    matches = (F.xxhash64(key) == F.xxhash64(found)) & key.between(found, found)
     if how == "inner":
         # In a true inner join, Spark may broadcast `rows` on the strength of a size estimate that is far too low.
-        return rows.join(entries, key == found, "left").where(key.eqNullSafe(found)).drop("_key")
-    return rows.join(entries, key == found, how).drop("_key")
+        return rows.join(entries, matches, "left").where(key.eqNullSafe(found)).drop("_key")
+    return rows.join(entries, matches, how).drop("_key")
+
+
+def group_by_hash_first(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group by the keys, with their hash as a further column `_order` in front.
+
+    For the smallest or largest text of each group, Spark sorts the rows, and quickly only by the
+    first eight bytes of the first key. Those say little about ids that all begin alike.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_order"), *keys)
 
 
 def repeat_rows(rows: DataFrame, copies: str, number_as: str) -> DataFrame:

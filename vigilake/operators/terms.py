@@ -20,8 +20,11 @@ def preferred_spellings(processed: DataFrame, min_length: int = 5, max_length: i
     narratives; both stand alone.
     """
     text = F.col("spelling")
-    spellings = processed.groupBy(spelling(F.col("adverse_event")).alias("spelling")).agg(
-        F.count("*").alias("record_count")
+    spellings = (
+        processed.groupBy("adverse_event")
+        .count()
+        .groupBy(spelling(F.col("adverse_event")).alias("spelling"))
+        .agg(F.sum("count").alias("record_count"))
     )
     keys = F.when(F.length(text).between(min_length, max_length), _single_edit_keys(text))
     members = cluster_by_shared_keys(spellings, keys)
@@ -62,16 +65,16 @@ def frequent_term_sets(processed: DataFrame, min_subjects: int = 10, one_in: int
     same `rest` of terms that could still extend it. MLlib's FP-growth is not used because its tree
     is as deep as the longest list of terms, and one placeholder subject overflows the stack.
     """
-    has_term = checkpointed(processed.select(*SUBJECT_KEY, F.col("adverse_event").alias("term")).distinct())
-    all_subjects = has_term.select(*SUBJECT_KEY).distinct().count()
+    reports = processed.select(*SUBJECT_KEY, F.col("adverse_event").alias("term"))
+    all_subjects = reports.select(*SUBJECT_KEY).distinct().count()
     threshold = max(min_subjects, -(-all_subjects // one_in))
 
-    # At most `one_in` times the mean number of terms of a subject can be frequent, which bounds every list here.
-    frequent_terms = has_term.groupBy("term").count().where(F.col("count") >= threshold)
+    # At most `one_in` times a subject's mean number of reports are that common, which bounds every list here.
+    common_terms = materialize(reports.groupBy("term").count().where(F.col("count") >= threshold))
     holders = (
-        lookup(has_term, frequent_terms, ["term"], "left_semi")
-        .groupBy(*SUBJECT_KEY)
-        .agg(F.sort_array(F.collect_list("term")).alias("rest"))
+        reports.join(common_terms, "term", "left_semi")
+        .groupBy(F.xxhash64(*SUBJECT_KEY), *SUBJECT_KEY)
+        .agg(F.sort_array(F.collect_set("term")).alias("rest"))
         .select(F.array().cast("array<string>").alias("terms"), "rest", F.lit(1).alias("subjects"))
     )
     found = []

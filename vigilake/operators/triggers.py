@@ -72,22 +72,21 @@ def upload_version() -> Column:
     return F.struct("landed_at", "file_id")
 
 
-def notified_uploads(events: DataFrame, uploads: DataFrame, subscription: Subscription = Subscription()) -> DataFrame:
-    """For each upload notification, the file_id that stood under its key at its event_time, if any."""
+def upload_notices(events: DataFrame, subscription: Subscription = Subscription()) -> DataFrame:
+    """The event_id, object_key and `time` of each notification that calls for an ingest."""
     notices = dispatch(events, subscription).where(F.col("action") == START_INGEST)
-    timeline = uploads.where(is_watched(subscription.prefix)).select(
-        "object_key", F.col("landed_at").alias("time"), "file_id", upload_version().alias("upload")
-    )
-    timeline = timeline.unionByName(
-        notices.select("object_key", F.col("event_time").alias("time"), "event_id"), allowMissingColumns=True
-    )
-    # An upload has no event_id, so it sorts before the notifications of the same instant.
-    series = Series.of(timeline, ["object_key"], ["time", "event_id", "file_id"])
-    return (
-        series.before(current=largest(F.col("upload")))
-        .rows.where(F.col("event_id").isNotNull())
-        .select("event_id", F.col("time").alias("event_time"), "current.file_id")
+    return notices.select("event_id", "object_key", F.col("event_time").alias("time"))
+
+
+def with_upload_in_force(moments: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Add to each row the file_id that stood under its object_key at its `time`, if any."""
+    landings = uploads.select("object_key", F.col("landed_at").alias("time"), upload_version().alias("upload"))
+    timeline = landings.unionByName(
+        moments.select("object_key", "time", F.struct(*moments.columns).alias("moment")), allowMissingColumns=True
     )
+    # An upload has no `moment`, so it sorts before those of the same instant.
+    series = Series.of(timeline, ["object_key"], ["time", "moment", "upload"]).before(current=largest(F.col("upload")))
+    return series.rows.where(F.col("moment").isNotNull()).select("moment.*", "current.file_id")
 
 
 def unfinished_uploads(uploads: DataFrame, runs: DataFrame, prefix: str = WATCHED_PREFIX) -> DataFrame:

@@ -19,16 +19,6 @@ def zone_name() -> Column:
     return F.when(F.col("validation_error").isNull(), PROCESSED).otherwise(QUARANTINE)
 
 
-def accepted(validated: DataFrame) -> DataFrame:
-    """The validated records that go to the processed zone."""
-    return validated.where(F.col("validation_error").isNull()).drop("validation_error")
-
-
-def rejected(validated: DataFrame) -> DataFrame:
-    """The validated records that go to quarantine."""
-    return validated.where(F.col("validation_error").isNotNull())
-
-
 def failing(records: DataFrame, rules: Rules | None = None) -> DataFrame:
     """The invalid records with their `validation_error`; no message is built for the others."""
     return validate(records.where(~is_valid(rules)), rules)

@@ -8,12 +8,14 @@ from vigilake.sources.scratch import materialize
 from vigilake.sources.stored import new_run_id
 from vigilake.sources.zones import Zones
 
+ROWS_PER_FILE = 2_000_000
+
 
 class CompactionError(RuntimeError):
     """The rewritten zone does not hold the rows of the old one, which therefore stays in force."""
 
 
-def compact(zones: Zones, rows_per_file: int = 2_000_000) -> DataFrame:
+def compact(zones: Zones, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Compact the processed zone. Returns the rows and files of each study before and after.
 
     The compacted files become the zone in a single step, and only after their row counts have been

@@ -8,15 +8,16 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.functions.rules import Rules, is_valid
-from vigilake.operators.validation import counts_per_file, failing
+from vigilake.operators.validation import failing, validate, validity_counts
 from vigilake.schema import PROCESSED_COLUMNS, QUARANTINE_COLUMNS
+from vigilake.session import run_together, tuned
 from vigilake.sources.deliveries import BAD_HEADER, Deliveries, from_folder
-from vigilake.sources.scratch import cached
-from vigilake.sources.stored import StoredTable, new_run_id
+from vigilake.sources.scratch import cached, materialize
+from vigilake.sources.stored import new_run_id
 from vigilake.sources.zones import Zones
 
 log = logging.getLogger(__name__)
@@ -27,11 +28,16 @@ _FILE_COUNTS = ("valid_records", "invalid_records")
 
 @dataclass(frozen=True)
 class RunCounts:
-    """The records of one run."""
+    """The records of one run, and the files that it could not read."""
 
-    total: int
     valid: int
     invalid: int
+    bad_headers: int = 0
+
+    @property
+    def total(self) -> int:
+        """All records read."""
+        return self.valid + self.invalid
 
 
 @dataclass(frozen=True)
@@ -74,15 +80,33 @@ def ingest(
     records = deliveries.records(approved_columns)
     records = records.withColumn("ingestion_timestamp", F.lit(started) if stamp is None else stamp)
 
-    report_bad_headers(deliveries, zones, run_id)
-    # Parsing costs more than validating, so it is the parsed records that are kept for both writes.
-    with cached(records.select(*PROCESSED_COLUMNS, *approved_columns)) as parsed:
-        if parsed.count():
-            zones.note_start(run_id, started)
-        counts = route(parsed, zones, run_id, rules, approved_columns)
+    # Both writes read the same records, which are parsed and checked once.
+    with tuned(zones.spark), cached(records.withColumn("_valid", is_valid(rules))) as checked:
+        files, counts = _totalled(_with_counts(deliveries.files, checked))
+
+        def store_records() -> None:
+            if counts.total:
+                zones.note_start(run_id, started)
+            if counts.invalid:
+                explained = validate(checked.where(~F.col("_valid")), rules)
+                zones.quarantine.append(explained.select(*QUARANTINE_COLUMNS), run_id)
+            if counts.valid:
+                zones.processed.append(checked.where("_valid").select(*PROCESSED_COLUMNS, *approved_columns), run_id)
+
+        def report_files() -> None:
+            if counts.bad_headers:
+                _report_bad_headers(files, zones, run_id)
+
+        run_together(zones.spark, [store_records, report_files])
 
-    per_file = counts_per_file(records, rules).select("file_id", *_FILE_COUNTS)
-    return IngestResult(run_id, zones, counts, deliveries.files.join(per_file, "file_id", "left").fillna(0, _FILE_COUNTS))
+    _log_counts(run_id, counts)
+    return IngestResult(run_id, zones, counts, files)
+
+
+def rehearse(deliveries: Deliveries, rules: Rules | None = None) -> DataFrame:
+    """The `files` that `ingest` would return, without storing anything."""
+    records = deliveries.records().withColumn("ingestion_timestamp", F.current_timestamp())
+    return _with_counts(deliveries.files, records.withColumn("_valid", is_valid(rules)))
 
 
 def route(
@@ -96,32 +120,46 @@ def route(
     run_id = run_id or new_run_id()
     invalid = quarantine_rejects(records, zones, run_id, rules)
     valid_records = records.where(is_valid(rules)).select(*PROCESSED_COLUMNS, *approved_columns)
-    valid = _append_any(zones.processed, valid_records, run_id)
-    if valid or invalid:
-        log.info("Run %s: %d records, %d valid, %d invalid", run_id, valid + invalid, valid, invalid)
-    else:
-        log.warning("Run %s found no records and wrote none", run_id)
-    return RunCounts(valid + invalid, valid, invalid)
+    counts = RunCounts(zones.processed.append_any(valid_records, run_id), invalid)
+    _log_counts(run_id, counts)
+    return counts
 
 
 def quarantine_rejects(records: DataFrame, zones: Zones, run_id: str, rules: Rules | None = None) -> int:
     """Append a run's invalid records, with their reasons, to the quarantine zone, and return their number."""
-    return _append_any(zones.quarantine, failing(records, rules).select(*QUARANTINE_COLUMNS), run_id)
+    return zones.quarantine.append_any(failing(records, rules).select(*QUARANTINE_COLUMNS), run_id)
+
+
+def _with_counts(files: DataFrame, checked: DataFrame) -> DataFrame:
+    per_file = checked.groupBy("file_id").agg(*validity_counts(F.col("_valid")))
+    return files.join(per_file.select("file_id", *_FILE_COUNTS), "file_id", "left").fillna(0, _FILE_COUNTS)
+
 
+def _totalled(files: DataFrame) -> tuple[DataFrame, RunCounts]:
+    """Work out the files' counts once and for all, and add them up on the way."""
+    totals = Observation()
+    observed = files.observe(
+        totals,
+        F.zeroifnull(F.sum("valid_records")).alias("valid"),
+        F.zeroifnull(F.sum("invalid_records")).alias("invalid"),
+        F.count_if(F.col("status") == BAD_HEADER).alias("bad_headers"),
+    )
+    return materialize(observed), RunCounts(**totals.get)
 
-def report_bad_headers(deliveries: Deliveries, zones: Zones, run_id: str) -> None:
+
+def _report_bad_headers(files: DataFrame, zones: Zones, run_id: str) -> None:
     """List every file with a bad header in `zones.rejected_files`, and the first of them in the log."""
-    files = deliveries.files.where(F.col("status") == BAD_HEADER).select(*zones.rejected_files.schema.names)
-    examples = files.take(_FILES_NAMED_IN_LOG)
-    for file in examples:
+    unreadable = files.where(F.col("status") == BAD_HEADER).select(*zones.rejected_files.schema.names)
+    for file in unreadable.take(_FILES_NAMED_IN_LOG):
         log.warning(
             "Bad header in %s (missing: %s; repeated: %s)", file.object_key, file.missing_columns, file.repeated_columns
         )
-    if examples:
-        zones.rejected_files.append(files, run_id)
-        log.warning("Run %s lists all its files with a bad header in %s", run_id, zones.rejected_files.root.path)
+    count = zones.rejected_files.append(unreadable, run_id)
+    log.warning("Run %s lists its %d files with a bad header in %s", run_id, count, zones.rejected_files.root.path)
 
 
-def _append_any(zone: StoredTable, rows: DataFrame, run_id: str) -> int:
-    """Append unless there is nothing to, which would leave an empty file."""
-    return 0 if rows.isEmpty() else zone.append(rows, run_id)
+def _log_counts(run_id: str, counts: RunCounts) -> None:
+    if counts.total:
+        log.info("Run %s: %d records, %d valid, %d invalid", run_id, counts.total, counts.valid, counts.invalid)
+    else:
+        log.warning("Run %s found no records and wrote none", run_id)

@@ -1,5 +1,6 @@
 """The saved reports, and the whole flow from delivered files to their stored results."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -8,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.operators import reports
-from vigilake.plans.ingest import ingest_folder
+from vigilake.plans.ingest import IngestResult, ingest_folder
 from vigilake.schema import PROCESSED, QUARANTINE
 from vigilake.session import run_together
 from vigilake.sources.catalog import DEFAULT_DATABASE, PROCESSED_TABLE, QUARANTINE_TABLE, Catalog
 from vigilake.sources.stored import StoredTable, new_run_id
+from vigilake.sources.zones import Zones
+
+log = logging.getLogger(__name__)
 
 TYPED_VIEW = "processed_typed"
 
@@ -59,6 +63,11 @@ class ReportBook:
         """The reports as SQL users of the two tables would get them."""
         return cls(catalog.read(PROCESSED_TABLE), catalog.read(QUARANTINE_TABLE))
 
+    @classmethod
+    def of_zones(cls, zones: Zones) -> "ReportBook":
+        """The reports on what the folders hold at this moment, with no need for a catalog."""
+        return cls(zones.processed.read(), zones.quarantine.read())
+
     def run(self, name: str) -> DataFrame:
         """The result of one report."""
         report = SAVED_REPORTS[name]
@@ -79,6 +88,8 @@ class ReportBook:
         tables = {name: self._table(name, results_path, result) for name, result in results.items()}
         run_id = new_run_id()
         run_together(self.spark, [partial(tables[name].replace, results[name], run_id) for name in results])
+        for name, table in tables.items():
+            log.info("The result of %s is in %s", name, table.folder().path)
         return tables
 
     def _table(self, name: str, results_path: str, result: DataFrame) -> StoredTable:
@@ -108,14 +119,13 @@ def files_to_reports(
     results_path: str,
     database: str = DEFAULT_DATABASE,
     **options,
-) -> dict[str, StoredTable]:
+) -> tuple[IngestResult, dict[str, StoredTable]]:
     """Ingest a folder, refresh the catalog and publish all reports. The options are those of `ingest_folder`.
 
-    A step begins only when the one before it has succeeded. Returns the stored results by name.
+    A step begins only when the one before it has succeeded. Returns what the ingest did, and the
+    stored results by name.
     """
-    zones = ingest_folder(spark, raw_path, processed_path, quarantine_path, **options).zones
-    catalog = Catalog(zones, database)
-    catalog.refresh()
-    if options.get("approved_columns"):
-        catalog.merge_new_columns()
-    return ReportBook.of_catalog(catalog).publish(results_path)
+    run = ingest_folder(spark, raw_path, processed_path, quarantine_path, **options)
+    catalog = Catalog(run.zones, database)
+    catalog.refresh(options.get("approved_columns", ()))
+    return run, ReportBook.of_catalog(catalog).publish(results_path)

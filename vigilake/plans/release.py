@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from vigilake.functions.rules import Rules
+from vigilake.functions.rules import Rules, is_valid
 from vigilake.operators.corrections import corrected
 from vigilake.operators.skew import lookup
-from vigilake.operators.validation import accepted
 from vigilake.schema import PROCESSED_COLUMNS, PROCESSED_SCHEMA, QUARANTINE_COLUMNS, QUARANTINE_SCHEMA
 from vigilake.sources.stored import StoredTable
 from vigilake.sources.zones import Zones
@@ -32,7 +31,8 @@ def release_corrected(zones: Zones, corrections: DataFrame, rules: Rules | None
     quarantine = zones.quarantine.read()
 
     now_valid = (
-        accepted(corrected(quarantine, corrections, rules))
+        corrected(quarantine, corrections, rules)
+        .where(is_valid(rules))
         .withColumn("ingestion_timestamp", F.lit(datetime.now(UTC)))
         .select(*RELEASE_SCHEMA.names)
     )

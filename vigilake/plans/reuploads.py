@@ -1,13 +1,16 @@
 """Zones for senders who correct a file by uploading it again under the same key."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.functions.rules import Rules
+from vigilake.functions.rules import Rules, is_valid
 from vigilake.operators.skew import lookup
 from vigilake.operators.triggers import upload_version
-from vigilake.operators.validation import accepted, rejected, stamped_on_landing, validate, validity_counts
+from vigilake.operators.validation import failing, stamped_on_landing, validity_counts
 from vigilake.schema import FIELDS, PROCESSED, PROCESSED_SCHEMA, QUARANTINE_SCHEMA
+from vigilake.session import run_together
 from vigilake.sources.deliveries import USABLE, Deliveries
 from vigilake.sources.scratch import cached, materialize
 from vigilake.sources.stored import PartitionwiseTable, StoredTable
@@ -43,19 +46,23 @@ class ReplaceableZones:
         The index changes first and the zones follow it, so a run that stopped is finished by
         starting it again with the same `run_id`.
         """
-        with cached(validate(stamped_on_landing(deliveries.records()).drop("landed_at"), rules)) as validated:
+        with cached(stamped_on_landing(deliveries.records()).drop("landed_at")) as delivered:
             if not self.index.has_edition_of(run_id):
-                self._update_index(deliveries.files.where(F.col("status") == USABLE), validated, run_id)
+                self._update_index(deliveries.files.where(F.col("status") == USABLE), delivered, run_id)
             index = self.index.read()
             loads = self.processed.partitions_of(index.where(F.col("changed_by") == run_id))
             if not loads:
                 return
             changed = index.where(F.col("changed_by") == run_id).select("file_id", "load")
             unchanged = index.where(F.col("changed_by") != run_id)
-            for zone, records in ((self.quarantine, rejected(validated)), (self.processed, accepted(validated))):
+
+            def rewrite(zone: PartitionwiseTable, records: DataFrame) -> None:
                 staying = zone.read_partitions(loads).join(unchanged, "file_id", "left_semi")
                 zone.replace_partitions(staying.unionByName(records.join(changed, "file_id")), run_id, loads)
 
+            routed = ((self.quarantine, failing(delivered, rules)), (self.processed, delivered.where(is_valid(rules))))
+            run_together(self.index.spark, [partial(rewrite, zone, records) for zone, records in routed])
+
     def report(self) -> DataFrame:
         """For each key: the upload in force, its records in each zone, and how it differs from the one before."""
         stored = (

@@ -5,7 +5,14 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.operators.triggers import FAILED, SUCCEEDED, Subscription, notified_uploads, unfinished_uploads
+from vigilake.operators.triggers import (
+    FAILED,
+    SUCCEEDED,
+    Subscription,
+    unfinished_uploads,
+    upload_notices,
+    with_upload_in_force,
+)
 from vigilake.plans.ingest import ingest
 from vigilake.sources.catalog import Catalog
 from vigilake.sources.deliveries import EMPTY, USABLE, WATCHED_PREFIX, from_uploads
@@ -20,25 +27,24 @@ _OUTCOME = ("status", "valid_records", "invalid_records")
 def ingest_notified(
     events: DataFrame,
     uploads: DataFrame,
-    zones: Zones,
     catalog: Catalog,
     run_id: str | None = None,
     subscription: Subscription = Subscription(),
 ) -> DataFrame:
-    """Ingest the file of each upload notification, and refresh the catalog if any ingest succeeded.
+    """Ingest the file of each upload notification into the catalog's zones, and refresh it if any ingest succeeded.
 
     All notified files go through one Spark job, but each succeeds or fails alone. Returns for each
     notification the file_id that it found, its run_state, and the records that it put in each zone.
     """
-    notices = materialize(notified_uploads(events, uploads, subscription))
+    notices = materialize(with_upload_in_force(upload_notices(events, subscription), uploads).drop("object_key"))
     # Two notifications of one upload ingest it twice, so it is the notification that names a delivery.
     to_read = notices.join(uploads, "file_id").select(
         F.col("event_id").alias("file_id"), "object_key", "landed_at", "content"
     )
-    files = ingest(from_uploads(to_read, subscription.prefix), zones, run_id).files
+    files = ingest(from_uploads(to_read, subscription.prefix), catalog.zones, run_id).files
 
     run_state = F.when(F.col("status").isin(USABLE, EMPTY), SUCCEEDED).otherwise(FAILED)
-    runs = materialize(
+    runs = (
         notices.join(files.select(F.col("file_id").alias("event_id"), *_OUTCOME), "event_id", "left")
         .select("event_id", "file_id", run_state.alias("run_state"), "valid_records", "invalid_records")
         .fillna(0, ["valid_records", "invalid_records"])

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.operators import duplicates, privacy
+from vigilake.operators.cases import conflicting_severities
+from vigilake.operators.quality import lookalike_studies
 from vigilake.operators.terms import preferred_spellings
 from vigilake.sources.tables import read_table
 
@@ -27,6 +29,16 @@ def cluster_event_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return preferred_spellings(read_table(spark, data_dir, "processed_history"))
 
 
+def find_conflicting_severities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cases that were given different severities on one report day, which only the sender can settle."""
+    return conflicting_severities(read_table(spark, data_dir, "processed_history"))
+
+
+def find_lookalike_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study ids that are probably one study written in several ways, each with the commonest way."""
+    return lookalike_studies(read_table(spark, data_dir, "processed_history"))
+
+
 def mask_contact_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered event texts that hold e-mail addresses, phone numbers or birth dates, with these masked."""
     masked = privacy.masked_contacts(read_table(spark, data_dir, "raw_adverse_events"))

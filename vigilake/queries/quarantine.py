@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilake.operators import corrections, quarantine
+from vigilake.operators import corrections, quarantine, timeliness
 from vigilake.operators.duplicates import resubmissions
 from vigilake.operators.estimates import frequent_errors
 from vigilake.operators.reconciliation import count_side_by_side
@@ -34,6 +34,11 @@ def quarantine_backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.backlog_aging(_quarantined(spark, data_dir), _corrections(spark, data_dir))
 
 
+def correction_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each study's corrected records had to wait for their first correction."""
+    return timeliness.correction_turnaround(_quarantined(spark, data_dir), _corrections(spark, data_dir))
+
+
 def repair_quarantine_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined records that need no judgement to mend, as they would be after the mending."""
     return quarantine.format_repairs(_quarantined(spark, data_dir))

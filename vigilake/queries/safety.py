@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilake.operators import estimates, safety
+from vigilake.operators import estimates, safety, signals, timeliness
 from vigilake.operators.terms import frequent_term_sets
 from vigilake.sources.tables import read_table
 
@@ -24,7 +24,12 @@ def top_events_per_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact figures on the days from onset to report, by study and severity, to find slow reporters."""
-    return safety.lag_percentiles(_accepted(spark, data_dir))
+    return timeliness.lag_percentiles(_accepted(spark, data_dir))
+
+
+def reporting_deadline_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each study's life-threatening cases were reported within 7 days, and severe ones within 15."""
+    return timeliness.deadline_compliance(_accepted(spark, data_dir))
 
 
 def monthly_data_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +49,12 @@ def severity_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disproportionate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more often a study reports each term than all the others do, as a screen for safety signals."""
-    return safety.reporting_ratios(_accepted(spark, data_dir))
+    return signals.reporting_ratios(_accepted(spark, data_dir))
+
+
+def rising_event_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often a study has reported each term in the last 90 days than it used to."""
+    return signals.rising_terms(_accepted(spark, data_dir))
 
 
 def frequent_event_sets(spark: SparkSession, data_dir: str) -> DataFrame:

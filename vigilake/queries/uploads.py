@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilake.operators import file_audits
+from vigilake.operators import file_audits, monitoring
 from vigilake.operators.triggers import dispatch
 from vigilake.plans.triggered import ingest_notified, rerun_unfinished
 from vigilake.queries.sandbox import empty_zones, private_catalog
@@ -15,6 +15,11 @@ def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_audits.header_check(from_uploads(read_table(spark, data_dir, "raw_files")))
 
 
+def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every header that senders have used, with its first and last upload, to see when an export was changed."""
+    return file_audits.header_layouts(from_uploads(read_table(spark, data_dir, "raw_files")))
+
+
 def csv_line_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each usable upload, the lines and values that reading it skips, pads or cuts off."""
     return file_audits.line_losses(from_uploads(read_table(spark, data_dir, "raw_files")))
@@ -34,11 +39,21 @@ def dispatch_trigger_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_notified_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the file behind every upload notification, and show how each of these ingests ended."""
     events, uploads = read_table(spark, data_dir, "trigger_events"), read_table(spark, data_dir, "raw_files")
-    zones = empty_zones(spark)
-    return ingest_notified(events, uploads, zones, private_catalog(zones))
+    return ingest_notified(events, uploads, private_catalog(empty_zones(spark)))
 
 
 def rerun_unfinished_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the uploads that no run has seen through, and show what each of them yields now."""
     uploads, runs = read_table(spark, data_dir, "raw_files"), read_table(spark, data_dir, "job_runs")
     return rerun_unfinished(uploads, runs, empty_zones(spark)).drop("status")
+
+
+def trace_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each upload has got, which tells a lost notification from a run that never began or failed."""
+    tables = (read_table(spark, data_dir, name) for name in ("raw_files", "trigger_events", "job_runs"))
+    return monitoring.upload_progress(*tables)
+
+
+def ingest_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ingest runs by outcome, with how long they took."""
+    return monitoring.run_health(read_table(spark, data_dir, "job_runs"))

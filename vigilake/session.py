@@ -1,30 +1,61 @@
-"""A Spark session with the settings that suit these jobs."""
+"""The Spark settings that suit these jobs, for a session of their own or for the caller's."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+T = TypeVar("T")
+
+# None of these changes a result.
+JOB_SETTINGS = {
     # Split a hot join key even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the legacy INT96, this type has statistics by which a filter on time skips row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM only interprets a method longer than this, which many rules in a row can add up to.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Most deliveries are small, so a task reads up to 256 of them and not 32.
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
+SESSION_SETTINGS = {
+    **JOB_SETTINGS,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python line behind every expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, sizing and metastore are left to `spark-submit`."""
-    return SparkSession.builder.appName("vigilake").config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+    return SparkSession.builder.appName("vigilake").config(map={**SESSION_SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def tuned(spark: SparkSession, further: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Apply the job settings for the length of a block, except those that the session has chosen itself."""
+    # Left alone, Spark starts one task for each folder that it lists.
+    wanted = {**JOB_SETTINGS, _LISTING_TASKS: str(spark.sparkContext.defaultParallelism), **(further or {})}
+    applied = [key for key in wanted if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, wanted[key])
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
 
 
-def run_together(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> None:
+def run_together(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent steps side by side, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor() as pool:
-        for outcome in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
-            outcome.result()
+    with tuned(spark), ThreadPoolExecutor() as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [outcome.result() for outcome in outcomes]

@@ -1,11 +1,12 @@
 """The zones as tables of the Spark catalog, for SQL users."""
 
 import logging
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from vigilake.sources.stored import StoredTable
 from vigilake.sources.zones import Zones
@@ -22,17 +23,25 @@ class Catalog:
 
     def __init__(self, zones: Zones, database: str = DEFAULT_DATABASE):
         self.spark = zones.spark
+        self.zones = zones
         self.database = database
-        self._zones = {PROCESSED_TABLE: zones.processed, QUARANTINE_TABLE: zones.quarantine}
+        self._tables = {PROCESSED_TABLE: zones.processed, QUARANTINE_TABLE: zones.quarantine}
 
     def read(self, table: str) -> DataFrame:
         """The rows that SQL users see in one of the two tables."""
         return self.spark.table(self._name(table))
 
-    def refresh(self) -> None:
-        """Create the database and tables if need be, and make new partitions and files visible."""
+    def exists(self) -> bool:
+        """Whether both tables have been registered."""
+        return all(self.spark.catalog.tableExists(self._name(table)) for table in self._tables)
+
+    def refresh(self, approved_columns: Sequence[str] = ()) -> None:
+        """Create the database and tables if need be, and make new partitions and files visible.
+
+        The processed table also gains those of an ingest's `approved_columns` that it lacks.
+        """
         create_database(self.spark, self.database)
-        for table, zone in self._zones.items():
+        for table, zone in self._tables.items():
             zone.folder().create()
             if self.spark.catalog.tableExists(self._name(table)):
                 self._follow_edition(table, zone)
@@ -41,17 +50,15 @@ class Catalog:
             if zone.partition_by:
                 self.spark.sql(f"MSCK REPAIR TABLE {self._name(table)} ADD PARTITIONS")
             self.spark.catalog.refreshTable(self._name(table))
+        if approved_columns:
+            self._add_columns(PROCESSED_TABLE, [StructField(name, StringType()) for name in approved_columns])
         for study in self.vanished_studies():
             log.warning("The folder of study %r has vanished; its partition stays in the catalog", study)
 
     def merge_new_columns(self) -> None:
-        """Add the columns that newer files bring. Older files stay as they are and read as null."""
-        for table, zone in self._zones.items():
-            known = self.read(table).columns
-            new = StructType([field for field in zone.with_stored_columns().schema if field.name not in known])
-            if new.names:
-                self.spark.sql(f"ALTER TABLE {self._name(table)} ADD COLUMNS ({new.toDDL()})")
-                log.info("%s has gained the columns %s", table, ", ".join(new.names))
+        """Look into every file for columns that its table lacks, and add them. Older files read as null."""
+        for table, zone in self._tables.items():
+            self._add_columns(table, zone.with_stored_columns().schema.fields)
 
     def studies(self) -> DataFrame:
         """The `study_id` of each partition that the processed table lists."""
@@ -61,7 +68,7 @@ class Catalog:
 
     def vanished_studies(self) -> list[str]:
         """The studies that the processed table lists although their folder is gone."""
-        present = set(self._zones[PROCESSED_TABLE].folder().names())
+        present = set(self.zones.processed.folder().names())
         return [_study_of(name) for name in self._partition_names() if name not in present]
 
     def _name(self, table: str) -> str:
@@ -80,6 +87,13 @@ class Catalog:
             f"LOCATION {_literal(zone.folder().qualified())}"
         )
 
+    def _add_columns(self, table: str, fields: Sequence[StructField]) -> None:
+        known = {name.lower() for name in self.read(table).columns}
+        new = StructType([field for field in fields if field.name.lower() not in known])
+        if new.names:
+            self.spark.sql(f"ALTER TABLE {self._name(table)} ADD COLUMNS ({new.toDDL()})")
+            log.info("%s has gained the columns %s", table, ", ".join(new.names))
+
     def _follow_edition(self, table: str, zone: StoredTable) -> None:
         """Point a table at the zone's new folder after a compaction or a release."""
         name, folder = self._name(table), zone.folder()

@@ -1,12 +1,13 @@
 """Delivered CSV files, each read by its own header.
 
 Spark's CSV reader applies one header to all the files of a scan and would silently swap the columns
-of a sender who orders them differently. Here files are read as lines, and every line is bound to
-the header of its file, so that a single scan serves any mix of layouts.
+of a sender who orders them differently. Here files are read as text, and every line is bound to
+the header of its file, so that a single job serves any mix of layouts.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +19,20 @@ from vigilake.sources.scratch import materialize
 # Uploads under this key prefix are ingested, whatever their suffix.
 WATCHED_PREFIX = "raw/adverse_events/"
 
+# A file up to this size is read in one piece. A larger one is read line by line, split among tasks.
+WHOLE_FILE_BYTES = 8 * 2**20
+
 IGNORED, EMPTY, BAD_HEADER, USABLE = "ignored", "empty", "bad_header", "usable"
 
 _LINE_END = r"(?:\r\n|\r|\n)?"
-_UP_TO_HEADER = r"\A﻿?+(?: *+[\r\n])*+([^\r\n]*+)"
+_UP_TO_HEADER = r"\A\uFEFF?+(?: *+[\r\n])*+([^\r\n]*+)"
 _UP_TO_A_RECORD = _UP_TO_HEADER + r"[ \r\n]*+(?!\z)"
 _LINE = r"(?!\z)([^\r\n]*+)" + _LINE_END
 _BLOCK_OF_LINES = r"(?s).{1,65536}+[^\r\n]*+" + _LINE_END
 _NAMES_A_FIELD = "(?i)" + "|".join(FIELDS)
+_COMPRESSED_NAME = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+
+_OF_THE_FILE = ("file_id", "landed_at", "header", "places")
 
 
 @dataclass(frozen=True)
@@ -34,7 +41,7 @@ class Deliveries:
 
     `files` has one row for each: file_id, object_key, landed_at, header, status, missing_columns
     and repeated_columns. `lines` has the lines of the usable ones, less their headers: file_id,
-    landed_at, header and line.
+    landed_at, header, line, and the `places` of the six fields in that header.
     """
 
     files: DataFrame
@@ -45,9 +52,14 @@ class Deliveries:
 
         All other columns stay behind, since they may identify a person.
         """
-        split = self.lines.where(~is_skipped(F.col("line"))).withColumn("cells", cells(F.col("line")))
-        values = (_value_under(name).alias(name) for name in (*FIELDS, *approved_columns))
-        return split.select("file_id", "landed_at", *values)
+        places = {name: F.get("places", index) for index, name in enumerate(FIELDS)}
+        places |= {name: _place_of(name) for name in approved_columns}
+        return (
+            self.lines.where(~is_skipped(F.col("line")))
+            .withColumn("cells", cells(F.col("line")))
+            .select("file_id", "landed_at", *(F.get("cells", place).alias(name) for name, place in places.items()))
+            .withColumns({name: cell_value(F.col(name)) for name in places})
+        )
 
 
 def is_watched(prefix: str = WATCHED_PREFIX) -> Column:
@@ -67,27 +79,33 @@ def from_uploads(uploads: DataFrame, prefix: str = WATCHED_PREFIX) -> Deliveries
     blocks = F.regexp_extract_all(body, F.lit(_BLOCK_OF_LINES), 0)
     lines = (
         described.where(is_watched(prefix) & F.col("has_records") & _names_each_field_once())
-        .select("file_id", "landed_at", "header", F.posexplode(blocks).alias("block_no", "block"))
+        .withColumn("places", _field_places())
+        .select(*_OF_THE_FILE, F.posexplode(blocks).alias("block_no", "block"))
         # Blocks, not files, are dealt out, so that many tasks share a very large file.
         .repartition("file_id", "block_no")
-        .select("file_id", "landed_at", "header", F.explode(_lines_of("block")).alias("line"))
+        .select(*_OF_THE_FILE, F.explode(F.regexp_extract_all("block", F.lit(_LINE))).alias("line"))
     )
     return Deliveries(_judged(described, is_watched(prefix)), lines)
 
 
-def from_folder(spark: SparkSession, location: str, manifest: DataFrame | None = None) -> Deliveries:
+def from_folder(
+    spark: SparkSession, location: str, manifest: DataFrame | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> Deliveries:
     """Read a file, a glob, or a folder with its subfolders. See `from_lines` for the manifest."""
-    return from_lines(with_origin(spark.read.text(location, recursiveFileLookup=True)), manifest)
+    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+    listing = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    texts = listing.where(is_small).select(*_origin(), F.col("content").cast("string"))
+    small = from_uploads(_identified(texts, manifest), prefix="")
+    # Filters on `_metadata` are answered from the listing, so each file is opened by one of the scans only.
+    if listing.where(~is_small).isEmpty():
+        return small
+    large = from_lines(with_origin(spark.read.text(location, recursiveFileLookup=True).where(~is_small)), manifest)
+    return Deliveries(small.files.union(large.files), small.lines.union(large.lines))
 
 
 def with_origin(text: DataFrame) -> DataFrame:
     """Note on each line of a batch or streaming text scan where it comes from."""
-    return text.select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-    )
+    return text.select(F.col("value").alias("line"), *_origin(), F.col("_metadata.file_block_start").alias("split_start"))
 
 
 def from_lines(lines: DataFrame, manifest: DataFrame | None = None) -> Deliveries:
@@ -97,18 +115,21 @@ def from_lines(lines: DataFrame, manifest: DataFrame | None = None) -> Deliverie
     object_key and landed_at for its file_name. Files without any text are not listed.
     """
     files = materialize(_identified(_first_lines(lines), manifest))
-    usable = files.where(F.col("has_records") & _names_each_field_once())
-    kept = ("file_id", "landed_at", "header")
-    others = lines.join(usable, "path").where(F.col("line") != F.col("header_line")).select(*kept, "line")
+    usable = files.where(F.col("has_records") & _names_each_field_once()).withColumn("places", _field_places())
+    others = lines.join(usable, "path").where(F.col("line") != F.col("header_line")).select(*_OF_THE_FILE, "line")
     # Only the first copy of a header line is the header; any further one is a record.
     repeats = (
         usable.where(F.col("header_copies") > 1)
         .withColumn("copy", F.explode(F.sequence(F.lit(2), "header_copies")))
-        .select(*kept, "header_line")
+        .select(*_OF_THE_FILE, "header_line")
     )
     return Deliveries(_judged(files, F.lit(True)), others.union(repeats))
 
 
+def _origin() -> tuple[Column, Column]:
+    return F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("modified_at")
+
+
 def _first_lines(lines: DataFrame) -> DataFrame:
     """Find each file's header, how often that line occurs, and whether there is any other.
 
@@ -170,6 +191,7 @@ def _judged(files: DataFrame, watched: Column) -> DataFrame:
     )
 
 
+@cache
 def _names_each_field_once() -> Column:
     return F.sort_array(F.filter("header", lambda name: name.isin(*FIELDS))) == F.lit(sorted(FIELDS))
 
@@ -182,10 +204,11 @@ def _faulty_fields(is_fault: Callable[[Column], Column]) -> Column:
     return F.when((F.col("status") == BAD_HEADER) & (F.size(faulty) > 0), F.array_join(faulty, ","))
 
 
-def _lines_of(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_LINE))
+@cache
+def _field_places() -> Column:
+    return F.array(*map(_place_of, FIELDS))
 
 
-def _value_under(name: str) -> Column:
-    index = F.array_position("header", name.lower()).cast("int") - 1
-    return cell_value(F.get("cells", index))
+def _place_of(name: str) -> Column:
+    """Where a column stands in the header, counted from 0; -1 if it is not there."""
+    return F.array_position("header", name.lower()).cast("int") - 1

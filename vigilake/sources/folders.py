@@ -4,6 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# Write options. Parquet pages carry checksums of their own, so on a local or mounted disk the `.crc`
+# file that Hadoop puts beside each data file only doubles the number of files.
+WITHOUT_CRC_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 @dataclass(frozen=True)
 class Folder:

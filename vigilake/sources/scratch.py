@@ -8,7 +8,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilake.sources.folders import Folder
+from vigilake.session import tuned
+from vigilake.sources.folders import WITHOUT_CRC_FILES, Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -62,14 +63,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     location = new_folder(spark, "step")
-    rows.write.mode("append").parquet(location)
+    with tuned(spark):
+        rows.write.mode("append").options(**WITHOUT_CRC_FILES).parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but quicker for many rows and without telling the optimizer their size."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with tuned(rows.sparkSession):
+        return rows.checkpoint()
 
 
 @contextmanager

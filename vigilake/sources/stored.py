@@ -20,12 +20,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vigilake.sources.folders import Folder
+from vigilake.session import tuned
+from vigilake.sources.folders import WITHOUT_CRC_FILES, Folder
 
 _RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 _ORIGINAL = "original"
 _FINISHED = "finished-with-"
 
+# A few rows for each of many partitions are mostly the work of creating files, which all cores should share.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 def new_run_id() -> str:
     """An id for a run that has no name of its own."""
@@ -35,9 +39,7 @@ def new_run_id() -> str:
 class _EditionedTable:
     """What both kinds of table share: the way of writing files and of publishing editions."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType | str, partition_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.root = Folder(spark, root)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -69,13 +71,20 @@ class _EditionedTable:
         return rows.hint("rebalance", *self.partition_by)
 
     def _write(self, rows: DataFrame, folder: Folder, run_id: str) -> None:
-        (
+        writer = (
             rows.write.mode("append")
+            .options(**WITHOUT_CRC_FILES)
             .option("mapreduce.output.basename", f"{run_id}.part")
             # With an attempt number of its own, the commit ignores task output left by a killed job.
             .option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
-            .parquet(folder.path, partitionBy=list(self.partition_by), compression="snappy")
         )
+        with tuned(rows.sparkSession, _SMALL_TASKS if self.partition_by else None):
+            writer.parquet(folder.path, partitionBy=list(self.partition_by), compression="snappy")
+
+    def _scan(self, *paths: str, **options: str) -> DataFrame:
+        # The declared schema keeps a partition value such as `0047` from being read as a number.
+        with tuned(self.spark):
+            return self.spark.read.schema(self.schema).options(**options).parquet(*paths).select(*self.schema.names)
 
     def _no_rows(self) -> DataFrame:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
@@ -135,9 +144,13 @@ class StoredTable(_EditionedTable):
         marks.mark(f"{_FINISHED}{count}")
         return count
 
-    def replace(
-        self, rows: DataFrame, run_id: str, accept: Callable[[DataFrame], bool] | None = None
-    ) -> bool:
+    def append_any(self, rows: DataFrame, run_id: str) -> int:
+        """Like `append`, but looks first whether there is a row, so as to leave no empty file."""
+        if not self._marks_of(run_id).exists() and rows.isEmpty():
+            return 0
+        return self.append(rows, run_id)
+
+    def replace(self, rows: DataFrame, run_id: str, accept: Callable[[DataFrame], bool] | None = None) -> bool:
         """Make `rows` the whole content, once for each run; their order and layout are kept.
 
         `accept` is shown the written rows before they are published. If it declines them, the
@@ -158,10 +171,7 @@ class StoredTable(_EditionedTable):
         return self.root / f"_journal/appends/{_checked(run_id)}"
 
     def _read(self, folder: Folder, **options: str) -> DataFrame:
-        if not folder.exists():
-            return self._no_rows()
-        # The declared schema keeps a partition value such as `0047` from being read as a number.
-        return self.spark.read.schema(self.schema).parquet(folder.path, **options).select(*self.schema.names)
+        return self._scan(folder.path, **options) if folder.exists() else self._no_rows()
 
 
 class PartitionwiseTable(_EditionedTable):
@@ -180,10 +190,7 @@ class PartitionwiseTable(_EditionedTable):
             for name in folder.names()
             if name.startswith(prefix)
         }
-        if not newest:
-            return self._no_rows()
-        reader = self.spark.read.schema(self.schema).option("basePath", (self.root / "_editions").path)
-        return reader.parquet(*newest.values()).select(*self.schema.names)
+        return self._scan(*newest.values(), basePath=(self.root / "_editions").path) if newest else self._no_rows()
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which rows belong: one value for each folder that writing them would make."""

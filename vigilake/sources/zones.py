@@ -33,6 +33,11 @@ class Zones:
         """The records of both zones as of now, each with the name of its `zone`."""
         return both_zones(self.processed.read(), self.quarantine.read()).select("zone", *QUARANTINE_COLUMNS)
 
+    def read_appended(self, run_id: str) -> DataFrame:
+        """The records that one run has appended, each with the name of its `zone`."""
+        appended = both_zones(self.processed.read_appended(run_id), self.quarantine.read_appended(run_id))
+        return appended.select("zone", *QUARANTINE_COLUMNS)
+
     def start_time(self, run_id: str) -> datetime:
         """When a run was first started, or the present if `note_start` has not been called for it."""
         noted = (self.audit / f"starts/{run_id}").names()

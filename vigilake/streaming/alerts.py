@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from vigilake.functions.dates import reporting_lag
 from vigilake.functions.rules import Rules, is_valid
 from vigilake.functions.severity import is_high_severity
-from vigilake.operators.duplicates import without_stored
+from vigilake.operators.duplicates import new_records
+from vigilake.operators.sieve import Sieve
 from vigilake.operators.triggers import PICKUP_DEADLINE, not_picked_up
 from vigilake.schema import FIELDS, RECORD_DDL
 from vigilake.sources.deliveries import WATCHED_PREFIX, is_watched
@@ -36,11 +37,9 @@ class HighSeverityAlerts:
 
         def alert(batch: Batch) -> None:
             known = history.where(is_high_severity()).select(*FIELDS).union(self.read().select(*FIELDS))
-            with cached(batch.rows.distinct()) as arrived:
-                # Counting also shows the optimizer whether the batch is small enough to broadcast.
-                if arrived.count():
-                    news = without_stored(arrived, known).withColumn("days_to_report", reporting_lag())
-                    self.table.append(news, batch.run_id)
+            with cached(batch.rows) as arrived:
+                news = new_records(arrived, Sieve.of(arrived, FIELDS).sift(known))
+                self.table.append(news.withColumn("days_to_report", reporting_lag()), batch.run_id)
 
         serious = records.where(is_high_severity() & is_valid(rules)).select(*FIELDS)
         return start_stream(serious, alert, self._checkpoint, interval)

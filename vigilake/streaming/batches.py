@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vigilake.session import tuned
 from vigilake.sources.scratch import scratch_scope
 from vigilake.sources.stored import StoredTable, new_run_id
 
@@ -41,7 +42,9 @@ def start_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).foreachBatch(on_batch).start()
+    # A query keeps the settings with which it was started.
+    with tuned(stream.sparkSession):
+        return writer.trigger(**trigger).foreachBatch(on_batch).start()
 
 
 class UpdateTable:

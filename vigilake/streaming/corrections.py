@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vigilake.functions.rules import Rules
 from vigilake.operators.corrections import applicable, record_status, winning_fixes
-from vigilake.operators.duplicates import records_among
+from vigilake.operators.sieve import Sieve
 from vigilake.operators.skew import lookup
 from vigilake.schema import FIELDS, RECORD_DDL
 from vigilake.sources.stored import StoredTable
@@ -34,11 +34,13 @@ class CorrectionStatus:
         """Start or resume applying a stream of corrections to the records in `quarantine`."""
 
         def apply(batch: Batch) -> None:
-            if not self.received.append(batch.rows.distinct(), batch.run_id):
+            if not self.received.append(batch.rows, batch.run_id):
                 return
-            named = self.received.read_appended(batch.run_id).select(*FIELDS).distinct()
-            so_far = lookup(self.received.read(), named, FIELDS, "left_semi").distinct()
-            fixes = lookup(winning_fixes(so_far), records_among(named, quarantine), FIELDS, "inner")
+            # The few other records that pass the sieve pass with all their corrections, and so come out as they were.
+            touched = Sieve.of(self.received.read_appended(batch.run_id), FIELDS)
+            so_far = touched.sift(self.received.read()).distinct()
+            quarantined = touched.sift(quarantine.select(*FIELDS)).distinct()
+            fixes = lookup(winning_fixes(so_far), quarantined, FIELDS, "inner")
             self.table.update(batch, record_status(fixes, rules))
 
         return start_stream(applicable(corrections), apply, self._checkpoint, interval)

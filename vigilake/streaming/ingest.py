@@ -8,13 +8,12 @@ from vigilake.functions.rules import Rules
 from vigilake.plans.ingest import ingest
 from vigilake.sources.catalog import Catalog
 from vigilake.sources.deliveries import from_lines, with_origin
-from vigilake.sources.zones import Zones
+from vigilake.sources.scratch import cached
 from vigilake.streaming.batches import Batch, start_stream
 
 
 def watch_folder(
     raw_path: str,
-    zones: Zones,
     catalog: Catalog,
     checkpoint: str,
     interval: str | None = None,
@@ -22,15 +21,17 @@ def watch_folder(
     rules: Rules | None = None,
     approved_columns: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Ingest new files batch by batch, and refresh the catalog after each batch that succeeds.
+    """Ingest new files into the catalog's zones, and refresh it after each batch that succeeds.
 
     Files must appear in one step, as they do on an object store or by a rename, and under a new path.
     """
-    reader = zones.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = catalog.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     lines = with_origin(reader.text(raw_path, recursiveFileLookup=True))
 
     def ingest_batch(batch: Batch) -> None:
-        ingest(from_lines(batch.rows), zones, batch.run_id, rules=rules, approved_columns=approved_columns)
-        catalog.refresh()
+        # Finding the headers and binding the lines to them would otherwise each open every file.
+        with cached(batch.rows) as arrived:
+            ingest(from_lines(arrived), catalog.zones, batch.run_id, rules=rules, approved_columns=approved_columns)
+        catalog.refresh(approved_columns)
 
     return start_stream(lines, ingest_batch, checkpoint, interval)
