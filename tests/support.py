@@ -1,9 +1,14 @@
 """Building small inputs, and comparing results."""
 
+import json
 import os
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,8 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from vigilake.operators.triggers import UPLOAD_NOTICE, Subscription
+from vigilake.plans.ingest import route
 from vigilake.schema import FIELDS
+from vigilake.sources.deliveries import WATCHED_PREFIX
 from vigilake.sources.tables import TABLE_SCHEMAS
+from vigilake.sources.zones import Zones
 
 HEADER = ",".join(FIELDS)
 VALID = dict(zip(FIELDS, ("SUB-00001", "S1", "Rash", "MILD", "2024-01-05", "2024-01-06")))
@@ -37,13 +46,63 @@ def csv_text(*records: dict) -> str:
     return "".join(f"{line}\n" for line in (HEADER, *(",".join(row[name] or "" for name in FIELDS) for row in records)))
 
 
-def frame(spark: SparkSession, schema: str | StructType, rows: list[dict]) -> DataFrame:
-    """Rows in the layout of a named table or a schema. Missing values are null, surplus ones ignored."""
-    if isinstance(schema, str):
-        schema = TABLE_SCHEMAS.get(schema, schema)
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+def upload_notice(event_id: int, key: str, time: datetime) -> dict:
+    detail = {"bucket": {"name": Subscription().bucket}, "object": {"key": key}}
+    payload = dict(zip(("source", "detail-type"), UPLOAD_NOTICE), detail=detail)
+    return {"event_id": event_id, "event_time": time, "payload": json.dumps(payload)}
+
+
+def arrow_table(schema: str, rows: list[dict]) -> pa.Table:
+    """Rows in the layout of a named table or of a schema. Missing values are null, surplus ones ignored."""
+    return pa.Table.from_pylist(rows, to_arrow_schema(_struct_type(schema)))
+
+
+def frame(spark: SparkSession, schema: str, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows), _struct_type(schema))
+
+
+def uploads(spark: SparkSession, *texts: str) -> DataFrame:
+    """A table of watched uploads, numbered from 0."""
+    rows = [
+        {"file_id": number, "object_key": f"{WATCHED_PREFIX}{number}.csv", "landed_at": NOON, "content": text}
+        for number, text in enumerate(texts)
+    ]
+    return frame(spark, "raw_files", rows)
+
+
+def store(zones: Zones, *records: dict) -> None:
+    """Ingest records in a run of their own."""
+    route(frame(zones.spark, "processed_history", list(records)), zones)
+
+
+def write_files(folder: Path, texts: dict[str, str]) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files that a plain reader of the folder sees."""
+    found = Path(folder).rglob("*.parquet")
+    return {path for path in found if not any(part.startswith("_") for part in path.relative_to(folder).parts)}
+
+
+@contextmanager
+def dies_in(owner: object, method: str, on_call: int = 1, after_it: bool = False) -> Iterator[None]:
+    """Let the job in the block die just before, or just after, a call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def fatal(*arguments, **options):
+        if next(calls) < on_call:
+            return original(*arguments, **options)
+        if after_it:
+            original(*arguments, **options)
+        raise OSError("the job has died")
+
+    with patch.object(owner, method, fatal), pytest.raises(Exception, match="the job has died"):
+        yield
 
 
 def dicts(rows: DataFrame) -> list[dict]:
@@ -71,8 +130,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """Same columns, types and rows, in any order; floating-point values may differ in their last digits."""
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """Same columns, types and rows, in any order; fractions may differ in their last digits. Returns the row count."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert _layout(actual) == _layout(expected)
     assert actual.num_rows == expected.num_rows
@@ -80,9 +139,17 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     def exact_part(row: tuple) -> str:
         return repr([value for value in row if not isinstance(value, float)])
 
+    def nearly(value):
+        return pytest.approx(value, rel=1e-12) if isinstance(value, float) else value
+
     for got, wanted in zip(sorted(_tuples(actual), key=exact_part), sorted(_tuples(expected), key=exact_part)):
-        if got != wanted:
-            assert got == tuple(pytest.approx(value, rel=1e-12) if isinstance(value, float) else value for value in wanted)
+        assert got == wanted or got == tuple(map(nearly, wanted)), f"{got} is not {wanted}"
+    return actual.num_rows
+
+
+def _struct_type(schema: str) -> StructType:
+    layout = TABLE_SCHEMAS.get(schema, schema)
+    return StructType.fromDDL(layout) if isinstance(layout, str) else layout
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.operators.skew import lookup
-from vigilake.sources.scratch import checkpointed, materialize
+from vigilake.sources.scratch import checkpointed, materialize, measured
 
 EDGES_PER_CHUNK = 2_000_000
 
@@ -43,8 +43,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     while True:
         roots = materialize(_nearby_roots(edges, edges_per_chunk))
         merges.append(roots)
-        edges = materialize(_contracted(edges, roots))
-        if edges.isEmpty():
+        edges, remaining = measured(_contracted(edges, roots), F.count("*"))
+        if not remaining:
             break
 
     # Going backwards keeps every join but the last one on the small graphs of the later passes.

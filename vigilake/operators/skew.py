@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from vigilake.sources.scratch import checkpointed, materialize
+from vigilake.sources.scratch import checkpointed, measured
 
 _COPIES_PER_BLOCK = 50_000
 
@@ -148,5 +148,6 @@ def _split_keys(sliced: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         return None
     key = F.struct(*keys)
     outermost = sliced.groupBy("_slice").agg(F.array_distinct(F.array(F.min(key), F.max(key))).alias("outermost"))
-    split = materialize(outermost.select(F.inline("outermost")).groupBy(*keys).count().where(F.col("count") > 1))
-    return None if split.isEmpty() else split
+    in_several = outermost.select(F.inline("outermost")).groupBy(*keys).count().where(F.col("count") > 1)
+    split, count = measured(in_several, F.count("*"))
+    return split if count else None

@@ -10,7 +10,7 @@ from vigilake.functions.text import spelling
 from vigilake.operators.components import cluster_by_shared_keys
 from vigilake.operators.skew import lookup
 from vigilake.schema import SUBJECT_KEY
-from vigilake.sources.scratch import checkpointed, materialize
+from vigilake.sources.scratch import checkpointed, materialize, measured
 
 
 def preferred_spellings(processed: DataFrame, min_length: int = 5, max_length: int = 60) -> DataFrame:
@@ -80,14 +80,14 @@ def frequent_term_sets(processed: DataFrame, min_subjects: int = 10, one_in: int
     found = []
     while True:
         holders = checkpointed(_extended(holders))
-        frequent = materialize(
+        supports = (
             holders.select("terms", "subjects", F.explode("rest").alias("term"))
             .groupBy("terms", "term")
             .agg(F.sum("subjects").alias("subject_count"))
-            .where(F.col("subject_count") >= threshold)
         )
+        frequent, count = measured(supports.where(F.col("subject_count") >= threshold), F.count("*"))
         found.append(frequent)
-        if frequent.isEmpty():
+        if not count:
             break
         extensions = frequent.groupBy("terms").agg(F.collect_list("term").alias("extensions"))
         holders = lookup(holders, extensions, ["terms"], "inner").withColumn(

@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.functions.rules import Rules, is_valid
@@ -16,7 +16,7 @@ from vigilake.operators.validation import failing, validate, validity_counts
 from vigilake.schema import PROCESSED_COLUMNS, QUARANTINE_COLUMNS
 from vigilake.session import run_together, tuned
 from vigilake.sources.deliveries import BAD_HEADER, Deliveries, from_folder
-from vigilake.sources.scratch import cached, materialize
+from vigilake.sources.scratch import cached, measured
 from vigilake.sources.stored import new_run_id
 from vigilake.sources.zones import Zones
 
@@ -137,14 +137,9 @@ def _with_counts(files: DataFrame, checked: DataFrame) -> DataFrame:
 
 def _totalled(files: DataFrame) -> tuple[DataFrame, RunCounts]:
     """Work out the files' counts once and for all, and add them up on the way."""
-    totals = Observation()
-    observed = files.observe(
-        totals,
-        F.zeroifnull(F.sum("valid_records")).alias("valid"),
-        F.zeroifnull(F.sum("invalid_records")).alias("invalid"),
-        F.count_if(F.col("status") == BAD_HEADER).alias("bad_headers"),
-    )
-    return materialize(observed), RunCounts(**totals.get)
+    sums = (F.zeroifnull(F.sum(name)) for name in _FILE_COUNTS)
+    table, valid, invalid, bad_headers = measured(files, *sums, F.count_if(F.col("status") == BAD_HEADER))
+    return table, RunCounts(valid, invalid, bad_headers)
 
 
 def _report_bad_headers(files: DataFrame, zones: Zones, run_id: str) -> None:

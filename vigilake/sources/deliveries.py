@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.functions.csv import cell_value, cells, header_names, is_skipped
+from vigilake.functions.numbers import floor_div
 from vigilake.schema import FIELDS
-from vigilake.sources.scratch import materialize
+from vigilake.sources.scratch import measured
 
 # Uploads under this key prefix are ingested, whatever their suffix.
 WATCHED_PREFIX = "raw/adverse_events/"
@@ -22,6 +23,9 @@ WATCHED_PREFIX = "raw/adverse_events/"
 # A file up to this size is read in one piece. A larger one is read line by line, split among tasks.
 WHOLE_FILE_BYTES = 8 * 2**20
 
+# The headers of those larger files are broadcast if, with their paths, they take no more than this.
+BROADCAST_BYTES = 128 * 2**20
+
 IGNORED, EMPTY, BAD_HEADER, USABLE = "ignored", "empty", "bad_header", "usable"
 
 _LINE_END = r"(?:\r\n|\r|\n)?"
@@ -32,6 +36,7 @@ _BLOCK_OF_LINES = r"(?s).{1,65536}+[^\r\n]*+" + _LINE_END
 _NAMES_A_FIELD = "(?i)" + "|".join(FIELDS)
 _COMPRESSED_NAME = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
+_SECTION_BYTES = 128 * 2**20
 _OF_THE_FILE = ("file_id", "landed_at", "header", "places")
 
 
@@ -105,18 +110,27 @@ def from_folder(
 
 def with_origin(text: DataFrame) -> DataFrame:
     """Note on each line of a batch or streaming text scan where it comes from."""
-    return text.select(F.col("value").alias("line"), *_origin(), F.col("_metadata.file_block_start").alias("split_start"))
+    return text.select(
+        F.col("value").alias("line"),
+        *_origin(),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+    )
 
 
-def from_lines(lines: DataFrame, manifest: DataFrame | None = None) -> Deliveries:
+def from_lines(
+    lines: DataFrame, manifest: DataFrame | None = None, broadcast_bytes: int = BROADCAST_BYTES
+) -> Deliveries:
     """Read files from their lines, as `with_origin` gives them. Large files stay split among tasks.
 
     A file is known by its path and modification time, unless a `manifest` gives the file_id,
     object_key and landed_at for its file_name. Files without any text are not listed.
     """
-    files = materialize(_identified(_first_lines(lines), manifest))
+    row_bytes = F.octet_length("path") + F.zeroifnull(F.octet_length("header_line")) * 4 + 100
+    files, size = measured(_identified(_first_lines(lines), manifest), F.zeroifnull(F.sum(row_bytes)))
     usable = files.where(F.col("has_records") & _names_each_field_once()).withColumn("places", _field_places())
-    others = lines.join(usable, "path").where(F.col("line") != F.col("header_line")).select(*_OF_THE_FILE, "line")
+    bound = lines.join(F.broadcast(usable), "path") if size <= broadcast_bytes else _joined_by_section(lines, usable)
+    others = bound.where(F.col("line") != F.col("header_line")).select(*_OF_THE_FILE, "line")
     # Only the first copy of a header line is the header; any further one is a record.
     repeats = (
         usable.where(F.col("header_copies") > 1)
@@ -126,6 +140,13 @@ def from_lines(lines: DataFrame, manifest: DataFrame | None = None) -> Deliverie
     return Deliveries(_judged(files, F.lit(True)), others.union(repeats))
 
 
+def _joined_by_section(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Shuffle each line to a copy of its file's row. Every section of a large file gets a copy of its own."""
+    sections = F.explode(F.sequence(F.lit(0), floor_div(F.col("file_size"), _SECTION_BYTES)))
+    copies = files.withColumn("section", sections).hint("shuffle_hash")
+    return lines.withColumn("section", floor_div(F.col("split_start"), _SECTION_BYTES)).join(copies, ["path", "section"])
+
+
 def _origin() -> tuple[Column, Column]:
     return F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("modified_at")
 
@@ -136,20 +157,19 @@ def _first_lines(lines: DataFrame) -> DataFrame:
     Lines that name none of the fields are counted without their text, so that the aggregation
     sends on little more than two rows for each split of a file.
     """
-    line = F.col("line")
+    line, file = F.col("line"), ("path", "modified_at", "file_size")
     alike = (
         lines.where(~is_skipped(line))
         .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("path", "modified_at", "split_start", F.when(line.rlike(_NAMES_A_FIELD), line).alias("text"))
+        .groupBy(*file, "split_start", F.when(line.rlike(_NAMES_A_FIELD), line).alias("text"))
         .agg(F.min("position").alias("position"), F.count("*").alias("copies"))
     )
-    per_file = alike.groupBy("path", "modified_at").agg(
+    per_file = alike.groupBy(*file).agg(
         F.min(F.struct("split_start", "position", "text", "copies")).alias("first"),
         (F.sum("copies") > 1).alias("has_records"),
     )
     return per_file.select(
-        "path",
-        "modified_at",
+        *file,
         "has_records",
         F.col("first.text").alias("header_line"),
         F.col("first.copies").alias("header_copies"),

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from vigilake.session import tuned
 from vigilake.sources.folders import WITHOUT_CRC_FILES, Folder
@@ -68,6 +68,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def measured(rows: DataFrame, *aggregates: Column) -> tuple:
+    """`materialize(rows)`, followed by the value of each aggregate over them, which costs no further pass."""
+    observation = Observation()
+    named = {f"measure_{index}": aggregate for index, aggregate in enumerate(aggregates)}
+    table = materialize(rows.observe(observation, *(aggregate.alias(name) for name, aggregate in named.items())))
+    values = observation.get
+    return table, *(values[name] for name in named)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but quicker for many rows and without telling the optimizer their size."""
     shared_folder(rows.sparkSession)

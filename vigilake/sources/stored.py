@@ -106,6 +106,11 @@ class StoredTable(_EditionedTable):
         """The rows as of now; later writes do not show in the returned frame."""
         return self._read(self.folder())
 
+    def appended_by(self, run_id: str) -> int | None:
+        """The number of rows that a run has appended, or None unless it has finished."""
+        finished = [name for name in self._marks_of(run_id).names() if name.startswith(_FINISHED)]
+        return int(finished[0].removeprefix(_FINISHED)) if finished else None
+
     def read_appended(self, run_id: str) -> DataFrame:
         """The rows that one run has appended. Only that run's files are opened."""
         begun_in = [name for name in self._marks_of(run_id).names() if not name.startswith(_FINISHED)]
@@ -125,14 +130,11 @@ class StoredTable(_EditionedTable):
 
     def append(self, rows: DataFrame, run_id: str) -> int:
         """Add a run's rows once, and return their number. After an interruption only the missing ones are written."""
-        marks = self._marks_of(run_id)
-        earlier_marks = marks.names()
-        for name in earlier_marks:
-            if name.startswith(_FINISHED):
-                return int(name.removeprefix(_FINISHED))
-
-        count = 0
-        if earlier_marks:
+        if (count := self.appended_by(run_id)) is not None:
+            return count
+
+        marks, count = self._marks_of(run_id), 0
+        if marks.exists():
             stored = self.widened(rows.schema).read_appended(run_id).select(*rows.columns)
             if count := stored.count():
                 rows = rows.exceptAll(stored)

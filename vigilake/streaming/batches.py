@@ -60,7 +60,11 @@ class UpdateTable:
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
         """Store the rows that a batch has inserted or changed."""
-        self._changes.append(rows.withColumn("batch_no", F.lit(batch.number).cast("long")), batch.run_id)
+        if self._changes.appended_by(batch.run_id) is None:
+            self._changes.append(rows.withColumn("batch_no", F.lit(batch.number).cast("long")), batch.run_id)
+        else:
+            # An aggregation saves its state only as its rows are read, so even a replay must read them.
+            batch.rows.write.format("noop").mode("append").save()
 
     def read(self) -> DataFrame:
         """The current row of each key."""
