@@ -50,10 +50,13 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
     draw = random.Random(seed)
     quarantined = [_record(draw, 0.25) | _stamp(draw) | {"validation_error": draw.choice("abc")} for _ in range(200)]
     quarantined += [dict.fromkeys(FIELDS) | _stamp(draw) | {"validation_error": "x, 'y'\n"}]
+    accepted = [_accepted_record(draw) | _stamp(draw) for _ in range(400)]
+    late_outbreak = {"adverse_event": "Sepsis", "ingestion_timestamp": INSTANTS[-1]}
+    accepted += [_accepted_record(draw) | late_outbreak for _ in range(30)]
     tables = {
         "raw_adverse_events": _delivered_lines(draw),
         "raw_files": [_upload(draw, file_id) for file_id in range(60)],
-        "processed_history": _with_repeats(draw, [_accepted_record(draw) | _stamp(draw) for _ in range(400)]),
+        "processed_history": _with_repeats(draw, accepted),
         "quarantine_history": _with_repeats(draw, quarantined),
         "quarantine_corrections": _with_repeats(draw, [_correction(draw, n, quarantined[-60:]) for n in range(300)]),
         "trigger_events": _with_repeats(draw, [_notification(draw, event_id) for event_id in range(80)]),

@@ -8,9 +8,9 @@ from statistics import fmean, median
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bag, dicts, frame, record
+from tests.support import at, bag, data_folder, dicts, frame, record
 from vigilake.functions.dates import reporting_lag
-from vigilake.models.deliveries import DeliveryHabits
+from vigilake.models.deliveries import DeliveryHabits, UsualVolumes
 from vigilake.models.error_profiles import cluster_profiles, error_profiles
 from vigilake.models.lag import LagModel
 from vigilake.models.severity import SeverityModel
@@ -141,3 +141,22 @@ def test_each_kind_of_unusual_delivery_is_flagged_and_no_usual_one(spark):
     verdicts = dicts(habits.assess(frame(spark, "raw_adverse_events", records)).orderBy("file_id"))
     assert [row["reasons"] for row in verdicts] == [[reason] for reason in unusual] + [[]] * 21
     assert [row["unusual"] for row in verdicts] == [True] * len(unusual) + [False] * 21
+
+
+def test_stray_records_in_other_files_do_not_make_a_studys_own_export_unusual(spark):
+    sizes = {"large": 300, "small": 10}
+    history = [
+        record(study_id=study, ingestion_timestamp=at(days=day, hours=hour))
+        for day in range(60)
+        for hour, leader in enumerate(sizes)
+        for study in [*[leader] * sizes[leader], *sizes]
+    ]
+    files = [{"leading_study": study, "records": 300} for study in ("large", "small", "unseen")]
+    volumes = UsualVolumes.fit(frame(spark, "processed_history", history))
+    scored = volumes.score(frame(spark, "leading_study string, records bigint", files))
+    assert bag(scored.where("abs(volume_score) > 3"), "leading_study") == {("small",): 1}
+
+
+def test_most_sample_deliveries_are_usual(spark):
+    verdicts = bag(models.detect_unusual_deliveries(spark, data_folder("sf0.01")), "unusual")
+    assert 0 < verdicts[(True,)] < verdicts.total() / 10

@@ -24,6 +24,11 @@ def test_query_matches_sql_on_odd_rows_spread_over_many_tasks(spark, odd_tables,
     assert assert_matches_sql(QUERIES[name](spark, odd_tables), STATEMENTS[name], odd_tables) > 0
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_query_without_sql_copes_with_odd_rows_spread_over_many_tasks(spark, odd_tables, like_a_cluster, name):
+    QUERIES[name](spark, odd_tables).toArrow()
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_with_empty_tables(spark, empty_tables, name):
     rows_without_input = {"field_profile": 6, "publish_saved_reports": 7, "rule_failure_counts": 11}

@@ -1,5 +1,6 @@
 """Tables that take each run once, whatever happens to the job."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -72,6 +73,17 @@ def test_replacing_deletes_nothing_and_does_not_disturb_a_reader(table, rows):
     assert data_files(table.root.path) == files
 
 
+def test_expiring_what_is_superseded_loses_no_row(table, rows):
+    table.append(rows((1, "A")), "first")
+    assert table.superseded_paths() == []
+    table.replace(rows((2, "A")), "second")
+    table.replace(rows((3, "A")), "third")
+    for path in table.superseded_paths():
+        shutil.rmtree(path)
+    assert bag(table.read()) == {(3, "A"): 1}
+    assert len(list(Path(table.root.path).rglob("*.parquet"))) == 1
+
+
 def test_an_edition_counts_only_once_it_is_accepted_and_published(table, rows):
     table.replace(rows((1, "A")), "first")
     assert not table.replace(rows((2, "A")), "second", accept=lambda written: False)

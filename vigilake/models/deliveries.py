@@ -6,107 +6,140 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.functions.dates import reporting_lag
+from vigilake.functions.numbers import commonest
 from vigilake.functions.rules import is_valid
 from vigilake.functions.severity import severity_rank
 from vigilake.operators.skew import lookup
 from vigilake.schema import PROCESSED
-from vigilake.sources.scratch import materialize
+from vigilake.session import run_together
+from vigilake.sources.scratch import materialize, measured
 from vigilake.sources.zones import both_zones
 
 # What is measured on every record, each with the least variance that a study is taken to have. The
 # floor keeps a study that has never varied from raising an alarm over a single record.
 MEASURES = {"rejections": 0.05, "severity": 0.25, "terms": 1.0, "lag": 0.25}
 
-_LEAST_VOLUME_VARIANCE = 0.25
+# The scores from which a file is unusual. A measure is tested on each study in a file, the volume only once.
+THRESHOLDS = {"volume": 3.0, **dict.fromkeys(MEASURES, 4.5)}
+
+# The shift, in standard deviations of a record, that is normal from run to run. Without it every
+# large file would stand out.
+_DRIFT = 0.2
+
+_LEAST_RECORDS_TO_SCORE = 8
 _LONGEST_LAG_DAYS = 60
+_LEAST_VOLUME_VARIANCE = 0.25
+
+# How many runs of its own a study needs before they weigh as much as those of all studies.
+_RUNS_OF_THE_PRIOR = 5
+
+
+@dataclass(frozen=True, eq=False)
+class UsualVolumes:
+    """The usual size of a delivery, by the study that has most records in it.
+
+    A file tends to hold one study's export and stray records of many others, whose few rows say
+    nothing about their own exports. Sizes are compared as logarithms.
+    """
+
+    studies: DataFrame
+    mean: float
+    variance: float
+
+    @classmethod
+    def fit(cls, processed: DataFrame) -> "UsualVolumes":
+        """Learn from earlier runs, each of which is known by its timestamp."""
+        runs = (
+            processed.groupBy("ingestion_timestamp", "study_id")
+            .count()
+            .groupBy("ingestion_timestamp")
+            .agg(commonest("study_id", "count").alias("leading_study"), F.log(F.sum("count")).alias("size"))
+        )
+        studies = runs.groupBy("leading_study").agg(
+            F.count("*").alias("runs"), F.avg("size").alias("mean"), F.var_pop("size").alias("variance")
+        )
+        between, within = (_moments(F.col(name), F.col("runs")) for name in ("mean", "variance"))
+        return cls(*measured(studies, between["mean"], between["variance"] + within["mean"]))
+
+    def score(self, files: DataFrame) -> DataFrame:
+        """Add `volume_score`: the standard deviations by which `records` exceeds what its `leading_study` sends."""
+        runs = F.zeroifnull("runs")
+
+        def blended(name: str, overall: float) -> Column:
+            return (F.zeroifnull(name) * runs + F.lit(overall) * _RUNS_OF_THE_PRIOR) / (runs + _RUNS_OF_THE_PRIOR)
+
+        spread = F.sqrt(F.greatest(blended("variance", self.variance), F.lit(_LEAST_VOLUME_VARIANCE)))
+        score = (F.log("records") - blended("mean", self.mean)) / spread
+        return lookup(files, self.studies, ["leading_study"]).select(*files.columns, score.alias("volume_score"))
 
 
 @dataclass(frozen=True, eq=False)
 class DeliveryHabits:
-    """Each study's usual volume for a run, and the mean and variance of each measure on its records.
+    """Each study's usual volume, and the mean and variance of each measure on its records.
 
     The measures are: being rejected, the rank of the severity, how rare the term is in the study,
     and the logarithm of the reporting lag.
     """
 
+    volumes: UsualVolumes
     term_counts: DataFrame
     studies: DataFrame
 
     @classmethod
     def fit(cls, processed: DataFrame, quarantine: DataFrame) -> "DeliveryHabits":
         """Learn from the zones as earlier runs left them."""
-        term_counts = materialize(processed.groupBy("study_id", _term().alias("term")).agg(F.count("*").alias("seen")))
-
-        history = _measured(both_zones(processed, quarantine), valid=F.col("zone") == PROCESSED)
-        habits = history.groupBy("study_id").agg(
+        history = _with_measures(both_zones(processed, quarantine), valid=F.col("zone") == PROCESSED)
+        by_study = history.groupBy("study_id").agg(
             F.count("*").alias("past_records"),
             *(_moments(F.col(name), F.lit(1)).alias(name) for name in MEASURES if name != "terms"),
         )
-        # A past record is scored against the others alone, just as a new one will be.
-        term_habits = term_counts.groupBy("study_id").agg(
-            _moments(_rarity(F.col("seen") - 1), F.col("seen")).alias("terms")
-        )
-        volumes = (
-            processed.groupBy("study_id", "ingestion_timestamp")
-            .count()
-            .groupBy("study_id")
-            .agg(F.count("*").alias("past_runs"), _moments(F.log("count"), F.lit(1)).alias("volume"))
+        by_term = processed.groupBy("study_id", _term().alias("term")).agg(F.count("*").alias("seen"))
+        volumes, term_counts, habits = run_together(
+            processed.sparkSession,
+            [lambda: UsualVolumes.fit(processed), lambda: materialize(by_term), lambda: materialize(by_study)],
         )
-        return cls(term_counts, materialize(habits.join(term_habits, "study_id").join(volumes, "study_id")))
+        # A past record is scored against the others alone, just as a new one will be.
+        rarity = _moments(_rarity(F.col("seen") - 1), F.col("seen")).alias("terms")
+        return cls(volumes, term_counts, materialize(habits.join(term_counts.groupBy("study_id").agg(rarity), "study_id")))
 
-    def assess(self, records: DataFrame, threshold: float = 4.5, drift: float = 0.2, least_records: int = 8) -> DataFrame:
-        """One row for each file, with a score for its volume and for each measure.
+    def assess(self, records: DataFrame, thresholds: dict[str, float] = THRESHOLDS) -> DataFrame:
+        """One row for each file, with a score for each measure and for its volume.
 
-        A score is a signed number of standard errors: the most extreme among the file as a whole
-        and each study's part of it. `drift` is the shift, in standard deviations of a record, that
-        is normal from run to run; without it every large file would stand out. Measures on fewer
-        than `least_records` records are not scored. `reasons` names the scores beyond the threshold,
-        and `new_study` if most valid records belong to studies without a past.
+        A measure's score is a signed number of standard errors: the most extreme among the file as
+        a whole and each study's part of it. `reasons` names the scores beyond their thresholds, and
+        `new_study` if most valid records belong to studies without a past.
         """
-        parts = self._parts(records)
-
-        def score(name: str) -> Column:
-            count = F.sum(F.col(name)["count"])
-            error = F.sqrt(1 / count + 1 / F.sum("past_records") + drift**2)
-            return F.when(count >= least_records, F.sum(F.col(name)["deviation"]) / count / error)
-
-        is_whole_file = F.grouping("study_id") == 1
-        scopes = parts.groupingSets([["file_id", "study_id"], ["file_id"]], "file_id", "study_id").agg(
-            F.min("landed_at").alias("landed_at"),
-            F.sum("records").alias("records"),
-            F.sum("valid_records").alias("valid_records"),
-            F.sum(F.when(F.col("past_records").isNull(), F.col("valid_records")).otherwise(0)).alias("without_past"),
-            F.when(~is_whole_file, F.max("volume")).alias("volume"),
-            *(score(name).alias(name) for name in MEASURES),
-        )
-
-        scored = ["volume", *MEASURES]
-        strongest = F.greatest(*map(F.abs, scored))
-        files = scopes.groupBy("file_id").agg(
-            F.min("landed_at").alias("landed_at"),
-            F.max("records").alias("records"),
-            *(F.max(F.struct(F.abs(name), name))[name].alias(f"{name}_score") for name in scored),
-            F.max(F.when(F.col("study_id").isNotNull() & strongest.isNotNull(), F.struct(strongest, "study_id")))[
-                "study_id"
-            ].alias("most_unusual_study"),
-            (F.max("without_past") * 2 > F.max("valid_records")).alias("new_study"),
+        strongest = F.greatest(*(F.abs(_part_score(name)) for name in MEASURES))
+        without_past = F.sum(F.when(F.col("past_records").isNull(), F.col("valid_records")))
+        files = (
+            self._parts(records)
+            .groupBy("file_id")
+            .agg(
+                F.min("landed_at").alias("landed_at"),
+                F.sum("records").alias("records"),
+                commonest("study_id", "records").alias("leading_study"),
+                F.max_by("study_id", F.when(strongest.isNotNull(), F.struct(strongest, "study_id"))).alias("oddest_study"),
+                (without_past * 2 > F.sum("valid_records")).alias("new_study"),
+                *(_most_extreme_score(name).alias(f"{name}_score") for name in MEASURES),
+            )
         )
         reasons = F.array(
-            *(F.when(F.abs(f"{name}_score") >= threshold, name) for name in scored),
+            *(F.when(F.abs(f"{name}_score") >= threshold, name) for name, threshold in thresholds.items()),
             F.when(F.col("new_study"), "new_study"),
         )
         return (
-            files.withColumn("reasons", F.array_compact(reasons))
+            self.volumes.score(files)
+            .withColumn("reasons", F.array_compact(reasons))
             .withColumn("unusual", F.array_size("reasons") > 0)
             .drop("new_study")
         )
 
     def _parts(self, records: DataFrame) -> DataFrame:
-        """For each file and study: the volume score, and each measure's summed deviations from the habit."""
+        """For each file and study, each measure's `count` of values and their summed `deviation` from the habit."""
         parts = (
-            _measured(records, is_valid())
+            _with_measures(records, is_valid())
             .withColumn("term", _term())
-            .join(self.term_counts, ["study_id", "term"], "left")
+            .join(self.term_counts.select("term", "seen"), "term", "left")
             .withColumn("terms", F.when(F.col("valid"), _rarity(F.zeroifnull("seen"))))
             .groupBy("file_id", "study_id")
             .agg(
@@ -124,15 +157,10 @@ class DeliveryHabits:
             deviation = (F.col(f"{name}_sum") - count * habit["mean"]) / spread
             return F.when(deviation.isNotNull(), F.struct(count.alias("count"), deviation.alias("deviation")))
 
-        # The fewer the past runs, the less is known of how much the volume varies.
-        variance = F.greatest("volume.variance", F.lit(_LEAST_VOLUME_VARIANCE)) + 1 / F.col("past_runs")
-        volume = (F.log("valid_records") - F.col("volume.mean")) / F.sqrt(variance)
-        return lookup(parts, self.studies, ["study_id"]).withColumns(
-            {"volume": volume, **{name: deviations(name) for name in MEASURES}}
-        )
+        return lookup(parts, self.studies, ["study_id"]).withColumns({name: deviations(name) for name in MEASURES})
 
 
-def _measured(records: DataFrame, valid: Column) -> DataFrame:
+def _with_measures(records: DataFrame, valid: Column) -> DataFrame:
     """Add `valid` and the measures that need nothing but the record itself."""
     is_accepted, days = F.col("valid"), F.col("days")
     capped_days = F.when(days > _LONGEST_LAG_DAYS, _LONGEST_LAG_DAYS).otherwise(days)
@@ -145,8 +173,25 @@ def _measured(records: DataFrame, valid: Column) -> DataFrame:
     )
 
 
+def _score(count: Column, deviation: Column, past_records: Column) -> Column:
+    error = F.sqrt(1 / count + 1 / past_records + _DRIFT**2)
+    return F.when(count >= _LEAST_RECORDS_TO_SCORE, deviation / count / error)
+
+
+def _part_score(name: str) -> Column:
+    return _score(F.col(f"{name}.count"), F.col(f"{name}.deviation"), F.col("past_records"))
+
+
+def _most_extreme_score(name: str) -> Column:
+    """Aggregate: among the scores of a file's parts and that of the whole, the one furthest from zero."""
+    part, whole = _part_score(name), _score(F.sum(f"{name}.count"), F.sum(f"{name}.deviation"), F.sum("past_records"))
+    highest, lowest = F.greatest(F.max(part), whole), F.least(F.min(part), whole)
+    return F.when(highest >= -lowest, highest).otherwise(lowest)
+
+
 def _term() -> Column:
-    return F.xxhash64(F.lower(F.trim("adverse_event")))
+    """A number that stands for a term in a study."""
+    return F.xxhash64("study_id", F.lower(F.trim("adverse_event")))
 
 
 def _rarity(seen: Column) -> Column:

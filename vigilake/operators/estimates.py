@@ -53,7 +53,8 @@ def frequent_errors(quarantine: DataFrame, one_in: int = 500) -> DataFrame:
         .groupBy("group")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
     )
-    whole = groups.agg(
+    # Without a grouping key, Spark would merge an empty partition's sketches too, and fail for want of one.
+    whole = groups.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("rows").alias("rows")
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))

@@ -98,9 +98,13 @@ class StoredTable(_EditionedTable):
         """The plain Parquet folder that holds the current rows."""
         return self._folder_of(self._current_edition())
 
-    def superseded_folders(self) -> list[str]:
-        """The folders of earlier editions, which a retention policy may expire."""
-        return [self._folder_of(edition).path for edition in self.editions()[:-1]]
+    def superseded_paths(self) -> list[str]:
+        """The files and folders that a later edition has replaced, which a retention policy may expire."""
+        editions = self.editions()
+        if not editions:
+            return []
+        originals = [self.root / name for name in self.root.names() if not name.startswith(("_", "."))]
+        return [folder.path for folder in (*originals, *map(self._folder_of, editions[:-1]))]
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not show in the returned frame."""
