@@ -5,7 +5,7 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import NOON, VALID, arrow_table, bag, csv_text, record, write_files
+from tests.support import NOON, VALID, arrow_table, bag, csv_text, record, upload_notice, write_files
 from vigilake.cli import SOME_FILES_UNREADABLE, main
 
 FAULTY = record(severity=" SEVERE")
@@ -56,6 +56,23 @@ def test_the_whole_flow_and_a_report_as_csv(spark, cli, folders, tables, tmp_pat
     assert bag(spark.read.csv(str(tmp_path / "audit"), header=True), "severity") == {(" SEVERE",): 1}
 
 
+def test_notified_unfinished_and_watched_files_all_reach_the_zones(cli, zones, tables, tmp_path):
+    key, text = "raw/adverse_events/a.csv", csv_text(VALID)
+    inputs = {
+        "raw_files": {"file_id": 1, "object_key": key, "landed_at": NOON, "content": text},
+        "trigger_events": upload_notice(1, key, NOON),
+        "job_runs": {"run_id": 1, "object_key": key, "started_at": NOON, "run_state": "TIMEOUT"},
+    }
+    for name, row in inputs.items():
+        pq.write_table(arrow_table(name, [row]), tmp_path / name)
+
+    assert cli("notified", "--events", tmp_path / "trigger_events", "--uploads", tmp_path / "raw_files", *tables) == 0
+    assert cli("rerun", "--runs", tmp_path / "job_runs", "--uploads", tmp_path / "raw_files", *tables) == 0
+    raw = write_files(tmp_path / "raw", {"a.csv": text})
+    assert cli("watch", "--input", raw, "--checkpoint", tmp_path / "progress", *tables) == 0
+    assert zones.processed.read().count() == 3
+
+
 def test_check_stores_nothing(cli, tmp_path, capsys):
     assert cli("check", "--input", write_files(tmp_path, {"a.csv": csv_text(VALID, FAULTY)})) == 0
     assert "usable" in capsys.readouterr().out

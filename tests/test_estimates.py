@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
-from tests.support import at, bag, dicts, frame, record
+from tests.support import at, bag, frame, record
 from vigilake.operators.estimates import distinct_subjects, frequent_errors, lag_percentiles
 from vigilake.operators.quarantine import review_sample
 
@@ -13,9 +13,9 @@ def test_subject_estimates_are_close_on_every_level(spark):
     draw = random.Random(1)
     sizes = {"large": 20_000, "47": 300, "0047": 300, "NULL": 1}
     rows = [
-        record(study_id=study, subject_id=f"SUB-{draw.randrange(size)}", ingestion_timestamp=at(days=draw.choice([0, 40])))
+        record(study_id=study, subject_id=f"SUB-{draw.randrange(size)}", ingestion_timestamp=at(days=days))
         for study, size in sizes.items()
-        for _ in range(2 * size)
+        for days in [0, 40] * size
     ]
     groups = defaultdict(list)
     for row in rows:

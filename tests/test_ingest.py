@@ -27,7 +27,8 @@ def test_records_are_routed_and_a_bad_header_stops_no_other_file(spark, tmp_path
         ("quarantine", "S1", "Invalid severity value: 'mild'"): 1,
     }
     assert len(bag(run.zones.read(), "ingestion_timestamp")) == 1
-    assert bag(run.files, "status", "valid_records", "invalid_records") == {("usable", 3, 1): 1, ("bad_header", 0, 0): 1}
+    files = bag(run.files, "status", "valid_records", "invalid_records")
+    assert files == {("usable", 3, 1): 1, ("bad_header", 0, 0): 1}
     assert bag(run.zones.rejected_files.read(), "missing_columns") == {("severity",): 1}
     assert "4 records, 3 valid, 1 invalid" in caplog.text
     assert "broken.csv (missing: severity" in caplog.text

@@ -87,8 +87,8 @@ def test_a_release_that_stopped_halfway_moves_each_record_once(spark, zones, cat
 
     catalog.refresh()
     assert bag(catalog.read(QUARANTINE_TABLE), "subject_id", "severity") == {("x", ""): 1}
-    newly_stamped = F.col("ingestion_timestamp") > F.lit(NOON)
-    assert bag(catalog.read(PROCESSED_TABLE).select("severity", newly_stamped)) == {("MILD", False): 1, ("MILD", True): 2}
+    accepted = catalog.read(PROCESSED_TABLE).withColumn("newly_stamped", F.col("ingestion_timestamp") > F.lit(NOON))
+    assert bag(accepted, "severity", "newly_stamped") == {("MILD", False): 1, ("MILD", True): 2}
 
 
 class TestCompaction:

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NOON, at, bag, dicts, final_plan, frame, record, store
-from vigilake.operators import reports
+from vigilake.operators import reports, validation
 from vigilake.queries.registry import named_queries
+from vigilake.sources.tables import read_table
 
 QUERIES = named_queries()
 
@@ -46,8 +47,8 @@ def test_a_minute_in_which_one_zone_got_nothing_shows_zero(spark):
 
 def test_a_very_common_onset_date_is_sorted_by_several_tasks(spark, like_a_cluster):
     same = {name: F.lit(value) for name, value in record(severity="SEVERE").items()}
-    tasks = reports.high_severity(spark.range(0, 8000, numPartitions=8).withColumns(same)).select(F.spark_partition_id())
-    assert max(bag(tasks).values()) <= 2000
+    events = reports.high_severity(spark.range(0, 8000, numPartitions=8).withColumns(same))
+    assert max(bag(events.select(F.spark_partition_id())).values()) <= 2000
 
 
 def test_validation_is_one_pass_without_python(spark, sample_tables):
@@ -55,6 +56,14 @@ def test_validation_is_one_pass_without_python(spark, sample_tables):
     assert not re.search("Python|Exchange|patient_name", plan)
 
 
+@pytest.mark.parametrize("stage", [validation.failing, validation.violations, validation.counts_per_file])
+def test_the_rules_fit_in_methods_that_the_jvm_compiles(spark, sample_tables, configure, capsys, stage):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    stage(read_table(spark, sample_tables, "raw_adverse_events")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_filters_and_projections_reach_the_scan(spark, sample_tables):
     assert "EqualTo(severity,LIFE_THREATENING)" in final_plan(QUERIES["life_threatening_events"](spark, sample_tables))
     counts = QUERIES["events_by_study_severity"](spark, sample_tables)

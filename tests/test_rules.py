@@ -1,7 +1,9 @@
 """The validation rules and their messages."""
 
+import re
 import sys
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,12 +71,17 @@ def test_exactly_the_white_space_characters_are_blank(spark):
 def test_real_days_are_those_of_the_gregorian_calendar(spark):
     def on_the_calendar(text: str) -> date | None:
         try:
-            return date.fromisoformat(text)
+            return date.fromisoformat(text) if re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", text) else None
         except ValueError:
             return None
 
+    def edits(text: str) -> set[str]:
+        places = product(range(len(text) + 1), (0, 1), ["", *"02-+ T\n５"])
+        return {text[:place] + new + text[place + width :] for place, width, new in places}
+
     years = (0, 1, 1500, 1582, 1900, 2000, 2023, 2024, 9999)
     texts = [{"text": f"{year:04}-{month:02}-{day:02}"} for year in years for month in range(14) for day in range(33)]
+    texts += [{"text": text} for text in {twice for once in edits("2024-01-15") for twice in edits(once)}]
     for row in dicts(frame(spark, "text string", texts).withColumn("day", real_day(F.col("text")))):
         assert row["day"] == on_the_calendar(row["text"])
 

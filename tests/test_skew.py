@@ -72,14 +72,18 @@ def test_many_copies_of_a_row_are_made_by_many_tasks(spark, like_a_cluster):
     assert largest_task_share(copies) < 0.5
 
 
-@pytest.mark.parametrize(("most_words", "most_strangers"), [(10_000, 0.02), (10, 1.0)], ids=["roomy", "overfull"])
-def test_a_sieve_passes_every_wanted_row(spark, most_words, most_strangers):
+@pytest.mark.parametrize(
+    ("most_words", "most_strangers", "broadcasts"),
+    [(10_000, 0.02, True), (100, 0.35, True), (10, 0, False)],
+    ids=["roomy", "crowded", "too many to broadcast"],
+)
+def test_a_sieve_passes_every_wanted_row(spark, like_a_cluster, most_words, most_strangers, broadcasts):
     rows = spark.range(50_000).select("id", F.nullif("id", F.lit(0)).cast("string").alias("key"))
-    sieve = Sieve.of(rows.where("id < 2000"), ["key"], most_words)
-    passed = bag(sieve.sift(rows), "id")
+    sifted = Sieve(rows.where("id < 2000"), ["key"], 2000, most_words).sift(rows)
+    passed = bag(sifted, "id")
     assert all(passed[(number,)] == 1 for number in range(2000))
     assert passed.total() - 2000 <= 48_000 * most_strangers
-    assert sieve.words.count() <= most_words
+    assert ("Broadcast" in final_plan(sifted)) == broadcasts
 
 
 def test_components_equal_those_of_a_plain_search(spark, like_a_cluster):

@@ -23,8 +23,9 @@ class Inbox:
         self.stream = stream_table(spark, str(self._folder), table)
 
     def put(self, *rows):
-        number = len(list(self._folder.iterdir()))
-        pq.write_table(arrow_table(self._table, list(rows)), self._folder / f"{number}.parquet")
+        name = f"{len(list(self._folder.iterdir()))}.parquet"
+        pq.write_table(arrow_table(self._table, list(rows)), self._folder / f"_{name}")
+        (self._folder / f"_{name}").rename(self._folder / name)
 
 
 @pytest.fixture
@@ -40,12 +41,12 @@ def home(tmp_path) -> str:
 def test_each_file_is_ingested_once_although_its_batch_is_replayed(zones, catalog, tmp_path, home):
     raw = write_files(tmp_path / "raw", {"a.csv": csv_text(VALID, record(severity="x")), "memo.txt": "Dear\nall"})
     with dies_in(zones.processed, "append"):
-        watch_folder(raw, catalog, home).awaitTermination()
+        watch_folder(raw, catalog, home)
     assert not catalog.exists()
 
     write_files(tmp_path / "raw", {"site/b.csv": f"outcome,{HEADER}\nONGOING,{','.join(VALID.values())}"})
     for _ in range(2):
-        watch_folder(raw, catalog, home, approved_columns=["outcome"]).awaitTermination()
+        watch_folder(raw, catalog, home, approved_columns=["outcome"])
 
     assert bag(catalog.read(PROCESSED_TABLE), "study_id", "outcome") == {("S1", None): 1, ("S1", "ONGOING"): 1}
     assert catalog.read(QUARANTINE_TABLE).count() == zones.rejected_files.read().count() == 1
@@ -56,9 +57,9 @@ def test_a_late_record_counts_under_its_own_minute(spark, records, home):
     ratio = LiveQualityRatio(spark, home)
     records.put(record(), record(landed_at=at(days=400)))
     with dies_in(ratio.table, "update", after_it=True):
-        ratio.follow(records.stream).awaitTermination()
+        ratio.follow(records.stream)
     records.put(record(landed_at=at(seconds=59)), record(severity=None))
-    ratio.follow(records.stream).awaitTermination()
+    ratio.follow(records.stream)
 
     expected = {(NOON, 2, 1, 3, 66.67): 1, (at(days=400), 1, 0, 1, 100.0): 1}
     assert bag(ratio.read()) == expected
@@ -71,23 +72,35 @@ def test_a_replayed_batch_is_not_counted_twice(spark, records, home):
     counts.load(frame(spark, "processed_history", [record()]))
     records.put(record(landed_at=at(days=1)), record(subject_id="x"))
     with dies_in(counts.table, "replace", after_it=True):
-        counts.follow(records.stream).awaitTermination()
+        counts.follow(records.stream)
     records.put(record(landed_at=at(days=-1)), record(study_id="S2"))
-    counts.follow(records.stream).awaitTermination()
+    counts.follow(records.stream)
     assert bag(counts.read()) == {("S1", "MILD", 3, at(days=1)): 1, ("S2", "MILD", 1, NOON): 1}
 
 
+def test_with_an_interval_a_job_keeps_running(spark, records, home):
+    counts = LiveSeverityCounts(spark, home)
+    query = counts.follow(records.stream, interval="100 milliseconds")
+    try:
+        for so_far in (1, 2):
+            records.put(record())
+            query.processAllAvailable()
+            assert bag(counts.read(), "event_count") == {(so_far,): 1}
+    finally:
+        query.stop()
+
+
 def test_a_record_raises_one_alert_however_often_it_comes(spark, records, home):
     known, first, second = (record(severity="SEVERE", adverse_event=event) for event in ("Known", "First", "Second"))
     alerts, history = HighSeverityAlerts(spark, home), frame(spark, "processed_history", [known])
     records.put(known, first, first, record(), second | {"subject_id": "x"})
     with dies_in(alerts.table, "append", after_it=True):
-        alerts.follow(records.stream, history).awaitTermination()
+        alerts.follow(records.stream, history)
     assert bag(alerts.read(), "adverse_event") == {("First",): 1}
 
     for arrival in (second, first | {"landed_at": at(days=900)}):
         records.put(arrival)
-        alerts.follow(records.stream, history).awaitTermination()
+        alerts.follow(records.stream, history)
     assert bag(alerts.read(), "adverse_event", "days_to_report") == {("First", 1): 1, ("Second", 1): 1}
 
 
@@ -97,11 +110,11 @@ def test_the_latest_correction_wins_whenever_it_arrives(spark, tmp_path, home):
 
     def after(*fixes):
         corrections.put(*fixes)
-        status.follow(corrections.stream, frame(spark, "quarantine_history", [faulty, faulty])).awaitTermination()
+        status.follow(corrections.stream, frame(spark, "quarantine_history", [faulty, faulty]))
         return bag(status.read(), "severity", "corrections", "remaining_error", "status")
 
     def fix(day, value):
-        return faulty | {"correction_id": day, "field_name": "severity", "new_value": value, "corrected_at": at(days=day)}
+        return dict(faulty, correction_id=day, field_name="severity", new_value=value, corrected_at=at(days=day))
 
     assert after(fix(2, "MILD"), fix(9, "MILD") | {"severity": ""}) == {(None, 1, None, "resolved"): 1}
     assert after(fix(1, "wrong"), fix(2, "MILD")) == {(None, 2, None, "resolved"): 1}
@@ -120,11 +133,11 @@ def test_a_run_picks_up_an_upload_whichever_arrives_first(spark, tmp_path, home)
 
     uploads.put(upload(1), upload(2), upload(3))
     runs.put(run(4))
-    unstarted.follow(uploads.stream, runs.stream).awaitTermination()
+    unstarted.follow(uploads.stream, runs.stream)
     assert set(bag(unstarted.read(), "file_id")) == {(1,), (2,), (3,)}
 
     uploads.put(upload(4), upload(5, datetime.now(UTC)))
     runs.put(run(1, minutes=10), run(2, minutes=10, microseconds=1), run(3, microseconds=-1))
-    unstarted.follow(uploads.stream, runs.stream).awaitTermination()
+    unstarted.follow(uploads.stream, runs.stream)
     assert set(bag(unstarted.read(), "file_id")) == {(2,), (3,), (5,)}
     assert set(bag(unstarted.overdue(), "file_id")) == {(2,), (3,)}

@@ -10,11 +10,12 @@ from vigilake.plans.compaction import ROWS_PER_FILE, compact
 from vigilake.plans.ingest import ingest_folder, rehearse
 from vigilake.plans.publishing import SAVED_REPORTS, ReportBook, files_to_reports, register_typed_view, result_sizes
 from vigilake.plans.release import release_corrected
+from vigilake.plans.triggered import ingest_notified, rerun_unfinished
 from vigilake.queries.registry import named_queries
 from vigilake.session import build_session
 from vigilake.sources.catalog import DEFAULT_DATABASE, PROCESSED_TABLE, Catalog
 from vigilake.sources.deliveries import from_folder
-from vigilake.sources.tables import TABLE_SCHEMAS
+from vigilake.sources.tables import read_as
 from vigilake.sources.zones import Zones
 from vigilake.streaming.ingest import watch_folder
 
@@ -35,6 +36,9 @@ _OPTIONS = {
     "--approve": {"action": "append", "default": [], "metavar": "COLUMN", "help": "a further column to keep"},
     "--checkpoint": {"required": True, "help": "the shared folder in which progress is saved"},
     "--interval": {"help": "such as '1 minute'; without it, the job ends when it has caught up"},
+    "--uploads": {"required": True, "help": "a Parquet table of uploads with their texts"},
+    "--events": {"required": True, "help": "a Parquet table of notifications"},
+    "--runs": {"required": True, "help": "a Parquet table with the log of ingest runs"},
     "--corrections": {"required": True, "help": "a Parquet table of corrections"},
     "--rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "the size to aim at (default: %(default)s)"},
     "--data": {"required": True, "help": "the folder with the tables that the query reads"},
@@ -71,6 +75,8 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest", _ingest, "--input", *_CATALOG, "--run-id", "--approve")
     add("run", _run, "--input", *_CATALOG, "--results", "--run-id", "--approve")
     add("watch", _watch, "--input", *_CATALOG, "--checkpoint", "--interval", "--approve")
+    add("notified", _notified, "--events", "--uploads", *_CATALOG, "--run-id", *_OUTPUT)
+    add("rerun", _rerun, "--runs", "--uploads", *_CATALOG, "--run-id", *_OUTPUT)
     add("refresh", _refresh, *_CATALOG)
     add("report", _report, "report", *_ZONES, *_OUTPUT)
     add("publish", _publish, *_ZONES, "--results")
@@ -112,6 +118,21 @@ def _watch(spark: SparkSession, arguments: Arguments) -> None:
     ).awaitTermination()
 
 
+def _notified(spark: SparkSession, arguments: Arguments) -> None:
+    """Ingest the upload behind each notification."""
+    events, uploads = read_as(spark, arguments.events, "trigger_events"), read_as(spark, arguments.uploads, "raw_files")
+    _deliver(ingest_notified(events, uploads, _catalog(spark, arguments), arguments.run_id), arguments)
+
+
+def _rerun(spark: SparkSession, arguments: Arguments) -> None:
+    """Ingest the uploads whose run failed or never began."""
+    uploads, runs = read_as(spark, arguments.uploads, "raw_files"), read_as(spark, arguments.runs, "job_runs")
+    catalog = _catalog(spark, arguments)
+    outcomes = rerun_unfinished(uploads, runs, catalog.zones, arguments.run_id)
+    catalog.refresh()
+    _deliver(outcomes, arguments)
+
+
 def _refresh(spark: SparkSession, arguments: Arguments) -> None:
     """Register the zones as tables, with every partition and column that their files have."""
     catalog = _catalog(spark, arguments)
@@ -143,8 +164,7 @@ def _sql(spark: SparkSession, arguments: Arguments) -> None:
 def _release(spark: SparkSession, arguments: Arguments) -> None:
     """Move the quarantined records that corrections make valid into the processed zone."""
     catalog = _catalog(spark, arguments)
-    corrections = spark.read.schema(TABLE_SCHEMAS["quarantine_corrections"]).parquet(arguments.corrections)
-    release_corrected(catalog.zones, corrections)
+    release_corrected(catalog.zones, read_as(spark, arguments.corrections, "quarantine_corrections"))
     catalog.refresh()
 
 

@@ -1 +1 @@
-"""Column expressions: everything that is decided by looking at one row."""
+"""Expressions and projections: everything that is decided by looking at one row."""

@@ -1,16 +1,20 @@
 """Calendar arithmetic that never raises on bad text and ignores the session's time zone."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's own cast also takes `2024-1-5`, padded text and the year 0000.
-_ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DAY_ENDINGS = [f"-{day:02}" for day in range(1, 32)]
 _SECONDS_PER_DAY = 86_400
 
 
 def real_day(text: Column) -> Column:
     """The date for text that is exactly YYYY-MM-DD and on the calendar, else null."""
-    return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+    # The cast alone would also take `2024-1-5`, padded text, a trailing time and the year 0000.
+    # These comparisons rule that out, and cost far less than a pattern.
+    has_year = text.between("0001-01-01", "9999-12-31") & (F.instr(text, "-") == 5)
+    return F.when(has_year & F.substring(text, 8, 4).isin(_DAY_ENDINGS), text.try_cast("date"))
 
 
 def is_real_day(text: Column) -> Column:
@@ -23,6 +27,7 @@ def days_between(start: Column, end: Column) -> Column:
     return F.datediff(end, start).cast("long")
 
 
+@cache
 def reporting_lag() -> Column:
     """Days from a record's onset to its report; null unless both are real days."""
     return days_between(real_day(F.col("onset_date")), real_day(F.col("report_date")))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like `withColumns`, for values that the rules will look at next. The new columns come last.
+    """Like `withColumns`, for costly values that many conditions look at. The new columns come last.
 
-    Spark copies a plain projection into each condition of a later filter, here dozens of times.
-    Behind a generator every value is computed once.
+    Spark copies a plain projection into each condition of a later filter, which for the rules is
+    dozens of times. Behind a generator every value is computed once.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
     return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))

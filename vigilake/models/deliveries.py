@@ -98,9 +98,10 @@ class DeliveryHabits:
             processed.sparkSession,
             [lambda: UsualVolumes.fit(processed), lambda: materialize(by_term), lambda: materialize(by_study)],
         )
+        seen = F.col("seen")
         # A past record is scored against the others alone, just as a new one will be.
-        rarity = _moments(_rarity(F.col("seen") - 1), F.col("seen")).alias("terms")
-        return cls(volumes, term_counts, materialize(habits.join(term_counts.groupBy("study_id").agg(rarity), "study_id")))
+        rarities = term_counts.groupBy("study_id").agg(_moments(_rarity(seen - 1), seen).alias("terms"))
+        return cls(volumes, term_counts, materialize(habits.join(rarities, "study_id")))
 
     def assess(self, records: DataFrame, thresholds: dict[str, float] = THRESHOLDS) -> DataFrame:
         """One row for each file, with a score for each measure and for its volume.
@@ -110,6 +111,7 @@ class DeliveryHabits:
         `new_study` if most valid records belong to studies without a past.
         """
         strongest = F.greatest(*(F.abs(_part_score(name)) for name in MEASURES))
+        oddest_study = F.max_by("study_id", F.when(strongest.isNotNull(), F.struct(strongest, "study_id")))
         without_past = F.sum(F.when(F.col("past_records").isNull(), F.col("valid_records")))
         files = (
             self._parts(records)
@@ -118,7 +120,7 @@ class DeliveryHabits:
                 F.min("landed_at").alias("landed_at"),
                 F.sum("records").alias("records"),
                 commonest("study_id", "records").alias("leading_study"),
-                F.max_by("study_id", F.when(strongest.isNotNull(), F.struct(strongest, "study_id"))).alias("oddest_study"),
+                oddest_study.alias("oddest_study"),
                 (without_past * 2 > F.sum("valid_records")).alias("new_study"),
                 *(_most_extreme_score(name).alias(f"{name}_score") for name in MEASURES),
             )

@@ -38,7 +38,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     the smallest node that a task can see connected to it, then scrambles the ids, so that the
     expected number of passes grows with the logarithm of a cluster's size even for a long chain.
     """
-    edges = materialize(edges.where(F.col("a") != F.col("b")))
+    # A plain `!=` would turn the lookup that found the edges into a true inner join.
+    edges = materialize(edges.where(~F.col("a").eqNullSafe(F.col("b"))))
     merges = []
     while True:
         roots = materialize(_nearby_roots(edges, edges_per_chunk))

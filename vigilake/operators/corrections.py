@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.functions.dates import days_between, utc_day
+from vigilake.functions.projection import with_columns_once
 from vigilake.functions.rules import Rules
-from vigilake.operators.projection import with_columns_once
 from vigilake.operators.skew import Series, group_by_hash_first, largest, lookup, smallest
 from vigilake.operators.validation import validate, zone_name
 from vigilake.schema import FIELDS, QUARANTINE_COLUMNS

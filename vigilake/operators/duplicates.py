@@ -10,7 +10,7 @@ from vigilake.operators.components import cluster_by_shared_keys
 from vigilake.operators.sieve import Sieve
 from vigilake.operators.skew import Series, group_by_hash_first, lookup, smallest, total
 from vigilake.schema import FIELDS, PROCESSED_COLUMNS, SUBJECT_KEY
-from vigilake.sources.scratch import materialize
+from vigilake.sources.scratch import materialize, measured
 
 # What a re-entered report may differ in, in the order by which a subject's records are compared.
 REPORT_DETAILS = ("onset_date", "report_date", "adverse_event", "severity")
@@ -18,8 +18,13 @@ REPORT_DETAILS = ("onset_date", "report_date", "adverse_event", "severity")
 
 def repeated_records(processed: DataFrame) -> DataFrame:
     """The records that are stored more than once, with their copies and the runs that brought them."""
+    # Counting hashes first spares the many records without a copy two shuffles at full width.
+    hashed = processed.withColumn("hash", F.xxhash64(*FIELDS))
+    repeated, count = measured(hashed.groupBy("hash").count().where(F.col("count") > 1), F.count("*"))
     return (
-        processed.groupBy(*FIELDS)
+        Sieve(repeated, ["hash"], count)
+        .sift(hashed)
+        .groupBy(*FIELDS)
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("ingestion_timestamp").alias("runs"),
@@ -93,11 +98,7 @@ def resubmissions(quarantine: DataFrame, processed: DataFrame) -> DataFrame:
     Rows that share five fields form a timeline, and each quarantined row looks ahead along it, so
     the work grows with the rows and not with the pairs of them.
     """
-    # Hashes only narrow the search; the timelines compare the values themselves.
-    questions = _five_field_views(quarantine).where(F.col("nulls") == F.col("value").isNull().cast("int"))
-    answers = materialize(Sieve.of(questions, ["hash"]).sift(_five_field_views(processed).drop("row", "nulls")))
-    asked = materialize(Sieve.of(answers, ["hash"]).sift(questions.drop("nulls")).distinct())
-    offered = lookup(answers, asked.select("hash").distinct(), ["hash"], "left_semi").distinct()
+    asked, offered = _views_in_common(quarantine, processed)
     last_seen = offered.groupBy("rest", "value").agg(F.max("time").alias("last_seen"))
     timeline = lookup(offered.unionByName(asked, allowMissingColumns=True), last_seen, ["rest", "value"])
 
@@ -134,8 +135,9 @@ def _with_near_copies(processed: DataFrame) -> DataFrame:
     halves = (F.xxhash64(*SUBJECT_KEY, *half) for half in (REPORT_DETAILS[::2], REPORT_DETAILS[1::2]))
     views = processed.select(*FIELDS, F.explode(F.array(*halves)).alias("half"))
     whole = F.xxhash64(*REPORT_DETAILS)
-    varied = views.groupBy("half").agg((F.min(whole) != F.max(whole)).alias("varies")).where("varies")
-    return Sieve.of(materialize(varied), ["half"]).sift(views).select(*FIELDS).distinct()
+    spans = views.groupBy("half").agg((F.min(whole) != F.max(whole)).alias("varies"))
+    shared, count = measured(spans.where("varies"), F.count("*"))
+    return Sieve(shared, ["half"], count).sift(views).select(*FIELDS).distinct()
 
 
 def _all_but(left_out: str, names: Sequence[str]) -> list[Column]:
@@ -143,6 +145,16 @@ def _all_but(left_out: str, names: Sequence[str]) -> list[Column]:
     return [F.lit(left_out), *(F.col(name) for name in names if name != left_out)]
 
 
+def _views_in_common(quarantine: DataFrame, processed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct `_five_field_views` of each zone, narrowed to those whose hash the other may have too."""
+    # A null agrees with nothing, so it must be the value that is left out.
+    questions = _five_field_views(quarantine).where(F.col("nulls") == F.col("value").isNull().cast("int")).drop("nulls")
+    wanted = Sieve(questions, ["hash"], quarantine.count() * len(FIELDS))
+    answers, count = measured(wanted.sift(_five_field_views(processed).drop("row", "nulls")), F.count("*"))
+    asked = materialize(Sieve(answers, ["hash"], count).sift(questions).distinct())
+    return asked, lookup(answers, asked.select("hash").distinct(), ["hash"], "left_semi").distinct()
+
+
 def _five_field_views(rows: DataFrame) -> DataFrame:
     """Each row six times: with the `value` of one field, the other five as `rest`, and a `hash` of those.
 

@@ -33,7 +33,8 @@ _INTRODUCTION = rf"(?i:(?:{'|'.join(INTRODUCTIONS)})(?: of)?)[.:]?"
 _EPONYM_NOUN = rf"(?i:{'|'.join(EPONYM_NOUNS)})"
 _MENTION = (
     rf"(?<![\p{{L}}\p{{N}}])(?:({_TITLE}) |({_INTRODUCTION}) (?!{_TITLE} ))?"
-    rf"(?!{_INTRODUCTION} )({_NAME_WORD}(?: (?:\p{{Lu}}\. )?(?!{_TITLE} ){_NAME_WORD})*+)(?:(?:['’]s)? {_EPONYM_NOUN}\b)?"
+    rf"(?!{_INTRODUCTION} )({_NAME_WORD}(?: (?:\p{{Lu}}\. )?(?!{_TITLE} ){_NAME_WORD})*+)"
+    rf"(?:(?:['’]s)? {_EPONYM_NOUN}\b)?"
 )
 
 
@@ -74,7 +75,7 @@ def named_persons(processed: DataFrame) -> DataFrame:
             F.regexp_extract(mention, _MENTION, 3).alias("run"),
         )
     )
-    words = mentions.withColumn("written", F.explode(_matches("run", _NAME_WORD))).withColumn("word", F.lower("written"))
+    words = mentions.withColumn("written", F.explode(_matches("run", _NAME_WORD)))
 
     is_foreign = F.col("clinical").isNull()
     evidence = F.col("evidence")
@@ -82,7 +83,7 @@ def named_persons(processed: DataFrame) -> DataFrame:
     # Without a cue, the run may begin with the capitalised term that the name follows.
     start = F.when(evidence == "capitals", F.col("first_foreign")).otherwise(1)
     findings = (
-        lookup(words, _clinical_vocabulary(texts), ["word"])
+        lookup(words.withColumn("word", F.lower("written")), _clinical_vocabulary(texts), ["word"])
         .groupBy("adverse_event", "mention", "evidence", "run")
         .agg(
             F.count_if(is_foreign).alias("foreign_words"),

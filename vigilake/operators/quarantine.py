@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.functions.numbers import ceil_div, commonest, row_hash
+from vigilake.functions.projection import with_columns_once
 from vigilake.functions.rules import format_rules, is_valid
 from vigilake.functions.severity import reads_as_high_severity
 from vigilake.functions.text import ascii_upper, shape
-from vigilake.operators.projection import with_columns_once
 from vigilake.operators.skew import lookup, repeat_rows
 from vigilake.schema import FIELDS, PROCESSED, PROCESSED_COLUMNS, QUARANTINE
 from vigilake.sources.zones import both_zones

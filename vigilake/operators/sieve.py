@@ -1,4 +1,4 @@
-"""Narrowing a large table to the rows that may have a partner, before any of them is shuffled."""
+"""Narrowing a large table to the rows that may have a partner, if possible before any of them is shuffled."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,48 +7,47 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigilake.operators.skew import lookup
+
 # The most rows, of two numbers each, that a sieve broadcasts.
 MOST_WORDS = 2**21
 
+# With four keys in a word, one stranger in a hundred passes. With twenty-four, one in three does.
 _KEYS_PER_WORD = 4
+_MOST_KEYS_PER_WORD = 24
 _BITS_PER_KEY = 3
 
 
 @dataclass(frozen=True, eq=False)
 class Sieve:
-    """A Bloom filter of some rows' keys, kept as a table of 64-bit words.
+    """Passes every row whose `keys` occur in `wanted`, and some others. Null equals null.
 
-    It passes every row that has one of the keys, and about one in a hundred of the others. Its size
-    is bounded: beyond eight million keys it passes ever more rows, but never fewer. The join or
-    aggregation that follows must therefore compare the keys themselves. Null equals null.
+    Up to fifty million keys are broadcast as a Bloom filter of bounded size, a table of 64-bit
+    words. More are joined by a shuffle. `count` is the number of wanted rows, or a bound on it.
+    Either way only hashes are compared, so what follows must compare the keys themselves.
     """
 
+    wanted: DataFrame
     keys: Sequence[str]
-    size: int
-    words: DataFrame
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], most_words: int = MOST_WORDS) -> "Sieve":
-        """The sieve for the keys in `rows`, which are counted first and so should be cheap to read."""
-        size = min(rows.count() // _KEYS_PER_WORD + 1, most_words)
-        words = _placed(rows, keys, size).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
-        return cls(keys, size, words)
+    count: int
+    most_words: int = MOST_WORDS
 
     def sift(self, rows: DataFrame) -> DataFrame:
         """The rows that pass. All rows with the same key fare alike."""
-        bits = F.col("_bits")
-        return (
-            _placed(rows, self.keys, self.size)
-            .join(F.broadcast(self.words), "_word")
-            .where(F.col("_set").bitwiseAND(bits) == bits)
-            .select(*rows.columns)
-        )
+        key = F.xxhash64(*self.keys).alias("_hash")
+        candidates, hashes = rows.select("*", key), self.wanted.select(key)
+        if self.count > self.most_words * _MOST_KEYS_PER_WORD:
+            return lookup(candidates, hashes.distinct(), ["_hash"], "left_semi").drop("_hash")
+
+        size, bits = min(self.count // _KEYS_PER_WORD + 1, self.most_words), F.col("_bits")
+        words = _placed(hashes, size).groupBy("_word").agg(F.bit_or(bits).alias("_set"))
+        probed = _placed(candidates, size).join(F.broadcast(words), "_word")
+        return probed.where(F.col("_set").bitwiseAND(bits) == bits).select(*rows.columns)
 
 
-def _placed(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+def _placed(rows: DataFrame, size: int) -> DataFrame:
     """Add each key's `_word`, and its `_bits` in that word. Each is chosen by its own part of the hash."""
     places = (F.shiftright("_hash", 6 * index).bitwiseAND(63).cast("int") for index in range(_BITS_PER_KEY))
     single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     bits = reduce(lambda left, right: left.bitwiseOR(right), single_bits)
-    word = F.pmod(F.shiftright("_hash", 6 * _BITS_PER_KEY), size)
-    return rows.withColumn("_hash", F.xxhash64(*keys)).withColumns({"_word": word, "_bits": bits})
+    return rows.withColumns({"_word": F.pmod(F.shiftright("_hash", 6 * _BITS_PER_KEY), size), "_bits": bits})

@@ -29,11 +29,9 @@ def deadline_compliance(processed: DataFrame, deadlines: Mapping[str, int] = REP
     Only a case's first report day counts, since a follow-up is not late for coming later.
     """
     lag = F.col("lag")
-    first_reports = (
-        processed.withColumn("lag", reporting_lag())
-        .groupBy(*CASE_KEY)
-        .agg(F.min(lag).alias("lag"), *(F.min(F.when(F.col("severity") == name, lag)).alias(name) for name in deadlines))
-    )
+    by_severity = (F.min(F.when(F.col("severity") == name, lag)).alias(name) for name in deadlines)
+    reports = processed.withColumn("lag", reporting_lag())
+    first_reports = reports.groupBy(*CASE_KEY).agg(F.min(lag).alias("lag"), *by_severity)
     duties = (
         F.when(F.col(name) == lag, F.struct(F.lit(name).alias("severity"), F.lit(days).alias("deadline_days")))
         for name, days in deadlines.items()

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilake.functions.projection import with_columns_once
 from vigilake.operators.skew import Series, largest, lookup
 from vigilake.sources.deliveries import WATCHED_PREFIX, is_watched
 
@@ -30,12 +31,9 @@ class Subscription:
 
 def dispatch(events: DataFrame, subscription: Subscription = Subscription()) -> DataFrame:
     """One row for each notification, however often delivered: its action and, for an upload, what to read."""
-    notices = (
-        events.groupBy("event_id", "event_time", "payload")
-        .agg(F.count("*").alias("deliveries"))
-        # The parser stops after the first value; the brackets make it reject text that follows one.
-        .withColumn("parsed", F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))))
-    )
+    distinct = events.groupBy("event_id", "event_time", "payload").agg(F.count("*").alias("deliveries"))
+    # The parser stops after the first value; the brackets make it reject text that follows one.
+    notices = with_columns_once(distinct, {"parsed": F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))})
 
     def member(path: str) -> Column:
         return F.try_variant_get("parsed", f"$[0].{path}", "string")

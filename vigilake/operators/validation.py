@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilake.functions.projection import with_columns_once
 from vigilake.functions.rules import Rule, Rules, is_valid, standard_rules, validation_error
 from vigilake.schema import PROCESSED, QUARANTINE
 
@@ -20,8 +21,9 @@ def zone_name() -> Column:
 
 
 def failing(records: DataFrame, rules: Rules | None = None) -> DataFrame:
-    """The invalid records with their `validation_error`; no message is built for the others."""
-    return validate(records.where(~is_valid(rules)), rules)
+    """The invalid records with their `validation_error`."""
+    validated = with_columns_once(records, {"validation_error": validation_error(rules)})
+    return validated.where(F.col("validation_error").isNotNull())
 
 
 def stamped_on_landing(records: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.functions.numbers import ceil_div
+from vigilake.operators.reconciliation import count_side_by_side
+from vigilake.session import tuned
 from vigilake.sources.scratch import materialize
 from vigilake.sources.stored import new_run_id
 from vigilake.sources.zones import Zones
@@ -28,8 +30,9 @@ def compact(zones: Zones, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
 
     def has_every_row(rewritten: DataFrame) -> bool:
         # The old zone is counted anew, which also catches an append that came in the meantime.
-        signed = [rows.select("study_id", F.lit(sign).alias("sign")) for rows, sign in ((zone.read(), 1), (rewritten, -1))]
-        return DataFrame.union(*signed).groupBy("study_id").agg(F.sum("sign").alias("lost")).where("lost != 0").isEmpty()
+        counts = count_side_by_side(["study_id"], old=zone.read(), new=rewritten)
+        with tuned(zones.spark):
+            return counts.where(F.col("old") != F.col("new")).isEmpty()
 
     if not before.where(needed < F.col("files_before")).isEmpty():
         # A row's place in the old files decides its new file: that spreads even exact copies

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vigilake.functions.rules import Rules, is_valid
 from vigilake.operators.validation import failing, validate, validity_counts
 from vigilake.schema import PROCESSED_COLUMNS, QUARANTINE_COLUMNS
-from vigilake.session import run_together, tuned
+from vigilake.session import run_together
 from vigilake.sources.deliveries import BAD_HEADER, Deliveries, from_folder
 from vigilake.sources.scratch import cached, measured
 from vigilake.sources.stored import new_run_id
@@ -81,7 +81,7 @@ def ingest(
     records = records.withColumn("ingestion_timestamp", F.lit(started) if stamp is None else stamp)
 
     # Both writes read the same records, which are parsed and checked once.
-    with tuned(zones.spark), cached(records.withColumn("_valid", is_valid(rules))) as checked:
+    with cached(records.withColumn("_valid", is_valid(rules))) as checked:
         files, counts = _totalled(_with_counts(deliveries.files, checked))
 
         def store_records() -> None:

@@ -18,12 +18,13 @@ JOB_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM only interprets a method longer than this, which many rules in a row can add up to.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Cached records are read two or three times, and encoding them would take as long as parsing them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Most deliveries are small, so a task reads up to 256 of them and not 32.
     "spark.sql.files.openCostInBytes": "512k",
 }
 
 SESSION_SETTINGS = {
-    **JOB_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -31,22 +32,22 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Left alone, Spark starts one task for each folder or streamed file that it lists.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LEAST_LISTING_TASKS = 16
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, sizing and metastore are left to `spark-submit`."""
-    return SparkSession.builder.appName("vigilake").config(map={**SESSION_SETTINGS, **(overrides or {})}).getOrCreate()
+    spark = SparkSession.builder.appName("vigilake").config(map={**SESSION_SETTINGS, **(overrides or {})}).getOrCreate()
+    _apply_job_settings(spark, {})
+    return spark
 
 
 @contextmanager
 def tuned(spark: SparkSession, further: Mapping[str, str] | None = None) -> Iterator[None]:
     """Apply the job settings for the length of a block, except those that the session has chosen itself."""
-    # Left alone, Spark starts one task for each folder that it lists.
-    wanted = {**JOB_SETTINGS, _LISTING_TASKS: str(spark.sparkContext.defaultParallelism), **(further or {})}
-    applied = [key for key in wanted if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, wanted[key])
+    applied = _apply_job_settings(spark, further or {})
     try:
         yield
     finally:
@@ -59,3 +60,12 @@ def run_together(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[
     with tuned(spark), ThreadPoolExecutor() as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [outcome.result() for outcome in outcomes]
+
+
+def _apply_job_settings(spark: SparkSession, further: Mapping[str, str]) -> list[str]:
+    listing_tasks = max(spark.sparkContext.defaultParallelism, _LEAST_LISTING_TASKS)
+    wanted = {**JOB_SETTINGS, _LISTING_TASKS: str(listing_tasks), **further}
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, wanted[key])
+    return unset

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.csv import cell_value, cells, header_names, is_skipped
 from vigilake.functions.numbers import floor_div
+from vigilake.functions.projection import with_columns_once
 from vigilake.schema import FIELDS
 from vigilake.sources.scratch import measured
 
@@ -32,7 +33,7 @@ _LINE_END = r"(?:\r\n|\r|\n)?"
 _UP_TO_HEADER = r"\A\uFEFF?+(?: *+[\r\n])*+([^\r\n]*+)"
 _UP_TO_A_RECORD = _UP_TO_HEADER + r"[ \r\n]*+(?!\z)"
 _LINE = r"(?!\z)([^\r\n]*+)" + _LINE_END
-_BLOCK_OF_LINES = r"(?s).{1,65536}+[^\r\n]*+" + _LINE_END
+_BLOCK_OF_LINES = rf"(?:{_UP_TO_HEADER}{_LINE_END})?+((?s).{{1,65536}}+[^\r\n]*+{_LINE_END})"
 _NAMES_A_FIELD = "(?i)" + "|".join(FIELDS)
 _COMPRESSED_NAME = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
@@ -74,14 +75,9 @@ def is_watched(prefix: str = WATCHED_PREFIX) -> Column:
 
 def from_uploads(uploads: DataFrame, prefix: str = WATCHED_PREFIX) -> Deliveries:
     """Read files that are kept in a table: file_id, object_key, landed_at and the text as content."""
-    described = uploads.withColumns(
-        {
-            "header": header_names(F.regexp_extract("content", _UP_TO_HEADER, 1)),
-            "has_records": F.col("content").rlike(_UP_TO_A_RECORD),
-        }
-    )
-    body = F.regexp_replace("content", _UP_TO_HEADER + _LINE_END, "")
-    blocks = F.regexp_extract_all(body, F.lit(_BLOCK_OF_LINES), 0)
+    header = header_names(F.regexp_extract("content", _UP_TO_HEADER, 1))
+    described = with_columns_once(uploads, {"header": header, "has_records": F.col("content").rlike(_UP_TO_A_RECORD)})
+    blocks = F.regexp_extract_all("content", F.lit(_BLOCK_OF_LINES), 2)
     lines = (
         described.where(is_watched(prefix) & F.col("has_records") & _names_each_field_once())
         .withColumn("places", _field_places())
@@ -97,7 +93,8 @@ def from_folder(
     spark: SparkSession, location: str, manifest: DataFrame | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> Deliveries:
     """Read a file, a glob, or a folder with its subfolders. See `from_lines` for the manifest."""
-    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~is_compressed
     listing = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
     texts = listing.where(is_small).select(*_origin(), F.col("content").cast("string"))
     small = from_uploads(_identified(texts, manifest), prefix="")
@@ -144,7 +141,8 @@ def _joined_by_section(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Shuffle each line to a copy of its file's row. Every section of a large file gets a copy of its own."""
     sections = F.explode(F.sequence(F.lit(0), floor_div(F.col("file_size"), _SECTION_BYTES)))
     copies = files.withColumn("section", sections).hint("shuffle_hash")
-    return lines.withColumn("section", floor_div(F.col("split_start"), _SECTION_BYTES)).join(copies, ["path", "section"])
+    section = floor_div(F.col("split_start"), _SECTION_BYTES)
+    return lines.withColumn("section", section).join(copies, ["path", "section"])
 
 
 def _origin() -> tuple[Column, Column]:

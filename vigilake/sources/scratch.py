@@ -87,8 +87,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for several actions. Lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    with tuned(rows.sparkSession):
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()

@@ -20,8 +20,13 @@ TABLE_SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table under its declared schema, which saves the job that would infer it."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one table of a data folder."""
+    return read_as(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files under the named table's schema, which saves the job that would infer it."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

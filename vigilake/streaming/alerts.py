@@ -38,8 +38,9 @@ class HighSeverityAlerts:
         def alert(batch: Batch) -> None:
             known = history.where(is_high_severity()).select(*FIELDS).union(self.read().select(*FIELDS))
             with cached(batch.rows) as arrived:
-                news = new_records(arrived, Sieve.of(arrived, FIELDS).sift(known))
-                self.table.append(news.withColumn("days_to_report", reporting_lag()), batch.run_id)
+                if count := arrived.count():
+                    news = new_records(arrived, Sieve(arrived, FIELDS, count).sift(known))
+                    self.table.append(news.withColumn("days_to_report", reporting_lag()), batch.run_id)
 
         serious = records.where(is_high_severity() & is_valid(rules)).select(*FIELDS)
         return start_stream(serious, alert, self._checkpoint, interval)

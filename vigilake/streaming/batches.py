@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vigilake.operators.skew import group_by_hash_first
 from vigilake.session import tuned
 from vigilake.sources.scratch import scratch_scope
 from vigilake.sources.stored import StoredTable, new_run_id
@@ -30,8 +31,8 @@ def start_stream(
 ) -> StreamingQuery:
     """Hand each batch of a stream to `handle`, resuming from the progress saved in `checkpoint`.
 
-    With an `interval` such as "1 minute" the query runs until it is stopped. Without one it works
-    off what has arrived and ends, which suits a scheduler.
+    With an `interval` such as "1 minute" the query runs in the background until it is stopped.
+    Without one, the call works off what has arrived and then returns, which suits a scheduler.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
@@ -42,9 +43,11 @@ def start_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    # A query keeps the settings with which it was started.
     with tuned(stream.sparkSession):
-        return writer.trigger(**trigger).foreachBatch(on_batch).start()
+        query = writer.trigger(**trigger).foreachBatch(on_batch).start()
+        if not interval:
+            query.awaitTermination()
+    return query
 
 
 class UpdateTable:
@@ -77,4 +80,4 @@ class UpdateTable:
     def _latest(self) -> DataFrame:
         changes = self._changes.read()
         latest = F.max_by(F.struct(*changes.columns), "batch_no").alias("latest")
-        return changes.groupBy(*self._keys).agg(latest).select("latest.*")
+        return group_by_hash_first(changes, *self._keys).agg(latest).select("latest.*")

@@ -34,10 +34,11 @@ class CorrectionStatus:
         """Start or resume applying a stream of corrections to the records in `quarantine`."""
 
         def apply(batch: Batch) -> None:
-            if not self.received.append(batch.rows, batch.run_id):
+            count = self.received.append(batch.rows, batch.run_id)
+            if not count:
                 return
             # The few other records that pass the sieve pass with all their corrections, and so come out as they were.
-            touched = Sieve.of(self.received.read_appended(batch.run_id), FIELDS)
+            touched = Sieve(self.received.read_appended(batch.run_id), FIELDS, count)
             so_far = touched.sift(self.received.read()).distinct()
             quarantined = touched.sift(quarantine.select(*FIELDS)).distinct()
             fixes = lookup(winning_fixes(so_far), quarantined, FIELDS, "inner")

@@ -18,7 +18,9 @@ class LiveQualityRatio:
     whatever the number of records.
     """
 
-    SCHEMA = "run_window timestamp, valid_records bigint, invalid_records bigint, total_records bigint, valid_pct double"
+    SCHEMA = (
+        "run_window timestamp, valid_records bigint, invalid_records bigint, total_records bigint, valid_pct double"
+    )
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = UpdateTable(spark, f"{path}/table", self.SCHEMA, keys=["run_window"])
