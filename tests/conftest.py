@@ -1,11 +1,14 @@
 """One Spark session for all tests, and zones and catalogs that each test has to itself."""
 
+from contextlib import ExitStack
+
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import data_folder
 from vigilake.queries.sandbox import private_catalog
+from vigilake.session import overriding
 from vigilake.sources.catalog import Catalog
 from vigilake.sources.zones import Zones
 
@@ -44,19 +47,8 @@ def catalog(zones) -> Catalog:
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the test ends."""
-    earlier = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as scope:
+        yield lambda settings: scope.enter_context(overriding(spark, settings))
 
 
 @pytest.fixture

@@ -163,4 +163,5 @@ def test_publishing_again_replaces_each_result_and_keeps_its_values(spark, zones
     assert set(results) == set(SAVED_REPORTS) == {path.name for path in (tmp_path / "results").iterdir()}
     for name, table in results.items():
         assert data_files(table.folder().path)
-        assert bag(table.read()) == bag(spark.sql(f"SELECT * FROM {name}")) != {}
+        stored = book.stored(name, str(tmp_path / "results")).read()
+        assert bag(stored) == bag(spark.sql(f"SELECT * FROM {name}")) != {}

@@ -73,6 +73,15 @@ def test_replacing_deletes_nothing_and_does_not_disturb_a_reader(table, rows):
     assert data_files(table.root.path) == files
 
 
+def test_consolidating_keeps_the_rows_and_the_memory_of_their_runs(table, rows):
+    for run_id in ("first", "second"):
+        table.append(rows((1, "A")), run_id)
+    table.consolidate()
+    table.append(rows((1, "A")), "second")
+    assert bag(table.read()) == {(1, "A"): 2}
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_expiring_what_is_superseded_loses_no_row(table, rows):
     table.append(rows((1, "A")), "first")
     assert table.superseded_paths() == []

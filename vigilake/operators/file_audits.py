@@ -14,10 +14,14 @@ def header_check(deliveries: Deliveries) -> DataFrame:
 
 
 def header_layouts(deliveries: Deliveries) -> DataFrame:
-    """The different headers of the files with records, and when each was in use."""
+    """The different headers of the files with records, and when each was in use.
+
+    A first line that mentions none of the fields may be a record or a letter, so its `layout` is null.
+    """
+    text = F.array_join("header", ",", "")
     return (
         deliveries.files.where(F.col("status").isin(USABLE, BAD_HEADER))
-        .groupBy(F.array_join("header", ",", "").alias("layout"), "status")
+        .groupBy(F.when(text.rlike("|".join(FIELDS)), text).alias("layout"), "status")
         .agg(
             F.count("*").alias("file_count"),
             F.min("landed_at").alias("first_seen"),

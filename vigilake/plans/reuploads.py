@@ -12,7 +12,7 @@ from vigilake.operators.validation import failing, stamped_on_landing, validity_
 from vigilake.schema import FIELDS, PROCESSED, PROCESSED_SCHEMA, QUARANTINE_SCHEMA
 from vigilake.session import run_together
 from vigilake.sources.deliveries import USABLE, Deliveries
-from vigilake.sources.scratch import cached, materialize
+from vigilake.sources.scratch import cached, materialize, measured
 from vigilake.sources.stored import PartitionwiseTable, StoredTable
 from vigilake.sources.zones import both_zones
 
@@ -76,8 +76,8 @@ class ReplaceableZones:
 
     def _update_index(self, files: DataFrame, records: DataFrame, run_id: str) -> None:
         index = self.index.read()
-        successions = materialize(_successions(files, index, run_id))
-        loads = self.processed.partitions_of(successions)
+        listed = materialize(files.select("file_id", "object_key", "landed_at"))
+        successions, loads = measured(_successions(listed, index, run_id), F.collect_set("load"))
         stored = both_zones(self.processed.read_partitions(loads), self.quarantine.read_partitions(loads))
         # An upload that is both stored and delivered again must be counted once.
         delivered = records.join(index, "file_id", "left_anti")
@@ -112,12 +112,14 @@ def _successions(files: DataFrame, index: DataFrame, run_id: str) -> DataFrame:
 
 def _differences(successions: DataFrame, records: DataFrame) -> DataFrame:
     """The records, copy for copy, that each key's last upload adds to the one before and removes from it."""
-    signs = successions.select("object_key", "file_id", F.lit(1).alias("sign")).union(
-        successions.select("object_key", "previous_file_id", F.lit(-1))
+    has_previous = F.col("previous_file_id").isNotNull().alias("has_previous")
+    signs = successions.select("object_key", has_previous, "file_id", F.lit(1).alias("sign")).union(
+        successions.select("object_key", has_previous, "previous_file_id", F.lit(-1))
     )
     return (
         records.join(signs, "file_id")
-        .groupBy("object_key", *FIELDS)
+        # A key's only upload adds all its records, which therefore need not be told apart.
+        .groupBy("object_key", *(F.when(F.col("has_previous"), F.col(name)) for name in FIELDS))
         .agg(F.sum("sign").alias("change"))
         .groupBy("object_key")
         .agg(

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,23 +37,41 @@ SESSION_SETTINGS = {
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LEAST_LISTING_TASKS = 16
 
+_TUNING = Lock()
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, sizing and metastore are left to `spark-submit`."""
     spark = SparkSession.builder.appName("vigilake").config(map={**SESSION_SETTINGS, **(overrides or {})}).getOrCreate()
-    _apply_job_settings(spark, {})
+    for key, value in _left_open(spark, _job_settings(spark)).items():
+        spark.conf.set(key, value)
     return spark
 
 
 @contextmanager
-def tuned(spark: SparkSession, further: Mapping[str, str] | None = None) -> Iterator[None]:
-    """Apply the job settings for the length of a block, except those that the session has chosen itself."""
-    applied = _apply_job_settings(spark, further or {})
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def tuned(spark: SparkSession, further: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Apply the job settings for the length of a block, except those that the session has chosen itself."""
+    with ExitStack() as scope:
+        # Without the lock, a thread could take another's passing value for the one to restore.
+        with _TUNING:
+            scope.enter_context(overriding(spark, _left_open(spark, {**_job_settings(spark), **(further or {})})))
+        yield
 
 
 def run_together(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
@@ -62,10 +81,9 @@ def run_together(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[
         return [outcome.result() for outcome in outcomes]
 
 
-def _apply_job_settings(spark: SparkSession, further: Mapping[str, str]) -> list[str]:
-    listing_tasks = max(spark.sparkContext.defaultParallelism, _LEAST_LISTING_TASKS)
-    wanted = {**JOB_SETTINGS, _LISTING_TASKS: str(listing_tasks), **further}
-    unset = [key for key in wanted if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, wanted[key])
-    return unset
+def _job_settings(spark: SparkSession) -> dict[str, str]:
+    return {**JOB_SETTINGS, _LISTING_TASKS: str(max(spark.sparkContext.defaultParallelism, _LEAST_LISTING_TASKS))}
+
+
+def _left_open(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -32,7 +32,10 @@ class Folder:
         file_system, path = self.hadoop()
         if not file_system.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+        # Joined in the JVM, the entries take one call to fetch and not three each.
+        entries = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        joined = self._java("scala.Predef").genericWrapArray(entries).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
 
     def mark(self, name: str) -> None:
         """Create an empty file unless it exists. Having no content, it cannot be half written."""
@@ -46,5 +49,8 @@ class Folder:
 
     def hadoop(self):
         """The Hadoop `FileSystem` and `Path` behind this folder."""
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)

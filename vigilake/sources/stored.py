@@ -170,6 +170,10 @@ class StoredTable(_EditionedTable):
         self._publish(edition)
         return True
 
+    def consolidate(self) -> None:
+        """Rewrite the files that many small appends have left into few."""
+        self.replace(self._balanced(self.with_stored_columns().read()), new_run_id())
+
     def _current_edition(self) -> str:
         return [_ORIGINAL, *self.editions()][-1]
 

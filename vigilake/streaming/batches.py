@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vigilake.operators.skew import group_by_hash_first
-from vigilake.session import tuned
+from vigilake.session import overriding, tuned
 from vigilake.sources.scratch import scratch_scope
 from vigilake.sources.stored import StoredTable, new_run_id
 
@@ -27,12 +27,14 @@ def start_stream(
     handle: Callable[[Batch], object],
     checkpoint: str,
     interval: str | None = None,
-    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Hand each batch of a stream to `handle`, resuming from the progress saved in `checkpoint`.
 
     With an `interval` such as "1 minute" the query runs in the background until it is stopped.
     Without one, the call works off what has arrived and then returns, which suits a scheduler.
+
+    A stream that aggregates names its number of `state_partitions`, and hands over the changed rows.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
@@ -42,9 +44,12 @@ def start_stream(
             handle(Batch(rows, number, f"{query_id}-{number}"))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
+    # Each partition of the state writes a file in every batch, and adaptive execution cannot merge them.
+    of_the_state = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     with tuned(stream.sparkSession):
-        query = writer.trigger(**trigger).foreachBatch(on_batch).start()
+        with overriding(stream.sparkSession, of_the_state):
+            query = writer.start(outputMode="update" if state_partitions else "append")
         if not interval:
             query.awaitTermination()
     return query

@@ -33,7 +33,7 @@ class LiveQualityRatio:
             self.table.update(batch, batch.rows)
 
         ratios = ratio_per_minute(records, "landed_at", is_valid(rules))
-        return start_stream(ratios, store, self._checkpoint, interval, output_mode="update")
+        return start_stream(ratios, store, self._checkpoint, interval, state_partitions=4)
 
     def read(self) -> DataFrame:
         """One row for each minute with records."""
