@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.functions.csv import cell_value, cells, is_skipped
+from vigilake.functions.csv import cell_value, cells, is_skipped, mentions_a_field
 from vigilake.schema import FIELDS
 from vigilake.sources.deliveries import BAD_HEADER, USABLE, Deliveries
 
@@ -21,7 +21,7 @@ def header_layouts(deliveries: Deliveries) -> DataFrame:
     text = F.array_join("header", ",", "")
     return (
         deliveries.files.where(F.col("status").isin(USABLE, BAD_HEADER))
-        .groupBy(F.when(text.rlike("|".join(FIELDS)), text).alias("layout"), "status")
+        .groupBy(F.when(mentions_a_field(text), text).alias("layout"), "status")
         .agg(
             F.count("*").alias("file_count"),
             F.min("landed_at").alias("first_seen"),

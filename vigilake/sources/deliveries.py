@@ -12,7 +12,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.functions.csv import cell_value, cells, header_names, is_skipped
+from vigilake.functions.csv import cell_value, cells, header_names, is_skipped, mentions_a_field
 from vigilake.functions.numbers import floor_div
 from vigilake.functions.projection import with_columns_once
 from vigilake.schema import FIELDS
@@ -34,7 +34,6 @@ _UP_TO_HEADER = r"\A\uFEFF?+(?: *+[\r\n])*+([^\r\n]*+)"
 _UP_TO_A_RECORD = _UP_TO_HEADER + r"[ \r\n]*+(?!\z)"
 _LINE = r"(?!\z)([^\r\n]*+)" + _LINE_END
 _BLOCK_OF_LINES = rf"(?:{_UP_TO_HEADER}{_LINE_END})?+((?s).{{1,65536}}+[^\r\n]*+{_LINE_END})"
-_NAMES_A_FIELD = "(?i)" + "|".join(FIELDS)
 _COMPRESSED_NAME = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
 _SECTION_BYTES = 128 * 2**20
@@ -159,7 +158,7 @@ def _first_lines(lines: DataFrame) -> DataFrame:
     alike = (
         lines.where(~is_skipped(line))
         .withColumn("position", F.monotonically_increasing_id())
-        .groupBy(*file, "split_start", F.when(line.rlike(_NAMES_A_FIELD), line).alias("text"))
+        .groupBy(*file, "split_start", F.when(mentions_a_field(line), line).alias("text"))
         .agg(F.min("position").alias("position"), F.count("*").alias("copies"))
     )
     per_file = alike.groupBy(*file).agg(
