@@ -74,3 +74,10 @@ def test_a_restart_finishes_the_run_under_its_first_stamp(spark, zones):
     assert bag(zones.read(), "zone") == {("processed",): 3, ("quarantine",): 1}
     assert len(bag(zones.read(), "ingestion_timestamp")) == 1
     assert zones.rejected_files.read().count() == 1
+
+
+def test_other_input_under_a_used_run_id_is_refused(spark, zones):
+    ingest(from_uploads(uploads(spark, csv_text(VALID))), zones, "nightly")
+    with pytest.raises(ValueError, match="run id of their own"):
+        ingest(from_uploads(uploads(spark, csv_text(VALID), MIXED)), zones, "nightly")
+    assert zones.read().count() == 1

@@ -1,4 +1,4 @@
-"""The validation rules and their messages."""
+"""The validation rules and their messages. The malformed values are made up for the tests."""
 
 import re
 import sys

@@ -1,6 +1,7 @@
 """Tables that take each run once, whatever happens to the job."""
 
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -31,6 +32,14 @@ def test_partition_values_come_back_as_the_same_text(table, rows):
     assert bag(table.read()) == dict.fromkeys(enumerate(studies), 1)
 
 
+def test_a_large_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, table, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"})
+    skewed = spark.range(0, 100_000, numPartitions=8).selectExpr("id AS value", "if(id % 99 = 0, 'A', 'B') AS study_id")
+    table.append(skewed, "first")
+    files = Counter(path.parent.name for path in data_files(table.root.path))
+    assert files["study_id=A"] == 1 and files["study_id=B"] >= 4
+
+
 def test_a_run_is_appended_once(table, rows):
     batch = rows((1, "A"), (1, "A"))
     assert [table.append(batch, run_id) for run_id in ("run-1", "run-1", "run-10")] == [2, 2, 2]

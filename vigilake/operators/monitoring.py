@@ -16,15 +16,15 @@ def run_health(runs: DataFrame) -> DataFrame:
     """
     state = F.col("run_state")
     succeeded, failed = F.count_if(state == SUCCEEDED), F.count_if(~state.isin(SUCCEEDED, RUNNING))
-    seconds = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1_000_000
+    micros = F.unix_micros("ended_at") - F.unix_micros("started_at")
     return runs.groupBy(utc_day("started_at").alias("run_day")).agg(
         F.count("*").alias("runs"),
         succeeded.alias("succeeded"),
         failed.alias("failed"),
         F.count_if(state == RUNNING).alias("running"),
         percentage(succeeded, succeeded + failed).alias("success_pct"),
-        F.avg(seconds).alias("mean_seconds"),
-        F.max(seconds).alias("max_seconds"),
+        (F.avg(micros) / 1e6).alias("mean_seconds"),
+        (F.max(micros) / 1e6).alias("max_seconds"),
     )
 
 

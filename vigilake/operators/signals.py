@@ -58,6 +58,6 @@ def rising_terms(processed: DataFrame, recent_days: int = 90, min_cases: int = 3
     return lookup(counts.where(F.col("recent_cases") >= min_cases), studies, ["study_id"], "inner").select(
         *counts.columns,
         expected.alias("expected_cases"),
-        component.alias("information_component"),
+        F.round(component, 3).alias("information_component"),
         (lower_limit > 0).alias("signal"),
     )

@@ -83,6 +83,7 @@ def ingest(
     # Both writes read the same records, which are parsed and checked once.
     with cached(records.withColumn("_valid", is_valid(rules))) as checked:
         files, counts = _totalled(_with_counts(deliveries.files, checked))
+        _require_same_input(zones, run_id, counts)
 
         def store_records() -> None:
             if counts.total:
@@ -142,6 +143,16 @@ def _totalled(files: DataFrame) -> tuple[DataFrame, RunCounts]:
     return table, RunCounts(valid, invalid, bad_headers)
 
 
+def _require_same_input(zones: Zones, run_id: str, counts: RunCounts) -> None:
+    """A run takes effect once, so records that came after its first start would be passed over unnoticed."""
+    for zone, count in ((zones.quarantine, counts.invalid), (zones.processed, counts.valid)):
+        if (stored := zone.appended_by(run_id)) not in (None, count):
+            raise ValueError(
+                f"Run {run_id} has stored {stored} records in {zone.root.path}, but its input now has {count}. "
+                "New files need a run id of their own."
+            )
+
+
 def _report_bad_headers(files: DataFrame, zones: Zones, run_id: str) -> None:
     """List every file with a bad header in `zones.rejected_files`, and the first of them in the log."""
     unreadable = files.where(F.col("status") == BAD_HEADER).select(*zones.rejected_files.schema.names)

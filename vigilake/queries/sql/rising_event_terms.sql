@@ -8,7 +8,8 @@ WITH cases AS (
     FROM cases GROUP BY 1, 2
 )
 SELECT *, earlier_cases * (sum(recent_cases) OVER study / nullif(sum(earlier_cases) OVER study, 0)) AS expected_cases,
-    log2((recent_cases + 0.5) / (expected_cases + 0.5)) AS information_component,
-    information_component > 3.3 / sqrt(recent_cases + 0.5) + 2 / pow(recent_cases + 0.5, 1.5) AS signal
+    round(log2((recent_cases + 0.5) / (expected_cases + 0.5)), 3) + 0.0 AS information_component,
+    log2((recent_cases + 0.5) / (expected_cases + 0.5))
+        > 3.3 / sqrt(recent_cases + 0.5) + 2 / pow(recent_cases + 0.5, 1.5) AS signal
 FROM counts WINDOW study AS (PARTITION BY study_id)
 QUALIFY recent_cases >= 3 AND expected_cases IS NOT NULL

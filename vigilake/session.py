@@ -74,6 +74,19 @@ def tuned(spark: SparkSession, further: Mapping[str, str] | None = None) -> Iter
         yield
 
 
+def partitioned_write_settings(spark: SparkSession) -> dict[str, str]:
+    """Further settings by which adaptive execution deals out many folders of uneven size evenly."""
+    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        # Few studies then share a shuffle partition, so splitting a large one leaves the small ones whole.
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(partitions, 256)),
+        # A few rows for each of many folders are mostly the work of creating files, which all cores should share.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        # A small cluster needs small tasks to stay busy. A large one gets large loads, which call for large files.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{min(max(2 * cores, 16), 256)}m",
+    }
+
+
 def run_together(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent steps side by side, so that one's last tasks do not leave the cluster idle."""
     with tuned(spark), ThreadPoolExecutor() as pool:

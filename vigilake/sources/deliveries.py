@@ -30,9 +30,11 @@ BROADCAST_BYTES = 128 * 2**20
 IGNORED, EMPTY, BAD_HEADER, USABLE = "ignored", "empty", "bad_header", "usable"
 
 _LINE_END = r"(?:\r\n|\r|\n)?"
+# A byte-order mark and skipped lines, and then the header as a group.
 _UP_TO_HEADER = r"\A\uFEFF?+(?: *+[\r\n])*+([^\r\n]*+)"
 _UP_TO_A_RECORD = _UP_TO_HEADER + r"[ \r\n]*+(?!\z)"
 _LINE = r"(?!\z)([^\r\n]*+)" + _LINE_END
+# Whole lines of some 64,000 characters as a second group. The first match steps over the header.
 _BLOCK_OF_LINES = rf"(?:{_UP_TO_HEADER}{_LINE_END})?+((?s).{{1,65536}}+[^\r\n]*+{_LINE_END})"
 _COMPRESSED_NAME = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 

@@ -20,16 +20,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vigilake.session import tuned
+from vigilake.session import partitioned_write_settings, tuned
 from vigilake.sources.folders import WITHOUT_CRC_FILES, Folder
 
 _RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 _ORIGINAL = "original"
 _FINISHED = "finished-with-"
 
-# A few rows for each of many partitions are mostly the work of creating files, which all cores should share.
-_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-
 
 def new_run_id() -> str:
     """An id for a run that has no name of its own."""
@@ -78,7 +75,8 @@ class _EditionedTable:
             # With an attempt number of its own, the commit ignores task output left by a killed job.
             .option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
         )
-        with tuned(rows.sparkSession, _SMALL_TASKS if self.partition_by else None):
+        spark = rows.sparkSession
+        with tuned(spark, partitioned_write_settings(spark) if self.partition_by else None):
             writer.parquet(folder.path, partitionBy=list(self.partition_by), compression="snappy")
 
     def _scan(self, *paths: str, **options: str) -> DataFrame:
