@@ -17,7 +17,7 @@ from vigilake.sources.catalog import DEFAULT_DATABASE, PROCESSED_TABLE, Catalog
 from vigilake.sources.deliveries import from_folder
 from vigilake.sources.tables import read_as
 from vigilake.sources.zones import Zones
-from vigilake.streaming.ingest import watch_folder
+from vigilake.streaming.ingest import FILES_PER_BATCH, watch_folder
 
 Arguments = argparse.Namespace
 
@@ -36,6 +36,7 @@ _OPTIONS = {
     "--approve": {"action": "append", "default": [], "metavar": "COLUMN", "help": "a further column to keep"},
     "--checkpoint": {"required": True, "help": "the shared folder in which progress is saved"},
     "--interval": {"help": "such as '1 minute'; without it, the job ends when it has caught up"},
+    "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "at most (default: %(default)s)"},
     "--uploads": {"required": True, "help": "a Parquet table of uploads with their texts"},
     "--events": {"required": True, "help": "a Parquet table of notifications"},
     "--runs": {"required": True, "help": "a Parquet table with the log of ingest runs"},
@@ -74,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     add("check", _check, "--input", *_OUTPUT)
     add("ingest", _ingest, "--input", *_CATALOG, "--run-id", "--approve")
     add("run", _run, "--input", *_CATALOG, "--results", "--run-id", "--approve")
-    add("watch", _watch, "--input", *_CATALOG, "--checkpoint", "--interval", "--approve")
+    add("watch", _watch, "--input", *_CATALOG, "--checkpoint", "--interval", "--files-per-batch", "--approve")
     add("notified", _notified, "--events", "--uploads", *_CATALOG, "--run-id", *_OUTPUT)
     add("rerun", _rerun, "--runs", "--uploads", *_CATALOG, "--run-id", *_OUTPUT)
     add("refresh", _refresh, *_CATALOG)
@@ -112,10 +113,15 @@ def _run(spark: SparkSession, arguments: Arguments) -> int:
 
 def _watch(spark: SparkSession, arguments: Arguments) -> None:
     """Ingest each file that arrives in a folder exactly once."""
-    catalog = _catalog(spark, arguments)
-    watch_folder(
-        arguments.input, catalog, arguments.checkpoint, arguments.interval, approved_columns=arguments.approve
-    ).awaitTermination()
+    query = watch_folder(
+        arguments.input,
+        _catalog(spark, arguments),
+        arguments.checkpoint,
+        arguments.interval,
+        arguments.files_per_batch,
+        approved_columns=arguments.approve,
+    )
+    query.awaitTermination()
 
 
 def _notified(spark: SparkSession, arguments: Arguments) -> None:

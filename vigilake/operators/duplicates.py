@@ -1,15 +1,13 @@
 """Records and files that were sent more than once, unchanged or nearly so."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.functions.numbers import fingerprint
 from vigilake.operators.components import cluster_by_shared_keys
 from vigilake.operators.sieve import Sieve
-from vigilake.operators.skew import Series, group_by_hash_first, lookup, smallest, total
-from vigilake.schema import FIELDS, PROCESSED_COLUMNS, SUBJECT_KEY
+from vigilake.operators.skew import Series, group_by_hash_first, lookup, total
+from vigilake.schema import FIELDS, SUBJECT_KEY
 from vigilake.sources.scratch import materialize, measured
 
 # What a re-entered report may differ in, in the order by which a subject's records are compared.
@@ -78,7 +76,7 @@ def report_clusters(processed: DataFrame) -> DataFrame:
 
     Clusters are numbered within each subject, in the order of their smallest records.
     """
-    keys = F.array(*(fingerprint(*_all_but(name, FIELDS)) for name in REPORT_DETAILS))
+    keys = F.array(*(fingerprint(*all_fields_but(name)) for name in REPORT_DETAILS))
     members = materialize(cluster_by_shared_keys(_with_near_copies(processed), keys).where("linked"))
     clusters = group_by_hash_first(members, *SUBJECT_KEY, "cluster").agg(
         F.min(F.struct(*REPORT_DETAILS)).alias("smallest"), F.count("*").alias("cluster_size")
@@ -91,40 +89,9 @@ def report_clusters(processed: DataFrame) -> DataFrame:
     return lookup(members, numbered, ["cluster"], "inner").select(*FIELDS, "cluster_no", "cluster_size")
 
 
-def resubmissions(quarantine: DataFrame, processed: DataFrame) -> DataFrame:
-    """The quarantined rows for which a later accepted record agrees in exactly five fields.
-
-    `candidates` counts those records, and `first_resubmitted_at` is when the first was ingested.
-    Rows that share five fields form a timeline, and each quarantined row looks ahead along it, so
-    the work grows with the rows and not with the pairs of them.
-    """
-    asked, offered = _views_in_common(quarantine, processed)
-    last_seen = offered.groupBy("rest", "value").agg(F.max("time").alias("last_seen"))
-    timeline = lookup(offered.unionByName(asked, allowMissingColumns=True), last_seen, ["rest", "value"])
-
-    is_offer, time = F.col("row").isNull(), F.col("time")
-    next_differs = ~F.col("next.value").eqNullSafe(F.col("value"))
-    # Accepted rows sort before quarantined rows of the same instant, as they are not later.
-    series = Series.of(timeline.withColumn("asks", ~is_offer), ["rest"], ["time", "asks", "value"])
-    ahead = series.after(
-        later_records=total((is_offer & (time == F.col("last_seen"))).cast("int")),
-        next=smallest(F.when(is_offer, F.struct("time", "value"))),
-    ).after(next_change=smallest(F.when(is_offer & next_differs, F.col("next.time"))))
-
-    # A record that agrees in all six fields is on the timeline too, but is no candidate.
-    twin_is_later = F.coalesce(F.col("last_seen") > time, F.lit(False)).cast("int")
-    first_candidate = F.when(next_differs, F.col("next.time")).otherwise(F.col("next_change"))
-    matches = (
-        ahead.rows.where("asks")
-        .groupBy("row")
-        .agg(
-            F.sum(F.col("later_records") - twin_is_later).alias("candidates"),
-            F.min(first_candidate).alias("first_resubmitted_at"),
-        )
-        .where(F.col("candidates") > 0)
-        .select("row.*", "candidates", "first_resubmitted_at")
-    )
-    return lookup(quarantine.select(*PROCESSED_COLUMNS), matches, PROCESSED_COLUMNS, "inner")
+def all_fields_but(left_out: str) -> list[Column]:
+    """What two records have in common if they agree in every field except perhaps this one."""
+    return [F.lit(left_out), *(F.col(name) for name in FIELDS if name != left_out)]
 
 
 def _with_near_copies(processed: DataFrame) -> DataFrame:
@@ -138,35 +105,3 @@ def _with_near_copies(processed: DataFrame) -> DataFrame:
     spans = views.groupBy("half").agg((F.min(whole) != F.max(whole)).alias("varies"))
     shared, count = measured(spans.where("varies"), F.count("*"))
     return Sieve(shared, ["half"], count).sift(views).select(*FIELDS).distinct()
-
-
-def _all_but(left_out: str, names: Sequence[str]) -> list[Column]:
-    """What two records have in common if they agree in all the named fields except perhaps one."""
-    return [F.lit(left_out), *(F.col(name) for name in names if name != left_out)]
-
-
-def _views_in_common(quarantine: DataFrame, processed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct `_five_field_views` of each zone, narrowed to those whose hash the other may have too."""
-    # A null agrees with nothing, so it must be the value that is left out.
-    questions = _five_field_views(quarantine).where(F.col("nulls") == F.col("value").isNull().cast("int")).drop("nulls")
-    wanted = Sieve(questions, ["hash"], quarantine.count() * len(FIELDS))
-    answers, count = measured(wanted.sift(_five_field_views(processed).drop("row", "nulls")), F.count("*"))
-    asked = materialize(Sieve(answers, ["hash"], count).sift(questions).distinct())
-    return asked, lookup(answers, asked.select("hash").distinct(), ["hash"], "left_semi").distinct()
-
-
-def _five_field_views(rows: DataFrame) -> DataFrame:
-    """Each row six times: with the `value` of one field, the other five as `rest`, and a `hash` of those.
-
-    `nulls` counts the null fields among all six.
-    """
-    hashes = F.array(*(F.xxhash64(*_all_but(name, FIELDS)) for name in FIELDS))
-    left_out = F.col("left_out")
-    return rows.select("*", F.posexplode(hashes).alias("left_out", "hash")).select(
-        F.struct(*PROCESSED_COLUMNS).alias("row"),
-        F.col("ingestion_timestamp").alias("time"),
-        F.array(*FIELDS)[left_out].alias("value"),
-        F.array(*(F.when(left_out != index, F.col(name)) for index, name in enumerate(FIELDS))).alias("rest"),
-        sum(F.col(name).isNull().cast("int") for name in FIELDS).alias("nulls"),
-        "hash",
-    )

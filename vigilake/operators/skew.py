@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from vigilake.sources.scratch import checkpointed, measured
+from vigilake.sources.scratch import measured
 
 _COPIES_PER_BLOCK = 50_000
 
@@ -94,8 +94,9 @@ class Series:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
         """Slice rows whose `order` columns, ascending, tell all rows of a key apart."""
-        sliced = checkpointed(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-        return cls(sliced, keys, order, _split_keys(sliced, keys))
+        numbered = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+        sliced, several = measured(numbered, F.min("_slice") < F.max("_slice"))
+        return cls(sliced, keys, order, _split_keys(sliced, keys) if several else None)
 
     @property
     def rows(self) -> DataFrame:
@@ -144,8 +145,6 @@ class Series:
 
 def _split_keys(sliced: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys, if there are any, whose rows lie in several slices. Only a slice's first and last key can."""
-    if sliced.rdd.getNumPartitions() <= 1:
-        return None
     key = F.struct(*keys)
     outermost = sliced.groupBy("_slice").agg(F.array_distinct(F.array(F.min(key), F.max(key))).alias("outermost"))
     in_several = outermost.select(F.inline("outermost")).groupBy(*keys).count().where(F.col("count") > 1)

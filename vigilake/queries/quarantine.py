@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.operators import corrections, quarantine, timeliness
-from vigilake.operators.duplicates import resubmissions
 from vigilake.operators.estimates import frequent_errors
 from vigilake.operators.reconciliation import count_side_by_side
+from vigilake.operators.resubmissions import resubmissions
 from vigilake.plans.release import release_corrected
 from vigilake.queries.sandbox import history, zones_with_history
 from vigilake.sources.tables import read_table

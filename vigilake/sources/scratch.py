@@ -77,13 +77,6 @@ def measured(rows: DataFrame, *aggregates: Column) -> tuple:
     return table, *(values[name] for name in named)
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but quicker for many rows and without telling the optimizer their size."""
-    shared_folder(rows.sparkSession)
-    with tuned(rows.sparkSession):
-        return rows.checkpoint()
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for several actions. Lost blocks are computed again."""

@@ -11,19 +11,22 @@ from vigilake.sources.deliveries import from_lines, with_origin
 from vigilake.sources.scratch import cached
 from vigilake.streaming.batches import Batch, start_stream
 
+FILES_PER_BATCH = 20_000
+
 
 def watch_folder(
     raw_path: str,
     catalog: Catalog,
     checkpoint: str,
     interval: str | None = None,
-    files_per_batch: int = 20_000,
+    files_per_batch: int = FILES_PER_BATCH,
     rules: Rules | None = None,
     approved_columns: Sequence[str] = (),
 ) -> StreamingQuery:
     """Ingest new files into the catalog's zones, and refresh it after each batch that succeeds.
 
     Files must appear in one step, as they do on an object store or by a rename, and under a new path.
+    A batch is held in the executors' memory and on their disks, so take fewer files at a time if they are huge.
     """
     reader = catalog.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     lines = with_origin(reader.text(raw_path, recursiveFileLookup=True))
