@@ -126,3 +126,4 @@ def test_partitions_are_replaced_one_by_one(spark, tmp_path, rows):
     table.replace_partitions(rows((1, "A"), (2, "0047"), (3, "C"), (5, "{x} *")), "first")
     table.replace_partitions(rows((4, "A")), "second", even_if_empty=["C"])
     assert bag(table.read()) == {(4, "A"): 1, (2, "0047"): 1, (5, "{x} *"): 1}
+    assert bag(table.read_partitions_of(rows((0, "{x} *"), (0, "47"), (0, None)))) == {(5, "{x} *"): 1}

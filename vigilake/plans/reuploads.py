@@ -50,11 +50,11 @@ class ReplaceableZones:
             if not self.index.has_edition_of(run_id):
                 self._update_index(deliveries.files.where(F.col("status") == USABLE), delivered, run_id)
             index = self.index.read()
-            loads = self.processed.partitions_of(index.where(F.col("changed_by") == run_id))
-            if not loads:
-                return
             changed = index.where(F.col("changed_by") == run_id).select("file_id", "load")
             unchanged = index.where(F.col("changed_by") != run_id)
+            loads = [load for (load,) in changed.select("load").distinct().collect()]
+            if not loads:
+                return
 
             def rewrite(zone: PartitionwiseTable, records: DataFrame) -> None:
                 staying = zone.read_partitions(loads).join(unchanged, "file_id", "left_semi")

@@ -15,6 +15,7 @@ import secrets
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -191,22 +192,18 @@ class PartitionwiseTable(_EditionedTable):
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not show in the returned frame."""
-        prefix = f"{self.partition_by[0]}="
-        newest = {
-            name: (folder / name).path
-            for folder in map(self._folder_of, self.editions())
-            for name in folder.names()
-            if name.startswith(prefix)
-        }
-        return self._scan(*newest.values(), basePath=(self.root / "_editions").path) if newest else self._no_rows()
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions in which rows belong: one value for each folder that writing them would make."""
-        return [value for (value,) in rows.select(self.partition_by[0]).distinct().collect()]
+        return self._read(list(self._newest_folders().values()))
 
     def read_partitions(self, values: Sequence[str]) -> DataFrame:
-        """The rows of some partitions. The files of the others are not opened."""
-        return self.read().where(F.col(self.partition_by[0]).isin(list(values)))
+        """The rows of some partitions. The files of the others are not even listed."""
+        folders = self._newest_folders()
+        return self._read([folders[value] for value in values if value in folders])
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The rows of those stored partitions in which any of `rows` belong."""
+        key = F.col(self.partition_by[0])
+        touched = rows.select(key).where(key.isin(list(self._newest_folders()))).distinct()
+        return self.read_partitions([value for (value,) in touched.collect()])
 
     def replace_partitions(self, rows: DataFrame, run_id: str, even_if_empty: Sequence[str] = ()) -> None:
         """Replace the partitions that occur in `rows` or are named, all in one step, once for each run."""
@@ -217,6 +214,18 @@ class PartitionwiseTable(_EditionedTable):
             (self._folder_of(edition) / f"{self.partition_by[0]}={_checked(value)}").mark("_REPLACED")
         self._publish(edition)
 
+    def _newest_folders(self) -> dict[str, str]:
+        prefix = f"{self.partition_by[0]}="
+        return {
+            unquote(name.removeprefix(prefix)): (folder / name).path
+            for folder in map(self._folder_of, self.editions())
+            for name in folder.names()
+            if name.startswith(prefix)
+        }
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(*folders, basePath=(self.root / "_editions").path) if folders else self._no_rows()
+
 
 def _checked(name: str) -> str:
     if not _RUN_ID.fullmatch(name):
