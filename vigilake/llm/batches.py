@@ -6,20 +6,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Small enough for a piece's working arrays to stay in the processor's cache.
 PIECE_BYTES = 1 << 20
 
+_COUNTED_BYTES = 8 << 20
 _BYTES_PER_ROW = 256
 _ROUNDING_STEP = 2.0**-20
 
 
-def pieces(batches: Iterable[pa.RecordBatch], limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each piece holds about `limit` bytes of `text`. A longer text stays whole."""
+def pieces(
+    batches: Iterable[pa.RecordBatch], limit: int = PIECE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each piece holds about `limit` bytes of a column. A longer value stays whole."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _BYTES_PER_ROW
+        sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + _BYTES_PER_ROW
         cuts = np.append(run_starts((np.cumsum(sizes) - sizes) // limit), batch.num_rows)
         for start, end in pairwise(cuts):
             yield batch.slice(start, end - start)
@@ -32,6 +35,26 @@ def map_pieces(
     return texts.mapInArrow(lambda batches: (pa.record_batch(function(p)) for p in pieces(batches, limit)), schema)
 
 
+def text_function(function: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[[Column], Column]:
+    """Turn a function of an array of texts, none of them null, into one of a column."""
+
+    def piece_by_piece(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(piece["text"]) for piece in pieces([pa.record_batch({"text": texts})])])
+
+    return F.arrow_udf(piece_by_piece, return_type)
+
+
+def count_words(texts: DataFrame, words_in: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """Each `word` of the texts with its `count`. A frequent word reaches the shuffle once for each task."""
+
+    def counted(piece: pa.RecordBatch) -> dict:
+        words, counts = pc.value_counts(words_in(piece["text"])).flatten()
+        return {"word": words, "count": counts}
+
+    partial = map_pieces(texts.select("text"), counted, "word string, count bigint", _COUNTED_BYTES)
+    return partial.groupBy("word").agg(F.sum("count").alias("count"))
+
+
 def sum_over_tasks(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], np.ndarray], length: int
 ) -> np.ndarray:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.sources.scratch import measured
+from vigilake.session import overriding
+from vigilake.sources.scratch import materialize, measured
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -11,8 +12,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 ROW_KEY = ("doc", "variant")
 ROW_KEY_DDL = "doc bigint, variant int"
 
-# Up to this many 64-bit keys are sent to every executor; more are joined by a shuffle.
-MOST_BROADCAST_KEYS = 2_000_000
+# Up to this many keys are sent to every executor; more are joined by a shuffle.
+MOST_BROADCAST_KEYS = 1_000_000
 
 _STANDS_FOR_NULL_ID = 2**63 - 1
 
@@ -37,23 +38,26 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def ordered_id() -> Column:
-    """The id as a bigint that is never null. Null ids count as one id, which comes after all others."""
-    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_STANDS_FOR_NULL_ID))
+def row_key() -> tuple[Column, Column]:
+    """The columns of `ROW_KEY`. Null ids count as one id, which comes after all others."""
+    doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_STANDS_FOR_NULL_ID))
+    return doc.alias("doc"), F.hash(whole_text()).alias("variant")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """`doc_id`, the columns of `ROW_KEY`, and a `text` that is never null."""
-    return docs.select("doc_id", ordered_id().alias("doc"), F.hash(whole_text()).alias("variant"), whole_text())
+    return docs.select("doc_id", *row_key(), whole_text())
 
 
-def key_table(keys: DataFrame) -> DataFrame:
-    """Store a table of one bigint column, and mark it for broadcast if it turns out to be small."""
-    table, count = measured(keys, F.count("*"))
-    return F.broadcast(table) if count <= MOST_BROADCAST_KEYS else table
+def settled(rows: DataFrame) -> DataFrame:
+    """Store rows in the shared folder and free the shuffle files that made them, before the next step needs disk."""
+    with overriding(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize(rows)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose `doc_id` is not in `rejected`."""
-    ids = key_table(rejected.select(ordered_id().alias("rejected_id")))
-    return docs.join(ids, ordered_id() == ids["rejected_id"], "left_anti")
+    """The rows of `docs`, with all their columns, whose `ROW_KEY` is not in `rejected`."""
+    keys, count = measured(rejected.select(*ROW_KEY), F.count("*"))
+    rows = docs.select(F.struct("*").alias("row"), *row_key())
+    others = F.broadcast(keys) if count <= MOST_BROADCAST_KEYS else keys
+    return rows.join(others, list(ROW_KEY), "left_anti").select("row.*")

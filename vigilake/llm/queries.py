@@ -1,21 +1,67 @@
 """Ready-made queries: each applies one operator, with its production settings, to the documents of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.llm import licenses, mixing, quality, sharding
-from vigilake.llm.corpus import read_corpus_table, whole_text
+from vigilake.llm import (
+    decontamination,
+    identifiers,
+    language_id,
+    language_model,
+    licenses,
+    mixing,
+    quality,
+    sanitisation,
+    sharding,
+    simhash,
+    substrings,
+)
+from vigilake.llm.corpus import in_fold, read_corpus_table, whole_text
+
+# The fold that is held out, and the number of folds.
+SCORING_HOLDOUT = (0, 10)
+LANGUAGE_HOLDOUT = (2, 4)
 
 SHARDS = 40
 SOURCE_WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a recurrent model that has learned from nine tenths of them."""
+    return language_model.score_documents(read_corpus_table(spark, data_dir), held_out=in_fold(*SCORING_HOLDOUT))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier runs of 20 words, and a checksum of what it keeps."""
+    cleaned = substrings.remove_repeated_passages(read_corpus_table(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a classifier that has learned from three quarters of them."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(*LANGUAGE_HOLDOUT)
+    predicted = standard_classifier(docs).identify(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names, with the passages that name them."""
     return licenses.scan_licenses(read_corpus_table(spark, data_dir))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds items of the benchmark, and which."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return decontamination.find_leaks(read_corpus_table(spark, data_dir), benchmark.select("item_id", "text"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id among its near copies."""
+    groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is kept, under cutoffs that the labels prove safe for its language."""
     judged = quality.judge_quality(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
@@ -42,6 +88,28 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mix(read_corpus_table(spark, data_dir)).allocation()
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds identifiers, or terms that give one away, as `kind:start:end`."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return sanitisation.sanitise(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in identifiers.KINDS),
+        F.sha2(listed(of_kinds(*identifiers.KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def standard_classifier(docs: DataFrame) -> language_id.LanguageClassifier:
+    """The language classifier that leaves a quarter of the documents unseen, to measure it by."""
+    return language_id.fit_classifier(docs.where(~in_fold(*LANGUAGE_HOLDOUT)))
+
+
 def standard_mix(docs: DataFrame) -> mixing.Mix:
     """The mix in which the sources weigh 5, 2 and 1 in turn and none is repeated more than three times."""
     census = mixing.Census.of(docs)
