@@ -76,6 +76,14 @@ def test_lag_model_follows_a_study_only_as_far_as_its_reports_warrant(spark):
     assert bag(model.predict(frame(spark, "processed_history", ODD_RECORDS)), "expected_days") == {(3,): 5}
 
 
+def test_lag_model_learns_long_lags_and_never_predicts_negative_ones(spark):
+    lags = {"usual": [3] * 600, "quarterly": [90] * 200, "swapped": [-5] * 50}
+    history = [record(study_id=study, **reported_after(days)) for study in lags for days in lags[study]]
+    new = frame(spark, "processed_history", [record(study_id=study) for study in lags])
+    predicted = LagModel.fit(frame(spark, "processed_history", history)).predict(new)
+    assert set(bag(predicted, "study_id", "expected_days")) == {("usual", 3), ("quarterly", 90), ("swapped", 0)}
+
+
 def test_lag_model_beats_the_median_of_each_severity(spark, sample_tables):
     history = read_table(spark, sample_tables, "processed_history").withColumn("lag", reporting_lag()).dropna()
     usual = {severity: median(lags) for severity, lags in grouped(dicts(history), "severity", "lag").items()}
@@ -142,6 +150,12 @@ def test_each_kind_of_unusual_delivery_is_flagged_and_no_usual_one(spark):
     assert [row["reasons"] for row in verdicts] == [[reason] for reason in unusual] + [[]] * 21
     assert [row["unusual"] for row in verdicts] == [True] * len(unusual) + [False] * 21
 
+    files = [delivery(7, onset_date="45787"), delivery(7, **reported_after(60)), delivery(7, **reported_after(1100))]
+    records = [row | {"file_id": file_id} for file_id, rows in enumerate(files) for row in rows]
+    invalid, late, years_late = dicts(habits.assess(frame(spark, "raw_adverse_events", records)).orderBy("file_id"))
+    assert invalid["reasons"] == ["volume", "rejections"]
+    assert 4.5 < late["lag_score"] < years_late["lag_score"]
+
 
 def test_stray_records_in_other_files_do_not_make_a_studys_own_export_unusual(spark):
     sizes = {"large": 300, "small": 10}

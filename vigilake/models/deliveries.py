@@ -1,8 +1,9 @@
 """Deliveries that depart from the habits of the studies in them."""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.functions.dates import reporting_lag
@@ -26,10 +27,14 @@ THRESHOLDS = {"volume": 3.0, **dict.fromkeys(MEASURES, 4.5)}
 # large file would stand out.
 _DRIFT = 0.2
 
-_LEAST_RECORDS_TO_SCORE = 8
-_LONGEST_LAG_DAYS = 60
 _LEAST_VOLUME_VARIANCE = 0.25
 
+# Lags are counted in bins that widen with them, up to ten thousand years. Each bin starts with a small count, so
+# that of two lags which a study has never seen, the longer one ranks higher.
+_LAG_BINS_PER_DOUBLING = 4
+_LAG_BINS = 22 * _LAG_BINS_PER_DOUBLING
+_COUNT_OF_AN_EMPTY_BIN = 0.02
+
 # How many runs of its own a study needs before they weigh as much as those of all studies.
 _RUNS_OF_THE_PRIOR = 5
 
@@ -78,11 +83,12 @@ class DeliveryHabits:
     """Each study's usual volume, and the mean and variance of each measure on its records.
 
     The measures are: being rejected, the rank of the severity, how rare the term is in the study,
-    and the logarithm of the reporting lag.
+    and the log-odds of the reporting lag's rank among those of the study.
     """
 
     volumes: UsualVolumes
     term_counts: DataFrame
+    lag_ranks: DataFrame
     studies: DataFrame
 
     @classmethod
@@ -91,17 +97,19 @@ class DeliveryHabits:
         history = _with_measures(both_zones(processed, quarantine), valid=F.col("zone") == PROCESSED)
         by_study = history.groupBy("study_id").agg(
             F.count("*").alias("past_records"),
-            *(_moments(F.col(name), F.lit(1)).alias(name) for name in MEASURES if name != "terms"),
+            *(_moments(F.col(name), F.lit(1)).alias(name) for name in ("rejections", "severity")),
         )
         by_term = processed.groupBy("study_id", _term().alias("term")).agg(F.count("*").alias("seen"))
-        volumes, term_counts, habits = run_together(
-            processed.sparkSession,
-            [lambda: UsualVolumes.fit(processed), lambda: materialize(by_term), lambda: materialize(by_study)],
+        tables = (partial(materialize, table) for table in (by_term, _lag_ranks(history), by_study))
+        volumes, term_counts, lag_ranks, habits = run_together(
+            processed.sparkSession, [partial(UsualVolumes.fit, processed), *tables]
         )
         seen = F.col("seen")
         # A past record is scored against the others alone, just as a new one will be.
         rarities = term_counts.groupBy("study_id").agg(_moments(_rarity(seen - 1), seen).alias("terms"))
-        return cls(volumes, term_counts, materialize(habits.join(rarities, "study_id")))
+        lags = lag_ranks.groupBy("study_id").agg(_moments(F.col("lag"), seen).alias("lag"))
+        habits = habits.join(rarities, "study_id").join(lags, "study_id", "left")
+        return cls(volumes, term_counts, lag_ranks, materialize(habits))
 
     def assess(self, records: DataFrame, thresholds: dict[str, float] = THRESHOLDS) -> DataFrame:
         """One row for each file, with a score for each measure and for its volume.
@@ -139,7 +147,7 @@ class DeliveryHabits:
     def _parts(self, records: DataFrame) -> DataFrame:
         """For each file and study, each measure's `count` of values and their summed `deviation` from the habit."""
         parts = (
-            _with_measures(records, is_valid())
+            lookup(_with_measures(records, is_valid()), self.lag_ranks.drop("seen"), ["study_id", "lag_bin"])
             .withColumn("term", _term())
             .join(self.term_counts.select("term", "seen"), "term", "left")
             .withColumn("terms", F.when(F.col("valid"), _rarity(F.zeroifnull("seen"))))
@@ -163,21 +171,30 @@ class DeliveryHabits:
 
 
 def _with_measures(records: DataFrame, valid: Column) -> DataFrame:
-    """Add `valid` and the measures that need nothing but the record itself."""
+    """Add `valid`, the `lag_bin`, and the measures that need nothing but the record itself."""
     is_accepted, days = F.col("valid"), F.col("days")
-    capped_days = F.when(days > _LONGEST_LAG_DAYS, _LONGEST_LAG_DAYS).otherwise(days)
     return records.withColumns({"valid": valid, "days": reporting_lag()}).withColumns(
         {
             "rejections": (~is_accepted).cast("double"),
             "severity": F.when(is_accepted, severity_rank().cast("double")),
-            "lag": F.when(is_accepted, F.log1p(capped_days)),
+            "lag_bin": F.when(is_accepted, (F.log2(days + 1) * _LAG_BINS_PER_DOUBLING).cast("int")),
         }
     )
 
 
+def _lag_ranks(history: DataFrame) -> DataFrame:
+    """For each study and `lag_bin`: how often it was `seen`, and as `lag` the log-odds that a lag is shorter."""
+    counts = history.where(F.col("lag_bin").isNotNull()).groupBy("study_id", "lag_bin").agg(F.count("*").alias("seen"))
+    bins = counts.select("study_id").distinct().withColumn("lag_bin", F.explode(F.sequence(F.lit(0), F.lit(_LAG_BINS))))
+    weight, study = F.col("seen") + _COUNT_OF_AN_EMPTY_BIN, Window.partitionBy("study_id")
+    shorter = F.sum(weight).over(study.orderBy("lag_bin")) - weight / 2
+    every_bin = bins.join(counts, ["study_id", "lag_bin"], "left").fillna({"seen": 0})
+    return every_bin.withColumn("lag", F.log(shorter / (F.sum(weight).over(study) - shorter)))
+
+
 def _score(count: Column, deviation: Column, past_records: Column) -> Column:
     error = F.sqrt(1 / count + 1 / past_records + _DRIFT**2)
-    return F.when(count >= _LEAST_RECORDS_TO_SCORE, deviation / count / error)
+    return deviation / count / error
 
 
 def _part_score(name: str) -> Column:

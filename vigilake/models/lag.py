@@ -22,11 +22,11 @@ class LagModel:
     estimates: DataFrame
 
     @classmethod
-    def fit(cls, processed: DataFrame, longest_days: int = 60, standard_errors: float = 0.5) -> "LagModel":
-        """Learn from first reports: lags beyond `longest_days` come from follow-ups and placeholder dates."""
+    def fit(cls, processed: DataFrame, standard_errors: float = 0.5) -> "LagModel":
+        """Learn from every row with two real days. A median is not pulled along by follow-ups or placeholder dates."""
         keys, count = ["severity", "study_id"], F.col("event_count")
         histogram = (
-            lag_histogram(processed, keys, counted=F.col("lag").between(0, longest_days))
+            lag_histogram(processed, keys)
             .groupingSets([[*keys, "lag"], ["severity", "lag"], ["lag"]], *keys, "lag")
             .agg(F.sum("events").alias("events"))
         )
@@ -38,7 +38,7 @@ class LagModel:
         }
         medians = materialize(lags_at_positions(histogram, keys, positions))
         usual = medians.where(F.col("study_id").isNull()).select("severity", F.col("median").alias("usual"))
-        days = F.greatest("low", F.least("usual", "high")).cast("double")
+        days = F.greatest("low", F.least("usual", "high"), F.lit(0)).cast("double")
         return cls(materialize(lookup(medians, usual, ["severity"]).select(*keys, days.alias("days"))))
 
     def predict(self, records: DataFrame) -> DataFrame:

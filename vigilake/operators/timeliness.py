@@ -65,14 +65,13 @@ def correction_turnaround(quarantine: DataFrame, corrections: DataFrame) -> Data
     return _lag_figures(histogram, ["study_id"]).withColumnRenamed("event_count", "corrected_records")
 
 
-def lag_histogram(records: DataFrame, keys: Sequence[str], counted: Column | None = None) -> DataFrame:
-    """The `events` of each group and reporting `lag`, for the records with two real days and a `counted` lag."""
-    # As a filter on the records, the condition would have their dates parsed once more for each mention of the lag.
-    events = F.count("lag") if counted is None else F.count_if(counted)
+def lag_histogram(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `events` of each group and reporting `lag`, for the records with two real days."""
+    # A filter on the records' lag would have their dates parsed twice.
     return (
         records.withColumn("lag", reporting_lag())
         .groupBy(*keys, "lag")
-        .agg(events.alias("events"))
+        .agg(F.count("lag").alias("events"))
         .where(F.col("events") > 0)
     )
 
