@@ -35,3 +35,17 @@ def test_names_are_told_from_capitalised_terms(spark):
     found = dicts(named_persons(texts(spark, *with_names, *with_names, *without)))
     assert {row["adverse_event"]: (row["names"], row["evidence"]) for row in found} == with_names
     assert len(found) == 2 * len(with_names)
+
+
+def test_names_are_found_in_any_case_and_order_however_many_rows_use_their_words(spark):
+    with_names = {
+        "Fall, patient JOHN SMITH": ["JOHN SMITH"],
+        "Rash per dr. okonkwo": ["okonkwo"],
+        "Seen by Dr.Meier": ["Meier"],
+        "Rash - Smith, John": ["Smith, John"],
+        "Itching, patient Mark Brown": ["Mark Brown"],
+    }
+    without = [f"brown mark on day {day}" for day in range(50)]
+    without += ["MS relapse", "PATIENT FELL DOWN", "nausea", "vomiting", "Nausea, Vomiting", "mild chest pain", "pt Chest Pain"]
+    found = dicts(named_persons(texts(spark, *with_names, *without)))
+    assert {row["adverse_event"]: row["names"] for row in found} == with_names

@@ -15,7 +15,7 @@ CONTACT_DETAILS = (
     ("birth_dates", r"[Dd][Oo][Bb]:? ?[0-9]{4}-[0-9]{2}-[0-9]{2}", "[DOB]"),
 )
 
-# Words after which a capitalised word is a person's name.
+# Words after which the next one is a person's name.
 TITLES = ("dr", "mr", "mrs", "ms", "miss", "mx", "prof")
 
 # Words that often bring in a person.
@@ -27,15 +27,33 @@ INTRODUCTIONS = (
 # Words after which a name is that of a disease, as in "Stevens Johnson syndrome".
 EPONYM_NOUNS = ("syndrome", "disease", "palsy", "sign", "phenomenon", "reaction", "lymphoma", "sarcoma")
 
-_NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?+"
-_TITLE = rf"(?i:{'|'.join(TITLES)})\.?"
-_INTRODUCTION = rf"(?i:(?:{'|'.join(INTRODUCTIONS)})(?: of)?)[.:]?"
+# A word or pair of words is clinical if at least this share of the texts that use it do so in a way that names
+# are not written.
+_LEAST_PLAIN_SHARE = 0.25
+
+_CAPITALISED = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?+"
+_IN_CAPITALS = r"(?:\p{Lu}['’])?\p{Lu}{2,}+(?:-\p{Lu}++)?+(?!\p{L})"
+_ANY_WORD = r"\p{L}++(?:['’-]\p{L}++)*+"
+_TITLE = rf"(?i:{'|'.join(TITLES)})(?:\. ?| )"
+# Without their full stop, the other titles are also words and abbreviations, as in "MS relapse".
+_SURE_TITLE = rf"(?i:(?:{'|'.join(TITLES)})\. ?|(?:dr|mrs|prof) )"
+_INTRODUCTION = rf"(?i:(?:{'|'.join(INTRODUCTIONS)})(?: of)?)[.:]? "
 _EPONYM_NOUN = rf"(?i:{'|'.join(EPONYM_NOUNS)})"
-_MENTION = (
-    rf"(?<![\p{{L}}\p{{N}}])(?:({_TITLE}) |({_INTRODUCTION}) (?!{_TITLE} ))?"
-    rf"(?!{_INTRODUCTION} )({_NAME_WORD}(?: (?:\p{{Lu}}\. )?(?!{_TITLE} ){_NAME_WORD})*+)"
-    rf"(?:(?:['’]s)? {_EPONYM_NOUN}\b)?"
-)
+_RUN = rf"(?!{_INTRODUCTION}|{_TITLE}){_CAPITALISED}(?: (?:\p{{Lu}}\. )?(?!{_TITLE}){_CAPITALISED})*+"
+_SURNAME_FIRST = rf"{_CAPITALISED}, (?!{_INTRODUCTION}|{_TITLE}){_CAPITALISED}(?! \p{{Lu}})"
+
+# For each kind of evidence, from the strongest down: the pairs of a cue and of what may be a name after it.
+_CUES = {
+    "title": ((_TITLE, _RUN), (_SURE_TITLE, rf"{_IN_CAPITALS}(?: {_IN_CAPITALS})?+|{_ANY_WORD}")),
+    "introduction": (
+        (_INTRODUCTION, f"{_SURNAME_FIRST}|{_RUN}"),
+        # Capitals stand out only where the cue is not in capitals too.
+        (rf"(?!\p{{Lu}}{{2}}){_INTRODUCTION}", rf"{_IN_CAPITALS}(?:,? {_IN_CAPITALS})++"),
+    ),
+    "capitals": (("", f"{_SURNAME_FIRST}|{_RUN}"),),
+}
+_CUED_NAME = "|".join(f"{cue}(?:{name})" for pairs in _CUES.values() for cue, name in pairs)
+_MENTION = rf"(?<![\p{{L}}\p{{N}}])(?:{_CUED_NAME})(?:(?:['’]s)? {_EPONYM_NOUN}\b)?"
 
 
 def masked_contacts(records: DataFrame) -> DataFrame:
@@ -56,61 +74,70 @@ def masked_contacts(records: DataFrame) -> DataFrame:
 def named_persons(processed: DataFrame) -> DataFrame:
     """The records whose event text names a person, with the `names` and the strongest `evidence` for them.
 
-    A run of capitalised words is a name if a title precedes it, if an introduction such as "says"
-    precedes it and one word is foreign to the clinical vocabulary, or if two words are. That
-    vocabulary is learnt from the texts themselves, so a term in title case is not taken for a name.
+    A name is what follows a title, in any case. After an introduction such as "says" it is a word
+    that is foreign to the clinical vocabulary, or several words that are not a clinical phrase.
+    Without a cue it takes two foreign capitalised words. The vocabulary is learnt from how the texts
+    themselves write each word and pair of words, so a term in title case is not taken for a name.
     """
-    texts = materialize(processed.select("adverse_event").distinct())
-    mention = F.col("mention")
-    mentions = (
+    texts, mention, evidence = materialize(processed.select("adverse_event").distinct()), F.col("mention"), F.col("evidence")
+    run = F.regexp_replace(mention, rf"\A(?:{_TITLE}|{_INTRODUCTION})", "")
+    mentions = materialize(
         texts.select("adverse_event", F.explode(_matches("adverse_event", _MENTION)).alias("mention"))
-        .where(mention.contains(" ") & ~mention.rlike(rf" {_EPONYM_NOUN}\z"))
+        .where(mention.rlike("[ .]") & ~mention.rlike(rf" {_EPONYM_NOUN}\z"))
         .select(
             "adverse_event",
-            "mention",
-            F.when(F.regexp_extract(mention, _MENTION, 1) != "", "title")
-            .when(F.regexp_extract(mention, _MENTION, 2) != "", "introduction")
+            F.when(mention.rlike(rf"\A{_TITLE}"), "title")
+            .when(mention.rlike(rf"\A{_INTRODUCTION}"), "introduction")
             .otherwise("capitals")
             .alias("evidence"),
-            F.regexp_extract(mention, _MENTION, 3).alias("run"),
+            run.alias("run"),
         )
+        .withColumn("written", F.explode(F.concat(_matches("run", rf"(?!\p{{Lu}}\.){_ANY_WORD}"), _pairs("run"))))
     )
-    words = mentions.withColumn("written", F.explode(_matches("run", _NAME_WORD)))
 
-    is_foreign = F.col("clinical").isNull()
-    evidence = F.col("evidence")
-    needed = F.when(evidence == "title", 0).when(evidence == "introduction", 1).otherwise(2)
+    is_pair, is_foreign = F.col("written").contains(" "), F.col("clinical").isNull()
+    foreign_words, foreign_pairs = F.col("foreign_words"), F.col("foreign_pairs")
+    is_name = (evidence == "title") | (foreign_words >= 2) | (evidence == "introduction") & (foreign_words + foreign_pairs > 0)
     # Without a cue, the run may begin with the capitalised term that the name follows.
     start = F.when(evidence == "capitals", F.col("first_foreign")).otherwise(1)
     findings = (
-        lookup(words.withColumn("word", F.lower("written")), _clinical_vocabulary(texts), ["word"])
-        .groupBy("adverse_event", "mention", "evidence", "run")
+        lookup(mentions.withColumn("word", F.lower("written")), _clinical_vocabulary(texts, mentions), ["word"])
+        .groupBy("adverse_event", "evidence", "run")
         .agg(
-            F.count_if(is_foreign).alias("foreign_words"),
-            F.min(F.when(is_foreign, F.position("written", "run"))).alias("first_foreign"),
+            F.count_if(is_foreign & ~is_pair).alias("foreign_words"),
+            F.count_if(is_foreign & is_pair).alias("foreign_pairs"),
+            F.min(F.when(is_foreign & ~is_pair, F.position("written", "run"))).alias("first_foreign"),
         )
-        .where(F.col("foreign_words") >= needed)
+        .where(is_name)
         .groupBy("adverse_event")
         .agg(
             F.sort_array(F.collect_set(F.substr("run", start))).alias("names"),
-            F.min_by(evidence, needed).alias("evidence"),
+            F.min_by(evidence, F.array_position(F.lit(list(_CUES)), evidence)).alias("evidence"),
         )
     )
     return processed.join(materialize(findings), "adverse_event").select(*processed.columns, "names", "evidence")
 
 
-def _clinical_vocabulary(texts: DataFrame) -> DataFrame:
-    """The words that some text has in lower case or all by themselves, which is not how names are written."""
+def _clinical_vocabulary(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The words and pairs that are often enough written plainly: in lower case, or as a whole text."""
     _, address, _ = CONTACT_DETAILS[0]
-    without_addresses = F.regexp_replace("adverse_event", address, " ")
-    lower_case = _matches(without_addresses, r"(?<!\p{L})\p{Ll}++(?!\p{L})")
+    text = F.regexp_replace("adverse_event", address, " ")
+    lower_case = _matches(text, r"(?<!\p{L})\p{Ll}++(?!\p{L})")
+    plain_pairs = F.filter(_pairs(text), lambda pair: pair.rlike(r" \p{Ll}"))
     sole_word = F.regexp_extract_all("adverse_event", F.lit(r"\A\P{L}*+(\p{L}++)\P{L}*+\z"))
+    plain = texts.select(F.explode(F.concat(lower_case, plain_pairs, sole_word)).alias("written"), F.lit(1).alias("plain"))
     return (
-        texts.select(F.explode(F.concat(lower_case, sole_word)).alias("word"))
-        .select(F.lower("word").alias("word"), F.lit(True).alias("clinical"))
-        .distinct()
+        plain.union(mentions.select("written", F.lit(0)))
+        .groupBy(F.lower("written").alias("word"))
+        .agg((F.avg("plain") >= _LEAST_PLAIN_SHARE).alias("clinical"))
+        .where("clinical")
     )
 
 
+def _pairs(text: Column | str) -> Column:
+    """Every two words that have only a space between them."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?<!\p{L})(?=(\p{L}++ \p{L}++))"), 1))
+
+
 def _matches(text: Column | str, pattern: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))
