@@ -30,6 +30,8 @@ NOON = datetime(2024, 6, 1, 12, tzinfo=UTC)
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -76,9 +78,9 @@ def store(zones: Zones, *records: dict) -> None:
 
 
 def write_files(folder: Path, texts: dict[str, str]) -> str:
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     for name, text in texts.items():
-        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(text.encode())
     return str(folder)
 
@@ -89,6 +91,11 @@ def data_files(folder: str) -> set[Path]:
     return {path for path in found if not any(part.startswith("_") for part in path.relative_to(folder).parts)}
 
 
+def plainly_read(spark: SparkSession, folder: str, *columns: str) -> Counter:
+    """What a reader who knows nothing of this library finds in a folder."""
+    return bag(spark.read.parquet(folder, mergeSchema=True), *columns)
+
+
 @contextmanager
 def dies_in(owner: object, method: str, on_call: int = 1, after_it: bool = False) -> Iterator[None]:
     """Let the job in the block die just before, or just after, a call of a method."""

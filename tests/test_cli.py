@@ -5,7 +5,7 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import NOON, VALID, arrow_table, bag, csv_text, record, upload_notice, write_files
+from tests.support import NOON, VALID, arrow_table, at, bag, csv_text, record, upload_notice, write_files
 from vigilake.cli import SOME_FILES_UNREADABLE, main
 
 FAULTY = record(severity=" SEVERE")
@@ -73,6 +73,34 @@ def test_notified_unfinished_and_watched_files_all_reach_the_zones(cli, zones, t
     assert zones.processed.read().count() == 3
 
 
+def test_notifications_and_reruns_read_objects_under_a_storage_root(spark, cli, zones, tables, tmp_path):
+    keys = [f"raw/adverse_events/{name}.csv" for name in ("notified", "missed")]
+    write_files(tmp_path / "storage/ae-raw-zone", {key: csv_text(record(adverse_event=key)) for key in keys})
+    (tmp_path / "events").mkdir()
+    pq.write_table(arrow_table("trigger_events", [upload_notice(1, keys[0], NOON)]), tmp_path / "events/1.parquet")
+    done = {"run_id": 1, "object_key": keys[0], "started_at": at(days=36_500), "run_state": "SUCCEEDED"}
+    pq.write_table(arrow_table("job_runs", [done]), tmp_path / "runs")
+
+    places = ["--storage", tmp_path / "storage", *tables]
+    assert cli("listen", "--events", tmp_path / "events", "--checkpoint", tmp_path / "progress", *places) == 0
+    assert cli("notified", "--events", tmp_path / "events", *places) == 0
+    assert [cli("rerun", "--runs", tmp_path / "runs", *places) for _ in range(2)] == [0, 0]
+    assert bag(zones.read(), "adverse_event") == {(key,): 1 for key in keys}
+
+
+def test_reroute_audit_and_roll_back(spark, cli, zones, folders, tables, tmp_path):
+    raw = write_files(tmp_path / "raw", {"a.csv": csv_text(VALID, record(severity="FATAL"))})
+    assert cli("ingest", "--input", raw, "--traceable", *tables) == 0
+    assert cli("reroute", "--allow-severity", "FATAL", *tables) == 0
+    assert cli("audit", "--input", raw, *folders, "--output", tmp_path / "audit") == 0
+    findings = bag(spark.read.parquet(str(tmp_path / "audit")), "zone", "finding")
+    assert findings == {("processed", "surplus"): 1, ("quarantine", "lost"): 1}
+
+    ((file_id,),) = bag(zones.processed.with_stored_columns().read(), "file_id")
+    assert cli("rollback", file_id, *tables) == 0
+    assert zones.read().count() == 0
+
+
 def test_check_stores_nothing(cli, tmp_path, capsys):
     assert cli("check", "--input", write_files(tmp_path, {"a.csv": csv_text(VALID, FAULTY)})) == 0
     assert "usable" in capsys.readouterr().out

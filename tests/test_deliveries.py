@@ -1,5 +1,6 @@
 """Reading delivered CSV files. The damaged files are made up for the tests."""
 
+import bz2
 import gzip
 from collections import Counter
 
@@ -7,14 +8,14 @@ import pytest
 
 from tests.support import HEADER, VALID, bag, csv_text, dicts, final_plan, record, uploads, write_files
 from vigilake.schema import FIELDS
-from vigilake.sources.deliveries import from_folder, from_lines, from_uploads, with_origin
+from vigilake.sources.deliveries import from_folder, from_uploads
 from vigilake.sources.tables import read_table
 
 ROW = tuple(VALID.values())
 LINE = ",".join(ROW)
 
 
-@pytest.fixture(params=["table", "whole files", "line by line"])
+@pytest.fixture(params=["table", "whole files", "in sections"])
 def read(request, spark, tmp_path):
     """A function from the texts of some files to their deliveries, in each of the three ways of reading."""
 
@@ -22,7 +23,8 @@ def read(request, spark, tmp_path):
         if request.param == "table":
             return from_uploads(uploads(spark, *texts))
         folder = write_files(tmp_path / "raw", {f"site {number}/a+b%.csv": text for number, text in enumerate(texts)})
-        return from_folder(spark, folder, whole_file_bytes=2**30 if request.param == "whole files" else 0)
+        sections = 1 if request.param == "whole files" else 40
+        return from_folder(spark, folder, section_bytes=max(map(len, texts)) // sections + 1)
 
     return deliveries
 
@@ -69,8 +71,8 @@ def test_only_approved_columns_come_along(read):
     assert bag(records, "outcome") == {("ONGOING",): 1, (None,): 1}
 
 
-def test_a_large_file_is_shared_among_tasks_and_loses_nothing(read, like_a_cluster, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "100k"})
+@pytest.mark.parametrize("read", ["table", "in sections"], indirect=True)
+def test_a_large_file_is_shared_among_tasks_and_loses_nothing(read, like_a_cluster):
     narrative = "very long, " * 20_000
     events = [f"Term {number} 😷" for number in range(10_000)]
     text = csv_text(*(record(adverse_event=event) for event in [*events, f'"{narrative}"'])).replace("\n", "\r\n")
@@ -80,19 +82,43 @@ def test_a_large_file_is_shared_among_tasks_and_loses_nothing(read, like_a_clust
     assert max(Counter(row["task"] for row in rows).values()) < len(rows) / 2
 
 
-def test_small_large_and_compressed_files_are_read_together(spark, tmp_path):
-    folder = write_files(tmp_path, {"small.csv": csv_text(VALID), "large.csv": csv_text(*[VALID] * 10), "none.csv": ""})
-    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(csv_text(*[VALID] * 100).encode()))
-    deliveries = from_folder(spark, folder, whole_file_bytes=300)
-    assert bag(deliveries.records(), *FIELDS) == {ROW: 111}
-    assert bag(deliveries.files, "status") == {("usable",): 3}
+@pytest.mark.parametrize("section_bytes", [1, 2, 7])
+def test_every_line_is_read_once_wherever_the_sections_are_cut(spark, tmp_path, section_bytes):
+    text = f"{HEADER}\r\na\r\n\r\nb\r\rcé\n\n\r\n d\r"
+    folder = write_files(tmp_path, {"plain.csv": text})
+    (tmp_path / "packed").write_bytes(gzip.compress(text.encode()))
+    expected = bag(from_uploads(uploads(spark, text, text)).lines, "line")
+    assert bag(from_folder(spark, folder, section_bytes=section_bytes).lines, "line") == expected
+
+
+def test_every_file_is_read_or_reported_whatever_its_name_and_bytes(spark, tmp_path):
+    text, packed = csv_text(VALID), gzip.compress(csv_text(*[VALID] * 100).encode())
+    plain = ["ok.csv", "_export.csv", ".x.csv", "_site/a.csv", "12:30 [1].csv", "not_packed.csv.gz"]
+    folder = write_files(tmp_path, dict.fromkeys(plain, text) | {"zero.csv": "", "blank.csv": "\n \n"})
+    others = {"packed.csv": packed, "a.bz2": bz2.compress(text.encode()), "cut_off.csv.gz": packed[:-12]}
+    for name, content in others.items():
+        (tmp_path / name).write_bytes(content)
+
+    deliveries = from_folder(spark, folder)
+    assert bag(deliveries.records(), *FIELDS) == {ROW: 107}
+    assert {row["object_key"].removeprefix(f"file:{folder}/"): row["status"] for row in dicts(deliveries.files)} == {
+        **dict.fromkeys([*plain, "packed.csv", "a.bz2"], "usable"),
+        **{"zero.csv": "empty", "blank.csv": "empty", "cut_off.csv.gz": "unreadable"},
+    }
+
+
+def test_many_subfolders_and_globs_are_listed(spark, tmp_path):
+    folder = write_files(tmp_path, {f"site{number}/_day/a.csv": csv_text(VALID) for number in range(40)})
+    assert from_folder(spark, folder).records().count() == 40
+    assert from_folder(spark, f"{folder}/site1?").records().count() == 10
+    with pytest.raises(FileNotFoundError):
+        from_folder(spark, f"{folder}/nowhere")
 
 
-def test_headers_too_many_to_broadcast_are_joined_by_a_shuffle(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.csv": csv_text(VALID, VALID), "b.csv": f"x,{HEADER}\ny,{LINE}"})
-    records = from_lines(with_origin(spark.read.text(folder)), broadcast_bytes=0).records()
-    assert "Broadcast" not in final_plan(records)
-    assert bag(records, *FIELDS) == {ROW: 3}
+def test_no_text_is_shuffled_before_it_is_parsed(spark, tmp_path):
+    records = from_folder(spark, write_files(tmp_path, {"a.csv": csv_text(VALID), "b.csv": csv_text(VALID)})).records()
+    after_reading, _, _ = final_plan(records).partition("MapInArrow")
+    assert "Exchange" not in after_reading and "Join" not in after_reading
 
 
 def test_all_ways_of_reading_agree_on_odd_files(spark, read, odd_tables):

@@ -76,8 +76,27 @@ def test_a_restart_finishes_the_run_under_its_first_stamp(spark, zones):
     assert zones.rejected_files.read().count() == 1
 
 
-def test_other_input_under_a_used_run_id_is_refused(spark, zones):
+def test_other_input_under_a_used_run_id_is_refused_even_with_equal_counts(spark, zones):
     ingest(from_uploads(uploads(spark, csv_text(VALID))), zones, "nightly")
-    with pytest.raises(ValueError, match="run id of their own"):
-        ingest(from_uploads(uploads(spark, csv_text(VALID), MIXED)), zones, "nightly")
+    for other in (MIXED, csv_text(record(adverse_event="Cough")), HEADER):
+        with pytest.raises(ValueError, match="run id of their own"):
+            ingest(from_uploads(uploads(spark, other)), zones, "nightly")
     assert zones.read().count() == 1
+
+
+def test_routing_takes_the_same_records_in_any_order_and_refuses_others(spark, zones):
+    rash, cough, fever = (record(adverse_event=event) for event in ("Rash", "Cough", "Fever"))
+    for batch in ([rash, cough], [cough, rash]):
+        route(frame(spark, "processed_history", batch), zones, "nightly")
+    with pytest.raises(ValueError, match="run id of their own"):
+        route(frame(spark, "processed_history", [rash, fever]), zones, "nightly")
+    assert zones.read().count() == 2
+
+
+def test_a_study_that_cannot_name_a_folder_is_quarantined_and_stops_no_other(spark, zones):
+    fitting, unfit = ["S1", "x" * 246, "/" * 82], ["x" * 300, "/" * 83, "é" * 124, "__HIVE_DEFAULT_PARTITION__"]
+    ingest(from_uploads(uploads(spark, csv_text(*(record(study_id=study) for study in fitting + unfit)))), zones)
+    assert set(bag(zones.read(), "study_id", "validation_error")) == {
+        *((study, None) for study in fitting),
+        *((study, f"study_id cannot name a folder: '{study}'") for study in unfit),
+    }

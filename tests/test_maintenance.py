@@ -1,14 +1,36 @@
 """The jobs that merge into, move between or rewrite stored data, and what a stop does to them."""
 
+import csv
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, VALID, at, bag, csv_text, data_files, dies_in, frame, record, store
+from tests.support import (
+    HEADER,
+    NOON,
+    VALID,
+    at,
+    bag,
+    csv_text,
+    data_files,
+    dies_in,
+    frame,
+    plainly_read,
+    record,
+    store,
+    uploads,
+)
+from vigilake.functions.rules import standard_rules
+from vigilake.plans.audit import audit_zones
 from vigilake.plans.compaction import CompactionError, compact
 from vigilake.plans.incremental import CaseTable, StudySummary, append_new_only
+from vigilake.plans.ingest import ingest
 from vigilake.plans.publishing import SAVED_REPORTS, ReportBook
-from vigilake.plans.release import release_corrected
+from vigilake.plans.release import release_corrected, release_repaired
 from vigilake.plans.reuploads import ReplaceableZones
+from vigilake.plans.revisions import reroute, roll_back
+from vigilake.plans.worklists import export_worklists
+from vigilake.schema import FIELDS
 from vigilake.sources.catalog import PROCESSED_TABLE, QUARANTINE_TABLE
 from vigilake.sources.deliveries import from_uploads
 from vigilake.sources.folders import Folder
@@ -32,10 +54,10 @@ def test_records_sent_again_are_not_stored_again(spark, zones):
     assert bag(zones.processed.read(), "adverse_event") == {("Rash",): 2, ("Cough",): 1}
 
 
-def test_follow_ups_replace_a_case_and_leave_other_studies_alone(spark, zones, tmp_path):
+def test_follow_ups_replace_a_case_and_leave_all_stored_files_alone(spark, zones, tmp_path):
     cases = CaseTable(spark, str(tmp_path / "cases"))
     cases.load(batch(spark, record(), record(adverse_event="Cough"), record(study_id="S2")))
-    untouched = [path for path in cases.read().inputFiles() if "study_id=S2" in path]
+    untouched = cases.read().inputFiles()
     reports = batch(
         spark,
         record(severity="SEVERE"),
@@ -57,6 +79,9 @@ def test_follow_ups_replace_a_case_and_leave_other_studies_alone(spark, zones, t
     merged = bag(cases.read())
     cases.merge(reports, zones, "second")
     assert bag(cases.read()) == merged
+    assert cases.versions.read().count() == 5
+    cases.consolidate()
+    assert plainly_read(spark, cases.versions.root.path, *cases.read().columns) == merged
 
 
 def test_a_batch_counts_once_in_the_summary(spark, tmp_path):
@@ -73,6 +98,8 @@ def test_a_batch_counts_once_in_the_summary(spark, tmp_path):
 
 def test_a_release_that_stopped_halfway_moves_each_record_once(spark, zones, catalog):
     mendable, hopeless = record(severity=None), record(severity="", subject_id="x")
+    store(zones, hopeless)
+    untouched = data_files(zones.quarantine.root.path)
     store(zones, record(), mendable, mendable, hopeless)
     catalog.refresh()
     fix = {"field_name": "severity", "new_value": "MILD", "corrected_at": NOON}
@@ -80,17 +107,91 @@ def test_a_release_that_stopped_halfway_moves_each_record_once(spark, zones, cat
         spark, "quarantine_corrections", [mendable | fix | {"correction_id": 1}, hopeless | fix | {"correction_id": 2}]
     )
 
-    with dies_in(zones.quarantine, "replace"):
+    with dies_in(zones.quarantine, "swap"):
         release_corrected(zones, corrections)
     assert release_corrected(zones, corrections).count() == 2
     assert release_corrected(zones, corrections).count() == 0
 
     catalog.refresh()
-    assert bag(catalog.read(QUARANTINE_TABLE), "subject_id", "severity") == {("x", ""): 1}
+    assert bag(catalog.read(QUARANTINE_TABLE), "subject_id", "severity") == {("x", ""): 2}
+    assert plainly_read(spark, zones.quarantine.root.path, "subject_id") == {("x",): 2}
+    assert untouched < data_files(zones.quarantine.root.path)
     accepted = catalog.read(PROCESSED_TABLE).withColumn("newly_stamped", F.col("ingestion_timestamp") > F.lit(NOON))
     assert bag(accepted, "severity", "newly_stamped") == {("MILD", False): 1, ("MILD", True): 2}
 
 
+def test_an_approved_column_survives_quarantine_and_release(spark, zones, catalog):
+    lines = [",".join(record(severity=severity)[name] for name in FIELDS) for severity in ("mild", "grade 5")]
+    text = f"{HEADER},outcome\n{lines[0]},FATAL\n{lines[1]},ONGOING"
+    ingest(from_uploads(uploads(spark, text)), zones, approved_columns=["outcome"])
+    assert [release_repaired(zones).count() for _ in range(2)] == [1, 0]
+    catalog.refresh(["outcome"])
+    assert bag(catalog.read(PROCESSED_TABLE), "severity", "outcome") == {("MILD", "FATAL"): 1}
+    assert bag(catalog.read(QUARANTINE_TABLE), "severity", "outcome") == {("grade 5", "ONGOING"): 1}
+
+
+def test_a_rollback_takes_out_one_delivery_and_not_its_twin(spark, zones):
+    text = csv_text(VALID, VALID, record(severity="x"))
+    store(zones, record())
+    untouched = data_files(zones.processed.root.path)
+    ingest(from_uploads(uploads(spark, text, text)), zones, traceable=True)
+    named = frame(spark, "file_id bigint", [{"file_id": 1}, {"file_id": 99}])
+
+    with dies_in(zones.processed, "swap"):
+        roll_back(zones, named)
+    assert set(bag(roll_back(zones, named))) == {(1, "processed", 2), (1, "quarantine", 1)}
+    assert roll_back(zones, named).count() == 0
+    assert plainly_read(spark, zones.processed.root.path, "file_id") == {(None,): 1, (0,): 2}
+    assert plainly_read(spark, zones.quarantine.root.path, "file_id") == {(0,): 1}
+    assert untouched < data_files(zones.processed.root.path)
+
+
+def test_new_rules_move_rows_both_ways_and_renew_reasons(spark, zones):
+    store(zones, record(), record(severity="SEVERE"), *[record(severity="FATAL")] * 2, record(severity="FATAL", study_id=""))
+    rules, fatal = standard_rules(("SEVERE", "FATAL")), "Invalid severity value: 'FATAL'"
+    with dies_in(zones.quarantine, "swap"):
+        reroute(zones, rules)
+    assert bag(reroute(zones, rules), "old_zone", "old_error", "new_zone", "new_error") == {
+        ("processed", None, "quarantine", "Invalid severity value: 'MILD'"): 1,
+        ("quarantine", fatal, "processed", None): 2,
+        ("quarantine", f"Missing required field: study_id, {fatal}", "quarantine", "Missing required field: study_id"): 1,
+    }
+    assert plainly_read(spark, zones.processed.root.path, "severity") == {("SEVERE",): 1, ("FATAL",): 2}
+    assert plainly_read(spark, zones.quarantine.root.path, "ingestion_timestamp") == {(NOON,): 2}
+
+    files = zones.processed.files() + zones.quarantine.files()
+    assert reroute(zones, rules).count() == 0
+    assert zones.processed.files() + zones.quarantine.files() == files
+
+
+def test_the_audit_finds_lost_and_surplus_records_and_nothing_else(spark, zones):
+    texts = [csv_text(VALID, record(severity=None)), "not,a\nknown,header"]
+    ingest(from_uploads(uploads(spark, *texts)), zones)
+    assert audit_zones(from_uploads(uploads(spark, *texts)), zones).differences.count() == 0
+
+    store(zones, record(severity="SEVERE"))
+    audit = audit_zones(from_uploads(uploads(spark, *texts, csv_text(record(severity=None)))), zones)
+    assert set(bag(audit.differences.drop(*set(FIELDS) - {"severity"}))) == {
+        ("quarantine", None, 2, 1, "lost", 0),
+        ("processed", "SEVERE", 0, 1, "surplus", None),
+    }
+    assert bag(audit.uncompared_files, "file_id") == {(1,): 1}
+
+
+def test_worklists_keep_every_value_and_drop_what_has_been_corrected(spark, tmp_path):
+    values = [None, "", "NULL", " a ", '"', '""', '"a","b"', 'a\\"', "\\", "a\nb", "a\r\nb", "a\r", "\n", "#", "\ufeffé", "\t"]
+    rows = [dict.fromkeys(FIELDS, value) | {"study_id": study} for value in values for study in ("S1", "s1", " ", None)]
+    quarantine, path = frame(spark, "quarantine_history", [record(**row) for row in rows]), str(tmp_path / "lists")
+    exported = export_worklists(quarantine, frame(spark, "quarantine_corrections", []), path)
+    assert bag(exported, *FIELDS) == bag(quarantine, *FIELDS)
+
+    corrections = frame(spark, "quarantine_corrections", [row for row in rows if row["study_id"] != "s1"])
+    assert bag(export_worklists(quarantine, corrections, path), "study_id") == {("s1",): len(values)}
+    (only_list,) = (tmp_path / "lists").rglob("*.csv")
+    with only_list.open(newline="", encoding="utf-8") as file:
+        assert sorted(row["severity"] for row in csv.DictReader(file)) == sorted(value or "" for value in values)
+
+
 class TestCompaction:
     @pytest.fixture(autouse=True)
     def three_appends(self, spark, zones):
@@ -107,29 +208,47 @@ class TestCompaction:
         assert bag(catalog.read(PROCESSED_TABLE)) == before
         assert len(catalog.read(PROCESSED_TABLE).inputFiles()) == 2
 
+    def test_any_reader_follows_and_studies_that_need_nothing_are_left_alone(self, spark, zones):
         compact(zones)
-        assert len(zones.processed.editions()) == 1
+        (untouched,) = (name for name in zones.processed.files() if "0047" in name)
+        store(zones, record())
+        assert plainly_read(spark, zones.processed.root.path, "study_id") == {("S1",): 31, ("it's/0047",): 3}
+        assert set(bag(compact(zones))) == {("S1", 31, 31, 2, 1), ("it's/0047", 3, 3, 1, 1)}
+        assert untouched in zones.processed.files()
+
+    def test_full_files_are_not_rewritten(self, zones):
+        full = {name for name in zones.processed.files() if "S1" in name}
+        store(zones, record())
+        store(zones, record())
+        assert ("S1", 32, 32, 5, 4) in bag(compact(zones, rows_per_file=10))
+        assert full < set(zones.processed.files())
 
     def test_a_large_study_keeps_several_files(self, zones, like_a_cluster):
         assert ("S1", 30, 30, 3, 2) in bag(compact(zones, rows_per_file=15))
 
     def test_a_stop_loses_nothing(self, zones):
         before = bag(zones.processed.read())
-        with dies_in(Folder, "mark"):
+        with dies_in(Folder, "move_files", on_call=3):
             compact(zones)
         assert bag(zones.processed.read()) == before
 
     def test_rows_that_arrive_meanwhile_are_not_given_up(self, zones, monkeypatch):
-        replace = StoredTable.replace
+        swap = StoredTable.swap
 
         def after_an_append(*arguments, **options):
             store(zones, record())
-            return replace(*arguments, **options)
+            return swap(*arguments, **options)
+
+        monkeypatch.setattr(StoredTable, "swap", after_an_append)
+        compact(zones)
+        assert zones.processed.read().count() == 34
 
-        monkeypatch.setattr(StoredTable, "replace", after_an_append)
+    def test_old_files_stay_if_the_new_ones_lack_a_row(self, zones, monkeypatch):
+        swap, files = StoredTable.swap, zones.processed.files()
+        monkeypatch.setattr(StoredTable, "swap", lambda zone, old, rows, *a, **o: swap(zone, old, rows.limit(32), *a, **o))
         with pytest.raises(CompactionError):
             compact(zones)
-        assert zones.processed.read().count() == 34
+        assert zones.processed.files() == files
 
 
 def test_an_upload_replaces_the_records_of_its_key_only(spark, tmp_path):
@@ -143,13 +262,19 @@ def test_an_upload_replaces_the_records_of_its_key_only(spark, tmp_path):
     zones = ReplaceableZones(spark, str(tmp_path / "processed"), str(tmp_path / "quarantine"))
     zones.ingest(delivered((2, "a", [VALID, record(study_id="S2"), record(severity="x")]), (3, "b", [VALID])), "first")
     later = delivered((4, "a", [VALID, VALID]), (1, "b", [record(study_id="outdated")]), (5, "b", []))
-    with dies_in(zones.processed, "replace_partitions"):
+    with dies_in(StoredTable, "swap"):
         zones.ingest(later, "second")
     zones.ingest(later, "second")
 
     assert bag(zones.processed.read(), "file_id", "study_id") == {(4, "S1"): 2, (3, "S1"): 1}
     assert zones.quarantine.read().count() == 0
-    assert set(bag(zones.report())) == {("a", 4, 2, 2, 0, 1, 2), ("b", 3, 1, 1, 0, 1, 0)}
+    assert set(bag(zones.report())) == {("a", 4, 2, 2, 0, 1, 2), ("b", 3, 2, 1, 0, 1, 1)}
+
+    untouched = set(zones.processed.files())
+    zones.ingest(delivered((6, "c", [VALID]), (0, "a", [record(study_id="oldest")])), "third")
+    zones.ingest(delivered((7, "c", [VALID]), (6, "c", [VALID])), "fourth")
+    assert set(bag(zones.report())) == {("a", 4, 3, 2, 0, 1, 2), ("b", 3, 2, 1, 0, 1, 1), ("c", 7, 2, 1, 0, 0, 0)}
+    assert untouched < set(zones.processed.files())
 
 
 def test_publishing_again_replaces_each_result_and_keeps_its_values(spark, zones, tmp_path):
@@ -161,7 +286,7 @@ def test_publishing_again_replaces_each_result_and_keeps_its_values(spark, zones
 
     book.register_views()
     assert set(results) == set(SAVED_REPORTS) == {path.name for path in (tmp_path / "results").iterdir()}
-    for name, table in results.items():
-        assert data_files(table.folder().path)
+    for name in results:
         stored = book.stored(name, str(tmp_path / "results")).read()
         assert bag(stored) == bag(spark.sql(f"SELECT * FROM {name}")) != {}
+        assert plainly_read(spark, str(tmp_path / "results" / name)) == bag(stored)

@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, data_files, dies_in
+from tests.support import bag, data_files, dies_in, plainly_read
 from vigilake.sources.folders import Folder
-from vigilake.sources.stored import PartitionwiseTable, StoredTable
+from vigilake.sources.stored import StoredTable
 
 SCHEMA = "value bigint, study_id string"
 
@@ -28,9 +28,16 @@ def rows(spark):
 
 def test_partition_values_come_back_as_the_same_text(table, rows):
     studies = ["0047", "47", "1e3", "NULL", "null", "EXT/3 b", "ARM=2:50%", "a+b", "x ", "*", "[x]", "_x", "..", "a\nb"]
+    studies += ["{x,y}", "é%20", "back\\slash", "?#"]
     table.append(rows(*enumerate(studies)), "first")
     assert bag(table.read()) == dict.fromkeys(enumerate(studies), 1)
 
+    table.append(rows(*((-1, study) for study in studies)), "second")
+    table.consolidate()
+    table.remove(table.read(placed=True).where("value < 0"), "third")
+    assert bag(table.read()) == dict.fromkeys(enumerate(studies), 1)
+    assert len(table.files()) == len(studies)
+
 
 def test_a_large_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, table, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"})
@@ -71,15 +78,42 @@ def test_task_output_of_a_killed_job_is_not_taken_in(table, rows):
     assert bag(table.read()) == {(1, "A"): 1}
 
 
-def test_replacing_deletes_nothing_and_does_not_disturb_a_reader(table, rows):
+def test_after_a_replacement_any_reader_finds_the_new_rows_and_the_old_files_are_kept(spark, table, rows):
     table.append(rows((1, "A")), "first")
-    earlier, files = table.read(), data_files(table.root.path)
-    table.replace(earlier.withColumn("value", F.col("value") + 1), "second")
+    (old_file,) = (path.read_bytes() for path in data_files(table.root.path))
+    table.replace(table.read().withColumn("value", F.col("value") + 1), "second")
     table.replace(rows((7, "A")), "second")
     table.append(rows((3, "B")), "third")
-    assert bag(table.read()) == {(2, "A"): 1, (3, "B"): 1}
-    assert bag(earlier) == {(1, "A"): 1}
-    assert data_files(table.root.path) == files
+    assert bag(table.read()) == plainly_read(spark, table.root.path) == {(2, "A"): 1, (3, "B"): 1}
+    assert set(Path(table.root.path).rglob("*.parquet")) == data_files(table.root.path)
+    assert [path.read_bytes() for path in Path(table.retired.path).rglob("*.retired")] == [old_file]
+
+
+def test_removing_rows_rewrites_only_their_files_and_keeps_further_columns(spark, table, rows):
+    table.append(rows((1, "A"), (1, "B")), "first")
+    untouched = data_files(table.root.path)
+    table.append(rows((2, "A"), (3, "A")).withColumn("note", F.lit("kept")), "second")
+    table.remove(table.read(placed=True).where("value = 2"), "third")
+    assert untouched < data_files(table.root.path)
+    assert set(plainly_read(spark, table.root.path, "value", "note")) == {(1, None), (3, "kept")}
+
+
+@pytest.mark.parametrize("moves_made", range(4))
+def test_a_swap_that_dies_at_any_move_shows_every_row_and_is_finished_or_forgotten(spark, table, rows, moves_made):
+    table.append(rows((1, "A"), (2, "A")), "first")
+    with dies_in(Folder, "move_files", on_call=moves_made + 1):
+        table.remove(table.read(placed=True).where("value = 2"), "second")
+    assert (1, "A") in plainly_read(spark, table.root.path)
+    expected = {(1, "A"): 1} if moves_made else {(1, "A"): 1, (2, "A"): 1}
+    assert bag(table.read()) == plainly_read(spark, table.root.path) == expected
+
+
+def test_an_interrupted_append_remembers_its_rows_across_a_rewrite(table, rows):
+    with dies_in(Folder, "mark", on_call=2):
+        table.append(rows((1, "A")), "run")
+    table.consolidate()
+    table.append(rows((1, "A"), (2, "B")), "run")
+    assert bag(table.read()) == {(1, "A"): 1, (2, "B"): 1}
 
 
 def test_consolidating_keeps_the_rows_and_the_memory_of_their_runs(table, rows):
@@ -91,21 +125,19 @@ def test_consolidating_keeps_the_rows_and_the_memory_of_their_runs(table, rows):
     assert len(table.read().inputFiles()) == 1
 
 
-def test_expiring_what_is_superseded_loses_no_row(table, rows):
+def test_expiring_what_is_retired_loses_no_row(table, rows):
     table.append(rows((1, "A")), "first")
-    assert table.superseded_paths() == []
     table.replace(rows((2, "A")), "second")
     table.replace(rows((3, "A")), "third")
-    for path in table.superseded_paths():
-        shutil.rmtree(path)
+    shutil.rmtree(table.retired.path)
     assert bag(table.read()) == {(3, "A"): 1}
     assert len(list(Path(table.root.path).rglob("*.parquet"))) == 1
 
 
-def test_an_edition_counts_only_once_it_is_accepted_and_published(table, rows):
+def test_a_replacement_counts_only_once_it_is_accepted_and_journaled(table, rows):
     table.replace(rows((1, "A")), "first")
     assert not table.replace(rows((2, "A")), "second", accept=lambda written: False)
-    with dies_in(Folder, "mark"):
+    with dies_in(Folder, "write_text"):
         table.replace(rows((3, "A")), "second")
     assert bag(table.read()) == {(1, "A"): 1}
 
@@ -121,9 +153,8 @@ def test_a_run_id_cannot_point_outside_the_table(table, rows):
         table.append(rows((1, "A")), "../elsewhere")
 
 
-def test_partitions_are_replaced_one_by_one(spark, tmp_path, rows):
-    table = PartitionwiseTable(spark, str(tmp_path), SCHEMA, partition_by=["study_id"])
-    table.replace_partitions(rows((1, "A"), (2, "0047"), (3, "C"), (5, "{x} *")), "first")
-    table.replace_partitions(rows((4, "A")), "second", even_if_empty=["C"])
-    assert bag(table.read()) == {(4, "A"): 1, (2, "0047"): 1, (5, "{x} *"): 1}
-    assert bag(table.read_partitions_of(rows((0, "{x} *"), (0, "47"), (0, None)))) == {(5, "{x} *"): 1}
+def test_only_the_partitions_of_a_batch_are_read(table, rows):
+    table.append(rows((1, "A"), (2, "0047"), (5, "{x} *")), "first")
+    touched = table.read_partitions_of(rows((0, "{x} *"), (0, "47"), (0, None)))
+    assert bag(touched) == {(5, "{x} *"): 1}
+    assert len(touched.inputFiles()) == 1

@@ -1,15 +1,30 @@
 """The streaming jobs across stops, replays and late arrivals."""
 
+import os
 from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import HEADER, NOON, VALID, arrow_table, at, bag, csv_text, dies_in, frame, record, write_files
+from tests.support import (
+    HEADER,
+    NOON,
+    VALID,
+    arrow_table,
+    at,
+    bag,
+    csv_text,
+    data_files,
+    dies_in,
+    frame,
+    record,
+    store,
+    write_files,
+)
 from vigilake.sources.catalog import PROCESSED_TABLE, QUARANTINE_TABLE
 from vigilake.sources.tables import stream_table
 from vigilake.streaming.alerts import HighSeverityAlerts, UnstartedUploads
-from vigilake.streaming.corrections import CorrectionStatus
+from vigilake.streaming.corrections import CorrectionStatus, stream_quarantine
 from vigilake.streaming.ingest import watch_folder
 from vigilake.streaming.reports import LiveQualityRatio, LiveSeverityCounts
 
@@ -22,12 +37,21 @@ class Inbox:
         self._folder.mkdir()
         self.stream = stream_table(spark, str(self._folder), table)
 
-    def put(self, *rows):
+    def put(self, *rows, days_old=0):
         name = f"{len(list(self._folder.iterdir()))}.parquet"
         pq.write_table(arrow_table(self._table, list(rows)), self._folder / f"_{name}")
+        os.utime(self._folder / f"_{name}", (datetime.now().timestamp() - days_old * 86_400,) * 2)
         (self._folder / f"_{name}").rename(self._folder / name)
 
 
+def spoil(folder: str, partition: str) -> None:
+    """Damage a partition's files on purpose, so that a job that reads them fails."""
+    files = [path for path in data_files(folder) if path.parent.name == partition]
+    assert files
+    for path in files:
+        path.write_bytes(b"not Parquet")
+
+
 @pytest.fixture
 def records(spark, tmp_path) -> Inbox:
     return Inbox(spark, tmp_path, "raw_adverse_events")
@@ -78,6 +102,14 @@ def test_a_replayed_batch_is_not_counted_twice(spark, records, home):
     assert bag(counts.read()) == {("S1", "MILD", 3, at(days=1)): 1, ("S2", "MILD", 1, NOON): 1}
 
 
+def test_a_file_that_is_a_month_older_than_the_others_is_read(spark, records, home):
+    counts = LiveSeverityCounts(spark, home)
+    for days_old in (0, 30):
+        records.put(record(), days_old=days_old)
+        counts.follow(records.stream)
+    assert bag(counts.read(), "event_count") == {(2,): 1}
+
+
 def test_with_an_interval_a_job_keeps_running(spark, records, home):
     counts = LiveSeverityCounts(spark, home)
     query = counts.follow(records.stream, interval="100 milliseconds")
@@ -92,34 +124,41 @@ def test_with_an_interval_a_job_keeps_running(spark, records, home):
 
 def test_a_record_raises_one_alert_however_often_it_comes(spark, records, home):
     known, first, second = (record(severity="SEVERE", adverse_event=event) for event in ("Known", "First", "Second"))
-    alerts, history = HighSeverityAlerts(spark, home), frame(spark, "processed_history", [known])
+    long_ago = known | {"onset_date": "2020-03-01"}
+    alerts, history = HighSeverityAlerts(spark, home), frame(spark, "processed_history", [known, long_ago])
     records.put(known, first, first, record(), second | {"subject_id": "x"})
     with dies_in(alerts.table, "append", after_it=True):
         alerts.follow(records.stream, history)
     assert bag(alerts.read(), "adverse_event") == {("First",): 1}
 
+    spoil(alerts.known.table.root.path, "shelf=2020-03")
     for arrival in (second, first | {"landed_at": at(days=900)}):
         records.put(arrival)
         alerts.follow(records.stream, history)
     assert bag(alerts.read(), "adverse_event", "days_to_report") == {("First", 1): 1, ("Second", 1): 1}
 
 
-def test_the_latest_correction_wins_whenever_it_arrives(spark, tmp_path, home):
+def test_the_latest_correction_wins_whenever_it_arrives(spark, zones, tmp_path, home):
     faulty = record(severity=None)
+    store(zones, faulty, faulty, faulty | {"onset_date": "2020-03-01"})
     corrections, status = Inbox(spark, tmp_path, "quarantine_corrections"), CorrectionStatus(spark, home)
 
     def after(*fixes):
         corrections.put(*fixes)
-        status.follow(corrections.stream, frame(spark, "quarantine_history", [faulty, faulty]))
+        status.follow(corrections.stream, stream_quarantine(zones))
         return bag(status.read(), "severity", "corrections", "remaining_error", "status")
 
     def fix(day, value):
         return dict(faulty, correction_id=day, field_name="severity", new_value=value, corrected_at=at(days=day))
 
     assert after(fix(2, "MILD"), fix(9, "MILD") | {"severity": ""}) == {(None, 1, None, "resolved"): 1}
+    spoil(status.quarantined.table.root.path, "shelf=2020-03")
     assert after(fix(1, "wrong"), fix(2, "MILD")) == {(None, 2, None, "resolved"): 1}
     assert after(fix(3, None)) == {(None, 3, "Missing required field: severity", "open"): 1}
 
+    store(zones, record(severity=""))
+    assert ("", 1, None, "resolved") in after()
+
 
 def test_a_run_picks_up_an_upload_whichever_arrives_first(spark, tmp_path, home):
     uploads, runs = Inbox(spark, tmp_path, "raw_files"), Inbox(spark, tmp_path, "job_runs")
@@ -132,10 +171,11 @@ def test_a_run_picks_up_an_upload_whichever_arrives_first(spark, tmp_path, home)
         return {"object_key": f"raw/adverse_events/{number}", "started_at": at(**delay)}
 
     uploads.put(upload(1), upload(2), upload(3))
-    runs.put(run(4))
+    runs.put(run(4), run(4, days=-9))
     unstarted.follow(uploads.stream, runs.stream)
     assert set(bag(unstarted.read(), "file_id")) == {(1,), (2,), (3,)}
 
+    spoil(unstarted.run_starts.root.path, f"day={at(days=-9):%F}")
     uploads.put(upload(4), upload(5, datetime.now(UTC)))
     runs.put(run(1, minutes=10), run(2, minutes=10, microseconds=1), run(3, microseconds=-1))
     unstarted.follow(uploads.stream, runs.stream)

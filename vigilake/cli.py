@@ -6,22 +6,28 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vigilake.functions.rules import Rules, standard_rules
+from vigilake.plans.audit import audit_zones
 from vigilake.plans.compaction import ROWS_PER_FILE, compact
 from vigilake.plans.ingest import ingest_folder, rehearse
 from vigilake.plans.publishing import SAVED_REPORTS, ReportBook, files_to_reports, register_typed_view, result_sizes
-from vigilake.plans.release import release_corrected
-from vigilake.plans.triggered import ingest_notified, rerun_unfinished
+from vigilake.plans.release import release_corrected, release_repaired
+from vigilake.plans.revisions import reroute, roll_back
+from vigilake.plans.sweep import BYTES_PER_BATCH
+from vigilake.plans.triggered import handle_notifications, ingest_notified, rerun_unfinished, stored_objects
+from vigilake.plans.worklists import export_worklists
 from vigilake.queries.registry import named_queries
+from vigilake.schema import SEVERITIES
 from vigilake.session import build_session
 from vigilake.sources.catalog import DEFAULT_DATABASE, PROCESSED_TABLE, Catalog
 from vigilake.sources.deliveries import from_folder
 from vigilake.sources.tables import read_as
 from vigilake.sources.zones import Zones
-from vigilake.streaming.ingest import FILES_PER_BATCH, watch_folder
+from vigilake.streaming.ingest import follow_notifications, watch_folder
 
 Arguments = argparse.Namespace
 
-# The exit status of an ingest that stored all it could read, but met a file with a bad header.
+# The exit status of an ingest that stored all it could read, but met a file that it could not use.
 SOME_FILES_UNREADABLE = 3
 
 _ROWS_SHOWN = 200
@@ -31,13 +37,16 @@ _OPTIONS = {
     "--processed": {"required": True, "help": "the folder of the processed zone"},
     "--quarantine": {"required": True, "help": "the folder of the quarantine zone"},
     "--database": {"default": DEFAULT_DATABASE, "help": "the database of the two tables (default: %(default)s)"},
-    "--results": {"required": True, "help": "the folder under which each report is stored"},
+    "--results": {"required": True, "help": "the folder under which each report or list is stored"},
     "--run-id": {"help": "a name for the run; starting it again under that name finishes it and doubles nothing"},
     "--approve": {"action": "append", "default": [], "metavar": "COLUMN", "help": "a further column to keep"},
+    "--allow-severity": {"action": "append", "default": [], "metavar": "NAME", "help": "a further valid severity"},
+    "--traceable": {"action": "store_true", "help": "store each record's file_id, so that it can be rolled back"},
     "--checkpoint": {"required": True, "help": "the shared folder in which progress is saved"},
     "--interval": {"help": "such as '1 minute'; without it, the job ends when it has caught up"},
-    "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "at most (default: %(default)s)"},
-    "--uploads": {"required": True, "help": "a Parquet table of uploads with their texts"},
+    "--bytes-per-batch": {"type": int, "default": BYTES_PER_BATCH, "help": "roughly (default: %(default)s)"},
+    "--storage": {"help": "the root under which uploads lie as BUCKET/KEY"},
+    "--uploads": {"help": "instead of --storage, a Parquet table of uploads with their texts"},
     "--events": {"required": True, "help": "a Parquet table of notifications"},
     "--runs": {"required": True, "help": "a Parquet table with the log of ingest runs"},
     "--corrections": {"required": True, "help": "a Parquet table of corrections"},
@@ -47,10 +56,12 @@ _OPTIONS = {
     "--format": {"choices": ("parquet", "csv"), "default": "parquet", "help": "of --output (default: %(default)s)"},
     "report": {"choices": tuple(SAVED_REPORTS), "metavar": "REPORT", "help": "one of: %(choices)s"},
     "query": {"choices": sorted(named_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "file_id": {"type": int, "nargs": "+", "help": "a delivery that was ingested as --traceable"},
     "statement": {"help": "a statement in Spark SQL"},
 }
 _ZONES = ("--processed", "--quarantine")
 _CATALOG = (*_ZONES, "--database")
+_INGEST = ("--approve", "--allow-severity", "--traceable")
 _OUTPUT = ("--output", "--format")
 
 
@@ -66,23 +77,33 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("vigilake", description="Validate, store and report on adverse-event records.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Callable[[SparkSession, Arguments], int | None], *options: str) -> None:
+    def add(name: str, command: Callable[[SparkSession, Arguments], int | None], *options: str | tuple) -> None:
+        """A tuple stands for options of which exactly one must be given."""
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for option in options:
-            subparser.add_argument(option, **_OPTIONS[option])
+            is_choice = isinstance(option, tuple)
+            holder = subparser.add_mutually_exclusive_group(required=True) if is_choice else subparser
+            for flag in option if is_choice else [option]:
+                holder.add_argument(flag, **_OPTIONS[flag])
 
     add("check", _check, "--input", *_OUTPUT)
-    add("ingest", _ingest, "--input", *_CATALOG, "--run-id", "--approve")
-    add("run", _run, "--input", *_CATALOG, "--results", "--run-id", "--approve")
-    add("watch", _watch, "--input", *_CATALOG, "--checkpoint", "--interval", "--files-per-batch", "--approve")
-    add("notified", _notified, "--events", "--uploads", *_CATALOG, "--run-id", *_OUTPUT)
-    add("rerun", _rerun, "--runs", "--uploads", *_CATALOG, "--run-id", *_OUTPUT)
+    add("ingest", _ingest, "--input", *_CATALOG, "--run-id", *_INGEST)
+    add("run", _run, "--input", *_CATALOG, "--results", "--run-id", *_INGEST)
+    add("watch", _watch, "--input", *_CATALOG, "--checkpoint", "--interval", "--bytes-per-batch", *_INGEST)
+    add("notified", _notified, "--events", ("--storage", "--uploads"), *_CATALOG, *_INGEST)
+    add("listen", _listen, "--events", ("--storage",), *_CATALOG, "--checkpoint", "--interval", *_INGEST)
+    add("rerun", _rerun, "--runs", ("--storage", "--uploads"), *_CATALOG, *_INGEST, *_OUTPUT)
     add("refresh", _refresh, *_CATALOG)
     add("report", _report, "report", *_ZONES, *_OUTPUT)
     add("publish", _publish, *_ZONES, "--results")
     add("sql", _sql, "statement", *_CATALOG, *_OUTPUT)
-    add("release", _release, "--corrections", *_CATALOG)
+    add("worklists", _worklists, "--corrections", *_ZONES, "--results")
+    add("release", _release, "--corrections", *_CATALOG, "--allow-severity")
+    add("repair", _repair, *_CATALOG, "--allow-severity")
+    add("reroute", _reroute, *_CATALOG, "--allow-severity", *_OUTPUT)
+    add("rollback", _rollback, "file_id", *_CATALOG, *_OUTPUT)
+    add("audit", _audit, "--input", *_ZONES, "--allow-severity", *_OUTPUT)
     add("compact", _compact, *_CATALOG, "--rows-per-file", *_OUTPUT)
     add("query", _query, "query", "--data", *_OUTPUT)
     return parser
@@ -95,46 +116,50 @@ def _check(spark: SparkSession, arguments: Arguments) -> None:
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> int:
     """Validate files, append their records to the zones, and refresh the catalog."""
-    options = {"run_id": arguments.run_id, "approved_columns": arguments.approve}
+    options = {"run_id": arguments.run_id, **_ingest_options(arguments)}
     run = ingest_folder(spark, arguments.input, arguments.processed, arguments.quarantine, **options)
     _catalog(spark, arguments).refresh(arguments.approve)
-    return SOME_FILES_UNREADABLE if run.counts.bad_headers else 0
+    return SOME_FILES_UNREADABLE if run.counts.rejected_files else 0
 
 
 def _run(spark: SparkSession, arguments: Arguments) -> int:
     """Do what ingest does, and then publish the saved reports."""
     locations = (arguments.input, arguments.processed, arguments.quarantine, arguments.results)
     run, results = files_to_reports(
-        spark, *locations, arguments.database, run_id=arguments.run_id, approved_columns=arguments.approve
+        spark, *locations, arguments.database, run_id=arguments.run_id, **_ingest_options(arguments)
     )
     result_sizes(results).show(truncate=False)
-    return SOME_FILES_UNREADABLE if run.counts.bad_headers else 0
+    return SOME_FILES_UNREADABLE if run.counts.rejected_files else 0
 
 
 def _watch(spark: SparkSession, arguments: Arguments) -> None:
-    """Ingest each file that arrives in a folder exactly once."""
-    query = watch_folder(
-        arguments.input,
-        _catalog(spark, arguments),
-        arguments.checkpoint,
-        arguments.interval,
-        arguments.files_per_batch,
-        approved_columns=arguments.approve,
-    )
-    query.awaitTermination()
+    """Ingest each new or rewritten file of a folder exactly once."""
+    options = {"bytes_per_batch": arguments.bytes_per_batch, **_ingest_options(arguments)}
+    progress = (arguments.checkpoint, arguments.interval)
+    watch_folder(arguments.input, _catalog(spark, arguments), *progress, **options).awaitTermination()
 
 
 def _notified(spark: SparkSession, arguments: Arguments) -> None:
-    """Ingest the upload behind each notification."""
-    events, uploads = read_as(spark, arguments.events, "trigger_events"), read_as(spark, arguments.uploads, "raw_files")
-    _deliver(ingest_notified(events, uploads, _catalog(spark, arguments), arguments.run_id), arguments)
+    """Act on each notification of a table that has not been handled before."""
+    events, catalog = read_as(spark, arguments.events, "trigger_events"), _catalog(spark, arguments)
+    if arguments.storage:
+        handle_notifications(events, arguments.storage, catalog, **_ingest_options(arguments))
+    else:
+        ingest_notified(events, read_as(spark, arguments.uploads, "raw_files"), catalog, **_ingest_options(arguments))
+
+
+def _listen(spark: SparkSession, arguments: Arguments) -> None:
+    """Act on notifications as they arrive in a folder."""
+    places = (arguments.events, arguments.storage, _catalog(spark, arguments), arguments.checkpoint)
+    follow_notifications(*places, arguments.interval, **_ingest_options(arguments)).awaitTermination()
 
 
 def _rerun(spark: SparkSession, arguments: Arguments) -> None:
     """Ingest the uploads whose run failed or never began."""
-    uploads, runs = read_as(spark, arguments.uploads, "raw_files"), read_as(spark, arguments.runs, "job_runs")
-    catalog = _catalog(spark, arguments)
-    outcomes = rerun_unfinished(uploads, runs, catalog.zones, arguments.run_id)
+    storage, catalog = arguments.storage, _catalog(spark, arguments)
+    uploads = stored_objects(spark, storage) if storage else read_as(spark, arguments.uploads, "raw_files")
+    runs = read_as(spark, arguments.runs, "job_runs")
+    outcomes = rerun_unfinished(uploads, runs, catalog.zones, **_ingest_options(arguments))
     catalog.refresh()
     _deliver(outcomes, arguments)
 
@@ -167,13 +192,48 @@ def _sql(spark: SparkSession, arguments: Arguments) -> None:
     _deliver(spark.sql(arguments.statement), arguments)
 
 
+def _worklists(spark: SparkSession, arguments: Arguments) -> None:
+    """Write each study's uncorrected quarantined records as CSV."""
+    corrections = read_as(spark, arguments.corrections, "quarantine_corrections")
+    export_worklists(_zones(spark, arguments).quarantine.read(), corrections, arguments.results)
+
+
 def _release(spark: SparkSession, arguments: Arguments) -> None:
     """Move the quarantined records that corrections make valid into the processed zone."""
     catalog = _catalog(spark, arguments)
-    release_corrected(catalog.zones, read_as(spark, arguments.corrections, "quarantine_corrections"))
+    release_corrected(catalog.zones, read_as(spark, arguments.corrections, "quarantine_corrections"), _rules(arguments))
     catalog.refresh()
 
 
+def _repair(spark: SparkSession, arguments: Arguments) -> None:
+    """Release the quarantined records that only have faults of padding, case or date layout."""
+    catalog = _catalog(spark, arguments)
+    release_repaired(catalog.zones, _rules(arguments))
+    catalog.refresh()
+
+
+def _reroute(spark: SparkSession, arguments: Arguments) -> None:
+    """Check all stored records by the present rules, and move each to the zone where it belongs."""
+    catalog = _catalog(spark, arguments)
+    changes = reroute(catalog.zones, _rules(arguments))
+    catalog.refresh()
+    _deliver(changes, arguments)
+
+
+def _rollback(spark: SparkSession, arguments: Arguments) -> None:
+    """Take the records of some deliveries out of both zones."""
+    catalog = _catalog(spark, arguments)
+    removed = roll_back(catalog.zones, spark.createDataFrame(arguments.file_id, "bigint").toDF("file_id"))
+    catalog.refresh()
+    _deliver(removed, arguments)
+
+
+def _audit(spark: SparkSession, arguments: Arguments) -> None:
+    """List the records of which the zones hold fewer or more copies than the files have."""
+    deliveries = from_folder(spark, arguments.input)
+    _deliver(audit_zones(deliveries, _zones(spark, arguments), _rules(arguments)).differences, arguments)
+
+
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
     """Rewrite the small files of the processed zone into few."""
     catalog = _catalog(spark, arguments)
@@ -187,6 +247,14 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
     _deliver(named_queries()[arguments.query](spark, arguments.data), arguments)
 
 
+def _rules(arguments: Arguments) -> Rules:
+    return standard_rules((*SEVERITIES, *arguments.allow_severity))
+
+
+def _ingest_options(arguments: Arguments) -> dict:
+    return {"rules": _rules(arguments), "approved_columns": arguments.approve, "traceable": arguments.traceable}
+
+
 def _zones(spark: SparkSession, arguments: Arguments) -> Zones:
     return Zones(spark, arguments.processed, arguments.quarantine)
 

@@ -4,8 +4,6 @@ Spark's `from_csv` needs the width of a line in advance and hides what it pads o
 every delivery has a header of its own and the audits must see each value.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,10 +40,4 @@ def header_names(line: Column) -> Column:
 
 def mentions_a_field(line: Column) -> Column:
     """True if the name of one of the six fields occurs in a line, in any case."""
-
-    def mentions(names: Iterable[str]) -> Column:
-        return line.rlike("(?i)" + "|".join(names))
-
-    # Few records have an underscore, and searching the others for one name is much faster than for six.
-    plain_names = (name for name in FIELDS if "_" not in name)
-    return F.when(line.contains("_"), mentions(FIELDS)).otherwise(mentions(plain_names))
+    return line.rlike("(?i)" + "|".join(FIELDS))

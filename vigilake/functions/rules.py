@@ -25,8 +25,14 @@ BAD_FORMAT = "Invalid %s format: '%s'"
 BAD_VALUE = "Invalid %s value: '%s'"
 REPORT_BEFORE_ONSET = "report_date '%s' is before onset_date '%s'"
 REPORT_IN_FUTURE = "report_date '%s' is in the future"
+NO_FOLDER_NAME = "study_id cannot name a folder: '%s'"
 MESSAGE_SEPARATOR = ", "
 
+# A folder's name holds 255 bytes. In that of a partition, each of these characters takes three.
+_LONGEST_STUDY_BYTES = 255 - len("study_id=")
+_ESCAPED_IN_FOLDER = r"""[\x00-\x1F\x7F"#%'*/:=?\[\\\]^{]"""
+_NAME_OF_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True, eq=False)
 class Rule:
@@ -58,11 +64,11 @@ def well_formed(name: str, field: str, accepted: Column, wording: str = BAD_FORM
 
 
 @cache
-def format_rules() -> Rules:
+def format_rules(severities: tuple[str, ...] = SEVERITIES) -> Rules:
     """The checks of single values against their format."""
     return (
         well_formed("subject_id_format", "subject_id", F.col("subject_id").rlike(SUBJECT_ID_PATTERN)),
-        well_formed("severity_value", "severity", F.col("severity").isin(*SEVERITIES), BAD_VALUE),
+        well_formed("severity_value", "severity", F.col("severity").isin(*severities), BAD_VALUE),
         well_formed("date_format", "onset_date", is_real_day(F.col("onset_date"))),
         well_formed("date_format", "report_date", is_real_day(F.col("report_date"))),
     )
@@ -84,9 +90,26 @@ def report_not_in_future() -> Rule:
 
 
 @cache
-def standard_rules() -> Rules:
+def standard_rules(severities: tuple[str, ...] = SEVERITIES) -> Rules:
     """The eleven checks that every record must pass, in the order of their messages."""
-    return (*map(required, FIELDS), *format_rules(), report_not_before_onset())
+    return (*map(required, FIELDS), *format_rules(severities), report_not_before_onset())
+
+
+def with_storage_rule(rules: Rules | None = None) -> Rules:
+    """The rules, and one more for jobs that store records: the study must be able to name its partition.
+
+    A record that fails it is quarantined, where it would otherwise fail the whole write or lose its study.
+    """
+    return (*(rules or standard_rules()), _study_names_a_folder())
+
+
+@cache
+def _study_names_a_folder() -> Rule:
+    study, size = F.col("study_id"), F.octet_length("study_id")
+    escaped_size = size + 2 * F.regexp_count(study, F.lit(_ESCAPED_IN_FOLDER))
+    too_long = (size > _LONGEST_STUDY_BYTES // 3) & (escaped_size > _LONGEST_STUDY_BYTES) & ~is_blank(study)
+    unfit = too_long | study.contains("\0") | (study == _NAME_OF_NULL_PARTITION)
+    return Rule("folder_name", "study_id", unfit, F.format_string(NO_FOLDER_NAME, study))
 
 
 def is_valid(rules: Rules | None = None) -> Column:

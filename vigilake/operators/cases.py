@@ -25,6 +25,13 @@ def merge_versions(current: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def current_versions(versions: DataFrame) -> DataFrame:
+    """Of the rows of each case, the one that `merge_versions` lets win, with all its columns."""
+    others = [name for name in versions.columns if name not in PROCESSED_COLUMNS]
+    latest = group_by_hash_first(versions, *CASE_KEY).agg(F.max(F.struct(*_order(), *others)).alias("latest"))
+    return latest.select(*CASE_KEY, "latest.*").select(versions.columns)
+
+
 def conflicting_severities(processed: DataFrame) -> DataFrame:
     """The cases and report days with more than one of the four severities, where no date says which is right."""
     return (
@@ -45,5 +52,8 @@ def conflicting_severities(processed: DataFrame) -> DataFrame:
 
 def _versions(records: DataFrame, stored: bool) -> DataFrame:
     """Each record's `version`, in an order in which a stored one beats a report that merely repeats it."""
-    order = ("report_date", "ingestion_timestamp", severity_rank().alias("rank"), "severity")
-    return records.select(*CASE_KEY, F.struct(*order, F.lit(stored).alias("stored")).alias("version"))
+    return records.select(*CASE_KEY, F.struct(*_order(), F.lit(stored).alias("stored")).alias("version"))
+
+
+def _order() -> tuple:
+    return "report_date", "ingestion_timestamp", severity_rank().alias("rank"), "severity"

@@ -11,7 +11,7 @@ from vigilake.functions.projection import with_columns_once
 from vigilake.functions.rules import Rules
 from vigilake.operators.skew import Series, group_by_hash_first, largest, lookup, smallest
 from vigilake.operators.validation import validate, zone_name
-from vigilake.schema import FIELDS, QUARANTINE_COLUMNS
+from vigilake.schema import FIELDS
 
 
 def applicable(corrections: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def winning_fixes(corrections: DataFrame) -> DataFrame:
 def corrected(quarantine: DataFrame, corrections: DataFrame, rules: Rules | None = None) -> DataFrame:
     """Each quarantined row that has a correction, mended and validated again; `original` is the row as it was."""
     rows = lookup(quarantine, winning_fixes(corrections), FIELDS, "inner")
-    return _mended(rows.withColumn("original", F.struct(*QUARANTINE_COLUMNS)), rules)
+    return _mended(rows.withColumn("original", F.struct(*quarantine.columns)), rules)
 
 
 def reprocess(quarantine: DataFrame, corrections: DataFrame, rules: Rules | None = None) -> DataFrame:
@@ -67,6 +67,13 @@ def record_status(fixes: DataFrame, rules: Rules | None = None) -> DataFrame:
     )
 
 
+def open_records(quarantine: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The distinct quarantined records that no correction names, with their `copies` and their latest reason."""
+    latest = F.min(F.struct(-F.unix_micros("ingestion_timestamp"), "validation_error"))["validation_error"]
+    records = group_by_hash_first(quarantine, *FIELDS).agg(F.count("*").alias("copies"), latest.alias("validation_error"))
+    return lookup(records.drop("_order"), corrections.select(*FIELDS).distinct(), FIELDS, "left_anti")
+
+
 def audit_trail(corrections: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Every correction with the value it replaced, how long it held, and the quarantined rows it matches."""
     order = ["corrected_at", "correction_id"]

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from vigilake.functions.numbers import ceil_div, commonest, row_hash
 from vigilake.functions.projection import with_columns_once
-from vigilake.functions.rules import format_rules, is_valid
+from vigilake.functions.rules import Rules, format_rules, is_valid
 from vigilake.functions.severity import reads_as_high_severity
 from vigilake.functions.text import ascii_upper, shape
 from vigilake.operators.skew import lookup, repeat_rows
-from vigilake.schema import FIELDS, PROCESSED, PROCESSED_COLUMNS, QUARANTINE
+from vigilake.schema import FIELDS, PROCESSED, QUARANTINE
 from vigilake.sources.zones import both_zones
 
 # Date layouts that can be read only one way, each with its rewrite to YYYY-MM-DD.
@@ -22,8 +22,8 @@ DATE_LAYOUTS = {
 _BAND_BITS = 14
 
 
-def format_repairs(quarantine: DataFrame) -> DataFrame:
-    """The rows that fixing padding, case and date layout would make valid, in their repaired form."""
+def format_repairs(quarantine: DataFrame, rules: Rules | None = None) -> DataFrame:
+    """The rows that fixing padding, case and date layout would make valid, repaired and with their `original`."""
 
     def iso_layout(name: str) -> Column:
         text = F.trim(name)
@@ -37,8 +37,9 @@ def format_repairs(quarantine: DataFrame) -> DataFrame:
         "onset_date": iso_layout("onset_date"),
         "report_date": iso_layout("report_date"),
     }
-    rows = with_columns_once(quarantine.withColumn("original", F.struct(*FIELDS)), repairs)
-    return rows.where((F.struct(*FIELDS) != F.col("original")) & is_valid()).select(*PROCESSED_COLUMNS)
+    rows = with_columns_once(quarantine.withColumn("original", F.struct(*quarantine.columns)), repairs)
+    is_changed = F.struct(*repairs) != F.struct(*(f"original.{name}" for name in repairs))
+    return rows.where(is_changed & is_valid(rules))
 
 
 def bad_value_shapes(quarantine: DataFrame) -> DataFrame:

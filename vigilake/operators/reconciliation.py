@@ -1,11 +1,13 @@
 """Setting the row counts of several states of the data side by side."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilake.sources.scratch import materialize
+
 
 def count_side_by_side(keys: Sequence[str], *further: Column, **states: DataFrame) -> DataFrame:
     """One row for each key in any of the frames, with a count under each frame's name.
@@ -15,3 +17,19 @@ def count_side_by_side(keys: Sequence[str], *further: Column, **states: DataFram
     labelled = (rows.withColumn("state", F.lit(name)) for name, rows in states.items())
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
     return stacked.groupBy(*keys).agg(*(F.count_if(F.col("state") == name).alias(name) for name in states), *further)
+
+
+def count_before_and_after(
+    keys: Sequence[str], read: Callable[[], DataFrame], change: Callable[[], object], **afterwards: Column
+) -> DataFrame:
+    """Count stored rows by key, make a change to them, and count again: `rows_before` and `rows_after`.
+
+    Further aggregates describe the rows afterwards, and are null for a key that has none left.
+    """
+    before = materialize(read().groupBy(*keys).agg(F.count("*").alias("rows_before")))
+    change()
+    described = (aggregate.alias(name) for name, aggregate in afterwards.items())
+    after = read().groupBy(*keys).agg(F.count("*").alias("rows_after"), *described)
+    counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_before", "rows_after"))
+    both = before.unionByName(after, allowMissingColumns=True).groupBy(*keys)
+    return both.agg(*counts, *(F.max(name).alias(name) for name in afterwards))

@@ -1,7 +1,9 @@
 """From notifications and the run log to the uploads that need an ingest."""
 
+import operator
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,10 @@ JOB_STATE_NOTICE = ("aws.glue", "Glue Job State Change")
 
 PICKUP_DEADLINE = timedelta(minutes=10)
 
+# The members of `detail` are kept as JSON text, since they differ between the kinds of notification.
+_SEALED_NOTICE = "array<struct<seal: string, source: string, `detail-type`: string, detail: map<string, string>>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 @dataclass(frozen=True)
 class Subscription:
@@ -32,11 +38,16 @@ class Subscription:
 def dispatch(events: DataFrame, subscription: Subscription = Subscription()) -> DataFrame:
     """One row for each notification, however often delivered: its action and, for an upload, what to read."""
     distinct = events.groupBy("event_id", "event_time", "payload").agg(F.count("*").alias("deliveries"))
-    # The parser stops after the first value; the brackets make it reject text that follows one.
-    notices = with_columns_once(distinct, {"parsed": F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))})
+    # The parser stops after the first value. So the payload goes into a list, and counts only if what comes second and
+    # last there is its own checksum, which it cannot contain.
+    seal = F.md5("payload")
+    sealed = F.concat(F.lit("["), "payload", F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    notices = with_columns_once(distinct, {"parsed": F.from_json(sealed, _SEALED_NOTICE, _STRICT_JSON)})
 
     def member(path: str) -> Column:
-        return F.try_variant_get("parsed", f"$[0].{path}", "string")
+        outer, inner = path.split(".")[:2], path.split(".")[2:]
+        value = reduce(operator.getitem, outer, F.get("parsed", 0))
+        return F.get_json_object(value, ".".join(["$", *inner])) if inner else value
 
     def is_notice(source: str, detail_type: str) -> Column:
         return (member("source") == source) & (member("detail-type") == detail_type)
@@ -52,8 +63,8 @@ def dispatch(events: DataFrame, subscription: Subscription = Subscription()) ->
         & (member("detail.jobName") == subscription.job_name)
         & (member("detail.state") == SUCCEEDED)
     )
-    has_second_value = F.try_variant_get("parsed", "$[1]", "variant").isNotNull()
-    action = F.when(has_second_value, IGNORE).when(is_upload, START_INGEST).when(is_success, REFRESH_CATALOG)
+    is_whole = (F.array_size("parsed") == 2) & (F.get("parsed", 1)["seal"] == seal)
+    action = F.when(is_whole & is_upload, START_INGEST).when(is_whole & is_success, REFRESH_CATALOG)
     object_key = F.when(F.col("action") == START_INGEST, key)
     return notices.withColumn("action", action.otherwise(IGNORE)).select(
         "event_id",

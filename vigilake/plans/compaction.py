@@ -4,53 +4,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.functions.numbers import ceil_div
-from vigilake.operators.reconciliation import count_side_by_side
+from vigilake.operators.skew import lookup
+from vigilake.plans.moves import finish_moves
 from vigilake.session import tuned
 from vigilake.sources.scratch import materialize
-from vigilake.sources.stored import new_run_id
+from vigilake.sources.stored import PLACE, StoredTable, files_of, new_run_id
 from vigilake.sources.zones import Zones
 
 ROWS_PER_FILE = 2_000_000
 
+# A file with at least this share of the wanted rows is left as it is.
+_FULL_ENOUGH = 0.75
+
 
 class CompactionError(RuntimeError):
-    """The rewritten zone does not hold the rows of the old one, which therefore stays in force."""
+    """The rewritten files do not hold the rows of the old ones, which therefore stay in force."""
 
 
 def compact(zones: Zones, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Compact the processed zone. Returns the rows and files of each study before and after.
 
-    The compacted files become the zone in a single step, and only after their row counts have been
-    checked, so a stop at any point loses nothing. Refresh the catalog afterwards.
+    Only the small files of the studies that could do with fewer are read and rewritten. They are given up only
+    after the new ones have been counted, so a stop at any point loses nothing. Refresh the catalog afterwards.
     """
-    zone = zones.processed.with_stored_columns()
-    records = zone.read()
-    before = materialize(_layout(records, "before"))
-    needed = F.least(ceil_div(F.col("rows_before"), rows_per_file), F.col("files_before"))
+    finish_moves(zones)
+    zone, rows = zones.processed, F.sum("rows")
+    before = _files(zone)
+    small = before.where(F.col("rows") < _FULL_ENOUGH * rows_per_file)
+    studies = materialize(
+        small.groupBy("study_id")
+        .agg(rows.alias("expected"), ceil_div(rows, rows_per_file).alias("needed"), F.count("*").alias("files"))
+        .where(F.col("needed") < F.col("files"))
+    )
 
     def has_every_row(rewritten: DataFrame) -> bool:
-        # The old zone is counted anew, which also catches an append that came in the meantime.
-        counts = count_side_by_side(["study_id"], old=zone.read(), new=rewritten)
+        counts = rewritten.groupBy("study_id").count().join(studies, "study_id", "full")
         with tuned(zones.spark):
-            return counts.where(F.col("old") != F.col("new")).isEmpty()
+            return counts.where(~F.col("count").eqNullSafe(F.col("expected"))).isEmpty()
 
-    if not before.where(needed < F.col("files_before")).isEmpty():
+    if outgoing := files_of(small.join(studies, "study_id", "left_semi")):
+        records = zone.read_files(outgoing)
         # A row's place in the old files decides its new file: that spreads even exact copies
         # evenly, and comes out the same when a task is run again.
         rewritten = (
-            records.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-            .join(before, "study_id")
-            .repartition("study_id", F.pmod("place", needed))
-            .select(*records.columns)
+            lookup(records, studies.select("study_id", F.col("needed").alias("_needed")), ["study_id"])
+            .repartition("study_id", F.pmod(F.xxhash64(*PLACE), "_needed"))
+            .drop("_needed", *PLACE)
         )
-        if not zone.replace(rewritten, new_run_id(), accept=has_every_row):
+        if not zone.swap(outgoing, rewritten, new_run_id(), accept=has_every_row):
             raise CompactionError(f"Row counts differ after rewriting {zone.root.path}; the old files stay in use")
 
-    return before.join(_layout(zone.read(), "after"), "study_id").select(
-        "study_id", "rows_before", "rows_after", "files_before", "files_after"
-    )
+    after = _files(zone) if outgoing else before
+    layout = _by_study(before, "before").join(_by_study(after, "after"), "study_id")
+    return layout.select("study_id", "rows_before", "rows_after", "files_before", "files_after")
+
+
+def _files(zone: StoredTable) -> DataFrame:
+    """The `rows` of each data file, for which no column is read."""
+    return materialize(zone.read(placed=True).groupBy("study_id", "stored_file").agg(F.count("*").alias("rows")))
 
 
-def _layout(records: DataFrame, when: str) -> DataFrame:
-    files = records.select("study_id", F.input_file_name().alias("file")).groupBy("study_id", "file").count()
-    return files.groupBy("study_id").agg(F.sum("count").alias(f"rows_{when}"), F.count("*").alias(f"files_{when}"))
+def _by_study(files: DataFrame, when: str) -> DataFrame:
+    return files.groupBy("study_id").agg(F.sum("rows").alias(f"rows_{when}"), F.count("*").alias(f"files_{when}"))

@@ -7,16 +7,19 @@ A run that stopped is finished by starting it again with the same `run_id` and t
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.functions.rules import Rules, is_valid
-from vigilake.operators.validation import failing, validate, validity_counts
+from vigilake.functions.numbers import row_hash
+from vigilake.functions.projection import with_columns_once
+from vigilake.functions.rules import Rules, is_valid, validation_error, with_storage_rule
+from vigilake.operators.validation import failing, validity_counts
 from vigilake.schema import PROCESSED_COLUMNS, QUARANTINE_COLUMNS
 from vigilake.session import run_together
-from vigilake.sources.deliveries import BAD_HEADER, Deliveries, from_folder
-from vigilake.sources.scratch import cached, measured
+from vigilake.sources.deliveries import BAD_HEADER, MISSING, UNREADABLE, Deliveries, from_folder
+from vigilake.sources.scratch import measured, working_folder
 from vigilake.sources.stored import new_run_id
 from vigilake.sources.zones import Zones
 
@@ -28,17 +31,23 @@ _FILE_COUNTS = ("valid_records", "invalid_records")
 
 @dataclass(frozen=True)
 class RunCounts:
-    """The records of one run, and the files that it could not read."""
+    """The records of one run, its files with a bad header, and those that were missing or could not be opened."""
 
     valid: int
     invalid: int
     bad_headers: int = 0
+    unreadable: int = 0
 
     @property
     def total(self) -> int:
         """All records read."""
         return self.valid + self.invalid
 
+    @property
+    def rejected_files(self) -> int:
+        """All files that may hold records but gave none."""
+        return self.bad_headers + self.unreadable
+
 
 @dataclass(frozen=True)
 class IngestResult:
@@ -63,51 +72,41 @@ def ingest_folder(
 
 
 def ingest(
-    deliveries: Deliveries,
-    zones: Zones,
-    run_id: str | None = None,
-    stamp: Column | None = None,
-    rules: Rules | None = None,
-    approved_columns: Sequence[str] = (),
+    deliveries: Deliveries, zones: Zones, run_id: str | None = None, stamp: Column | None = None, **options
 ) -> IngestResult:
-    """Ingest delivered files. One with a bad header is reported and stops no other.
+    """Ingest delivered files. One that cannot be used is reported and stops no other.
 
     Records are stamped with the start of the run, unless `stamp` says otherwise, for instance
-    `col("landed_at")`. Of any further columns, only the approved ones reach the processed zone.
+    `col("landed_at")`. The options are those of `checked_records`.
     """
     run_id = run_id or new_run_id()
     started = zones.start_time(run_id)
-    records = deliveries.records(approved_columns)
-    records = records.withColumn("ingestion_timestamp", F.lit(started) if stamp is None else stamp)
-
-    # Both writes read the same records, which are parsed and checked once.
-    with cached(records.withColumn("_valid", is_valid(rules))) as checked:
-        files, counts = _totalled(_with_counts(deliveries.files, checked))
-        _require_same_input(zones, run_id, counts)
-
-        def store_records() -> None:
-            if counts.total:
-                zones.note_start(run_id, started)
-            if counts.invalid:
-                explained = validate(checked.where(~F.col("_valid")), rules)
-                zones.quarantine.append(explained.select(*QUARANTINE_COLUMNS), run_id)
-            if counts.valid:
-                zones.processed.append(checked.where("_valid").select(*PROCESSED_COLUMNS, *approved_columns), run_id)
-
-        def report_files() -> None:
-            if counts.bad_headers:
-                _report_bad_headers(files, zones, run_id)
-
-        run_together(zones.spark, [store_records, report_files])
-
-    _log_counts(run_id, counts)
+    checked = checked_records(deliveries, F.lit(started) if stamp is None else stamp, **options)
+
+    # The records are parsed and checked once, into a table that no lost executor takes with it.
+    with working_folder(zones.spark) as location:
+        summary = (*record_counts(), content_digest(checked.drop("delivery").columns))
+        records, valid, invalid, content = measured(checked, *summary, location=location)
+        if valid or invalid or zones.has_started(run_id):
+            zones.note_start(run_id, started, content)
+
+        def account_for_files() -> tuple:
+            files, *faulty = measured(with_counts(deliveries.files, records), *file_counts())
+            if any(faulty):
+                report_rejected_files(files, zones, run_id)
+            return files, *faulty
+
+        store = partial(store_records, records, RunCounts(valid, invalid), zones, run_id)
+        _, (files, *faulty) = run_together(zones.spark, [store, account_for_files])
+
+    counts = RunCounts(valid, invalid, *faulty)
+    log_counts(run_id, counts)
     return IngestResult(run_id, zones, counts, files)
 
 
 def rehearse(deliveries: Deliveries, rules: Rules | None = None) -> DataFrame:
     """The `files` that `ingest` would return, without storing anything."""
-    records = deliveries.records().withColumn("ingestion_timestamp", F.current_timestamp())
-    return _with_counts(deliveries.files, records.withColumn("_valid", is_valid(rules)))
+    return with_counts(deliveries.files, checked_records(deliveries, F.current_timestamp(), rules))
 
 
 def route(
@@ -116,56 +115,108 @@ def route(
     run_id: str | None = None,
     rules: Rules | None = None,
     approved_columns: Sequence[str] = (),
+    traceable: bool = False,
 ) -> RunCounts:
     """Ingest records that are already split into the six fields and have an ingestion_timestamp."""
+    further = _further_columns(approved_columns, traceable)
+    if run_id:
+        claim_run(records.select(*PROCESSED_COLUMNS, *further), zones, run_id)
     run_id = run_id or new_run_id()
-    invalid = quarantine_rejects(records, zones, run_id, rules)
-    valid_records = records.where(is_valid(rules)).select(*PROCESSED_COLUMNS, *approved_columns)
+    invalid = quarantine_rejects(records, zones, run_id, rules, further)
+    valid_records = records.where(is_valid(with_storage_rule(rules))).select(*PROCESSED_COLUMNS, *further)
     counts = RunCounts(zones.processed.append_any(valid_records, run_id), invalid)
-    _log_counts(run_id, counts)
+    log_counts(run_id, counts)
     return counts
 
 
-def quarantine_rejects(records: DataFrame, zones: Zones, run_id: str, rules: Rules | None = None) -> int:
+def claim_run(records: DataFrame, zones: Zones, run_id: str) -> None:
+    """Tie a run id to its records, which raises if it has been used for others."""
+    zones.note_start(run_id, zones.start_time(run_id), records.agg(content_digest(records.columns)).first()[0])
+
+
+def quarantine_rejects(
+    records: DataFrame, zones: Zones, run_id: str, rules: Rules | None = None, further: Sequence[str] = ()
+) -> int:
     """Append a run's invalid records, with their reasons, to the quarantine zone, and return their number."""
-    return zones.quarantine.append_any(failing(records, rules).select(*QUARANTINE_COLUMNS), run_id)
+    rejects = failing(records, with_storage_rule(rules))
+    return zones.quarantine.append_any(rejects.select(*QUARANTINE_COLUMNS, *further), run_id)
+
+
+def checked_records(
+    deliveries: Deliveries,
+    stamp: Column,
+    rules: Rules | None = None,
+    approved_columns: Sequence[str] = (),
+    traceable: bool = False,
+) -> DataFrame:
+    """The delivered records as the zones will hold them, each with the file_id of its `delivery`.
+
+    Of any further columns only the approved ones come along. If `traceable`, the zones also keep
+    each record's file_id, by which its delivery can be rolled back.
+    """
+    records = deliveries.records(approved_columns).withColumn("ingestion_timestamp", stamp)
+    checked = with_columns_once(records, {"validation_error": validation_error(with_storage_rule(rules))})
+    further = _further_columns(approved_columns, traceable)
+    return checked.select(F.col("file_id").alias("delivery"), *QUARANTINE_COLUMNS, *further)
+
+
+def record_counts() -> Sequence[Column]:
+    """Aggregates over checked records: the valid and the invalid ones."""
+    return validity_counts(F.col("validation_error").isNull())[1:]
 
 
-def _with_counts(files: DataFrame, checked: DataFrame) -> DataFrame:
-    per_file = checked.groupBy("file_id").agg(*validity_counts(F.col("_valid")))
-    return files.join(per_file.select("file_id", *_FILE_COUNTS), "file_id", "left").fillna(0, _FILE_COUNTS)
+def file_counts() -> Sequence[Column]:
+    """Aggregates over files: those with a bad header, and those that could not be read."""
+    return F.count_if(F.col("status") == BAD_HEADER), F.count_if(F.col("status").isin(MISSING, UNREADABLE))
 
 
-def _totalled(files: DataFrame) -> tuple[DataFrame, RunCounts]:
-    """Work out the files' counts once and for all, and add them up on the way."""
-    sums = (F.zeroifnull(F.sum(name)) for name in _FILE_COUNTS)
-    table, valid, invalid, bad_headers = measured(files, *sums, F.count_if(F.col("status") == BAD_HEADER))
-    return table, RunCounts(valid, invalid, bad_headers)
+def content_digest(columns: Sequence[str]) -> Column:
+    """Aggregate: a text that is the same for the same rows in any order, and all but surely not for others."""
+    row = row_hash(0, *map(F.col, columns))
+    halves = (F.shiftright(row, 32), F.shiftright(F.shiftleft(row, 32), 32))
+    return F.hex(F.xxhash64(F.count("*"), *map(F.try_sum, halves), F.bit_xor(row)))
 
 
-def _require_same_input(zones: Zones, run_id: str, counts: RunCounts) -> None:
-    """A run takes effect once, so records that came after its first start would be passed over unnoticed."""
-    for zone, count in ((zones.quarantine, counts.invalid), (zones.processed, counts.valid)):
-        if (stored := zone.appended_by(run_id)) not in (None, count):
-            raise ValueError(
-                f"Run {run_id} has stored {stored} records in {zone.root.path}, but its input now has {count}. "
-                "New files need a run id of their own."
-            )
+def with_counts(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Add to each file the valid_records and invalid_records that it has among the checked records."""
+    per_file = records.groupBy(F.col("delivery").alias("file_id")).agg(*record_counts())
+    return files.join(per_file, "file_id", "left").fillna(0, _FILE_COUNTS)
 
 
-def _report_bad_headers(files: DataFrame, zones: Zones, run_id: str) -> None:
-    """List every file with a bad header in `zones.rejected_files`, and the first of them in the log."""
-    unreadable = files.where(F.col("status") == BAD_HEADER).select(*zones.rejected_files.schema.names)
-    for file in unreadable.take(_FILES_NAMED_IN_LOG):
-        log.warning(
-            "Bad header in %s (missing: %s; repeated: %s)", file.object_key, file.missing_columns, file.repeated_columns
-        )
-    count = zones.rejected_files.append(unreadable, run_id)
-    log.warning("Run %s lists its %d files with a bad header in %s", run_id, count, zones.rejected_files.root.path)
+def store_records(records: DataFrame, counts: RunCounts, zones: Zones, run_id: str) -> None:
+    """Append checked records to their zones. A zone that gets none is not touched."""
+    rows, is_accepted = records.drop("delivery"), F.col("validation_error").isNull()
+    if counts.invalid:
+        zones.quarantine.append(rows.where(~is_accepted), run_id)
+    if counts.valid:
+        zones.processed.append(rows.where(is_accepted).drop("validation_error"), run_id)
 
 
-def _log_counts(run_id: str, counts: RunCounts) -> None:
+def rejected(files: DataFrame) -> DataFrame:
+    """The files that may hold records but give none. The first of them are named in the log."""
+    unusable = files.where(F.col("status").isin(BAD_HEADER, MISSING, UNREADABLE))
+    for file in unusable.orderBy("object_key").take(_FILES_NAMED_IN_LOG):
+        if file.status == BAD_HEADER:
+            faults = (file.missing_columns, file.repeated_columns)
+            log.warning("Bad header in %s (missing: %s; repeated: %s)", file.object_key, *faults)
+        else:
+            log.warning("Could not read %s: %s", file.object_key, file.read_error or "there is no such file")
+    return unusable
+
+
+def report_rejected_files(files: DataFrame, zones: Zones, run_id: str) -> None:
+    """List every rejected file in `zones.rejected_files`."""
+    count = zones.rejected_files.append(rejected(files).select(*zones.rejected_files.schema.names), run_id)
+    log.warning("Run %s lists its %d rejected files in %s", run_id, count, zones.rejected_files.root.path)
+
+
+def log_counts(run_id: str, counts: RunCounts) -> None:
+    """Say how many records a run has put where."""
     if counts.total:
         log.info("Run %s: %d records, %d valid, %d invalid", run_id, counts.total, counts.valid, counts.invalid)
     else:
         log.warning("Run %s found no records and wrote none", run_id)
+
+
+def _further_columns(approved_columns: Sequence[str], traceable: bool) -> list[str]:
+    return [*approved_columns, "file_id"] if traceable else list(approved_columns)

@@ -89,7 +89,7 @@ class ReportBook:
         run_id = new_run_id()
         run_together(self.spark, [partial(tables[name].replace, results[name], run_id) for name in results])
         for name, table in tables.items():
-            log.info("The result of %s is in %s", name, table.folder().path)
+            log.info("The result of %s is in %s", name, table.root.path)
         return tables
 
     def _table(self, name: str, results_path: str, result: DataFrame) -> StoredTable:

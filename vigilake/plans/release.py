@@ -1,46 +1,38 @@
-"""Moving quarantined records that corrections have made valid into the processed zone."""
+"""Moving quarantined records that have been mended into the processed zone."""
 
-import logging
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from vigilake.functions.rules import Rules, is_valid
+from vigilake.functions.rules import Rules, is_valid, with_storage_rule
 from vigilake.operators.corrections import corrected
-from vigilake.operators.skew import lookup
-from vigilake.schema import PROCESSED_COLUMNS, PROCESSED_SCHEMA, QUARANTINE_COLUMNS, QUARANTINE_SCHEMA
-from vigilake.sources.stored import StoredTable
+from vigilake.operators.quarantine import format_repairs
+from vigilake.plans.moves import change, move_rows
+from vigilake.schema import PROCESSED, QUARANTINE
+from vigilake.sources.stored import PLACE
 from vigilake.sources.zones import Zones
 
-log = logging.getLogger(__name__)
 
-RELEASE_SCHEMA = StructType([*PROCESSED_SCHEMA, StructField("original", QUARANTINE_SCHEMA)])
+def release_corrected(zones: Zones, corrections: DataFrame, rules: Rules | None = None) -> DataFrame:
+    """Release each quarantined row that is valid once corrected. Returns those rows with their `original`."""
+    rules = with_storage_rule(rules)
+    return _release(zones, lambda quarantine: corrected(quarantine, corrections, rules).where(is_valid(rules)))
 
 
-def release_corrected(zones: Zones, corrections: DataFrame, rules: Rules | None = None) -> DataFrame:
-    """Release each quarantined row that is valid once corrected. Returns those rows with their `original`.
-
-    The list of rows to move is stored before either zone changes, under the number of the quarantine's
-    next edition. A release that stopped halfway is thus finished by the next call, from the same list,
-    and the lists remain as the record of who left quarantine when. Refresh the catalog afterwards.
-    """
-    run_id = f"release-{len(zones.quarantine.editions()) + 1}"
-    release_list = StoredTable(zones.spark, (zones.audit / f"releases/{run_id}").path, RELEASE_SCHEMA)
-    quarantine = zones.quarantine.read()
-
-    now_valid = (
-        corrected(quarantine, corrections, rules)
-        .where(is_valid(rules))
-        .withColumn("ingestion_timestamp", F.lit(datetime.now(UTC)))
-        .select(*RELEASE_SCHEMA.names)
-    )
-    has_rows = release_list.replace(now_valid, run_id, accept=lambda rows: not rows.isEmpty())
-    released = release_list.read()
-    if has_rows:
-        zones.processed.append(released.select(*PROCESSED_COLUMNS), run_id)
-        staying = lookup(quarantine, released.select("original.*").distinct(), QUARANTINE_COLUMNS, "left_anti")
-        zones.quarantine.replace(staying, run_id)
-        log.info("Released the records listed in %s", release_list.folder().path)
-    return released
+def release_repaired(zones: Zones, rules: Rules | None = None) -> DataFrame:
+    """Release each quarantined row that is valid once its padding, case and date layout are repaired."""
+    return _release(zones, lambda quarantine: format_repairs(quarantine, with_storage_rule(rules)))
+
+
+def _release(zones: Zones, mend: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A released row is stamped anew, and keeps any further columns that it had in quarantine."""
+
+    def releases() -> DataFrame:
+        quarantine = zones.quarantine.with_stored_columns()
+        mended = mend(quarantine.read(placed=True)).withColumn("ingestion_timestamp", F.lit(datetime.now(UTC)))
+        original, record = F.col("original").dropFields(*PLACE), F.struct(*quarantine.schema.names)
+        return mended.select(change(F.lit(QUARANTINE), original, F.lit(PROCESSED), record.dropFields("validation_error")))
+
+    return move_rows(zones, "release", releases).select("record.*", "original")

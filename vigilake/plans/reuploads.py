@@ -1,111 +1,106 @@
 """Zones for senders who correct a file by uploading it again under the same key."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from vigilake.functions.rules import Rules, is_valid
+from vigilake.functions.rules import Rules
 from vigilake.operators.skew import lookup
 from vigilake.operators.triggers import upload_version
-from vigilake.operators.validation import failing, stamped_on_landing, validity_counts
-from vigilake.schema import FIELDS, PROCESSED, PROCESSED_SCHEMA, QUARANTINE_SCHEMA
-from vigilake.session import run_together
+from vigilake.operators.validation import stamped_on_landing, validity_counts
+from vigilake.plans.ingest import route
+from vigilake.plans.revisions import roll_back
+from vigilake.schema import FIELDS, PROCESSED
 from vigilake.sources.deliveries import USABLE, Deliveries
-from vigilake.sources.scratch import cached, materialize, measured
-from vigilake.sources.stored import PartitionwiseTable, StoredTable
-from vigilake.sources.zones import both_zones
+from vigilake.sources.scratch import materialize, scratch_scope
+from vigilake.sources.stored import StoredTable
+from vigilake.sources.zones import Zones, both_zones
 
-_LINEAGE = "file_id bigint, load string"
+_STATE = ("uploads", "last_file_id", "records_added", "records_removed")
 _INDEX_SCHEMA = (
-    f"object_key string, landed_at timestamp, {_LINEAGE}, changed_by string, "
-    "uploads bigint, records_added bigint, records_removed bigint"
+    "object_key string, file_id bigint, landed_at timestamp, run_id string, replaced_file_id bigint, "
+    + ", ".join(f"{name} bigint" for name in _STATE)
 )
 
 
 class ReplaceableZones:
     """Two zones that hold only the records of each key's latest usable upload.
 
-    Both are partitioned by `load`, the run that first brought a key, and the processed zone then by
-    study. Replacing a key rewrites its load and no other, so the cost follows the size of a batch
-    and not that of the zones. An index with one row for each key says which upload is in force.
+    Every stored record has the file_id of its upload, so replacing one rewrites only the data files that hold its
+    records. An index gains a row for every usable upload, with the state in which that upload's run left its key.
     """
 
     def __init__(self, spark: SparkSession, processed_path: str, quarantine_path: str):
-        self.processed = PartitionwiseTable(
-            spark, processed_path, f"{PROCESSED_SCHEMA.toDDL()}, {_LINEAGE}", partition_by=["load", "study_id"]
-        )
-        self.quarantine = PartitionwiseTable(
-            spark, quarantine_path, f"{QUARANTINE_SCHEMA.toDDL()}, {_LINEAGE}", partition_by=["load"]
-        )
-        self.index = StoredTable(spark, f"{quarantine_path}/_audit/keys", _INDEX_SCHEMA)
+        self.zones = Zones(spark, processed_path, quarantine_path)
+        traced = StructType().add("file_id", "long")
+        self.processed, self.quarantine = self.zones.processed.widened(traced), self.zones.quarantine.widened(traced)
+        self.index = StoredTable(spark, (self.zones.audit / "uploads").path, _INDEX_SCHEMA)
 
     def ingest(self, deliveries: Deliveries, run_id: str, rules: Rules | None = None) -> None:
-        """Let each usable upload take the place of any earlier one of its key.
+        """Let each usable upload take the place of any earlier one of its key, in whatever order they arrive.
 
         The index changes first and the zones follow it, so a run that stopped is finished by
         starting it again with the same `run_id`.
         """
-        with cached(stamped_on_landing(deliveries.records()).drop("landed_at")) as delivered:
-            if not self.index.has_edition_of(run_id):
+        with scratch_scope():
+            delivered = materialize(stamped_on_landing(deliveries.records()).drop("landed_at"))
+            if self.index.appended_by(run_id) is None:
                 self._update_index(deliveries.files.where(F.col("status") == USABLE), delivered, run_id)
-            index = self.index.read()
-            changed = index.where(F.col("changed_by") == run_id).select("file_id", "load")
-            unchanged = index.where(F.col("changed_by") != run_id)
-            loads = [load for (load,) in changed.select("load").distinct().collect()]
-            if not loads:
-                return
+            entries = self.index.read_appended(run_id)
+            in_force = entries.where(F.col("file_id") == F.col("last_file_id"))
+            route(delivered.join(in_force, "file_id", "left_semi"), self.zones, run_id, rules, traceable=True)
 
-            def rewrite(zone: PartitionwiseTable, records: DataFrame) -> None:
-                staying = zone.read_partitions(loads).join(unchanged, "file_id", "left_semi")
-                zone.replace_partitions(staying.unionByName(records.join(changed, "file_id")), run_id, loads)
-
-            routed = ((self.quarantine, failing(delivered, rules)), (self.processed, delivered.where(is_valid(rules))))
-            run_together(self.index.spark, [partial(rewrite, zone, records) for zone, records in routed])
+        replaced = in_force.select(F.col("replaced_file_id").alias("file_id")).dropna()
+        if not replaced.isEmpty():
+            roll_back(self.zones, replaced)
 
     def report(self) -> DataFrame:
         """For each key: the upload in force, its records in each zone, and how it differs from the one before."""
-        stored = (
-            both_zones(self.processed.read(), self.quarantine.read())
-            .groupBy("file_id")
-            .agg(*validity_counts(F.col("zone") == PROCESSED))
-        )
-        return self.index.read().join(stored, "file_id").select(
+        stored = self._stored().groupBy("file_id").agg(*validity_counts(F.col("zone") == PROCESSED))
+        keys = _states(self.index.read()).select("object_key", "state.*").withColumnRenamed("last_file_id", "file_id")
+        return keys.join(stored, "file_id").select(
             "object_key", "file_id", "uploads", "valid_records", "invalid_records", "records_added", "records_removed"
         )
 
-    def _update_index(self, files: DataFrame, records: DataFrame, run_id: str) -> None:
-        index = self.index.read()
-        listed = materialize(files.select("file_id", "object_key", "landed_at"))
-        successions, loads = measured(_successions(listed, index, run_id), F.collect_set("load"))
-        stored = both_zones(self.processed.read_partitions(loads), self.quarantine.read_partitions(loads))
-        # An upload that is both stored and delivered again must be counted once.
-        delivered = records.join(index, "file_id", "left_anti")
-        differences = _differences(successions, delivered.unionByName(stored, allowMissingColumns=True))
-        changed = successions.join(differences, "object_key").withColumn("changed_by", F.lit(run_id))
-        self.index.replace(
-            index.join(successions, "object_key", "left_anti").unionByName(changed.select(*index.columns)), run_id
+    def _stored(self) -> DataFrame:
+        return both_zones(self.processed.read(), self.quarantine.read())
+
+    def _update_index(self, files: DataFrame, delivered: DataFrame, run_id: str) -> None:
+        index, upload = self.index.read().where(F.col("run_id") != run_id), ["object_key", "file_id", "landed_at"]
+        new = materialize(files.select(upload).join(index, "file_id", "left_anti"))
+        earlier = index.join(new, "object_key", "left_semi")
+        keys = materialize(_successions(earlier.select(upload), new).join(_states(earlier), "object_key", "left"))
+
+        # Of the last two uploads, one that is not new is the one in force, whose records the zones hold.
+        records = delivered.join(new, "file_id", "left_semi").unionByName(self._stored(), allowMissingColumns=True)
+        changes = {name: F.coalesce(name, f"state.{name}") for name in ("records_added", "records_removed")}
+        keys = keys.join(_differences(keys.where("needs_comparing"), records), "object_key", "left").withColumns(
+            {**changes, "replaced_file_id": F.col("state.last_file_id"), "run_id": F.lit(run_id)}
         )
+        self.index.append(lookup(new, keys, ["object_key"]).select(*self.index.schema.names), run_id)
+
 
+def _states(index: DataFrame) -> DataFrame:
+    """The latest `state` of each key, which is the one that counts most uploads."""
+    return index.groupBy("object_key").agg(F.max(F.struct(*_STATE)).alias("state"))
 
-def _successions(files: DataFrame, index: DataFrame, run_id: str) -> DataFrame:
-    """For each key with an upload later than the one in force: its last upload, and the one before that."""
+
+def _successions(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """For each key: its number of uploads, the last two of them, and whether either of those is new."""
+    both = earlier.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     upload = F.col("upload")
-    in_force = index.select("object_key", upload_version().alias("held"), "load", F.col("uploads").alias("earlier"))
-    later = lookup(files.select("object_key", upload_version().alias("upload")), in_force, ["object_key"]).where(
-        F.col("held").isNull() | (upload > F.col("held"))
-    )
-    last = later.groupBy("object_key").agg(F.max(upload).alias("last"))
+    known = both.select("object_key", upload_version().withField("is_new", F.col("is_new")).alias("upload"))
+    last = known.groupBy("object_key").agg(F.max(upload).alias("last"))
     return (
-        lookup(later, last, ["object_key"])
-        .groupBy(*in_force.columns, "last")
-        .agg(F.count("*").alias("new"), F.max(F.when(upload < F.col("last"), upload)).alias("previous"))
+        lookup(known, last, ["object_key"])
+        .groupBy("object_key", "last")
+        .agg(F.count("*").alias("uploads"), F.max(F.when(upload < F.col("last"), upload)).alias("previous"))
         .select(
             "object_key",
-            "last.*",
-            F.coalesce("previous", "held")["file_id"].alias("previous_file_id"),
-            F.coalesce("load", F.lit(run_id)).alias("load"),
-            (F.coalesce("earlier", F.lit(0)) + F.col("new")).alias("uploads"),
+            "uploads",
+            F.col("last.file_id").alias("last_file_id"),
+            F.col("previous.file_id").alias("previous_file_id"),
+            F.greatest("last.is_new", "previous.is_new").alias("needs_comparing"),
         )
     )
 
@@ -113,11 +108,11 @@ def _successions(files: DataFrame, index: DataFrame, run_id: str) -> DataFrame:
 def _differences(successions: DataFrame, records: DataFrame) -> DataFrame:
     """The records, copy for copy, that each key's last upload adds to the one before and removes from it."""
     has_previous = F.col("previous_file_id").isNotNull().alias("has_previous")
-    signs = successions.select("object_key", has_previous, "file_id", F.lit(1).alias("sign")).union(
+    signs = successions.select("object_key", has_previous, "last_file_id", F.lit(1)).union(
         successions.select("object_key", has_previous, "previous_file_id", F.lit(-1))
     )
     return (
-        records.join(signs, "file_id")
+        records.join(signs.toDF("object_key", "has_previous", "file_id", "sign"), "file_id")
         # A key's only upload adds all its records, which therefore need not be told apart.
         .groupBy("object_key", *(F.when(F.col("has_previous"), F.col(name)) for name in FIELDS))
         .agg(F.sum("sign").alias("change"))

@@ -1,69 +1,148 @@
-"""Ingests that notifications start, and those that make up for runs which failed or never began."""
+"""Ingests that notifications start, and those that make up for runs which failed or never began.
+
+Uploads are either objects under a storage root, as `<root>/<bucket>/<key>`, or rows of a table that holds their
+texts. Ledgers beside the zones remember what has been handled, so each job can be given the same input again.
+"""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.operators.triggers import (
     FAILED,
+    REFRESH_CATALOG,
+    START_INGEST,
     SUCCEEDED,
     Subscription,
+    dispatch,
     unfinished_uploads,
     upload_notices,
     with_upload_in_force,
 )
-from vigilake.plans.ingest import ingest
+from vigilake.plans.ledger import Ledger
 from vigilake.sources.catalog import Catalog
-from vigilake.sources.deliveries import EMPTY, USABLE, WATCHED_PREFIX, from_uploads
-from vigilake.sources.scratch import materialize
+from vigilake.sources.deliveries import EMPTY, USABLE, WATCHED_PREFIX, Deliveries, as_uploads, from_paths, from_uploads
+from vigilake.sources.folders import Folder
+from vigilake.sources.raw_files import list_files
+from vigilake.sources.scratch import materialize, measured, scratch_scope
+from vigilake.sources.stored import new_run_id
 from vigilake.sources.zones import Zones
 
 log = logging.getLogger(__name__)
 
-_OUTCOME = ("status", "valid_records", "invalid_records")
+_OUTCOME = "status string, valid_records bigint, invalid_records bigint"
+_EVENT_SCHEMA = f"event_id bigint, action string, object_key string, upload_id bigint, {_OUTCOME}, listed_studies bigint"
+
+# A key that would lead out of its bucket, or that no file system could hold, names no object.
+_IMPOSSIBLE_KEY = r"(?:\A|/)\.\.(?:/|\z)|\x00"
+_LONGEST_KEY_BYTES, _LONGEST_LOCAL_NAME_BYTES = 1024, 255
+
+
+def event_ledger(zones: Zones) -> Ledger:
+    """One entry for each notification that has been acted on."""
+    return Ledger(zones, (zones.audit / "handled_events").path, _EVENT_SCHEMA)
+
+
+def handle_notifications(
+    events: DataFrame, storage_root: str, catalog: Catalog, subscription: Subscription = Subscription(), **options
+) -> None:
+    """Act on each notification that the event ledger lacks, and enter it there.
+
+    An upload notice ingests the object that it names; one that is missing or unusable is reported and stops no
+    other. Job-success notices then share one refresh of the catalog. The options are those of `checked_records`.
+    """
+    ledger, action = event_ledger(catalog.zones), F.col("action")
+    with scratch_scope():
+        new, count, uploads, successes = measured(
+            dispatch(events, subscription).join(ledger.settled(), "event_id", "left_anti"),
+            F.count("*"),
+            F.count_if(action == START_INGEST),
+            F.count_if(action == REFRESH_CATALOG),
+        )
+        if uploads:
+            bucket = (Folder(catalog.spark, storage_root) / subscription.bucket).qualified()
+            named = {"path": _object_path(bucket), "file_id": F.col("event_id"), "landed_at": F.col("event_time")}
+            objects = new.where(action == START_INGEST).withColumns(named | _unknown("upload_id", "listed_studies"))
+            ledger.ingest(from_paths(objects, uploads), **options)
+
+        if successes:
+            catalog.refresh(options.get("approved_columns", ()))
+        if count > uploads:
+            listed = F.when(action == REFRESH_CATALOG, F.lit(catalog.studies().count() if successes else None))
+            outcome = {"valid_records": F.lit(0), "invalid_records": F.lit(0), "listed_studies": listed.cast("bigint")}
+            others = new.where(action != START_INGEST).withColumns(outcome)
+            ledger.table.append(others.to(ledger.table.schema), new_run_id())
 
 
 def ingest_notified(
-    events: DataFrame,
-    uploads: DataFrame,
-    catalog: Catalog,
-    run_id: str | None = None,
-    subscription: Subscription = Subscription(),
+    events: DataFrame, uploads: DataFrame, catalog: Catalog, subscription: Subscription = Subscription(), **options
 ) -> DataFrame:
-    """Ingest the file of each upload notification into the catalog's zones, and refresh it if any ingest succeeded.
+    """Ingest, from a table of uploads, the one that each new notice finds, and refresh the catalog if any succeeded.
 
-    All notified files go through one Spark job, but each succeeds or fails alone. Returns for each
-    notification the file_id that it found, its run_state, and the records that it put in each zone.
+    All notified files go through one Spark job, but each succeeds or fails alone. Returns for each notification,
+    whenever it was handled, the file_id that it found, its run_state, and the records that it put in each zone.
     """
-    notices = materialize(with_upload_in_force(upload_notices(events, subscription), uploads).drop("object_key"))
-    # Two notifications of one upload ingest it twice, so it is the notification that names a delivery.
-    to_read = notices.join(uploads, "file_id").select(
-        F.col("event_id").alias("file_id"), "object_key", "landed_at", "content"
-    )
-    files = ingest(from_uploads(to_read, subscription.prefix), catalog.zones, run_id).files
-
-    run_state = F.when(F.col("status").isin(USABLE, EMPTY), SUCCEEDED).otherwise(FAILED)
-    runs = (
-        notices.join(files.select(F.col("file_id").alias("event_id"), *_OUTCOME), "event_id", "left")
-        .select("event_id", "file_id", run_state.alias("run_state"), "valid_records", "invalid_records")
-        .fillna(0, ["valid_records", "invalid_records"])
-    )
-    states = dict(runs.groupBy("run_state").count().collect())
-    log.info("%d notified ingests succeeded and %d failed", states.get(SUCCEEDED, 0), states.get(FAILED, 0))
-    if SUCCEEDED in states:
-        catalog.refresh()
-    return runs
+    ledger, notices = event_ledger(catalog.zones), materialize(upload_notices(events, subscription))
+    with scratch_scope():
+        found = with_upload_in_force(notices.join(ledger.settled(), "event_id", "left_anti"), uploads)
+        # Two notifications of one upload ingest it twice, so it is the notification that names a delivery.
+        named = {"upload_id": F.col("file_id"), "file_id": F.col("event_id"), "action": F.lit(START_INGEST)}
+        deliveries, count = _deliveries(found.withColumns(named | _unknown("listed_studies")), uploads)
+        if count:
+            counts = ledger.ingest(deliveries, **options)
+            log.info("%d notified ingests succeeded and %d failed", count - counts.rejected_files, counts.rejected_files)
+            if count > counts.rejected_files:
+                catalog.refresh(options.get("approved_columns", ()))
+
+    run_state = F.when(F.col("status").isin(USABLE, EMPTY), SUCCEEDED).otherwise(FAILED).alias("run_state")
+    handled = ledger.table.read().join(notices, "event_id", "left_semi")
+    return handled.select("event_id", F.col("upload_id").alias("file_id"), run_state, "valid_records", "invalid_records")
 
 
 def rerun_unfinished(
-    uploads: DataFrame, runs: DataFrame, zones: Zones, run_id: str | None = None, prefix: str = WATCHED_PREFIX
+    uploads: DataFrame, runs: DataFrame, zones: Zones, prefix: str = WATCHED_PREFIX, **options
 ) -> DataFrame:
-    """Ingest the uploads that the run log shows as unfinished.
+    """Ingest, once, the uploads that the run log shows as unfinished. They are a table's rows, or `stored_objects`.
 
     Returns them with their earlier attempts, their status and the records now in each zone. Those
     that still fail are reported like any file with a bad header.
     """
+    ledger = Ledger(zones, (zones.audit / "reruns").path, f"file_id bigint, {_OUTCOME}")
     unfinished = materialize(unfinished_uploads(uploads, runs, prefix))
-    files = ingest(from_uploads(uploads.join(unfinished, "file_id", "left_semi"), prefix), zones, run_id).files
-    return unfinished.join(files.select("file_id", *_OUTCOME), "file_id")
+    with scratch_scope():
+        new = unfinished.join(ledger.settled(), "file_id", "left_anti").withColumn("upload_id", F.col("file_id"))
+        deliveries, count = _deliveries(new, uploads)
+        if count:
+            ledger.ingest(deliveries, **options)
+    return unfinished.join(ledger.table.read(), "file_id")
+
+
+def stored_objects(spark: SparkSession, storage_root: str, subscription: Subscription = Subscription()) -> DataFrame:
+    """The objects of the subscribed bucket as uploads: file_id, object_key, landed_at and their `path`."""
+    bucket = Folder(spark, storage_root) / subscription.bucket
+    return materialize(as_uploads(list_files(spark, bucket.literal()), bucket.qualified()))
+
+
+def _deliveries(wanted: DataFrame, uploads: DataFrame) -> tuple[Deliveries | None, int]:
+    """Fetch the upload that each wanted row names by its `upload_id`, in one narrowed scan, and count the rows."""
+    wanted, count, lowest, highest = measured(wanted, F.count("*"), F.min("upload_id"), F.max("upload_id"))
+    if not count:
+        return None, 0
+    body = "content" if "content" in uploads.columns else "path"
+    in_range = uploads.where(F.col("file_id").between(lowest, highest))
+    chosen = wanted.join(in_range.select(F.col("file_id").alias("upload_id"), "landed_at", body), "upload_id")
+    chosen = chosen.unionByName(wanted.where(F.col("upload_id").isNull()), allowMissingColumns=True)
+    return from_uploads(materialize(chosen), prefix="") if body == "content" else from_paths(chosen, count), count
+
+
+def _object_path(bucket: str) -> Column:
+    key = F.col("object_key")
+    longest_name = _LONGEST_LOCAL_NAME_BYTES if bucket.startswith("file:") else _LONGEST_KEY_BYTES
+    names_fit = F.forall(F.split(key, "/"), lambda name: F.octet_length(name) <= longest_name)
+    is_possible = ~key.rlike(_IMPOSSIBLE_KEY) & names_fit & (F.octet_length(key) <= _LONGEST_KEY_BYTES)
+    return F.when(is_possible, F.concat(F.lit(f"{bucket}/"), key))
+
+
+def _unknown(*names: str) -> dict[str, Column]:
+    return dict.fromkeys(names, F.lit(None).cast("bigint"))

@@ -1,13 +1,18 @@
 """Working off the quarantine."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.operators import corrections, quarantine, timeliness
 from vigilake.operators.estimates import frequent_errors
-from vigilake.operators.reconciliation import count_side_by_side
+from vigilake.operators.reconciliation import count_before_and_after
 from vigilake.operators.resubmissions import resubmissions
 from vigilake.plans.release import release_corrected
+from vigilake.plans.worklists import export_worklists
 from vigilake.queries.sandbox import history, zones_with_history
+from vigilake.schema import PROCESSED_COLUMNS
+from vigilake.sources.scratch import new_folder
 from vigilake.sources.tables import read_table
 
 
@@ -19,9 +24,14 @@ def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_corrected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the records that corrections have made valid out of quarantine, and reconcile both zones by study."""
     zones = zones_with_history(spark, data_dir)
-    before = zones.read()
-    release_corrected(zones, _corrections(spark, data_dir))
-    return count_side_by_side(["zone", "study_id"], rows_before=before, rows_after=zones.read())
+    release = partial(release_corrected, zones, _corrections(spark, data_dir))
+    return count_before_and_after(["zone", "study_id"], zones.read, release)
+
+
+def export_correction_worklists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each study's uncorrected quarantined records as a CSV list, and read all lists back."""
+    path = new_folder(spark, "worklists")
+    return export_worklists(_quarantined(spark, data_dir), _corrections(spark, data_dir), path)
 
 
 def correction_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +51,7 @@ def correction_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_quarantine_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined records that need no judgement to mend, as they would be after the mending."""
-    return quarantine.format_repairs(_quarantined(spark, data_dir))
+    return quarantine.format_repairs(_quarantined(spark, data_dir)).select(*PROCESSED_COLUMNS)
 
 
 def match_resubmitted_records(spark: SparkSession, data_dir: str) -> DataFrame:

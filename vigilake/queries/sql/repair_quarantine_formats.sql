@@ -1,17 +1,2 @@
-WITH trimmed AS (
-    SELECT * REPLACE (
-        translate(trim(subject_id, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS subject_id,
-        translate(trim(severity, ' '), 'abcdefghijklmnopqrstuvwxyz -', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ__') AS severity,
-        regexp_replace(trim(onset_date, ' '), '^(\d\d)-(\d\d)-(\d{4})$', '\3-\2-\1') AS onset_date,
-        regexp_replace(trim(report_date, ' '), '^(\d\d)-(\d\d)-(\d{4})$', '\3-\2-\1') AS report_date
-    ), [subject_id, severity, onset_date, report_date] AS delivered
-    FROM (SELECT * EXCLUDE (validation_error) FROM quarantine_history)
-), repaired AS (
-    SELECT * REPLACE (
-        regexp_replace(onset_date, '^(\d{4})(?:/(\d\d)/|(\d\d))(\d\d)$', '\1-\2\3-\4') AS onset_date,
-        regexp_replace(report_date, '^(\d{4})(?:/(\d\d)/|(\d\d))(\d\d)$', '\1-\2\3-\4') AS report_date
-    ) FROM trimmed
-)
 SELECT subject_id, study_id, adverse_event, severity, onset_date, report_date, ingestion_timestamp
-FROM {validated:repaired}
-WHERE validation_error IS NULL AND delivered <> [subject_id, severity, onset_date, report_date]
+FROM {repaired:quarantine_history} WHERE mended

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from contextvars import copy_context
 from threading import Lock
 from typing import TypeVar
 
@@ -19,9 +20,7 @@ JOB_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM only interprets a method longer than this, which many rules in a row can add up to.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Cached records are read two or three times, and encoding them would take as long as parsing them.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    # Most deliveries are small, so a task reads up to 256 of them and not 32.
+    # Appends leave many small files, so a task reads up to 256 of them and not 32.
     "spark.sql.files.openCostInBytes": "512k",
 }
 
@@ -89,7 +88,7 @@ def partitioned_write_settings(spark: SparkSession) -> dict[str, str]:
 def run_together(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent steps side by side, so that one's last tasks do not leave the cluster idle."""
     with tuned(spark), ThreadPoolExecutor() as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        outcomes = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [outcome.result() for outcome in outcomes]
 
 

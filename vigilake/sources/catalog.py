@@ -17,6 +17,8 @@ DEFAULT_DATABASE = "adverse_events"
 PROCESSED_TABLE = "processed_adverse_events"
 QUARANTINE_TABLE = "quarantine_adverse_events"
 
+_PARTITIONS_PER_STATEMENT = 1000
+
 
 class Catalog:
     """Two external tables over the zone folders. Partitions and columns are added, never dropped."""
@@ -35,26 +37,37 @@ class Catalog:
         """Whether both tables have been registered."""
         return all(self.spark.catalog.tableExists(self._name(table)) for table in self._tables)
 
-    def refresh(self, approved_columns: Sequence[str] = ()) -> None:
-        """Create the database and tables if need be, and make new partitions and files visible.
-
-        The processed table also gains those of an ingest's `approved_columns` that it lacks.
-        """
+    def register(self) -> None:
+        """Create the database and the tables if need be. A new processed table lists no partition yet."""
         create_database(self.spark, self.database)
         for table, zone in self._tables.items():
-            zone.folder().create()
+            zone.root.create()
             if self.spark.catalog.tableExists(self._name(table)):
-                self._follow_edition(table, zone)
+                self._require_own(table, zone)
             else:
                 self._create(table, zone)
-            if zone.partition_by:
-                self.spark.sql(f"MSCK REPAIR TABLE {self._name(table)} ADD PARTITIONS")
-            self.spark.catalog.refreshTable(self._name(table))
-        if approved_columns:
-            self._add_columns(PROCESSED_TABLE, [StructField(name, StringType()) for name in approved_columns])
+
+    def refresh(self, approved_columns: Sequence[str] = ()) -> None:
+        """Register the tables, and search the zones for partitions and files that they do not show yet.
+
+        Both tables also gain those of an ingest's `approved_columns` that they lack.
+        """
+        self.register()
+        self.spark.sql(f"MSCK REPAIR TABLE {self._name(PROCESSED_TABLE)} ADD PARTITIONS")
+        self._show_new_files(approved_columns)
         for study in self.vanished_studies():
             log.warning("The folder of study %r has vanished; its partition stays in the catalog", study)
 
+    def add_studies(self, studies: Sequence[str], approved_columns: Sequence[str] = ()) -> None:
+        """Like `refresh` after a run that has written these studies, but without a search of the whole zone."""
+        if not self.exists():
+            return self.refresh(approved_columns)
+        for start in range(0, len(studies), _PARTITIONS_PER_STATEMENT):
+            some = studies[start : start + _PARTITIONS_PER_STATEMENT]
+            partitions = " ".join(f"PARTITION (study_id = {_literal(study)})" for study in some)
+            self.spark.sql(f"ALTER TABLE {self._name(PROCESSED_TABLE)} ADD IF NOT EXISTS {partitions}")
+        self._show_new_files(approved_columns)
+
     def merge_new_columns(self) -> None:
         """Look into every file for columns that its table lacks, and add them. Older files read as null."""
         for table, zone in self._tables.items():
@@ -68,7 +81,7 @@ class Catalog:
 
     def vanished_studies(self) -> list[str]:
         """The studies that the processed table lists although their folder is gone."""
-        present = set(self.zones.processed.folder().names())
+        present = set(self.zones.processed.root.names())
         return [_study_of(name) for name in self._partition_names() if name not in present]
 
     def _name(self, table: str) -> str:
@@ -84,7 +97,7 @@ class Catalog:
         partitioning = f"PARTITIONED BY ({', '.join(zone.partition_by)})" if zone.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {self._name(table)} ({zone.schema.toDDL()}) USING PARQUET {partitioning} "
-            f"LOCATION {_literal(zone.folder().qualified())}"
+            f"LOCATION {_literal(zone.root.qualified())}"
         )
 
     def _add_columns(self, table: str, fields: Sequence[StructField]) -> None:
@@ -94,23 +107,17 @@ class Catalog:
             self.spark.sql(f"ALTER TABLE {self._name(table)} ADD COLUMNS ({new.toDDL()})")
             log.info("%s has gained the columns %s", table, ", ".join(new.names))
 
-    def _follow_edition(self, table: str, zone: StoredTable) -> None:
-        """Point a table at the zone's new folder after a compaction or a release."""
-        name, folder = self._name(table), zone.folder()
+    def _show_new_files(self, approved_columns: Sequence[str]) -> None:
+        for table in self._tables:
+            if approved_columns:
+                self._add_columns(table, [StructField(name, StringType()) for name in approved_columns])
+            self.spark.catalog.refreshTable(self._name(table))
+
+    def _require_own(self, table: str, zone: StoredTable) -> None:
+        name, root = self._name(table), zone.root.qualified()
         details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-        registered, current, root = details["Location"], folder.qualified(), zone.root.qualified()
-        if registered == current:
-            return
-        if not f"{registered}/".startswith(f"{root}/"):
-            raise ValueError(f"{name} is the table of {registered}, not of {root}")
-        if zone.partition_by:
-            for partition in self._partition_names():
-                self.spark.sql(
-                    f"ALTER TABLE {name} PARTITION (study_id = {_literal(_study_of(partition))}) "
-                    f"SET LOCATION {_literal(f'{current}/{partition}')}"
-                )
-        # The table itself moves last, so that the next refresh finishes an interrupted move.
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(current)}")
+        if details["Location"] != root:
+            raise ValueError(f"{name} is the table of {details['Location']}, not of {root}")
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -124,7 +131,8 @@ def _study_of(partition: str) -> str:
 
 
 def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # Spark would fill in a `${variable}` even inside quotes.
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def _identifier(name: str) -> str:

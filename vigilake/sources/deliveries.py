@@ -12,22 +12,18 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.functions.csv import cell_value, cells, header_names, is_skipped, mentions_a_field
+from vigilake.functions.csv import cell_value, cells, header_names, is_skipped
 from vigilake.functions.numbers import floor_div
 from vigilake.functions.projection import with_columns_once
 from vigilake.schema import FIELDS
+from vigilake.sources.raw_files import SECTION_BYTES, inspect_files, list_files, read_blocks
 from vigilake.sources.scratch import measured
 
 # Uploads under this key prefix are ingested, whatever their suffix.
 WATCHED_PREFIX = "raw/adverse_events/"
 
-# A file up to this size is read in one piece. A larger one is read line by line, split among tasks.
-WHOLE_FILE_BYTES = 8 * 2**20
-
-# The headers of those larger files are broadcast if, with their paths, they take no more than this.
-BROADCAST_BYTES = 128 * 2**20
-
 IGNORED, EMPTY, BAD_HEADER, USABLE = "ignored", "empty", "bad_header", "usable"
+MISSING, UNREADABLE = "missing", "unreadable"
 
 _LINE_END = r"(?:\r\n|\r|\n)?"
 # A byte-order mark and skipped lines, and then the header as a group.
@@ -36,9 +32,8 @@ _UP_TO_A_RECORD = _UP_TO_HEADER + r"[ \r\n]*+(?!\z)"
 _LINE = r"(?!\z)([^\r\n]*+)" + _LINE_END
 # Whole lines of some 64,000 characters as a second group. The first match steps over the header.
 _BLOCK_OF_LINES = rf"(?:{_UP_TO_HEADER}{_LINE_END})?+((?s).{{1,65536}}+[^\r\n]*+{_LINE_END})"
-_COMPRESSED_NAME = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
-_SECTION_BYTES = 128 * 2**20
+_FILES_PER_TASK = 1000
 _OF_THE_FILE = ("file_id", "landed_at", "header", "places")
 
 
@@ -46,9 +41,10 @@ _OF_THE_FILE = ("file_id", "landed_at", "header", "places")
 class Deliveries:
     """A set of delivered files.
 
-    `files` has one row for each: file_id, object_key, landed_at, header, status, missing_columns
-    and repeated_columns. `lines` has the lines of the usable ones, less their headers: file_id,
-    landed_at, header, line, and the `places` of the six fields in that header.
+    `files` has one row for each: file_id, object_key, landed_at, header, status, missing_columns,
+    repeated_columns and read_error, and whatever else the caller has noted on it. `lines` has the
+    lines of the usable ones, less their headers: file_id, landed_at, header, line, and the `places`
+    of the six fields in that header.
     """
 
     files: DataFrame
@@ -79,135 +75,76 @@ def from_uploads(uploads: DataFrame, prefix: str = WATCHED_PREFIX) -> Deliveries
     header = header_names(F.regexp_extract("content", _UP_TO_HEADER, 1))
     described = with_columns_once(uploads, {"header": header, "has_records": F.col("content").rlike(_UP_TO_A_RECORD)})
     blocks = F.regexp_extract_all("content", F.lit(_BLOCK_OF_LINES), 2)
-    lines = (
+    dealt = (
         described.where(is_watched(prefix) & F.col("has_records") & _names_each_field_once())
         .withColumn("places", _field_places())
         .select(*_OF_THE_FILE, F.posexplode(blocks).alias("block_no", "block"))
         # Blocks, not files, are dealt out, so that many tasks share a very large file.
         .repartition("file_id", "block_no")
-        .select(*_OF_THE_FILE, F.explode(F.regexp_extract_all("block", F.lit(_LINE))).alias("line"))
     )
-    return Deliveries(_judged(described, is_watched(prefix)), lines)
+    files = described.drop("content").withColumn("read_error", F.lit(None).cast("string"))
+    unread = F.when(~is_watched(prefix), IGNORED).when(F.col("has_records").isNull(), MISSING)
+    return Deliveries(_judged(files, unread), _lines_of(dealt))
 
 
 def from_folder(
-    spark: SparkSession, location: str, manifest: DataFrame | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> Deliveries:
-    """Read a file, a glob, or a folder with its subfolders. See `from_lines` for the manifest."""
-    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
-    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~is_compressed
-    listing = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
-    texts = listing.where(is_small).select(*_origin(), F.col("content").cast("string"))
-    small = from_uploads(_identified(texts, manifest), prefix="")
-    # Filters on `_metadata` are answered from the listing, so each file is opened by one of the scans only.
-    if listing.where(~is_small).isEmpty():
-        return small
-    large = from_lines(with_origin(spark.read.text(location, recursiveFileLookup=True).where(~is_small)), manifest)
-    return Deliveries(small.files.union(large.files), small.lines.union(large.lines))
-
-
-def with_origin(text: DataFrame) -> DataFrame:
-    """Note on each line of a batch or streaming text scan where it comes from."""
-    return text.select(
-        F.col("value").alias("line"),
-        *_origin(),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-    )
-
-
-def from_lines(
-    lines: DataFrame, manifest: DataFrame | None = None, broadcast_bytes: int = BROADCAST_BYTES
+    spark: SparkSession, location: str, manifest: DataFrame | None = None, section_bytes: int = SECTION_BYTES
 ) -> Deliveries:
-    """Read files from their lines, as `with_origin` gives them. Large files stay split among tasks.
+    """Read a file, a glob, or a folder with its subfolders, whatever the files' names, sizes and ages.
 
     A file is known by its path and modification time, unless a `manifest` gives the file_id,
-    object_key and landed_at for its file_name. Files without any text are not listed.
+    object_key and landed_at for its file_name.
     """
-    row_bytes = F.octet_length("path") + F.zeroifnull(F.octet_length("header_line")) * 4 + 100
-    files, size = measured(_identified(_first_lines(lines), manifest), F.zeroifnull(F.sum(row_bytes)))
-    usable = files.where(F.col("has_records") & _names_each_field_once()).withColumn("places", _field_places())
-    bound = lines.join(F.broadcast(usable), "path") if size <= broadcast_bytes else _joined_by_section(lines, usable)
-    others = bound.where(F.col("line") != F.col("header_line")).select(*_OF_THE_FILE, "line")
-    # Only the first copy of a header line is the header; any further one is a record.
-    repeats = (
-        usable.where(F.col("header_copies") > 1)
-        .withColumn("copy", F.explode(F.sequence(F.lit(2), "header_copies")))
-        .select(*_OF_THE_FILE, "header_line")
+    files = as_uploads(inspect_files(list_files(spark, location)))
+    if manifest is not None:
+        known = ("file_id", "object_key", "landed_at")
+        listed = manifest.select("file_name", F.struct(*known).alias("listed"))
+        named = files.withColumn("file_name", F.substring_index("path", "/", -1)).join(listed, "file_name", "left")
+        files = named.withColumns({name: F.coalesce(f"listed.{name}", name) for name in known}).select(files.columns)
+    return _from_inspected(files, section_bytes)
+
+
+def from_paths(uploads: DataFrame, count: int) -> Deliveries:
+    """Read the file at the `path` of about `count` rows, which each have a file_id, object_key and landed_at too."""
+    dealt = uploads.repartition(count // _FILES_PER_TASK + 1) if count > _FILES_PER_TASK else uploads
+    return _from_inspected(inspect_files(dealt), SECTION_BYTES)
+
+
+def as_uploads(listing: DataFrame, root: str | None = None) -> DataFrame:
+    """Give listed files a file_id, a landed_at, and as object_key their path, or what follows an absolute `root`."""
+    return listing.withColumns(
+        {
+            "file_id": F.xxhash64("path", "modified_ns"),
+            "object_key": F.substr("path", F.lit(len(root.rstrip("/")) + 2 if root else 1)),
+            "landed_at": F.timestamp_micros(floor_div(F.col("modified_ns"), 1000)),
+        }
     )
-    return Deliveries(_judged(files, F.lit(True)), others.union(repeats))
-
-
-def _joined_by_section(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Shuffle each line to a copy of its file's row. Every section of a large file gets a copy of its own."""
-    sections = F.explode(F.sequence(F.lit(0), floor_div(F.col("file_size"), _SECTION_BYTES)))
-    copies = files.withColumn("section", sections).hint("shuffle_hash")
-    section = floor_div(F.col("split_start"), _SECTION_BYTES)
-    return lines.withColumn("section", section).join(copies, ["path", "section"])
-
-
-def _origin() -> tuple[Column, Column]:
-    return F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("modified_at")
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    """Find each file's header, how often that line occurs, and whether there is any other.
-
-    Lines that name none of the fields are counted without their text, so that the aggregation
-    sends on little more than two rows for each split of a file.
-    """
-    line, file = F.col("line"), ("path", "modified_at", "file_size")
-    alike = (
-        lines.where(~is_skipped(line))
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy(*file, "split_start", F.when(mentions_a_field(line), line).alias("text"))
-        .agg(F.min("position").alias("position"), F.count("*").alias("copies"))
-    )
-    per_file = alike.groupBy(*file).agg(
-        F.min(F.struct("split_start", "position", "text", "copies")).alias("first"),
-        (F.sum("copies") > 1).alias("has_records"),
-    )
-    return per_file.select(
-        *file,
-        "has_records",
-        F.col("first.text").alias("header_line"),
-        F.col("first.copies").alias("header_copies"),
-        header_names(F.coalesce("first.text", F.lit(""))).alias("header"),
+def _from_inspected(files: DataFrame, section_bytes: int) -> Deliveries:
+    unread = F.when(F.col("size_bytes").isNull(), MISSING).when(F.col("read_error").isNotNull(), UNREADABLE)
+    is_usable = F.col("status") == USABLE
+    files, count, size = measured(
+        _judged(with_columns_once(files, {"header": header_names(F.col("header_line"))}).drop("header_line"), unread),
+        F.count_if(is_usable),
+        F.zeroifnull(F.sum(F.when(is_usable, F.col("size_bytes")))),
     )
+    usable = files.where(is_usable).withColumn("places", _field_places())
+    blocks = read_blocks(usable, _OF_THE_FILE, count, size, section_bytes)
+    return Deliveries(files.drop("path", "compression", "body_start"), _lines_of(blocks))
 
 
-def _identified(files: DataFrame, manifest: DataFrame | None) -> DataFrame:
-    plain_path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    from_storage = {
-        "file_id": F.xxhash64("path", "modified_at"),
-        "object_key": plain_path,
-        "landed_at": F.col("modified_at"),
-    }
-    if manifest is None:
-        return files.withColumns(from_storage)
-    return (
-        files.withColumn("file_name", F.substring_index(plain_path, "/", -1))
-        .join(manifest.select("file_name", *from_storage), "file_name", "left")
-        .withColumns({name: F.coalesce(name, value) for name, value in from_storage.items()})
-    )
+def _lines_of(blocks: DataFrame) -> DataFrame:
+    return blocks.select(*_OF_THE_FILE, F.explode(F.regexp_extract_all("block", F.lit(_LINE))).alias("line"))
 
 
-def _judged(files: DataFrame, watched: Column) -> DataFrame:
-    status = (
-        F.when(~watched, IGNORED)
-        .when(~F.col("has_records"), EMPTY)
-        .when(_names_each_field_once(), USABLE)
-        .otherwise(BAD_HEADER)
-    )
-    return files.withColumn("status", status).select(
-        "file_id",
-        "object_key",
-        "landed_at",
-        "header",
-        "status",
-        _faulty_fields(lambda mentions: mentions == 0).alias("missing_columns"),
-        _faulty_fields(lambda mentions: mentions > 1).alias("repeated_columns"),
-    )
+def _judged(files: DataFrame, unread: Column) -> DataFrame:
+    status = unread.when(~F.col("has_records"), EMPTY).when(_names_each_field_once(), USABLE).otherwise(BAD_HEADER)
+    faults = {
+        "missing_columns": _faulty_fields(lambda mentions: mentions == 0),
+        "repeated_columns": _faulty_fields(lambda mentions: mentions > 1),
+    }
+    return files.withColumn("status", status).withColumns(faults).drop("has_records")
 
 
 @cache

@@ -1,5 +1,10 @@
 """Folders on any file system that the Spark session can reach."""
 
+import re
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -8,10 +13,12 @@ from pyspark.sql import SparkSession
 # file that Hadoop puts beside each data file only doubles the number of files.
 WITHOUT_CRC_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+_CALLS_AT_ONCE = 16
+
 
 @dataclass(frozen=True)
 class Folder:
-    """A path or URI. It can be listed and added to; nothing here deletes."""
+    """A path or URI. It can be listed and added to, and its files moved, but nothing in it can be deleted."""
 
     spark: SparkSession
     path: str
@@ -19,6 +26,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         file_system, path = self.hadoop()
         return file_system.exists(path)
@@ -27,30 +38,108 @@ class Folder:
         file_system, path = self.hadoop()
         file_system.mkdirs(path)
 
+    def new_child(self, purpose: str) -> "OwnFolder":
+        """Make a subfolder under a name that nobody has used."""
+        child = OwnFolder(self.spark, (self / f"{purpose}-{uuid.uuid4().hex}").path)
+        child.create()
+        return child
+
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder does not exist."""
         file_system, path = self.hadoop()
         if not file_system.exists(path):
             return []
-        # Joined in the JVM, the entries take one call to fetch and not three each.
-        entries = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
-        joined = self._java("scala.Predef").genericWrapArray(entries).mkString("\0")
-        return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
+        return [entry.rpartition("/")[2] for entry in self._paths_of(file_system.listStatus(path))]
+
+    def matches(self) -> list[str]:
+        """The absolute paths that this one matches as a glob, sorted."""
+        file_system, path = self.hadoop()
+        found = file_system.globStatus(path)
+        return [] if found is None else self._paths_of(found)
+
+    def visible_files(self, depth: int) -> list[str]:
+        """The relative paths, of `depth` names each, in which no name begins with `_` or `.`."""
+        pattern = Folder(self.spark, self.literal()) / "/".join(["[^_.]*"] * depth)
+        return ["/".join(path.split("/")[-depth:]) for path in pattern.matches()]
+
+    def holds_all(self, names: Sequence[str]) -> bool:
+        """Whether each of these relative paths exists."""
+        file_system, path_of = self.hadoop()[0], self._path_maker()
+        return all(_side_by_side(lambda name: file_system.exists(path_of(name)), names))
+
+    def move_files(self, names: Sequence[str], target: "Folder", suffix: str = "") -> None:
+        """Move files to the same relative paths under `target`. One that has been moved before is passed over."""
+        file_system, source_of, target_of = self.hadoop()[0], self._path_maker(), target._path_maker()
+
+        def move(name: str) -> None:
+            source = source_of(name)
+            if file_system.exists(source) and not file_system.rename(source, target_of(name + suffix)):
+                raise OSError(f"Could not move {name} from {self.path} to {target.path}")
+
+        _side_by_side(lambda parent: file_system.mkdirs(target_of(parent)), {name.rpartition("/")[0] for name in names})
+        _side_by_side(move, names)
 
     def mark(self, name: str) -> None:
         """Create an empty file unless it exists. Having no content, it cannot be half written."""
         file_system, path = (self / name).hadoop()
         file_system.createNewFile(path)
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which must be new."""
+        file_system, path = (self / name).hadoop()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        file_system, path = (self / name).hadoop()
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def qualified(self) -> str:
         """The absolute path with its scheme."""
         file_system, path = self.hadoop()
         return file_system.makeQualified(path).toString()
 
+    def literal(self) -> str:
+        """The path as a glob that matches only itself."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+
     def hadoop(self):
         """The Hadoop `FileSystem` and `Path` behind this folder."""
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _path_maker(self) -> Callable:
+        java_path = self._java("org.apache.hadoop.fs.Path")
+        return lambda name: java_path((self / name).path)
+
+    def _paths_of(self, statuses) -> list[str]:
+        # Joined in the JVM, the entries take one call to fetch and not three each.
+        entries = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = self._java("scala.Predef").genericWrapArray(entries).mkString("\0")
+        return sorted(entry for entry in joined.split("\0") if entry)
+
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
+
+
+class OwnFolder(Folder):
+    """A folder that this run has made with `new_child`, which is the only kind that it may remove."""
+
+    def remove(self) -> None:
+        file_system, path = self.hadoop()
+        file_system.cancelDeleteOnExit(path)
+        file_system.delete(path, True)
+
+    def remove_at_exit(self) -> None:
+        file_system, path = self.hadoop()
+        file_system.deleteOnExit(path)
+
+
+def _side_by_side(call: Callable, arguments: Iterable) -> list:
+    """A call to a file system mostly waits, so many are made at once."""
+    arguments = list(arguments)
+    if len(arguments) < _CALLS_AT_ONCE:
+        return list(map(call, arguments))
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        return list(pool.map(call, arguments))

@@ -1,7 +1,6 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -9,11 +8,11 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from vigilake.session import tuned
-from vigilake.sources.folders import WITHOUT_CRC_FILES, Folder
+from vigilake.sources.folders import WITHOUT_CRC_FILES, Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
+_made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -32,10 +31,8 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Make a folder of a new name in the shared folder. It goes when the application ends."""
-    folder = shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
-    file_system, path = folder.hadoop()
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    folder = shared_folder(spark).new_child(purpose)
+    folder.remove_at_exit()
     _made_in_scope.get([]).append(folder)
     return folder.path
 
@@ -43,45 +40,44 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the folders that `new_folder` makes within the block as it ends, for jobs that run for months."""
-    made: list[Folder] = []
+    made: list[OwnFolder] = []
     token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            file_system, path = folder.hadoop()
-            file_system.cancelDeleteOnExit(path)
-            file_system.delete(path, True)
+            folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and read them back from a table in the shared folder.
+def materialize(rows: DataFrame, location: str | None = None) -> DataFrame:
+    """Compute rows once and read them back from a new table, by default in the shared folder.
 
     This cuts the lineage, fixes generated ids for good, and tells the optimizer the true size,
     so that it broadcasts the table only if it is in fact small.
     """
     spark = rows.sparkSession
-    location = new_folder(spark, "step")
+    location = location or new_folder(spark, "step")
     with tuned(spark):
         rows.write.mode("append").options(**WITHOUT_CRC_FILES).parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return spark.read.schema(rows.schema).parquet(Folder(spark, location).literal())
 
 
-def measured(rows: DataFrame, *aggregates: Column) -> tuple:
+def measured(rows: DataFrame, *aggregates: Column, location: str | None = None) -> tuple:
     """`materialize(rows)`, followed by the value of each aggregate over them, which costs no further pass."""
     observation = Observation()
     named = {f"measure_{index}": aggregate for index, aggregate in enumerate(aggregates)}
-    table = materialize(rows.observe(observation, *(aggregate.alias(name) for name, aggregate in named.items())))
+    observed = rows.observe(observation, *(aggregate.alias(name) for name, aggregate in named.items()))
+    table = materialize(observed, location)
     values = observation.get
     return table, *(values[name] for name in named)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for several actions. Lost blocks are computed again."""
-    with tuned(rows.sparkSession):
-        try:
-            yield rows.persist()
-        finally:
-            rows.unpersist()
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared folder that goes as the block ends, for a table as large as a job's input."""
+    folder = shared_folder(spark).new_child("work")
+    try:
+        yield folder.path
+    finally:
+        folder.remove()

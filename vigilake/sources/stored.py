@@ -1,15 +1,17 @@
-"""Parquet tables that a job can write to again after a failure without losing or doubling rows.
+"""Plain Parquet folders that a job can write to again after a failure without losing or doubling rows.
 
-Every write belongs to a run, and a run takes effect once. No file is ever deleted or overwritten:
-new content for a table is written beside the old as an *edition* and counts from the moment that
-an empty marker file publishes it. A table has one writer at a time.
+Every write belongs to a run, and a run takes effect once. Rows are changed by a *swap* of data files: the new files
+are staged, the list of those that they replace is journaled, and only then are files moved. Whoever opens the table
+next finishes a swap that was cut short. Replaced files are kept, not deleted. A table has one writer at a time.
 
-    <root>/...                             the rows, until the first edition takes their place
-    <root>/_editions/edition=<name>/...    the rows of one edition
-    <root>/_journal/editions/<name>        marks a published edition
-    <root>/_journal/appends/<run id>/...   marks where an append began, and with how many rows it finished
+    <root>/...                             the rows, for any reader
+    <root>/_staging/<swap>/...             new files, until they are moved in
+    <root>/_retired/swap=<swap>/...        the files that a swap has replaced
+    <root>/_journal/pending/<run id>       a swap that is decided; it moves to `swaps` when it is finished
+    <root>/_journal/appends/<run id>/...   marks that an append began, and with how many rows it finished
 """
 
+import json
 import re
 import secrets
 import uuid
@@ -17,16 +19,20 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vigilake.session import partitioned_write_settings, tuned
 from vigilake.sources.folders import WITHOUT_CRC_FILES, Folder
 
+# Where a row is stored: its file, as a URI relative to the table, and its number in that file.
+PLACE = ("stored_file", "stored_row")
+
 _RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
-_ORIGINAL = "original"
-_FINISHED = "finished-with-"
+_BEGUN, _FINISHED = "begun", "finished-with-"
+
+Acceptance = Callable[[DataFrame], bool]
 
 
 def new_run_id() -> str:
@@ -34,80 +40,53 @@ def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
-class _EditionedTable:
-    """What both kinds of table share: the way of writing files and of publishing editions."""
+def checked_run_id(run_id: str) -> str:
+    """The id itself, provided that it can be part of a file name."""
+    if not _RUN_ID.fullmatch(run_id):
+        raise ValueError(f"{run_id!r} becomes part of a file name, so it must match {_RUN_ID.pattern}")
+    return run_id
+
+
+def files_of(placed: DataFrame) -> list[str]:
+    """The data files that hold some rows, which are never more than Spark has listed to read them."""
+    return sorted(unquote(uri) for (uri,) in placed.select("stored_file").distinct().collect())
+
+
+class StoredTable:
+    """A table in one folder, which is appended to, or has some or all of its files replaced."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.root = Folder(spark, root)
+        self.retired = self.root / "_retired"
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = tuple(partition_by)
+        self._journal = self.root / "_journal"
+        self._depth = len(self.partition_by) + 1
 
-    def editions(self) -> list[str]:
-        """The published editions, oldest first, each named `<number>.<attempt>.<run id>`."""
-        return (self.root / "_journal/editions").names()
-
-    def has_edition_of(self, run_id: str) -> bool:
-        """Whether that run has published an edition."""
-        return any(name.endswith(f".{run_id}") for name in self.editions())
+    def read(self, placed: bool = False) -> DataFrame:
+        """The rows as of now, if asked with their `PLACE`. The frame shows no later append and is void after a swap."""
+        self._finish_swaps()
+        return self._scan(self.root, placed=placed)
 
-    def _folder_of(self, edition: str) -> Folder:
-        return self.root if edition == _ORIGINAL else self.root / f"_editions/edition={edition}"
+    def files(self) -> list[str]:
+        """The data files, relative to the table."""
+        self._finish_swaps()
+        return self.root.visible_files(self._depth)
 
-    def _write_edition(self, rows: DataFrame, run_id: str) -> str:
-        edition = f"{len(self.editions()) + 1:09d}.{secrets.token_hex(4)}.{_checked(run_id)}"
-        self._write(rows, self._folder_of(edition), run_id)
-        return edition
-
-    def _publish(self, edition: str) -> None:
-        if int(edition.partition(".")[0]) != len(self.editions()) + 1:
-            raise RuntimeError(f"Another job has changed {self.root.path} in the meantime")
-        (self.root / "_journal/editions").mark(edition)
-
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Give a small partition one file and spread a large one over many tasks."""
-        return rows.hint("rebalance", *self.partition_by)
-
-    def _write(self, rows: DataFrame, folder: Folder, run_id: str) -> None:
-        writer = (
-            rows.write.mode("append")
-            .options(**WITHOUT_CRC_FILES)
-            .option("mapreduce.output.basename", f"{run_id}.part")
-            # With an attempt number of its own, the commit ignores task output left by a killed job.
-            .option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
-        )
-        spark = rows.sparkSession
-        with tuned(spark, partitioned_write_settings(spark) if self.partition_by else None):
-            writer.parquet(folder.path, partitionBy=list(self.partition_by), compression="snappy")
-
-    def _scan(self, *paths: str, **options: str) -> DataFrame:
-        # The declared schema keeps a partition value such as `0047` from being read as a number.
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        """The rows of some data files, with their `PLACE` and with every column that any of these files has."""
         with tuned(self.spark):
-            return self.spark.read.schema(self.schema).options(**options).parquet(*paths).select(*self.schema.names)
-
-    def _no_rows(self) -> DataFrame:
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.spark.range(1).select(*nulls).limit(0)
-
-
-class StoredTable(_EditionedTable):
-    """A table in one folder, which is appended to or replaced as a whole."""
-
-    def folder(self) -> Folder:
-        """The plain Parquet folder that holds the current rows."""
-        return self._folder_of(self._current_edition())
+            stored = self.spark.read.parquet(*((self.root / name).literal() for name in files), mergeSchema=True)
+        return self.widened(stored.schema)._scan(self.root, files, placed=True)
 
-    def superseded_paths(self) -> list[str]:
-        """The files and folders that a later edition has replaced, which a retention policy may expire."""
-        editions = self.editions()
-        if not editions:
-            return []
-        originals = [self.root / name for name in self.root.names() if not name.startswith(("_", "."))]
-        return [folder.path for folder in (*originals, *map(self._folder_of, editions[:-1]))]
-
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not show in the returned frame."""
-        return self._read(self.folder())
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The rows of those stored partitions in which any of `rows` belong. No other files are even listed."""
+        self._finish_swaps()
+        key = self.partition_by[0]
+        folders = {unquote(name.partition("=")[2]): name for name in self.root.names() if name.startswith(f"{key}=")}
+        touched = rows.select(key).where(F.col(key).isin(list(folders))).distinct().collect() if folders else []
+        return self._scan(self.root, [folders[value] for (value,) in touched])
 
     def appended_by(self, run_id: str) -> int | None:
         """The number of rows that a run has appended, or None unless it has finished."""
@@ -115,119 +94,149 @@ class StoredTable(_EditionedTable):
         return int(finished[0].removeprefix(_FINISHED)) if finished else None
 
     def read_appended(self, run_id: str) -> DataFrame:
-        """The rows that one run has appended. Only that run's files are opened."""
-        begun_in = [name for name in self._marks_of(run_id).names() if not name.startswith(_FINISHED)]
-        parts = [self._read(self._folder_of(name), pathGlobFilter=f"{run_id}.part-*") for name in begun_in]
-        return reduce(DataFrame.union, parts) if parts else self._no_rows()
+        """The rows that one run has appended, even if replaced since. Only that run's files are opened."""
+        self._finish_swaps()
+        own = {"pathGlobFilter": f"{checked_run_id(run_id)}.part-*"}
+        folders = [self.root, self.retired] if self.retired.exists() else [self.root]
+        return reduce(DataFrame.union, (self._scan(folder, **own) for folder in folders))
 
     def widened(self, schema: StructType) -> "StoredTable":
         """The same table, read with those further columns that `schema` has."""
         added = [field for field in schema if field.name not in self.schema.names]
-        return StoredTable(self.spark, self.root.path, StructType([*self.schema, *added]), self.partition_by)
+        return type(self)(self.spark, self.root.path, StructType([*self.schema, *added]), self.partition_by)
 
     def with_stored_columns(self) -> "StoredTable":
         """The same table, read with every column that any of its files has."""
         if self.read().isEmpty():
             return self
-        return self.widened(self.spark.read.parquet(self.folder().path, mergeSchema=True).schema)
+        with tuned(self.spark):
+            return self.widened(self.spark.read.parquet(self.root.literal(), mergeSchema=True).schema)
 
     def append(self, rows: DataFrame, run_id: str) -> int:
         """Add a run's rows once, and return their number. After an interruption only the missing ones are written."""
         if (count := self.appended_by(run_id)) is not None:
             return count
 
-        marks, count = self._marks_of(run_id), 0
+        marks, count, written = self._marks_of(run_id), 0, Observation()
         if marks.exists():
             stored = self.widened(rows.schema).read_appended(run_id).select(*rows.columns)
             if count := stored.count():
                 rows = rows.exceptAll(stored)
 
-        edition, written = self._current_edition(), Observation()
-        marks.mark(edition)
-        self._write(self._balanced(rows).observe(written, F.count("*").alias("rows")), self._folder_of(edition), run_id)
+        marks.mark(_BEGUN)
+        self._write(self.balanced(rows).observe(written, F.count("*").alias("rows")), self.root, run_id)
         count += written.get["rows"]
         marks.mark(f"{_FINISHED}{count}")
         return count
 
     def append_any(self, rows: DataFrame, run_id: str) -> int:
-        """Like `append`, but looks first whether there is a row, so as to leave no empty file."""
-        if not self._marks_of(run_id).exists() and rows.isEmpty():
+        """Like `append`, but leaves no empty file.
+
+        A partitioned write makes none anyway. Any other first looks for a row, which either ends at once or takes
+        the place of the write.
+        """
+        if not self.partition_by and not self._marks_of(run_id).exists() and rows.isEmpty():
             return 0
         return self.append(rows, run_id)
 
-    def replace(self, rows: DataFrame, run_id: str, accept: Callable[[DataFrame], bool] | None = None) -> bool:
-        """Make `rows` the whole content, once for each run; their order and layout are kept.
+    def swapped_by(self, run_id: str) -> bool:
+        """Whether that run has made its swap."""
+        self._finish_swaps()
+        return (self._journal / f"swaps/{checked_run_id(run_id)}").exists()
+
+    def swap(self, outgoing: Sequence[str], rows: DataFrame, run_id: str, accept: Acceptance | None = None) -> bool:
+        """Put `rows`, in their order and layout, in the place of some data files, once for each run.
 
-        `accept` is shown the written rows before they are published. If it declines them, the
-        table stays as it was and the result is false.
+        `accept` is shown the staged rows. If it declines them, the table stays as it was and the result is false.
+        New files are moved in before old ones are moved out, so no reader ever finds a row missing.
         """
-        if self.has_edition_of(run_id):
+        if self.swapped_by(run_id):
             return True
-        edition = self._write_edition(rows, run_id)
-        if accept and not accept(self._read(self._folder_of(edition))):
+        staging = (self.root / "_staging").new_child(run_id)
+        self._write(rows, staging, "swapped")
+        if accept and not accept(self._scan(staging)):
+            staging.remove()
             return False
-        self._publish(edition)
+        if not self.root.holds_all(outgoing):
+            raise self._changed_meanwhile()
+
+        staging.write_text(run_id, json.dumps({"swap": staging.name, "outgoing": list(outgoing)}))
+        staging.move_files([run_id], self._journal / "pending")
+        self._finish_swaps()
+        staging.remove()
         return True
 
+    def replace(self, rows: DataFrame, run_id: str, accept: Acceptance | None = None) -> bool:
+        """Make `rows` the whole content, by a `swap` of all files."""
+        outgoing = self.files()
+
+        def accept_unless_changed(staged: DataFrame) -> bool:
+            accepted = accept(staged)
+            if self.files() != outgoing:
+                raise self._changed_meanwhile()
+            return accepted
+
+        return self.swap(outgoing, rows, run_id, accept and accept_unless_changed)
+
+    def remove(self, placed: DataFrame, run_id: str) -> None:
+        """Take out the rows at each `PLACE`, once for each run. Only the files that hold them are rewritten."""
+        if not self.swapped_by(run_id) and (files := files_of(placed)):
+            staying = self.read_files(files).join(placed.select(*PLACE), list(PLACE), "left_anti")
+            self.swap(files, self.balanced(staying.drop(*PLACE)), run_id)
+
     def consolidate(self) -> None:
         """Rewrite the files that many small appends have left into few."""
-        self.replace(self._balanced(self.with_stored_columns().read()), new_run_id())
+        if files := self.files():
+            self.swap(files, self.balanced(self.read_files(files).drop(*PLACE)), new_run_id())
 
-    def _current_edition(self) -> str:
-        return [_ORIGINAL, *self.editions()][-1]
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """Give a small partition one file and spread a large one over many tasks."""
+        return rows.hint("rebalance", *self.partition_by)
 
-    def _marks_of(self, run_id: str) -> Folder:
-        return self.root / f"_journal/appends/{_checked(run_id)}"
+    def _finish_swaps(self) -> None:
+        pending = self._journal / "pending"
+        for run_id in pending.names():
+            plan = json.loads(pending.read_text(run_id))
+            staging = self.root / f"_staging/{plan['swap']}"
+            staging.move_files(staging.visible_files(self._depth), self.root)
+            self.root.move_files(plan["outgoing"], self.retired / f"swap={plan['swap']}", suffix=".retired")
+            pending.move_files([run_id], self._journal / "swaps")
 
-    def _read(self, folder: Folder, **options: str) -> DataFrame:
-        return self._scan(folder.path, **options) if folder.exists() else self._no_rows()
+    def _changed_meanwhile(self) -> RuntimeError:
+        return RuntimeError(f"Another job has changed {self.root.path} in the meantime")
 
+    def _marks_of(self, run_id: str) -> Folder:
+        return self._journal / f"appends/{checked_run_id(run_id)}"
 
-class PartitionwiseTable(_EditionedTable):
-    """A table whose first-level partitions are replaced one by one.
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("parquet").option("compression", "snappy")
 
-    An edition holds only the partitions that its run rewrote, and each partition is read from the
-    newest edition that has it.
-    """
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("parquet")
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not show in the returned frame."""
-        return self._read(list(self._newest_folders().values()))
+    def _write(self, rows: DataFrame, folder: Folder, prefix: str) -> None:
+        writer = (
+            self._writer(rows)
+            .options(**WITHOUT_CRC_FILES)
+            .option("mapreduce.output.basename", f"{prefix}.part")
+            # With an attempt number of its own, the commit ignores task output left by a killed job.
+            .option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
+        )
+        spark = rows.sparkSession
+        with tuned(spark, partitioned_write_settings(spark) if self.partition_by else None):
+            writer.save(folder.path, mode="append", partitionBy=list(self.partition_by))
 
-    def read_partitions(self, values: Sequence[str]) -> DataFrame:
-        """The rows of some partitions. The files of the others are not even listed."""
-        folders = self._newest_folders()
-        return self._read([folders[value] for value in values if value in folders])
+    def _scan(self, base: Folder, parts: Sequence[str] = ("",), placed: bool = False, **options: str) -> DataFrame:
+        if not parts or not base.exists():
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            places = [F.lit(None).cast(kind).alias(name) for name, kind in zip(PLACE, ("string", "bigint"))]
+            return self.spark.range(1).select(*nulls, *places * placed).limit(0)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The rows of those stored partitions in which any of `rows` belong."""
-        key = F.col(self.partition_by[0])
-        touched = rows.select(key).where(key.isin(list(self._newest_folders()))).distinct()
-        return self.read_partitions([value for (value,) in touched.collect()])
-
-    def replace_partitions(self, rows: DataFrame, run_id: str, even_if_empty: Sequence[str] = ()) -> None:
-        """Replace the partitions that occur in `rows` or are named, all in one step, once for each run."""
-        if self.has_edition_of(run_id):
-            return
-        edition = self._write_edition(self._balanced(rows), run_id)
-        for value in even_if_empty:
-            (self._folder_of(edition) / f"{self.partition_by[0]}={_checked(value)}").mark("_REPLACED")
-        self._publish(edition)
-
-    def _newest_folders(self) -> dict[str, str]:
-        prefix = f"{self.partition_by[0]}="
-        return {
-            unquote(name.removeprefix(prefix)): (folder / name).path
-            for folder in map(self._folder_of, self.editions())
-            for name in folder.names()
-            if name.startswith(prefix)
-        }
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(*folders, basePath=(self.root / "_editions").path) if folders else self._no_rows()
-
-
-def _checked(name: str) -> str:
-    if not _RUN_ID.fullmatch(name):
-        raise ValueError(f"{name!r} becomes part of a file name, so it must match {_RUN_ID.pattern}")
-    return name
+        # The declared schema keeps a partition value such as `0047` from being read as a number.
+        reader = self._reader().schema(self.schema).options(basePath=base.path, **options)
+        with tuned(self.spark):
+            rows = reader.load([(base / part).literal() for part in parts])
+        if not placed:
+            return rows.select(*self.schema.names)
+        file = F.substring_index("_metadata.file_path", "/", -self._depth).alias("stored_file")
+        return rows.select(*self.schema.names, file, F.col("_metadata.row_index").alias("stored_row"))

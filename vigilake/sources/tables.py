@@ -29,6 +29,8 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet files that arrive in a folder as a stream of the named table's rows."""
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(folder, recursiveFileLookup=True)
+def stream_table(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
+    """Read the Parquet files that arrive in a folder as a stream of the named table's rows, whatever their age."""
+    # Left alone, Spark passes over a file that is a week older than the newest, as one that was moved in may be.
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(maxFileAge="36500d", **options)
+    return reader.parquet(folder, recursiveFileLookup=True)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.schema import PROCESSED, PROCESSED_SCHEMA, QUARANTINE, QUARANTINE_COLUMNS, QUARANTINE_SCHEMA
-from vigilake.sources.stored import StoredTable
+from vigilake.sources.folders import Folder
+from vigilake.sources.stored import StoredTable, checked_run_id
 
 REJECTED_FILE_SCHEMA = (
-    "file_id bigint, object_key string, landed_at timestamp, missing_columns string, repeated_columns string"
+    "file_id bigint, object_key string, landed_at timestamp, status string, "
+    "missing_columns string, repeated_columns string, read_error string"
 )
 
 _TIME_IN_NAME = "%Y%m%dT%H%M%S.%f"
@@ -26,6 +28,7 @@ class Zones:
         self.spark = spark
         self.processed = StoredTable(spark, processed_path, PROCESSED_SCHEMA, partition_by=["study_id"])
         self.quarantine = StoredTable(spark, quarantine_path, QUARANTINE_SCHEMA)
+        self.by_name = {QUARANTINE: self.quarantine, PROCESSED: self.processed}
         self.audit = self.quarantine.root / "_audit"
         self.rejected_files = StoredTable(spark, (self.audit / "rejected_files").path, REJECTED_FILE_SCHEMA)
 
@@ -40,12 +43,28 @@ class Zones:
 
     def start_time(self, run_id: str) -> datetime:
         """When a run was first started, or the present if `note_start` has not been called for it."""
-        noted = (self.audit / f"starts/{run_id}").names()
-        return datetime.strptime(noted[0], _TIME_IN_NAME).replace(tzinfo=UTC) if noted else datetime.now(UTC)
+        noted = self._start_of(run_id).names()
+        if not noted:
+            return datetime.now(UTC)
+        return datetime.strptime(noted[0].partition("_")[0], _TIME_IN_NAME).replace(tzinfo=UTC)
 
-    def note_start(self, run_id: str, time: datetime) -> None:
-        """Remember a run's start, so that a restart stamps its records with the same time."""
-        (self.audit / f"starts/{run_id}").mark(time.astimezone(UTC).strftime(_TIME_IN_NAME))
+    def note_start(self, run_id: str, time: datetime, fingerprint: str) -> None:
+        """Remember when a run began and on what input, and refuse other input under the same id.
+
+        A run takes effect once, so records that came after its first start would be passed over unnoticed.
+        """
+        start = self._start_of(run_id)
+        if not (noted := start.names()):
+            start.mark(f"{time.astimezone(UTC).strftime(_TIME_IN_NAME)}_{fingerprint}")
+        elif noted[0].partition("_")[2] != fingerprint:
+            raise ValueError(f"Run {run_id} was started on other records. New files need a run id of their own.")
+
+    def has_started(self, run_id: str) -> bool:
+        """Whether `note_start` has been called for a run."""
+        return self._start_of(run_id).exists()
+
+    def _start_of(self, run_id: str) -> Folder:
+        return self.audit / f"starts/{checked_run_id(run_id)}"
 
 
 def both_zones(processed: DataFrame, quarantine: DataFrame) -> DataFrame:

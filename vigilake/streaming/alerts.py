@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vigilake.functions.dates import reporting_lag
+from vigilake.functions.dates import reporting_lag, utc_day
 from vigilake.functions.rules import Rules, is_valid
 from vigilake.functions.severity import is_high_severity
 from vigilake.operators.duplicates import new_records
 from vigilake.operators.sieve import Sieve
 from vigilake.operators.triggers import PICKUP_DEADLINE, not_picked_up
+from vigilake.plans.incremental import FIRST_LOAD
 from vigilake.schema import FIELDS, RECORD_DDL
 from vigilake.sources.deliveries import WATCHED_PREFIX, is_watched
-from vigilake.sources.scratch import cached
-from vigilake.sources.stored import StoredTable
+from vigilake.sources.scratch import materialize, measured
+from vigilake.sources.stored import PLACE, StoredTable
 from vigilake.streaming.batches import Batch, start_stream
+from vigilake.streaming.memory import RecordMemory
+
+_RUN_START_SCHEMA = "object_key string, started_at timestamp, day string"
 
 
 class HighSeverityAlerts:
@@ -28,20 +32,22 @@ class HighSeverityAlerts:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, f"{path}/table", f"{RECORD_DDL}, days_to_report bigint")
+        self.known = RecordMemory(spark, f"{path}/known", RECORD_DDL)
         self._checkpoint = f"{path}/checkpoint"
 
     def follow(
         self, records: DataFrame, history: DataFrame, interval: str | None = None, rules: Rules | None = None
     ) -> StreamingQuery:
-        """Start or resume alerting on a stream of records. Those in `history` are not news."""
+        """Start or resume alerting on a stream of records. Those in `history` at the first start are not news."""
 
         def alert(batch: Batch) -> None:
-            known = history.where(is_high_severity()).select(*FIELDS).union(self.read().select(*FIELDS))
-            with cached(batch.rows) as arrived:
-                if count := arrived.count():
-                    news = new_records(arrived, Sieve(arrived, FIELDS, count).sift(known))
-                    self.table.append(news.withColumn("days_to_report", reporting_lag()), batch.run_id)
+            arrived, count = measured(batch.rows, F.count("*"))
+            if count:
+                news = new_records(arrived, Sieve(arrived, FIELDS, count).sift(self.known.near(arrived)))
+                self.table.append(news.withColumn("days_to_report", reporting_lag()), batch.run_id)
+                self.known.add(self.table.read_appended(batch.run_id).select(*FIELDS), batch.run_id)
 
+        self.known.add(history.where(is_high_severity()).select(*FIELDS), FIRST_LOAD)
         serious = records.where(is_high_severity() & is_valid(rules)).select(*FIELDS)
         return start_stream(serious, alert, self._checkpoint, interval)
 
@@ -55,24 +61,28 @@ class UnstartedUploads:
 
     def __init__(self, spark: SparkSession, path: str, deadline: timedelta = PICKUP_DEADLINE):
         self.waiting = StoredTable(spark, f"{path}/waiting", "file_id bigint, object_key string, landed_at timestamp")
-        self.run_starts = StoredTable(spark, f"{path}/run_starts", "object_key string, started_at timestamp")
+        self.run_starts = StoredTable(spark, f"{path}/run_starts", _RUN_START_SCHEMA, partition_by=["day"])
         self.deadline = deadline
         self._checkpoint = f"{path}/checkpoint"
 
     def follow(
         self, uploads: DataFrame, runs: DataFrame, interval: str | None = None, prefix: str = WATCHED_PREFIX
     ) -> StreamingQuery:
-        """Start or resume matching a stream of uploads with one of runs; either may be the first to arrive."""
+        """Start or resume matching a stream of uploads with one of runs; either may be the first to arrive.
+
+        A batch sets the waiting uploads against its new runs only, and its new uploads against the runs of their days.
+        """
 
         def match(batch: Batch) -> None:
-            new_runs = batch.rows.where(F.col("started_at").isNotNull()).select(*self.run_starts.schema.names)
-            new_uploads = batch.rows.where(F.col("file_id").isNotNull()).select(*self.waiting.schema.names)
-            self.run_starts.append(new_runs, batch.run_id)
-            still_waiting = not_picked_up(self.read().union(new_uploads), self.run_starts.read(), self.deadline)
-            self.waiting.replace(still_waiting, batch.run_id)
+            is_run = F.col("started_at").isNotNull()
+            arrived, run_count, upload_count = measured(batch.rows, F.count_if(is_run), F.count("file_id"))
+            if run_count:
+                self._note_runs(arrived.where(is_run).select("object_key", "started_at"), batch.run_id)
+            if upload_count:
+                self._note_uploads(arrived.where(~is_run).select(*self.waiting.schema.names), batch.run_id)
 
         both = uploads.select(*self.waiting.schema.names).unionByName(
-            runs.select(*self.run_starts.schema.names), allowMissingColumns=True
+            runs.select("object_key", "started_at"), allowMissingColumns=True
         )
         return start_stream(both.where(is_watched(prefix)), match, self._checkpoint, interval)
 
@@ -83,3 +93,14 @@ class UnstartedUploads:
     def overdue(self) -> DataFrame:
         """Those of the waiting uploads whose deadline has passed."""
         return self.read().where(F.col("landed_at") + self.deadline < F.current_timestamp())
+
+    def _note_runs(self, runs: DataFrame, run_id: str) -> None:
+        self.run_starts.append(runs.withColumn("day", utc_day("started_at").cast("string")), run_id)
+        concerned = materialize(self.waiting.read(placed=True).join(runs, "object_key", "left_semi"))
+        picked_up = concerned.join(not_picked_up(concerned, runs, self.deadline), list(PLACE), "left_anti")
+        self.waiting.remove(materialize(picked_up), run_id)
+
+    def _note_uploads(self, uploads: DataFrame, run_id: str) -> None:
+        days = F.explode(F.sequence(utc_day("landed_at"), utc_day(F.col("landed_at") + self.deadline)))
+        runs = self.run_starts.read_partitions_of(uploads.select(days.alias("day")).select(F.col("day").cast("string")))
+        self.waiting.append(not_picked_up(uploads, runs, self.deadline), run_id)

@@ -1,6 +1,7 @@
 """The status of quarantined records while their corrections arrive, in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vigilake.functions.rules import Rules
@@ -8,44 +9,59 @@ from vigilake.operators.corrections import applicable, record_status, winning_fi
 from vigilake.operators.sieve import Sieve
 from vigilake.operators.skew import lookup
 from vigilake.schema import FIELDS, RECORD_DDL
-from vigilake.sources.stored import StoredTable
-from vigilake.sources.tables import TABLE_SCHEMAS
+from vigilake.sources.scratch import measured
+from vigilake.sources.tables import TABLE_SCHEMAS, stream_table
+from vigilake.sources.zones import Zones
 from vigilake.streaming.batches import Batch, UpdateTable, start_stream
+from vigilake.streaming.memory import RecordMemory
 
 
 class CorrectionStatus:
     """Whether the corrections so far resolve each quarantined record. A later one can open it again.
 
-    A correction may be overruled or repeated after any delay, so none can ever be forgotten. They
-    are kept in a table and not in the executors' state stores, and a batch works out afresh only
-    the records that it touches.
+    A correction may be overruled or repeated after any delay, and may even come before its record,
+    so nothing can ever be forgotten. Both are kept in tables and not in the executors' state
+    stores, and a batch works out afresh only the records that it touches.
     """
 
     SCHEMA = f"{RECORD_DDL}, corrections bigint, last_corrected_at timestamp, remaining_error string, status string"
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = UpdateTable(spark, f"{path}/table", self.SCHEMA, keys=FIELDS)
-        self.received = StoredTable(spark, f"{path}/received", TABLE_SCHEMAS["quarantine_corrections"])
+        self.received = RecordMemory(spark, f"{path}/received", TABLE_SCHEMAS["quarantine_corrections"])
+        self.quarantined = RecordMemory(spark, f"{path}/quarantined", RECORD_DDL)
         self._checkpoint = f"{path}/checkpoint"
 
     def follow(
         self, corrections: DataFrame, quarantine: DataFrame, interval: str | None = None, rules: Rules | None = None
     ) -> StreamingQuery:
-        """Start or resume applying a stream of corrections to the records in `quarantine`."""
+        """Start or resume applying a stream of corrections to a stream of quarantined records.
+
+        `stream_quarantine` makes the second from the quarantine zone.
+        """
 
         def apply(batch: Batch) -> None:
-            count = self.received.append(batch.rows, batch.run_id)
-            if not count:
-                return
+            is_fix = F.col("field_name").isNotNull()
+            arrived, count, fix_count = measured(batch.rows, F.count("*"), F.count_if(is_fix))
+            if fix_count:
+                self.received.add(arrived.where(is_fix), batch.run_id)
+            if count > fix_count:
+                self.quarantined.add(arrived.where(~is_fix).select(*FIELDS).distinct(), batch.run_id)
             # The few other records that pass the sieve pass with all their corrections, and so come out as they were.
-            touched = Sieve(self.received.read_appended(batch.run_id), FIELDS, count)
-            so_far = touched.sift(self.received.read()).distinct()
-            quarantined = touched.sift(quarantine.select(*FIELDS)).distinct()
-            fixes = lookup(winning_fixes(so_far), quarantined, FIELDS, "inner")
-            self.table.update(batch, record_status(fixes, rules))
+            touched = Sieve(arrived, FIELDS, count)
+            so_far, known = (touched.sift(memory.near(arrived)).distinct() for memory in (self.received, self.quarantined))
+            self.table.update(batch, record_status(lookup(winning_fixes(so_far), known, FIELDS, "inner"), rules))
 
-        return start_stream(applicable(corrections), apply, self._checkpoint, interval)
+        both = applicable(corrections).unionByName(quarantine.select(*FIELDS), allowMissingColumns=True)
+        return start_stream(both, apply, self._checkpoint, interval)
 
     def read(self) -> DataFrame:
         """One row for each quarantined record that has a correction."""
         return self.table.read()
+
+
+def stream_quarantine(zones: Zones) -> DataFrame:
+    """The records that are in the quarantine zone or join it later, some of them more than once."""
+    zones.quarantine.root.create()
+    # If a release retires a file before it is read, the rows that stay come again in the file that replaces it.
+    return stream_table(zones.spark, zones.quarantine.root.literal(), "quarantine_history", ignoreMissingFiles=True)

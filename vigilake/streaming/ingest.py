@@ -1,40 +1,38 @@
-"""Ingesting each file that arrives in the raw folder exactly once."""
-
-from collections.abc import Sequence
+"""Ingesting files as they arrive: by watching the raw folder, or by following notifications."""
 
 from pyspark.sql.streaming import StreamingQuery
 
-from vigilake.functions.rules import Rules
-from vigilake.plans.ingest import ingest
+from vigilake.plans.sweep import FolderSweep
+from vigilake.plans.triggered import handle_notifications
 from vigilake.sources.catalog import Catalog
-from vigilake.sources.deliveries import from_lines, with_origin
-from vigilake.sources.scratch import cached
-from vigilake.streaming.batches import Batch, start_stream
-
-FILES_PER_BATCH = 20_000
+from vigilake.sources.scratch import new_folder
+from vigilake.sources.tables import stream_table
+from vigilake.streaming.batches import start_stream
 
 
 def watch_folder(
-    raw_path: str,
-    catalog: Catalog,
-    checkpoint: str,
-    interval: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
-    rules: Rules | None = None,
-    approved_columns: Sequence[str] = (),
+    raw_path: str, catalog: Catalog, checkpoint: str, interval: str | None = None, **options
 ) -> StreamingQuery:
-    """Ingest new files into the catalog's zones, and refresh it after each batch that succeeds.
+    """Ingest each new or rewritten file exactly once into the catalog's zones. The options are those of `FolderSweep`.
 
-    Files must appear in one step, as they do on an object store or by a rename, and under a new path.
-    A batch is held in the executors' memory and on their disks, so take fewer files at a time if they are huge.
+    Spark's file stream would pass over a path that it has seen, and over hidden names. So each trigger sweeps the
+    folder, and the progress in `checkpoint` is the sweep's ledger, a table with a row for every file version.
     """
-    reader = catalog.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    lines = with_origin(reader.text(raw_path, recursiveFileLookup=True))
+    sweep = FolderSweep(raw_path, catalog.zones, checkpoint, catalog, **options)
+    triggers = catalog.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return start_stream(triggers, lambda _: sweep.run(), new_folder(catalog.spark, "triggers"), interval)
 
-    def ingest_batch(batch: Batch) -> None:
-        # Finding the headers and binding the lines to them would otherwise each open every file.
-        with cached(batch.rows) as arrived:
-            ingest(from_lines(arrived), catalog.zones, batch.run_id, rules=rules, approved_columns=approved_columns)
-        catalog.refresh(approved_columns)
 
-    return start_stream(lines, ingest_batch, checkpoint, interval)
+def follow_notifications(
+    events_path: str, storage_root: str, catalog: Catalog, checkpoint: str, interval: str | None = None, **options
+) -> StreamingQuery:
+    """Act on the notifications that arrive in a folder as Parquet files, as `handle_notifications` does.
+
+    No watermark limits how late a redelivery may come, because handled events are remembered in their ledger.
+    """
+    return start_stream(
+        stream_table(catalog.spark, events_path, "trigger_events"),
+        lambda batch: handle_notifications(batch.rows, storage_root, catalog, **options),
+        checkpoint,
+        interval,
+    )
