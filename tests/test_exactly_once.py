@@ -82,7 +82,8 @@ def test_only_a_whole_json_object_is_a_notice_and_further_members_do_not_matter(
     text = upload_notice(0, "raw/adverse_events/a", NOON)["payload"]
     repeated = text.replace("{", '{"x": 1, "x": [2], "seal": {}, ')
     good = [text, f" {text}\n", repeated, text.replace('"bucket"', '"state": [], "bucket"')]
-    bad = [f"{text}] junk", f"{text}]", f'{text},{{"seal":""}}]', f"{text} x", f"[{text}]", text.replace('"', "'"), "7", None]
+    bad = [f"{text}] junk", f"{text}]", f'{text},{{"seal":""}}]', f"{text} x", f"[{text}]", "7", None]
+    bad.append(text.replace('"', "'"))
     events = frame(spark, "trigger_events", [{"event_id": n, "payload": p} for n, p in enumerate(good + bad)])
     actions = dict(bag(dispatch(events), "event_id", "action").keys())
     assert [actions[number] for number in sorted(actions)] == ["start_ingest"] * len(good) + ["ignore"] * len(bad)

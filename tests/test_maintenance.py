@@ -147,14 +147,15 @@ def test_a_rollback_takes_out_one_delivery_and_not_its_twin(spark, zones):
 
 
 def test_new_rules_move_rows_both_ways_and_renew_reasons(spark, zones):
-    store(zones, record(), record(severity="SEVERE"), *[record(severity="FATAL")] * 2, record(severity="FATAL", study_id=""))
+    died, no_study = record(severity="FATAL"), "Missing required field: study_id"
+    store(zones, record(), record(severity="SEVERE"), died, died, died | {"study_id": ""})
     rules, fatal = standard_rules(("SEVERE", "FATAL")), "Invalid severity value: 'FATAL'"
     with dies_in(zones.quarantine, "swap"):
         reroute(zones, rules)
     assert bag(reroute(zones, rules), "old_zone", "old_error", "new_zone", "new_error") == {
         ("processed", None, "quarantine", "Invalid severity value: 'MILD'"): 1,
         ("quarantine", fatal, "processed", None): 2,
-        ("quarantine", f"Missing required field: study_id, {fatal}", "quarantine", "Missing required field: study_id"): 1,
+        ("quarantine", f"{no_study}, {fatal}", "quarantine", no_study): 1,
     }
     assert plainly_read(spark, zones.processed.root.path, "severity") == {("SEVERE",): 1, ("FATAL",): 2}
     assert plainly_read(spark, zones.quarantine.root.path, "ingestion_timestamp") == {(NOON,): 2}
@@ -179,7 +180,8 @@ def test_the_audit_finds_lost_and_surplus_records_and_nothing_else(spark, zones)
 
 
 def test_worklists_keep_every_value_and_drop_what_has_been_corrected(spark, tmp_path):
-    values = [None, "", "NULL", " a ", '"', '""', '"a","b"', 'a\\"', "\\", "a\nb", "a\r\nb", "a\r", "\n", "#", "\ufeffé", "\t"]
+    values = [None, "", "NULL", " a ", '"', '""', '"a","b"', 'a\\"', "\\"]
+    values += ["a\nb", "a\r\nb", "a\r", "\n", "#", "\ufeffé", "\t"]
     rows = [dict.fromkeys(FIELDS, value) | {"study_id": study} for value in values for study in ("S1", "s1", " ", None)]
     quarantine, path = frame(spark, "quarantine_history", [record(**row) for row in rows]), str(tmp_path / "lists")
     exported = export_worklists(quarantine, frame(spark, "quarantine_corrections", []), path)
@@ -245,7 +247,11 @@ class TestCompaction:
 
     def test_old_files_stay_if_the_new_ones_lack_a_row(self, zones, monkeypatch):
         swap, files = StoredTable.swap, zones.processed.files()
-        monkeypatch.setattr(StoredTable, "swap", lambda zone, old, rows, *a, **o: swap(zone, old, rows.limit(32), *a, **o))
+
+        def losing_a_row(zone, outgoing, rows, *arguments, **options):
+            return swap(zone, outgoing, rows.limit(32), *arguments, **options)
+
+        monkeypatch.setattr(StoredTable, "swap", losing_a_row)
         with pytest.raises(CompactionError):
             compact(zones)
         assert zones.processed.files() == files

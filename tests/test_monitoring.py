@@ -28,8 +28,8 @@ def upload(file_id: int, name: str, hours: int = 0, content: str = "") -> dict:
 
 
 def run(run_id: int, name: str, state: str, hours: int = 1, seconds: int | None = None) -> dict:
-    ended_at = None if seconds is None else at(hours=hours, seconds=seconds)
-    return {"run_id": run_id, "object_key": key(name), "started_at": at(hours=hours), "ended_at": ended_at, "run_state": state}
+    times = {"started_at": at(hours=hours), "ended_at": seconds and at(hours=hours, seconds=seconds)}
+    return {"run_id": run_id, "object_key": key(name), "run_state": state, **times}
 
 
 def test_each_step_belongs_to_the_upload_that_stood_under_its_key(spark, tables):
@@ -77,22 +77,30 @@ def test_turnaround_runs_from_the_first_quarantine_to_the_first_correction(spark
         return record(severity=severity, correction_id=days, field_name="severity", corrected_at=at(days=days))
 
     stays = [record(severity=name, ingestion_timestamp=at(days=days)) for name, days in zip("aabcd", (0, 3, 0, 0, 0))]
-    data = tables(quarantine_history=stays, quarantine_corrections=[fix("a", 4), fix("a", 9), fix("b", 1), fix("c", 10)])
+    fixes = [fix("a", 4), fix("a", 9), fix("b", 1), fix("c", 10)]
+    data = tables(quarantine_history=stays, quarantine_corrections=fixes)
     figures = ("study_id", "corrected_records", "mean_days", "median_days", "p90_days", "max_days")
     assert bag(quarantine.correction_turnaround(spark, data), *figures) == {("S1", 3, 5.0, 4, 10, 10): 1}
 
 
 def test_severities_conflict_only_on_the_same_report_day(spark, tables):
     same_day = [record(), record(), record(severity="SEVERE")]
-    follow_up = [record(adverse_event="Cough"), record(adverse_event="Cough", severity="SEVERE", report_date="2024-02-01")]
+    cough = record(adverse_event="Cough")
+    follow_up = [cough, cough | {"severity": "SEVERE", "report_date": "2024-02-01"}]
     found = cleansing.find_conflicting_severities(spark, tables(processed_history=same_day + follow_up))
-    assert bag(found, "adverse_event", "mildest_severity", "worst_severity", "reports") == {("Rash", "MILD", "SEVERE", 3): 1}
+    columns = ("adverse_event", "mildest_severity", "worst_severity", "reports")
+    assert bag(found, *columns) == {("Rash", "MILD", "SEVERE", 3): 1}
 
 
 def test_lookalike_studies_point_to_their_commonest_spelling(spark, tables):
     studies = ["TRL-47", "TRL-47", "trl 47", "TRL-407", "0047", "47", "47"]
     found = cleansing.find_lookalike_studies(spark, tables(processed_history=[record(study_id=s) for s in studies]))
-    assert set(bag(found)) == {("TRL-47", 2, "TRL-47", 2), ("trl 47", 1, "TRL-47", 2), ("47", 2, "47", 2), ("0047", 1, "47", 2)}
+    assert set(bag(found)) == {
+        ("TRL-47", 2, "TRL-47", 2),
+        ("trl 47", 1, "TRL-47", 2),
+        ("47", 2, "47", 2),
+        ("0047", 1, "47", 2),
+    }
 
 
 def test_only_the_first_report_of_a_case_can_be_late(spark, tables):

@@ -46,6 +46,7 @@ def test_names_are_found_in_any_case_and_order_however_many_rows_use_their_words
         "Itching, patient Mark Brown": ["Mark Brown"],
     }
     without = [f"brown mark on day {day}" for day in range(50)]
-    without += ["MS relapse", "PATIENT FELL DOWN", "nausea", "vomiting", "Nausea, Vomiting", "mild chest pain", "pt Chest Pain"]
+    without += ["MS relapse", "PATIENT FELL DOWN", "nausea", "vomiting", "Nausea, Vomiting"]
+    without += ["mild chest pain", "pt Chest Pain"]
     found = dicts(named_persons(texts(spark, *with_names, *without)))
     assert {row["adverse_event"]: row["names"] for row in found} == with_names

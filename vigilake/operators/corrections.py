@@ -70,7 +70,8 @@ def record_status(fixes: DataFrame, rules: Rules | None = None) -> DataFrame:
 def open_records(quarantine: DataFrame, corrections: DataFrame) -> DataFrame:
     """The distinct quarantined records that no correction names, with their `copies` and their latest reason."""
     latest = F.min(F.struct(-F.unix_micros("ingestion_timestamp"), "validation_error"))["validation_error"]
-    records = group_by_hash_first(quarantine, *FIELDS).agg(F.count("*").alias("copies"), latest.alias("validation_error"))
+    alike = group_by_hash_first(quarantine, *FIELDS)
+    records = alike.agg(F.count("*").alias("copies"), latest.alias("validation_error"))
     return lookup(records.drop("_order"), corrections.select(*FIELDS).distinct(), FIELDS, "left_anti")
 
 

@@ -79,7 +79,8 @@ def named_persons(processed: DataFrame) -> DataFrame:
     Without a cue it takes two foreign capitalised words. The vocabulary is learnt from how the texts
     themselves write each word and pair of words, so a term in title case is not taken for a name.
     """
-    texts, mention, evidence = materialize(processed.select("adverse_event").distinct()), F.col("mention"), F.col("evidence")
+    texts = materialize(processed.select("adverse_event").distinct())
+    mention, evidence = F.col("mention"), F.col("evidence")
     run = F.regexp_replace(mention, rf"\A(?:{_TITLE}|{_INTRODUCTION})", "")
     mentions = materialize(
         texts.select("adverse_event", F.explode(_matches("adverse_event", _MENTION)).alias("mention"))
@@ -96,8 +97,8 @@ def named_persons(processed: DataFrame) -> DataFrame:
     )
 
     is_pair, is_foreign = F.col("written").contains(" "), F.col("clinical").isNull()
-    foreign_words, foreign_pairs = F.col("foreign_words"), F.col("foreign_pairs")
-    is_name = (evidence == "title") | (foreign_words >= 2) | (evidence == "introduction") & (foreign_words + foreign_pairs > 0)
+    is_introduced = (evidence == "introduction") & (F.col("foreign_words") + F.col("foreign_pairs") > 0)
+    is_name = (evidence == "title") | is_introduced | (F.col("foreign_words") >= 2)
     # Without a cue, the run may begin with the capitalised term that the name follows.
     start = F.when(evidence == "capitals", F.col("first_foreign")).otherwise(1)
     findings = (
@@ -125,9 +126,9 @@ def _clinical_vocabulary(texts: DataFrame, mentions: DataFrame) -> DataFrame:
     lower_case = _matches(text, r"(?<!\p{L})\p{Ll}++(?!\p{L})")
     plain_pairs = F.filter(_pairs(text), lambda pair: pair.rlike(r" \p{Ll}"))
     sole_word = F.regexp_extract_all("adverse_event", F.lit(r"\A\P{L}*+(\p{L}++)\P{L}*+\z"))
-    plain = texts.select(F.explode(F.concat(lower_case, plain_pairs, sole_word)).alias("written"), F.lit(1).alias("plain"))
     return (
-        plain.union(mentions.select("written", F.lit(0)))
+        texts.select(F.explode(F.concat(lower_case, plain_pairs, sole_word)).alias("written"), F.lit(1).alias("plain"))
+        .union(mentions.select("written", F.lit(0)))
         .groupBy(F.lower("written").alias("word"))
         .agg((F.avg("plain") >= _LEAST_PLAIN_SHARE).alias("clinical"))
         .where("clinical")

@@ -39,7 +39,7 @@ class Ledger:
         for run_id in self._runs.names():
             run = self._runs / run_id
             if (run / _READY).exists() and self.table.appended_by(run_id) is None:
-                records, files = (self.zones.spark.read.parquet((run / name).literal()) for name in ("records", "files"))
+                records, files = (run.spark.read.parquet((run / name).literal()) for name in ("records", "files"))
                 *of_records, studies = records.agg(*ingest.record_counts(), _accepted_studies()).first()
                 counts = RunCounts(*of_records, *files.agg(*ingest.file_counts()).first())
                 self._store(run_id, records, files, counts, studies)

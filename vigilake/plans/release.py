@@ -32,7 +32,8 @@ def _release(zones: Zones, mend: Callable[[DataFrame], DataFrame]) -> DataFrame:
     def releases() -> DataFrame:
         quarantine = zones.quarantine.with_stored_columns()
         mended = mend(quarantine.read(placed=True)).withColumn("ingestion_timestamp", F.lit(datetime.now(UTC)))
-        original, record = F.col("original").dropFields(*PLACE), F.struct(*quarantine.schema.names)
-        return mended.select(change(F.lit(QUARANTINE), original, F.lit(PROCESSED), record.dropFields("validation_error")))
+        original = F.col("original").dropFields(*PLACE)
+        record = F.struct(*quarantine.schema.names).dropFields("validation_error")
+        return mended.select(change(F.lit(QUARANTINE), original, F.lit(PROCESSED), record))
 
     return move_rows(zones, "release", releases).select("record.*", "original")

@@ -32,7 +32,7 @@ from vigilake.sources.zones import Zones
 log = logging.getLogger(__name__)
 
 _OUTCOME = "status string, valid_records bigint, invalid_records bigint"
-_EVENT_SCHEMA = f"event_id bigint, action string, object_key string, upload_id bigint, {_OUTCOME}, listed_studies bigint"
+_EVENT = f"event_id bigint, action string, object_key string, upload_id bigint, {_OUTCOME}, listed_studies bigint"
 
 # A key that would lead out of its bucket, or that no file system could hold, names no object.
 _IMPOSSIBLE_KEY = r"(?:\A|/)\.\.(?:/|\z)|\x00"
@@ -41,7 +41,7 @@ _LONGEST_KEY_BYTES, _LONGEST_LOCAL_NAME_BYTES = 1024, 255
 
 def event_ledger(zones: Zones) -> Ledger:
     """One entry for each notification that has been acted on."""
-    return Ledger(zones, (zones.audit / "handled_events").path, _EVENT_SCHEMA)
+    return Ledger(zones, (zones.audit / "handled_events").path, _EVENT)
 
 
 def handle_notifications(
@@ -90,14 +90,14 @@ def ingest_notified(
         named = {"upload_id": F.col("file_id"), "file_id": F.col("event_id"), "action": F.lit(START_INGEST)}
         deliveries, count = _deliveries(found.withColumns(named | _unknown("listed_studies")), uploads)
         if count:
-            counts = ledger.ingest(deliveries, **options)
-            log.info("%d notified ingests succeeded and %d failed", count - counts.rejected_files, counts.rejected_files)
-            if count > counts.rejected_files:
+            failed = ledger.ingest(deliveries, **options).rejected_files
+            log.info("%d notified ingests succeeded and %d failed", count - failed, failed)
+            if count > failed:
                 catalog.refresh(options.get("approved_columns", ()))
 
     run_state = F.when(F.col("status").isin(USABLE, EMPTY), SUCCEEDED).otherwise(FAILED).alias("run_state")
-    handled = ledger.table.read().join(notices, "event_id", "left_semi")
-    return handled.select("event_id", F.col("upload_id").alias("file_id"), run_state, "valid_records", "invalid_records")
+    handled = ledger.table.read().join(notices, "event_id", "left_semi").withColumnRenamed("upload_id", "file_id")
+    return handled.select("event_id", "file_id", run_state, "valid_records", "invalid_records")
 
 
 def rerun_unfinished(

@@ -48,4 +48,5 @@ def _list_name() -> Column:
     """A name that any file system can hold. Its checksum keeps apart ids that differ only in case or punctuation."""
     study = F.col("study_id")
     readable = F.substring(F.regexp_replace(study, "[^A-Za-z0-9-]", "_"), 1, 40)
-    return F.when(is_blank(study), WITHOUT_STUDY).otherwise(F.concat_ws("-", readable, F.sha2(study, 256).substr(1, 16)))
+    checksum = F.substring(F.sha2(study, 256), 1, 16)
+    return F.when(is_blank(study), WITHOUT_STUDY).otherwise(F.concat_ws("-", readable, checksum))

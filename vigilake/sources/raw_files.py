@@ -28,7 +28,12 @@ SECTION_BYTES = 4 * 2**20
 CHANGED_WHILE_READ = "was written again while it was being read"
 
 # The first bytes of each compressed format.
-_SIGNATURES = {"gzip": rb"\x1f\x8b", "bz2": rb"BZh[1-9]1AY&SY", "zstd": rb"\x28\xb5\x2f\xfd", "lz4": rb"\x04\x22\x4d\x18"}
+_SIGNATURES = {
+    "gzip": rb"\x1f\x8b",
+    "bz2": rb"BZh[1-9]1AY&SY",
+    "zstd": rb"\x28\xb5\x2f\xfd",
+    "lz4": rb"\x04\x22\x4d\x18",
+}
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 _TASK_BYTES = 128 * 2**20
@@ -88,7 +93,8 @@ def inspect_files(files: DataFrame) -> DataFrame:
     def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stores = Stores()
         for batch in batches:
-            found = pa.RecordBatch.from_pylist([_inspected(stores, path) for path in batch["path"].to_pylist()], _INSPECTED)
+            rows = [_inspected(stores, path) for path in batch["path"].to_pylist()]
+            found = pa.RecordBatch.from_pylist(rows, _INSPECTED)
             yield pa.RecordBatch.from_arrays(batch.columns + found.columns, batch.schema.names + _INSPECTED.names)
 
     return kept.mapInArrow(inspect, StructType([*kept.schema, *from_arrow_schema(_INSPECTED)]))

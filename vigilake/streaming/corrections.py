@@ -49,7 +49,8 @@ class CorrectionStatus:
                 self.quarantined.add(arrived.where(~is_fix).select(*FIELDS).distinct(), batch.run_id)
             # The few other records that pass the sieve pass with all their corrections, and so come out as they were.
             touched = Sieve(arrived, FIELDS, count)
-            so_far, known = (touched.sift(memory.near(arrived)).distinct() for memory in (self.received, self.quarantined))
+            so_far = touched.sift(self.received.near(arrived)).distinct()
+            known = touched.sift(self.quarantined.near(arrived)).distinct()
             self.table.update(batch, record_status(lookup(winning_fixes(so_far), known, FIELDS, "inner"), rules))
 
         both = applicable(corrections).unionByName(quarantine.select(*FIELDS), allowMissingColumns=True)
