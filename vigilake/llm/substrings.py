@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.llm.batches import covered, flattened, map_pieces
-from vigilake.llm.corpus import ROW_KEY, ROW_KEY_DDL, keyed_texts, settled
+from vigilake.llm.corpus import ROW_KEY, ROW_KEY_DDL, keyed_texts, settled, without
 from vigilake.llm.words import Words, window_hashes
+from vigilake.operators.skew import lookup
+from vigilake.sources.scratch import materialize
+
+_PLACE = (*ROW_KEY, "start")
 
 # What the query over `documents` computes, stated for DuckDB in the obvious way. The tests compare the two.
 KEPT_WORDS_SQL = r"""
@@ -67,16 +71,19 @@ def remove_repeated_passages(
     that is repeated, id and text, is one document, so each repeat gets the same result. Null ids come last, and
     different texts under one id are ordered by their checksum. Runs are compared by 128-bit hashes.
 
-    Both comparisons are plain aggregations, which tasks combine before the shuffle. A passage that a third of all
-    documents share therefore costs one row for each task, and no copy is ever paired with another.
+    Later copies of a whole text lose all their windows and are left out of the search. Anchors and windows are
+    compared by plain aggregations, which tasks combine before the shuffle. A passage that a third of all documents
+    share therefore costs one row for each task, and no occurrence is ever paired with another.
     """
     if window < cover.period:
         raise ValueError("The window must be at least as long as the cover's period")
     search, texts = _Search(window, cover), keyed_texts(docs)
+    copies = _later_copies(texts)
 
-    anchors = map_pieces(texts, search.anchors, f"anchor bigint, {ROW_KEY_DDL}, start int")
+    anchors = map_pieces(without(texts, copies), search.anchors, f"anchor bigint, {ROW_KEY_DDL}, start int")
     counted = anchors.groupBy("anchor").agg(F.count("*").alias("count"), *(F.max(c).alias(c) for c in _PLACE))
-    texts = _with_starts(texts, settled(_starts_by_row(counted.where(F.col("count") == 1), "lone_anchors")))
+    lone = _starts_by_row(counted.where(F.col("count") == 1), "lone_anchors")
+    texts = _with_starts(texts, settled(lone.unionByName(copies, allowMissingColumns=True)))
 
     windows = map_pieces(texts, search.windows, f"high bigint, low bigint, {ROW_KEY_DDL}, start int")
     firsts = windows.groupBy("high", "low").agg(F.min(F.struct(*_PLACE)).alias("first")).select("first.*")
@@ -86,7 +93,13 @@ def remove_repeated_passages(
     return map_pieces(texts, search.kept_words, f"doc_id {id_type}, n_words bigint, n_removed bigint, text string")
 
 
-_PLACE = (*ROW_KEY, "start")
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """The documents whose whole text a smaller id has too, marked by `is_copy`."""
+    digests = materialize(texts.select(*ROW_KEY, F.unhex(F.sha2("text", 256)).alias("digest")))
+    ids = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    copied = lookup(digests, ids.where(F.col("first") < F.col("last")), ["digest"], "inner")
+    later = copied.where(F.col("doc") > F.col("first"))
+    return settled(later.select(*ROW_KEY, F.lit(True).alias("is_copy")).distinct())
 
 
 def _starts_by_row(places: DataFrame, name: str) -> DataFrame:
@@ -112,7 +125,8 @@ class _Search:
 
     def windows(self, piece: pa.RecordBatch) -> dict:
         words = Words.split(piece["text"])
-        starts, hashes = np.flatnonzero(self._may_repeat(piece, words)), words.hashes()
+        searched = np.repeat(piece["is_copy"].is_null().to_numpy(zero_copy_only=False), words.counts())
+        starts, hashes = np.flatnonzero(self._may_repeat(piece, words) & searched), words.hashes()
         high, low = (window_hashes(hashes, starts, self.window, family) for family in (0, 1))
         return {"high": high, "low": low, **_places(piece, words, starts)}
 
@@ -139,7 +153,7 @@ class _Search:
         return on_cover[in_text] & _has_room(words, self._anchor_length())
 
     def _may_repeat(self, piece: pa.RecordBatch, words: Words) -> np.ndarray:
-        """Whether the window from each word holds an anchor that occurs more than once."""
+        """Whether the window from each word holds an anchor that occurs more than once, as all of a copy's do."""
         shared = self._is_anchor(words)
         shared[_positions(piece["lone_anchors"], words)] = False
         anchors = np.flatnonzero(shared)
