@@ -9,6 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilake.llm.corpus import FREE_SHUFFLE_FILES
+from vigilake.session import overriding
+
 # Small enough for a piece's working arrays to stay in the processor's cache.
 PIECE_BYTES = 1 << 20
 
@@ -69,8 +72,9 @@ def sum_over_tasks(
         positions = np.flatnonzero(vector)
         yield pa.record_batch({"position": positions, "value": vector[positions]})
 
-    parts = rows.mapInArrow(entries, "position bigint, value double")
-    sums = parts.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
+    with overriding(rows.sparkSession, FREE_SHUFFLE_FILES):
+        parts = rows.mapInArrow(entries, "position bigint, value double")
+        sums = parts.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(length)
     total[sums["position"].to_numpy()] = sums["value"].to_numpy()
     return total

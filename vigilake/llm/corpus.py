@@ -15,6 +15,9 @@ ROW_KEY_DDL = "doc bigint, variant int"
 # Up to this many keys are sent to every executor; more are joined by a shuffle.
 MOST_BROADCAST_KEYS = 1_000_000
 
+# Left alone, a query's shuffle files stay on disk until the next garbage collection.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _STANDS_FOR_NULL_ID = 2**63 - 1
 
 
@@ -51,7 +54,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 def settled(rows: DataFrame) -> DataFrame:
     """Store rows in the shared folder and free the shuffle files that made them, before the next step needs disk."""
-    with overriding(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with overriding(rows.sparkSession, FREE_SHUFFLE_FILES):
         return materialize(rows)
 
 

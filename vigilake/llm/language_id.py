@@ -27,7 +27,7 @@ MOST_LANGUAGES = 256
 _FEATURES = 1 << FEATURE_BITS
 _FIBONACCI_MULTIPLIER = np.uint32(0x9E3779B1)
 _TEMPERATURES = 2.0 ** np.linspace(-3, 3, 49)
-_DOCUMENTS_PER_TASK = 1000
+_DOCUMENTS_PER_LEARNER = 1000
 _DOCUMENTS_PER_STEP = 8
 _CALIBRATION_FOLDS = 5
 
@@ -123,7 +123,9 @@ def fit_classifier(docs: DataFrame, training: Training = Training()) -> Language
         return model
 
     sample, count = _sample(labelled, languages, sizes, training.documents_per_language)
-    fitting = sample.where(~F.col("calibrates")).repartition(-(-count // _DOCUMENTS_PER_TASK), "draw")
+    # Each learner sends its changes in every epoch, and their number shapes the model, so it follows the sample alone.
+    learners = -(-count // _DOCUMENTS_PER_LEARNER)
+    fitting = sample.where(~F.col("calibrates")).repartitionById(learners, F.pmod(F.hash("draw"), F.lit(learners)))
     weights = _learned_weights(fitting.sortWithinPartitions("draw"), model, training)
     active = np.flatnonzero(weights.any(axis=0))
     return _calibrated(replace(model, active=active, weights=weights[:, active]), sample.where("calibrates"))
