@@ -2,10 +2,12 @@
 
 A notice is a small part of most documents, so every sentence, line and paragraph is compared with the templates,
 and so is the whole text. Two filters that lose no match keep that cheap: a passage must hold one of a few cue
-words, and it meets only the templates whose number of bigrams is near enough to its own.
+bigrams, and it meets only the templates whose number of bigrams is near enough to its own.
 """
 
 from collections.abc import Sequence
+from itertools import groupby, product
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +46,7 @@ def scan_licenses(
     catalogue, cues = _prepared(docs.sparkSession, templates, least_dice)
 
     def has_cue(text: Column) -> Column:
-        return F.exists(normalised_words(text), lambda word: word.isin(cues))
+        return text.rlike(_pattern_for(cues))
 
     def match(passage: Column) -> Column:
         return _given(_bigrams(passage), lambda bigrams: _closest(bigrams, catalogue).withField("passage", passage))
@@ -73,6 +75,25 @@ def normalised_words(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def _pattern_for(cues: Sequence[str]) -> str:
+    """A pattern that finds any of these bigrams in text that is not normalised.
+
+    They are nested by their common beginnings, so that the matcher turns down most words at their first letters.
+    """
+
+    def spellings(word: str) -> set[str]:
+        return {word, *(word.replace(usual, variant) for variant, usual in _EQUIVALENTS.items())}
+
+    def nested(endings: list[str]) -> str:
+        if "" in endings:
+            return ""
+        branches = [first + nested([rest[1:] for rest in alike]) for first, alike in groupby(endings, itemgetter(0))]
+        return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
+
+    written = {" ".join(pair) for cue in cues for pair in product(*map(spellings, cue.split(" ")))}
+    return f"(?<![A-Za-z])(?iu:{nested(sorted(written))})".replace(" ", r"[^\p{L}\p{N}]++")
+
+
 def _given(value: Column, body) -> Column:
     """`body(value)`, with the value computed once however often the body uses it."""
     return F.transform(F.array(value), body)[0]
@@ -101,11 +122,11 @@ def _closest(bigrams: Column, catalogue: Column) -> Column:
 
 
 def _prepared(spark: SparkSession, templates: Sequence[Template], least_dice: float) -> tuple[Column, list[str]]:
-    """The templates' bigrams and size bounds as a constant, and the cue words.
+    """The templates' bigrams and size bounds as a constant, and the cues.
 
     To reach a coefficient t with a template of m bigrams, a passage needs between m * t / (2 - t) and
-    m * (2 - t) / t bigrams, and must share at least the smaller number. So it cannot miss all of the template's
-    bigrams but one fewer than that. The longer word of each of those is a cue, and long words are chosen first.
+    m * (2 - t) / t bigrams, and must share at least the smaller number. So if one fewer than that are set
+    aside, it has one of the others. These are the cues, and the longest bigrams are chosen as likely to be rare.
     """
     names, texts = zip(*templates)
     rows = spark.sql("SELECT inline(arrays_zip(:names, :texts))", {"names": list(names), "texts": list(texts)})
@@ -116,11 +137,8 @@ def _prepared(spark: SparkSession, templates: Sequence[Template], least_dice: fl
         .withColumn("fewest", F.greatest(F.ceil(size * ratio - _ROUNDING_SLACK), F.lit(1)).cast("int"))
         .withColumn("most", F.floor(size / ratio + _ROUNDING_SLACK).cast("int"))
     )
-
-    def longer_word(bigram: Column) -> Column:
-        return F.array_max(F.transform(F.split(bigram, " "), lambda word: F.struct(F.length(word), word.alias("word"))))
-
-    longest_first = F.sort_array(F.transform("bigrams", longer_word), asc=False)["word"]
+    by_length = F.transform("bigrams", lambda bigram: F.struct(F.length(bigram), bigram.alias("bigram")))
+    longest_first = F.sort_array(by_length, asc=False)["bigram"]
     cues = F.slice(longest_first, 1, size - F.col("fewest") + 1)
     catalogue, cues = bounded.agg(
         F.to_json(F.collect_list(F.struct("*"))), F.array_distinct(F.flatten(F.collect_list(cues)))
