@@ -11,8 +11,9 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.llm import decontamination, queries, sharding, simhash
-from vigilake.llm.corpus import read_corpus_table, settled
-from vigilake.session import build_session
+from vigilake.llm.corpus import FREE_SHUFFLE_FILES, read_corpus_table
+from vigilake.session import build_session, overriding
+from vigilake.sources.scratch import materialize, scratch_scope, shared_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +55,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet in the shared checkpoint folder."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = settled(stage(spark, docs, sf_dir))
+    """Apply the stages to the folder's documents.
+
+    Each result is stored as Parquet in the shared checkpoint folder and read back. It is removed, with the stage's
+    working tables, once the next result is complete, so that no more than two copies of the corpus exist there.
+    """
+    docs, previous = read_corpus_table(spark, sf_dir), None
+    for name, stage in STAGES:
+        folder = shared_folder(spark).new_child(name)
+        folder.remove_at_exit()
+        with scratch_scope(), overriding(spark, FREE_SHUFFLE_FILES):
+            docs = materialize(stage(spark, docs, sf_dir), folder.path)
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
 
 

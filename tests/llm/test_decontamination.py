@@ -73,7 +73,8 @@ def test_disguised_items_are_found_and_shuffled_ones_are_not(spark):
 def test_question_and_answer_are_verified_apart(spark):
     # A made-up test question.
     question, answer = "Which river runs through the old capital of the northern province?", "The Blue Alder"
-    items = frame(spark, "item_id string, question string, answer string", [{"item_id": "q", "question": question, "answer": answer}])
+    item = {"item_id": "q", "question": question, "answer": answer}
+    items = frame(spark, "item_id string, question string, answer string", [item])
     found = by_id(find_leaks(corpus(spark, [f"{question} {answer}.", f"{question} Nobody knows.", answer]), items))
     overlaps = [[(leak["question_overlap"], leak["answer_overlap"]) for leak in found[n]["leaks"]] for n in range(3)]
     assert overlaps == [[(1.0, 1.0)], [(1.0, 0.0)], []]

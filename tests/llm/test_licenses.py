@@ -21,8 +21,10 @@ def closest(text: str) -> tuple[float, str]:
     def bigrams(passage):
         return set(zip(normalised(passage), normalised(passage)[1:]))
 
-    own = bigrams(text)
-    scores = ((2 * len(own & bigrams(t.text)) / (len(own) + len(bigrams(t.text))), t.license) for t in STANDARD_TEMPLATES)
+    def dice(first, second):
+        return 2 * len(first & second) / (len(first) + len(second))
+
+    scores = ((dice(bigrams(text), bigrams(template.text)), template.license) for template in STANDARD_TEMPLATES)
     return min(scores, key=lambda score: (-score[0], score[1]))
 
 

@@ -31,7 +31,8 @@ def assert_follows_the_standard_weights(allocation: list[dict], rows: list[dict]
     ordered = sorted(sizes, key=lambda source: (source is None, source))
     targets = reshared(sizes, {source: (5, 2, 1)[rank % 3] for rank, source in enumerate(ordered)}, sizes.total())
 
-    assert Counter((r["doc_id"], r["size"]) for r in allocation) == Counter((r["doc_id"], len(words(r["text"]))) for r in rows)
+    counted = Counter((row["doc_id"], len(words(row["text"]))) for row in rows)
+    assert Counter((row["doc_id"], row["size"]) for row in allocation) == counted
     for row in allocation:
         assert (row["source_size"], row["target"]) == (sizes[row["source"]], pytest.approx(targets[row["source"]]))
         assert row["taken"] == row["copies"] * row["size"] and 0 <= row["copies"] <= 3

@@ -8,8 +8,19 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import LABELS, awkward_rows, by_id, corpus, document, documents, planned, prose, runs_python
-from tests.llm.support import stored_rows, words
+from tests.llm.support import (
+    LABELS,
+    awkward_rows,
+    by_id,
+    corpus,
+    document,
+    documents,
+    planned,
+    prose,
+    runs_python,
+    stored_rows,
+    words,
+)
 from tests.support import bag, dicts, frame
 from vigilake.llm import queries
 from vigilake.llm.quality import RiskLimit, calibrate, judge_quality, measure_texts, tolerated_failures

@@ -34,7 +34,9 @@ def by_the_patterns(text: str) -> list[tuple[str, int, int]]:
         luhn = sum(digits[0::2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[1::2])
         if kind == "ip":
             return max(map(int, value.split("."))) <= 255
-        return {"email": True, "card": 12 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 12 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     found = [(k, *m.span()) for k, pattern in PATTERNS.items() for m in re.finditer(pattern, text) if passes(k, m[0])]
     return sorted(found, key=lambda span: span[1])
@@ -72,8 +74,8 @@ def test_terms_that_give_an_entity_away_go_everywhere(spark, monkeypatch, broadc
 
 
 def test_disclosure_is_mutual_information_over_information_content(spark):
-    texts = [around(seed, f"Zyxwell {phone}") for seed, phone in enumerate(["+1 555 010 9999", "+1 (555) 010-9999"] * 2)]
-    texts += ["Zyxwell", *BACKGROUND]
+    phones = ["+1 555 010 9999", "+1 (555) 010-9999"] * 2
+    texts = [*(around(seed, f"Zyxwell {phone}") for seed, phone in enumerate(phones)), "Zyxwell", *BACKGROUND]
     total, near = sum(len(re.findall(r"\w+", text)) for text in texts), 4 * 20
     information, mutual = -math.log2(near / total), math.log2((4 / total) / (near / total * 5 / total))
     assert dicts(revealing_terms(corpus(spark, texts))) == [
@@ -89,7 +91,8 @@ def test_copies_of_one_passage_are_no_evidence(spark):
 def test_named_words_are_protected_and_a_taxonomy_generalises(spark):
     texts = [around(seed, "Blotchpox needs curezol") for seed in range(4)] + ["needs aspirin " * 80, *BACKGROUND]
     broader = [{"term": term, "broader": "a drug"} for term in ("Curezol", "aspirin")]
-    result = sanitise(corpus(spark, texts), Policy(("BLOTCHPOX",)), frame(spark, "term string, broader string", broader))
+    taxonomy = frame(spark, "term string, broader string", broader)
+    result = sanitise(corpus(spark, texts), Policy(("BLOTCHPOX",)), taxonomy)
     assert by_id(result)[1]["text"] == around(1, "[PROTECTED] needs a drug")
 
 

@@ -51,7 +51,7 @@ def test_files_hold_every_text_in_slot_order(spark, like_a_cluster, tmp_path):
 
 
 def test_the_query_describes_each_text(spark, tmp_path):
-    tables = write_tables(tmp_path, [{"doc_id": 1, "text": "é"}, {"doc_id": 2}, *({"doc_id": n} for n in range(3, 90))])
+    tables = write_tables(tmp_path, [{"doc_id": 1, "text": "é"}, *({"doc_id": n} for n in range(2, 90))])
     result = queries.shuffled_shards(spark, tables)
     described = bag(result.where("doc_id < 3"), "doc_id", "size", "text_crc32", "law", "grown_shard")
     assert described == {(1, 18, 235179326, "rows", None): 1, (2, 16, 0, "rows", None): 1}

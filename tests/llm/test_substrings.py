@@ -34,7 +34,8 @@ def test_a_passage_of_one_window_is_found_at_every_pair_of_offsets(spark):
     texts = []
     for pair in range(13 * 13):
         passage = [f"p{pair}w{place}" for place in range(20)]
-        texts += [" ".join([*(f"d{len(texts) + side}w{n}" for n in range(offset)), *passage]) for side, offset in enumerate(divmod(pair, 13))]
+        for offset in divmod(pair, 13):
+            texts.append(" ".join([*(f"d{len(texts)}w{place}" for place in range(offset)), *passage]))
     assert bag(remove_repeated_passages(corpus(spark, texts)), "n_removed") == {(0,): 169, (20,): 169}
 
 
@@ -54,7 +55,8 @@ def test_random_splices(spark, like_a_cluster, window, cover):
         for _ in range(40)
     ]
     texts = spliced + [" ".join(draw.choices("ab", k=300)) for _ in range(10)]
-    assert bag(remove_repeated_passages(corpus(spark, texts), window, cover)) == by_every_window(numbered(texts), window)
+    result = remove_repeated_passages(corpus(spark, texts), window, cover)
+    assert bag(result) == by_every_window(numbered(texts), window)
 
 
 def test_the_query_matches_its_sql(spark, sample_tables):

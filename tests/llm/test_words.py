@@ -1,8 +1,8 @@
 """The array form of words against Python's own strings."""
 
-import regex
 import numpy as np
 import pyarrow as pa
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

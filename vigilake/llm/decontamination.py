@@ -66,7 +66,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     else:
         by_row = _leaks_by_passes(docs, items, parts, rules).groupBy(*ROW_KEY)
         merged = by_row.agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
-        found = keyed_texts(docs).join(merged, list(ROW_KEY), "left").withColumn("leaks", F.coalesce("leaks", F.array()))
+        found = keyed_texts(docs).join(merged, list(ROW_KEY), "left")
+        found = found.withColumn("leaks", F.coalesce("leaks", F.array()))
     count = F.size("leaks").cast("bigint")
     return found.select("doc_id", (count > 0).alias("contaminated"), count.alias("n_leaks"), "leaks")
 

@@ -8,6 +8,7 @@ every document: by a more general form if that is harmless, and otherwise by a m
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -85,9 +86,8 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy(), taxonomy: DataFr
     words = vocabulary.agg(F.sum("occurrences")).first()[0] or 1
 
     near = map_pieces(texts, lambda piece: _neighbours(piece, policy), "entity bigint, context bigint, term string")
-    pairs = settled(
-        near.groupBy("entity", "term").agg(F.count("*").alias("together"), F.count_distinct("context").alias("contexts"))
-    )
+    evidence = (F.count("*").alias("together"), F.count_distinct("context").alias("contexts"))
+    pairs = settled(near.groupBy("entity", "term").agg(*evidence))
     entities = pairs.groupBy("entity").agg(F.sum("together").alias("surrounding"))
     pairs = materialize(lookup(lookup(pairs, entities, ["entity"]), vocabulary, ["term"]))
 
@@ -178,11 +178,16 @@ def _neighbours(piece: pa.RecordBatch, policy: Policy) -> dict:
             counted.update((entity, place) for place in places.tolist())
             terms += new
             entities += [entity] * len(new)
-            contexts += [_hash(" ".join(around))] * len(new)
+            contexts += [_context(around)] * len(new)
     hashes = {"entity": pa.array(entities, pa.int64()), "context": pa.array(contexts, pa.int64())}
     return {**hashes, "term": pa.array(terms, pa.string())}
 
 
+def _context(words: list[str]) -> int:
+    """The least hash of any word pair, which surroundings that differ in a word or two mostly share."""
+    return min(_hash(" ".join(pair)) for pair in pairwise(["", *words, ""]))
+
+
 def _hash(value: str) -> int:
     return int.from_bytes(xxhash.xxh64_digest(value.encode()), signed=True)
 
@@ -199,10 +204,10 @@ def _sanitised(piece: pa.RecordBatch, policy: Policy, terms: pa.Array, replaceme
     texts = piece["text"]
     readings = list(_readings(texts, policy, _holds_any(texts, terms)))
     entries = pc.index_in(pa.chunked_array([reading.terms for reading in readings], pa.string()), terms)
-    entries = np.split(entries.fill_null(-1).to_numpy(), np.cumsum([len(reading.terms) for reading in readings], dtype=int))
+    cuts = np.cumsum([len(reading.terms) for reading in readings], dtype=int)
 
     spans, masked = [[] for _ in range(len(texts))], [None] * len(texts)
-    for reading, entry in zip(readings, entries):
+    for reading, entry in zip(readings, np.split(entries.fill_null(-1).to_numpy(), cuts)):
         masks = {mention: f"[{mention.kind.upper()}]" for mention in reading.mentions}
         for at in np.flatnonzero((entry >= 0) & reading.outside_mentions()):
             general = replacements[int(entry[at])].as_py()
