@@ -64,7 +64,7 @@ def sum_over_tasks(
     """Add up the vectors that a function makes of each partition.
 
     The sum is taken by a shuffle on the position, so the caller receives one vector however many tasks there are.
-    Values are rounded to a binary grid first, on which the order of the additions does not matter.
+    Values are rounded to a binary grid first, on which sums of up to 2 ** 33 do not depend on their order.
     """
 
     def entries(batches):
