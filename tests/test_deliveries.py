@@ -107,6 +107,14 @@ def test_every_file_is_read_or_reported_whatever_its_name_and_bytes(spark, tmp_p
     }
 
 
+def test_a_folder_that_spark_wrote_has_no_rejected_file(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr(*(f"string(id) AS {name}" for name in FIELDS))
+    rows.write.csv(str(tmp_path / "raw"), header=True)
+    deliveries = from_folder(spark, str(tmp_path / "raw"))
+    assert deliveries.records().count() == 20_000
+    assert set(bag(deliveries.files, "status")) == {("usable",), ("empty",)}
+
+
 def test_many_subfolders_and_globs_are_listed(spark, tmp_path):
     folder = write_files(tmp_path, {f"site{number}/_day/a.csv": csv_text(VALID) for number in range(40)})
     assert from_folder(spark, folder).records().count() == 40

@@ -8,6 +8,7 @@ import pytest
 from tests.support import NOON, VALID, at, bag, csv_text, dies_in, frame, record, upload_notice, uploads, write_files
 from vigilake.operators.triggers import JOB_STATE_NOTICE, dispatch
 from vigilake.plans import sweep as sweep_module
+from vigilake.plans.ingest import RunCounts
 from vigilake.plans.sweep import FolderSweep
 from vigilake.plans.triggered import event_ledger, handle_notifications, ingest_notified
 from vigilake.sources.catalog import PROCESSED_TABLE, Catalog
@@ -28,12 +29,12 @@ def sweep(zones, catalog, raw, tmp_path) -> FolderSweep:
 
 def test_a_sweep_takes_each_version_once_whatever_its_name_age_or_text(zones, catalog, raw, sweep, monkeypatch):
     write_files(raw, {"a.csv": MIXED, "_site/.b": "", "kept.csv": MIXED})
-    assert sweep.run() == 3
+    assert sweep.run() == [RunCounts(valid=2, invalid=2)]
 
     monkeypatch.delattr(Catalog, "refresh")
     write_files(raw, {"a.csv": MIXED, "_site/.b": csv_text(record(study_id="${env:HOME} 'x'")), "old.csv": "a\nb"})
     os.utime(raw / "old.csv", (0, 0))
-    assert [sweep.run(), sweep.run()] == [3, 0]
+    assert [sweep.run(), sweep.run()] == [[RunCounts(valid=2, invalid=1, bad_headers=1)], []]
     assert set(bag(sweep.ledger.settled(), *ENTRY)) == {
         ("a.csv", 1, "usable", 1, 1),
         ("a.csv", 2, "usable", 1, 1),

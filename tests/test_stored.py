@@ -2,7 +2,9 @@
 
 import shutil
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Event
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -108,6 +110,24 @@ def test_a_swap_that_dies_at_any_move_shows_every_row_and_is_finished_or_forgott
     assert bag(table.read()) == plainly_read(spark, table.root.path) == expected
 
 
+def test_readers_do_not_disturb_a_writer(table, rows):
+    done = Event()
+
+    def keep_listing():
+        while not done.is_set():
+            table.swapped_by("other")
+
+    with ThreadPoolExecutor() as pool:
+        reader = pool.submit(keep_listing)
+        try:
+            for value in range(6):
+                table.replace(rows((value, "A"), (value, "B")), f"run-{value}")
+        finally:
+            done.set()
+        reader.result()
+    assert bag(table.read()) == {(5, "A"): 1, (5, "B"): 1}
+
+
 def test_an_interrupted_append_remembers_its_rows_across_a_rewrite(table, rows):
     with dies_in(Folder, "mark", on_call=2):
         table.append(rows((1, "A")), "run")

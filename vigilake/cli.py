@@ -13,14 +13,13 @@ from vigilake.plans.ingest import ingest_folder, rehearse
 from vigilake.plans.publishing import SAVED_REPORTS, ReportBook, files_to_reports, register_typed_view, result_sizes
 from vigilake.plans.release import release_corrected, release_repaired
 from vigilake.plans.revisions import reroute, roll_back
-from vigilake.plans.sweep import BYTES_PER_BATCH
 from vigilake.plans.triggered import handle_notifications, ingest_notified, rerun_unfinished, stored_objects
 from vigilake.plans.worklists import export_worklists
 from vigilake.queries.registry import named_queries
 from vigilake.schema import SEVERITIES
 from vigilake.session import build_session
 from vigilake.sources.catalog import DEFAULT_DATABASE, PROCESSED_TABLE, Catalog
-from vigilake.sources.deliveries import from_folder
+from vigilake.sources.deliveries import BYTES_PER_BATCH, from_folder
 from vigilake.sources.tables import read_as
 from vigilake.sources.zones import Zones
 from vigilake.streaming.ingest import follow_notifications, watch_folder

@@ -7,7 +7,7 @@ projection. To add a rule, pass `(*standard_rules(), my_rule)` wherever `rules`
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache, lru_cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -119,5 +119,10 @@ def is_valid(rules: Rules | None = None) -> Column:
 
 def validation_error(rules: Rules | None = None) -> Column:
     """The messages of all rules that a record fails, or null for a valid record."""
-    messages = (F.when(rule.violated, rule.message) for rule in rules or standard_rules())
+    return _joined_messages(tuple(rules or standard_rules()))
+
+
+@lru_cache
+def _joined_messages(rules: tuple[Rule, ...]) -> Column:
+    messages = (F.when(rule.violated, rule.message) for rule in rules)
     return F.nullif(F.concat_ws(MESSAGE_SEPARATOR, *messages), F.lit(""))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vigilake.functions.rules import Rules
 from vigilake.operators.reconciliation import count_side_by_side
 from vigilake.operators.validation import zone_name
-from vigilake.plans.ingest import checked_records, rejected
+from vigilake.plans.ingest import checked_records, log_rejected, rejected
 from vigilake.schema import FIELDS
 from vigilake.sources.deliveries import Deliveries
 from vigilake.sources.zones import Zones
@@ -41,4 +41,5 @@ def audit_zones(deliveries: Deliveries, zones: Zones, rules: Rules | None = None
     delivered, stored = F.col("delivered_copies"), F.col("stored_copies")
     finding = F.when(stored < delivered, "lost").otherwise("surplus").alias("finding")
     differences = copies.where(stored != delivered).select(*keys, delivered, stored, finding, "first_file_id")
+    log_rejected(deliveries.files)
     return ZoneAudit(differences, rejected(deliveries.files))

@@ -7,7 +7,6 @@ A run that stopped is finished by starting it again with the same `run_id` and t
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,24 +88,13 @@ def ingest(
         records, valid, invalid, content = measured(checked, *summary, location=location)
         if valid or invalid or zones.has_started(run_id):
             zones.note_start(run_id, started, content)
-
-        def account_for_files() -> tuple:
-            files, *faulty = measured(with_counts(deliveries.files, records), *file_counts())
-            if any(faulty):
-                report_rejected_files(files, zones, run_id)
-            return files, *faulty
-
-        store = partial(store_records, records, RunCounts(valid, invalid), zones, run_id)
-        _, (files, *faulty) = run_together(zones.spark, [store, account_for_files])
-
-    counts = RunCounts(valid, invalid, *faulty)
-    log_counts(run_id, counts)
+        files, counts = store_checked(deliveries.files, records, RunCounts(valid, invalid), zones, run_id)
     return IngestResult(run_id, zones, counts, files)
 
 
 def rehearse(deliveries: Deliveries, rules: Rules | None = None) -> DataFrame:
     """The `files` that `ingest` would return, without storing anything."""
-    return with_counts(deliveries.files, checked_records(deliveries, F.current_timestamp(), rules))
+    return _with_counts(deliveries.files, checked_records(deliveries, F.current_timestamp(), rules))
 
 
 def route(
@@ -125,7 +113,7 @@ def route(
     invalid = quarantine_rejects(records, zones, run_id, rules, further)
     valid_records = records.where(is_valid(with_storage_rule(rules))).select(*PROCESSED_COLUMNS, *further)
     counts = RunCounts(zones.processed.append_any(valid_records, run_id), invalid)
-    log_counts(run_id, counts)
+    _log_counts(run_id, counts)
     return counts
 
 
@@ -165,11 +153,6 @@ def record_counts() -> Sequence[Column]:
     return validity_counts(F.col("validation_error").isNull())[1:]
 
 
-def file_counts() -> Sequence[Column]:
-    """Aggregates over files: those with a bad header, and those that could not be read."""
-    return F.count_if(F.col("status") == BAD_HEADER), F.count_if(F.col("status").isin(MISSING, UNREADABLE))
-
-
 def content_digest(columns: Sequence[str]) -> Column:
     """Aggregate: a text that is the same for the same rows in any order, and all but surely not for others."""
     row = row_hash(0, *map(F.col, columns))
@@ -177,41 +160,61 @@ def content_digest(columns: Sequence[str]) -> Column:
     return F.hex(F.xxhash64(F.count("*"), *map(F.try_sum, halves), F.bit_xor(row)))
 
 
-def with_counts(files: DataFrame, records: DataFrame) -> DataFrame:
-    """Add to each file the valid_records and invalid_records that it has among the checked records."""
-    per_file = records.groupBy(F.col("delivery").alias("file_id")).agg(*record_counts())
-    return files.join(per_file, "file_id", "left").fillna(0, _FILE_COUNTS)
+def store_checked(
+    files: DataFrame, records: DataFrame, counts: RunCounts, zones: Zones, run_id: str
+) -> tuple[DataFrame, RunCounts]:
+    """Append checked records to their zones, and list the rejected files in `zones.rejected_files`.
 
+    A table that gets no row is not touched. Returns the files with their counts, and the run's complete counts.
+    """
 
-def store_records(records: DataFrame, counts: RunCounts, zones: Zones, run_id: str) -> None:
-    """Append checked records to their zones. A zone that gets none is not touched."""
-    rows, is_accepted = records.drop("delivery"), F.col("validation_error").isNull()
-    if counts.invalid:
-        zones.quarantine.append(rows.where(~is_accepted), run_id)
-    if counts.valid:
-        zones.processed.append(rows.where(is_accepted).drop("validation_error"), run_id)
+    def store_records() -> None:
+        rows, is_accepted = records.drop("delivery"), F.col("validation_error").isNull()
+        if counts.invalid:
+            zones.quarantine.append(rows.where(~is_accepted), run_id)
+        if counts.valid:
+            zones.processed.append(rows.where(is_accepted).drop("validation_error"), run_id)
+
+    def report_files() -> None:
+        if log_rejected(files):
+            table = zones.rejected_files
+            count = table.append(rejected(files).select(*table.schema.names), run_id)
+            log.warning("Run %s lists its %d rejected files in %s", run_id, count, table.root.path)
+
+    def count_files() -> tuple:
+        status = F.col("status")
+        faults = (F.count_if(status == BAD_HEADER), F.count_if(status.isin(MISSING, UNREADABLE)))
+        return measured(_with_counts(files, records), *faults)
+
+    _, _, (counted, *faulty) = run_together(zones.spark, [store_records, report_files, count_files])
+    complete = RunCounts(counts.valid, counts.invalid, *faulty)
+    _log_counts(run_id, complete)
+    return counted, complete
 
 
 def rejected(files: DataFrame) -> DataFrame:
-    """The files that may hold records but give none. The first of them are named in the log."""
-    unusable = files.where(F.col("status").isin(BAD_HEADER, MISSING, UNREADABLE))
-    for file in unusable.orderBy("object_key").take(_FILES_NAMED_IN_LOG):
+    """The files that may hold records but give none."""
+    return files.where(F.col("status").isin(BAD_HEADER, MISSING, UNREADABLE))
+
+
+def log_rejected(files: DataFrame) -> bool:
+    """Name the first of the rejected files in the log, and tell whether there are any."""
+    named = rejected(files).orderBy("object_key").take(_FILES_NAMED_IN_LOG)
+    for file in named:
         if file.status == BAD_HEADER:
             faults = (file.missing_columns, file.repeated_columns)
             log.warning("Bad header in %s (missing: %s; repeated: %s)", file.object_key, *faults)
         else:
             log.warning("Could not read %s: %s", file.object_key, file.read_error or "there is no such file")
-    return unusable
+    return bool(named)
 
 
-def report_rejected_files(files: DataFrame, zones: Zones, run_id: str) -> None:
-    """List every rejected file in `zones.rejected_files`."""
-    count = zones.rejected_files.append(rejected(files).select(*zones.rejected_files.schema.names), run_id)
-    log.warning("Run %s lists its %d rejected files in %s", run_id, count, zones.rejected_files.root.path)
+def _with_counts(files: DataFrame, records: DataFrame) -> DataFrame:
+    per_file = records.groupBy(F.col("delivery").alias("file_id")).agg(*record_counts())
+    return files.join(per_file, "file_id", "left").fillna(0, _FILE_COUNTS)
 
 
-def log_counts(run_id: str, counts: RunCounts) -> None:
-    """Say how many records a run has put where."""
+def _log_counts(run_id: str, counts: RunCounts) -> None:
     if counts.total:
         log.info("Run %s: %d records, %d valid, %d invalid", run_id, counts.total, counts.valid, counts.invalid)
     else:

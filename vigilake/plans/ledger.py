@@ -7,13 +7,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.plans import ingest
-from vigilake.plans.ingest import RunCounts
+from vigilake.plans.ingest import RunCounts, checked_records, record_counts, store_checked
 from vigilake.schema import QUARANTINE_COLUMNS
 from vigilake.session import run_together
 from vigilake.sources.catalog import Catalog
 from vigilake.sources.deliveries import Deliveries
-from vigilake.sources.scratch import measured
+from vigilake.sources.scratch import materialize, measured
 from vigilake.sources.stored import StoredTable
 from vigilake.sources.zones import Zones
 
@@ -23,9 +22,9 @@ _READY = "_READY"
 class Ledger:
     """A table with an entry for each delivery that has been ingested, always in step with the zones.
 
-    A run first stores its checked records and its entries beside the table, and only then touches the zones. If it
-    stops after that, the next use of the ledger finishes it from that copy, even if the files have changed since.
-    With a `catalog`, each run also makes its own studies visible there.
+    A run first stores its checked records and its list of files beside the table, and only then touches the zones.
+    If it stops after that, the next use of the ledger finishes it from that copy, even if the files have changed
+    since. With a `catalog`, each run also makes its own studies visible there.
     """
 
     def __init__(self, zones: Zones, path: str, schema: str, catalog: Catalog | None = None):
@@ -40,9 +39,7 @@ class Ledger:
             run = self._runs / run_id
             if (run / _READY).exists() and self.table.appended_by(run_id) is None:
                 records, files = (run.spark.read.parquet((run / name).literal()) for name in ("records", "files"))
-                *of_records, studies = records.agg(*ingest.record_counts(), _accepted_studies()).first()
-                counts = RunCounts(*of_records, *files.agg(*ingest.file_counts()).first())
-                self._store(run_id, records, files, counts, studies)
+                self._store(run_id, files, records, *records.agg(*record_counts(), _accepted_studies()).first())
         return self.table.read()
 
     def ingest(self, deliveries: Deliveries, **options) -> RunCounts:
@@ -50,29 +47,30 @@ class Ledger:
 
         An entry takes its columns from the delivery's row in `files`, and its counts.
         """
+        checked = checked_records(deliveries, F.lit(datetime.now(UTC)), **options)
         run = self._runs.new_child("run")
-        checked = ingest.checked_records(deliveries, F.lit(datetime.now(UTC)), **options)
-        records, *of_records, studies = measured(
-            checked, *ingest.record_counts(), _accepted_studies(), location=(run / "records").path
-        )
-        files, *of_files = measured(
-            ingest.with_counts(deliveries.files, records), *ingest.file_counts(), location=(run / "files").path
-        )
-        counts = RunCounts(*of_records, *of_files)
+        copies = [
+            partial(materialize, deliveries.files, (run / "files").path),
+            partial(measured, checked, *record_counts(), _accepted_studies(), location=(run / "records").path),
+        ]
+        try:
+            files, described_records = run_together(run.spark, copies)
+        except Exception:
+            run.remove()
+            raise
         run.mark(_READY)
-        self._store(run.name, records, files, counts, studies)
+        counts = self._store(run.name, files, *described_records)
         run.remove()
         return counts
 
-    def _store(self, run_id: str, records: DataFrame, files: DataFrame, counts: RunCounts, studies: Sequence[str]):
-        steps = [partial(ingest.store_records, records, counts, self.zones, run_id)]
-        if counts.rejected_files:
-            steps.append(partial(ingest.report_rejected_files, files, self.zones, run_id))
-        run_together(self.zones.spark, steps)
+    def _store(
+        self, run_id: str, files: DataFrame, records: DataFrame, valid: int, invalid: int, studies: Sequence[str]
+    ) -> RunCounts:
+        entries, counts = store_checked(files, records, RunCounts(valid, invalid), self.zones, run_id)
         if self._catalog:
             self._catalog.add_studies(studies, records.drop("delivery", "file_id", *QUARANTINE_COLUMNS).columns)
-        self.table.append(files.select(*self.table.schema.names), run_id)
-        ingest.log_counts(run_id, counts)
+        self.table.append(entries.select(*self.table.schema.names), run_id)
+        return counts
 
 
 def _accepted_studies() -> Column:

@@ -6,18 +6,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigilake.plans.ingest import RunCounts
 from vigilake.plans.ledger import Ledger
 from vigilake.sources.catalog import Catalog
-from vigilake.sources.deliveries import as_uploads, from_paths
+from vigilake.sources.deliveries import BYTES_PER_BATCH, as_uploads, from_paths
 from vigilake.sources.folders import Folder
 from vigilake.sources.raw_files import CHANGED_WHILE_READ, list_files
-from vigilake.sources.scratch import measured, scratch_scope
+from vigilake.sources.scratch import scratch_scope
 from vigilake.sources.zones import Zones
 
 log = logging.getLogger(__name__)
 
-BYTES_PER_BATCH = 256 * 2**30
-
 LEDGER_SCHEMA = (
     "object_key string, version_no int, size_bytes bigint, modified_ns bigint, file_id bigint, status string, "
     "valid_records bigint, invalid_records bigint"
@@ -49,8 +48,8 @@ class FolderSweep:
         self._bytes_per_batch = bytes_per_batch
         self._options = options
 
-    def run(self) -> int:
-        """Sweep the folder once, in batches of about `bytes_per_batch`, and return how many file versions were new."""
+    def run(self) -> list[RunCounts]:
+        """Sweep the folder once, in batches of about `bytes_per_batch`, and return the counts of each."""
         for _ in range(_ATTEMPTS - 1):
             try:
                 return self._attempt()
@@ -60,14 +59,10 @@ class FolderSweep:
                 log.warning("A file %s; nothing of its batch was stored, and the sweep starts over", CHANGED_WHILE_READ)
         return self._attempt()
 
-    def _attempt(self) -> int:
+    def _attempt(self) -> list[RunCounts]:
         with scratch_scope():
-            new, count, size = measured(self._new_versions(), F.count("*"), F.sum("size_bytes"))
-            batches = min(count, (size or 0) // self._bytes_per_batch + 1)
-            for number in range(batches):
-                batch = new.where(F.pmod("file_id", F.lit(batches)) == number)
-                self.ledger.ingest(from_paths(batch, count // batches), **self._options)
-        return count
+            batches = from_paths(self._new_versions(), self._bytes_per_batch)
+            return [self.ledger.ingest(batch, **self._options) for batch in batches]
 
     def _new_versions(self) -> DataFrame:
         version = F.struct("size_bytes", "modified_ns")

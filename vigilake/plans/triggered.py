@@ -64,7 +64,8 @@ def handle_notifications(
             bucket = (Folder(catalog.spark, storage_root) / subscription.bucket).qualified()
             named = {"path": _object_path(bucket), "file_id": F.col("event_id"), "landed_at": F.col("event_time")}
             objects = new.where(action == START_INGEST).withColumns(named | _unknown("upload_id", "listed_studies"))
-            ledger.ingest(from_paths(objects, uploads), **options)
+            for batch in from_paths(objects):
+                ledger.ingest(batch, **options)
 
         if successes:
             catalog.refresh(options.get("approved_columns", ()))
@@ -88,12 +89,11 @@ def ingest_notified(
         found = with_upload_in_force(notices.join(ledger.settled(), "event_id", "left_anti"), uploads)
         # Two notifications of one upload ingest it twice, so it is the notification that names a delivery.
         named = {"upload_id": F.col("file_id"), "file_id": F.col("event_id"), "action": F.lit(START_INGEST)}
-        deliveries, count = _deliveries(found.withColumns(named | _unknown("listed_studies")), uploads)
-        if count:
-            failed = ledger.ingest(deliveries, **options).rejected_files
-            log.info("%d notified ingests succeeded and %d failed", count - failed, failed)
-            if count > failed:
-                catalog.refresh(options.get("approved_columns", ()))
+        batches, count = _deliveries(found.withColumns(named | _unknown("listed_studies")), uploads)
+        failed = sum(ledger.ingest(batch, **options).rejected_files for batch in batches)
+    log.info("%d notified ingests succeeded and %d failed", count - failed, failed)
+    if count > failed:
+        catalog.refresh(options.get("approved_columns", ()))
 
     run_state = F.when(F.col("status").isin(USABLE, EMPTY), SUCCEEDED).otherwise(FAILED).alias("run_state")
     handled = ledger.table.read().join(notices, "event_id", "left_semi").withColumnRenamed("upload_id", "file_id")
@@ -112,9 +112,9 @@ def rerun_unfinished(
     unfinished = materialize(unfinished_uploads(uploads, runs, prefix))
     with scratch_scope():
         new = unfinished.join(ledger.settled(), "file_id", "left_anti").withColumn("upload_id", F.col("file_id"))
-        deliveries, count = _deliveries(new, uploads)
-        if count:
-            ledger.ingest(deliveries, **options)
+        batches, _ = _deliveries(new, uploads)
+        for batch in batches:
+            ledger.ingest(batch, **options)
     return unfinished.join(ledger.table.read(), "file_id")
 
 
@@ -124,16 +124,16 @@ def stored_objects(spark: SparkSession, storage_root: str, subscription: Subscri
     return materialize(as_uploads(list_files(spark, bucket.literal()), bucket.qualified()))
 
 
-def _deliveries(wanted: DataFrame, uploads: DataFrame) -> tuple[Deliveries | None, int]:
+def _deliveries(wanted: DataFrame, uploads: DataFrame) -> tuple[list[Deliveries], int]:
     """Fetch the upload that each wanted row names by its `upload_id`, in one narrowed scan, and count the rows."""
     wanted, count, lowest, highest = measured(wanted, F.count("*"), F.min("upload_id"), F.max("upload_id"))
     if not count:
-        return None, 0
+        return [], 0
     body = "content" if "content" in uploads.columns else "path"
     in_range = uploads.where(F.col("file_id").between(lowest, highest))
     chosen = wanted.join(in_range.select(F.col("file_id").alias("upload_id"), "landed_at", body), "upload_id")
     chosen = chosen.unionByName(wanted.where(F.col("upload_id").isNull()), allowMissingColumns=True)
-    return from_uploads(materialize(chosen), prefix="") if body == "content" else from_paths(chosen, count), count
+    return [from_uploads(materialize(chosen), prefix="")] if body == "content" else from_paths(chosen), count
 
 
 def _object_path(bucket: str) -> Column:

@@ -61,7 +61,9 @@ class Catalog:
     def add_studies(self, studies: Sequence[str], approved_columns: Sequence[str] = ()) -> None:
         """Like `refresh` after a run that has written these studies, but without a search of the whole zone."""
         if not self.exists():
-            return self.refresh(approved_columns)
+            self.refresh(approved_columns)
+            return
+        self._require_own(PROCESSED_TABLE, self.zones.processed)
         for start in range(0, len(studies), _PARTITIONS_PER_STATEMENT):
             some = studies[start : start + _PARTITIONS_PER_STATEMENT]
             partitions = " ".join(f"PARTITION (study_id = {_literal(study)})" for study in some)

@@ -22,6 +22,9 @@ from vigilake.sources.scratch import measured
 # Uploads under this key prefix are ingested, whatever their suffix.
 WATCHED_PREFIX = "raw/adverse_events/"
 
+# A backlog of files is worked off in batches of about this size, so that a failure costs one batch.
+BYTES_PER_BATCH = 256 * 2**30
+
 IGNORED, EMPTY, BAD_HEADER, USABLE = "ignored", "empty", "bad_header", "usable"
 MISSING, UNREADABLE = "missing", "unreadable"
 
@@ -33,7 +36,6 @@ _LINE = r"(?!\z)([^\r\n]*+)" + _LINE_END
 # Whole lines of some 64,000 characters as a second group. The first match steps over the header.
 _BLOCK_OF_LINES = rf"(?:{_UP_TO_HEADER}{_LINE_END})?+((?s).{{1,65536}}+[^\r\n]*+{_LINE_END})"
 
-_FILES_PER_TASK = 1000
 _OF_THE_FILE = ("file_id", "landed_at", "header", "places")
 
 
@@ -55,14 +57,9 @@ class Deliveries:
 
         All other columns stay behind, since they may identify a person.
         """
-        places = {name: F.get("places", index) for index, name in enumerate(FIELDS)}
-        places |= {name: _place_of(name) for name in approved_columns}
-        return (
-            self.lines.where(~is_skipped(F.col("line")))
-            .withColumn("cells", cells(F.col("line")))
-            .select("file_id", "landed_at", *(F.get("cells", place).alias(name) for name, place in places.items()))
-            .withColumns({name: cell_value(F.col(name)) for name in places})
-        )
+        has_record, split, chosen, values = _parsing_steps(tuple(approved_columns))
+        records = self.lines.where(has_record).withColumn("cells", split)
+        return records.select("file_id", "landed_at", *chosen).select("file_id", "landed_at", *values)
 
 
 def is_watched(prefix: str = WATCHED_PREFIX) -> Column:
@@ -101,13 +98,19 @@ def from_folder(
         listed = manifest.select("file_name", F.struct(*known).alias("listed"))
         named = files.withColumn("file_name", F.substring_index("path", "/", -1)).join(listed, "file_name", "left")
         files = named.withColumns({name: F.coalesce(f"listed.{name}", name) for name in known}).select(files.columns)
-    return _from_inspected(files, section_bytes)
+    return _read(*_stored(files), section_bytes=section_bytes)
+
 
+def from_paths(uploads: DataFrame, bytes_per_batch: int = BYTES_PER_BATCH) -> list[Deliveries]:
+    """Read the file at each row's `path`, in as many batches as their size calls for, and in none without rows.
 
-def from_paths(uploads: DataFrame, count: int) -> Deliveries:
-    """Read the file at the `path` of about `count` rows, which each have a file_id, object_key and landed_at too."""
-    dealt = uploads.repartition(count // _FILES_PER_TASK + 1) if count > _FILES_PER_TASK else uploads
-    return _from_inspected(inspect_files(dealt), SECTION_BYTES)
+    Each row also has a file_id of its own, an object_key and a landed_at.
+    """
+    cores = uploads.sparkSession.sparkContext.defaultParallelism
+    files, count, size = _stored(inspect_files(uploads.repartition(cores, "file_id")))
+    batches = min(count, size // bytes_per_batch + 1)
+    batch = F.pmod(F.xxhash64("file_id"), F.lit(batches))
+    return [_read(files.where(batch == number), count // batches, size // batches) for number in range(batches)]
 
 
 def as_uploads(listing: DataFrame, root: str | None = None) -> DataFrame:
@@ -121,15 +124,15 @@ def as_uploads(listing: DataFrame, root: str | None = None) -> DataFrame:
     )
 
 
-def _from_inspected(files: DataFrame, section_bytes: int) -> Deliveries:
+def _stored(inspected: DataFrame) -> tuple[DataFrame, int, int]:
+    """Judge inspected files once and for all, and count them and their bytes."""
     unread = F.when(F.col("size_bytes").isNull(), MISSING).when(F.col("read_error").isNotNull(), UNREADABLE)
-    is_usable = F.col("status") == USABLE
-    files, count, size = measured(
-        _judged(with_columns_once(files, {"header": header_names(F.col("header_line"))}).drop("header_line"), unread),
-        F.count_if(is_usable),
-        F.zeroifnull(F.sum(F.when(is_usable, F.col("size_bytes")))),
-    )
-    usable = files.where(is_usable).withColumn("places", _field_places())
+    files = with_columns_once(inspected, {"header": _header_of_line()}).drop("header_line")
+    return measured(_judged(files, unread), F.count("*"), F.zeroifnull(F.sum("size_bytes")))
+
+
+def _read(files: DataFrame, count: int, size: int, section_bytes: int = SECTION_BYTES) -> Deliveries:
+    usable = files.where(F.col("status") == USABLE).withColumn("places", _field_places())
     blocks = read_blocks(usable, _OF_THE_FILE, count, size, section_bytes)
     return Deliveries(files.drop("path", "compression", "body_start"), _lines_of(blocks))
 
@@ -140,11 +143,31 @@ def _lines_of(blocks: DataFrame) -> DataFrame:
 
 def _judged(files: DataFrame, unread: Column) -> DataFrame:
     status = unread.when(~F.col("has_records"), EMPTY).when(_names_each_field_once(), USABLE).otherwise(BAD_HEADER)
-    faults = {
+    return files.withColumn("status", status).withColumns(_header_faults()).drop("has_records")
+
+
+# Building these expressions takes longer than running them on a small batch, so each is built once.
+@cache
+def _parsing_steps(approved_columns: tuple[str, ...]) -> tuple[Column, Column, list[Column], list[Column]]:
+    """Whether a line has a record, its cells, the wanted ones among them, and their values."""
+    places = {name: F.get("places", index) for index, name in enumerate(FIELDS)}
+    places |= {name: _place_of(name) for name in approved_columns}
+    chosen = [F.get("cells", place).alias(name) for name, place in places.items()]
+    values = [cell_value(F.col(name)).alias(name) for name in places]
+    return ~is_skipped(F.col("line")), cells(F.col("line")), chosen, values
+
+
+@cache
+def _header_of_line() -> Column:
+    return header_names(F.col("header_line"))
+
+
+@cache
+def _header_faults() -> dict[str, Column]:
+    return {
         "missing_columns": _faulty_fields(lambda mentions: mentions == 0),
         "repeated_columns": _faulty_fields(lambda mentions: mentions > 1),
     }
-    return files.withColumn("status", status).withColumns(faults).drop("has_records")
 
 
 @cache

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Write options. Parquet pages carry checksums of their own, so on a local or mounted disk the `.crc`
@@ -68,13 +69,18 @@ class Folder:
         return all(_side_by_side(lambda name: file_system.exists(path_of(name)), names))
 
     def move_files(self, names: Sequence[str], target: "Folder", suffix: str = "") -> None:
-        """Move files to the same relative paths under `target`. One that has been moved before is passed over."""
+        """Move files to the same relative paths under `target`. One that somebody has moved already is passed over."""
         file_system, source_of, target_of = self.hadoop()[0], self._path_maker(), target._path_maker()
 
         def move(name: str) -> None:
-            source = source_of(name)
-            if file_system.exists(source) and not file_system.rename(source, target_of(name + suffix)):
-                raise OSError(f"Could not move {name} from {self.path} to {target.path}")
+            source, cause = source_of(name), None
+            try:
+                if file_system.rename(source, target_of(name + suffix)):
+                    return
+            except Py4JJavaError as error:
+                cause = error
+            if file_system.exists(source):
+                raise OSError(f"Could not move {name} from {self.path} to {target.path}") from cause
 
         _side_by_side(lambda parent: file_system.mkdirs(target_of(parent)), {name.rpartition("/")[0] for name in names})
         _side_by_side(move, names)
@@ -90,10 +96,16 @@ class Folder:
         with closing(file_system.create(path, False)) as stream:
             stream.write(text.encode())
 
-    def read_text(self, name: str) -> str:
+    def read_text(self, name: str) -> str | None:
+        """The content of a small file, or None if it is gone."""
         file_system, path = (self / name).hadoop()
-        with closing(file_system.open(path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+        try:
+            with closing(file_system.open(path)) as stream:
+                return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError:
+            if file_system.exists(path):
+                raise
+            return None
 
     def qualified(self) -> str:
         """The absolute path with its scheme."""

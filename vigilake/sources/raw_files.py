@@ -34,6 +34,8 @@ _SIGNATURES = {
     "zstd": rb"\x28\xb5\x2f\xfd",
     "lz4": rb"\x04\x22\x4d\x18",
 }
+# The first bytes of the hidden file that Hadoop puts beside each file that it writes to a disk.
+_CHECKSUM_FILE = b"crc\0"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 _TASK_BYTES = 128 * 2**20
@@ -164,6 +166,8 @@ def _inspected(stores: Stores, uri: str | None) -> dict:
     try:
         with file_system.open_input_file(path) as file:
             start = file.read(16)
+            if start.startswith(_CHECKSUM_FILE):
+                return version | {"has_records": False}
             file.seek(0)
             compression = next((name for name, signature in _SIGNATURES.items() if re.match(signature, start)), None)
             return version | (_unpacked_opening(file, compression) if compression else _opening(file))

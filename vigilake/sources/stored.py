@@ -196,7 +196,10 @@ class StoredTable:
     def _finish_swaps(self) -> None:
         pending = self._journal / "pending"
         for run_id in pending.names():
-            plan = json.loads(pending.read_text(run_id))
+            # A reader may get here while the writer is still at it. Then each move is made by whoever comes first.
+            if (text := pending.read_text(run_id)) is None:
+                continue
+            plan = json.loads(text)
             staging = self.root / f"_staging/{plan['swap']}"
             staging.move_files(staging.visible_files(self._depth), self.root)
             self.root.move_files(plan["outgoing"], self.retired / f"swap={plan['swap']}", suffix=".retired")
