@@ -27,6 +27,10 @@ THRESHOLDS = {"volume": 3.0, **dict.fromkeys(MEASURES, 4.5)}
 # large file would stand out.
 _DRIFT = 0.2
 
+# The measures are skewed, so the mean of a few records strays further than a normal one would: two rejects in a row
+# are no rarity. Its variance is doubled at this many records, and the allowance fades as they grow.
+_SMALL_SAMPLE_ALLOWANCE = 3
+
 _LEAST_VOLUME_VARIANCE = 0.25
 
 # Lags are counted in bins that widen with them, up to ten thousand years. Each bin starts with a small count, so
@@ -193,7 +197,7 @@ def _lag_ranks(history: DataFrame) -> DataFrame:
 
 
 def _score(count: Column, deviation: Column, past_records: Column) -> Column:
-    error = F.sqrt(1 / count + 1 / past_records + _DRIFT**2)
+    error = F.sqrt((1 + _SMALL_SAMPLE_ALLOWANCE / count) / count + 1 / past_records + _DRIFT**2)
     return deviation / count / error
 
 
