@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.operators.skew import lookup
-from vigilake.sources.scratch import materialize, measured
+from vigilake.sources.scratch import in_few_files, materialize, measured
 
 EDGES_PER_CHUNK = 2_000_000
 
@@ -39,12 +39,12 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     expected number of passes grows with the logarithm of a cluster's size even for a long chain.
     """
     # A plain `!=` would turn the lookup that found the edges into a true inner join.
-    edges = materialize(edges.where(~F.col("a").eqNullSafe(F.col("b"))))
+    edges, remaining = measured(edges.where(~F.col("a").eqNullSafe(F.col("b"))), F.count("*"))
     merges = []
     while True:
-        roots = materialize(_nearby_roots(edges, edges_per_chunk))
+        roots = materialize(in_few_files(_nearby_roots(edges, edges_per_chunk), 2 * remaining))
         merges.append(roots)
-        edges, remaining = measured(_contracted(edges, roots), F.count("*"))
+        edges, remaining = measured(in_few_files(_contracted(edges, roots), remaining), F.count("*"))
         if not remaining:
             break
 

@@ -98,6 +98,11 @@ class Series:
         sliced, several = measured(numbered, F.min("_slice") < F.max("_slice"))
         return cls(sliced, keys, order, _split_keys(sliced, keys) if several else None)
 
+    @classmethod
+    def of_few(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
+        """Like `of`, without any shuffle, for rows that are known to be few enough for one slice."""
+        return cls(rows.coalesce(1).withColumn("_slice", F.lit(0)), keys, order, None)
+
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""

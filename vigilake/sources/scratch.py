@@ -12,6 +12,8 @@ from vigilake.sources.folders import WITHOUT_CRC_FILES, Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_NARROW_ROWS_PER_FILE = 50_000
+
 _made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
 
 
@@ -73,6 +75,11 @@ def measured(rows: DataFrame, *aggregates: Column, location: str | None = None)
     return table, *(values[name] for name in named)
 
 
+def in_few_files(rows: DataFrame, count: int) -> DataFrame:
+    """Prepare about `count` narrow rows for storing, so that they do not make a tiny file for each partition."""
+    return rows.coalesce(count // _NARROW_ROWS_PER_FILE + 1)
+
+
 @contextmanager
 def working_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder in the shared folder that goes as the block ends, for a table as large as a job's input."""
