@@ -6,7 +6,7 @@ threshold, and applying it is a filter. A document that is taken for one budget
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,19 +45,28 @@ class Census:
             F.sum("source_size"),
             F.sum(F.coalesce(F.octet_length("source"), F.lit(0)) + _BYTES_PER_SOURCE),
         )
-        return cls(documents, sources, total_size or 0, source_bytes or 0, seed)
+        census = cls(documents, sources, total_size or 0, source_bytes or 0, seed)
+        return replace(census, sources=sources.coalesce(1)) if census.has_few_sources() else census
+
+    def has_few_sources(self, rows_per_source: int = 1) -> bool:
+        """Whether a table with so many rows for each source is small enough for one task, and for a broadcast."""
+        return self.source_bytes * rows_per_source <= MOST_BROADCAST_BYTES
+
+    def in_order(self, sources: DataFrame, *order: str) -> Series:
+        """A table of sources as one series, however many there are."""
+        as_series = Series.of_few if self.has_few_sources() else Series.of
+        return as_series(sources.withColumn("corpus", F.lit(0)), ["corpus"], order)
 
     def rotating_weights(self, weights: Sequence[float]) -> DataFrame:
         """Deal out weights, over and over, to the sources in code point order with null last."""
-        named = self.sources.select("source", F.col("source").isNull().alias("unnamed"), F.lit(0).alias("corpus"))
-        ranked = Series.of(named, ["corpus"], ["unnamed", "source"]).before(rank=total(F.lit(1))).rows
+        named = self.sources.select("source", F.col("source").isNull().alias("unnamed"))
+        ranked = self.in_order(named, "unnamed", "source").before(rank=total(F.lit(1))).rows
         turn = (F.coalesce("rank", F.lit(0)) % len(weights)).cast("int")
         return ranked.select("source", F.lit([float(weight) for weight in weights])[turn].alias("weight"))
 
     def with_sources(self, rows: DataFrame, table: DataFrame, rows_per_source: int = 1) -> DataFrame:
         """Join rows to a table by `source`. However many rows one source has, they stay spread over the tasks."""
-        small = self.source_bytes * rows_per_source <= MOST_BROADCAST_BYTES
-        return lookup(rows, F.broadcast(table) if small else table, ["source"], "inner")
+        return lookup(rows, F.broadcast(table) if self.has_few_sources(rows_per_source) else table, ["source"], "inner")
 
 
 @dataclass(frozen=True, eq=False)
@@ -134,11 +143,10 @@ def _targets(census: Census, weights: DataFrame, budgets: Sequence[float], most_
     """
     given = weights.groupBy(F.col("source").cast("string").alias("source")).agg(F.max("weight").alias("weight"))
     weight, room = F.col("weight"), F.col("source_size") * float(most_passes)
-    sources = materialize(
-        lookup(census.sources, given, ["source"]).withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-    )
-    vessels = sources.where(weight > 0).withColumns({"full_at": room / weight, "corpus": F.lit(0)})
-    ordered = Series.of(vessels, ["corpus"], ["full_at", "source"]).before(full=total(room)).after(later=total(weight))
+    weighed = lookup(census.sources, given, ["source"])
+    sources = materialize(weighed.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0))))
+    vessels = sources.where(weight > 0).withColumn("full_at", room / weight)
+    ordered = census.in_order(vessels, "full_at", "source").before(full=total(room)).after(later=total(weight))
     full, sharing = F.coalesce("full", F.lit(0.0)), weight + F.coalesce("later", F.lit(0.0))
     levels = ordered.rows.agg(*(F.max((budget * census.total_size - full) / sharing) for budget in budgets)).first()
 

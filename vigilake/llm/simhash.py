@@ -21,7 +21,7 @@ from vigilake.llm.corpus import ROW_KEY, keyed_texts, without
 from vigilake.llm.words import Words
 from vigilake.operators.components import connected_components
 from vigilake.operators.skew import lookup
-from vigilake.sources.scratch import materialize, measured
+from vigilake.sources.scratch import in_few_files, measured
 
 SHINGLE_WORDS = 4
 MOST_DIFFERING_BITS = 4
@@ -45,20 +45,19 @@ def near_duplicate_groups(
     fingerprint zero and so form a group. A bit that exactly half of the shingles set is 0. Repeated rows get equal
     results, null ids never lead a group that has another, and an empty table gives no rows.
     """
-    return _groups(docs, shingle_words, most_bits).select("doc_id", "fingerprint", "component_id")
+    rows, count = _fingerprinted(docs, shingle_words)
+    return _with_components(rows, count, most_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_DIFFERING_BITS
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each group. Of a repeated row one stays."""
-    rows = _groups(docs, shingle_words, most_bits).groupBy(*ROW_KEY)
-    leads = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    verdicts, repeated = measured(
-        rows.agg(leads.alias("leads"), F.count("*").alias("rows")), F.count_if(F.col("leads") & (F.col("rows") > 1))
-    )
-    kept = without(docs, verdicts.where(~F.col("leads")))
-    return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
+    rows, count = _fingerprinted(docs, shingle_words)
+    follows = ~F.col("doc_id").eqNullSafe(F.col("component_id"))
+    kept = without(docs, in_few_files(_with_components(rows, count, most_bits).where(follows), count))
+    has_repeated_ids = rows.select("doc_id").distinct().count() < count
+    return kept.dropDuplicates(["doc_id", "text"]) if has_repeated_ids else kept
 
 
 def fingerprints_of(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -111,21 +110,25 @@ def link_fingerprints(distinct: DataFrame, count: int, most_bits: int, longest_l
     return members.select("members").mapInArrow(lambda batches: _forests(batches, most_bits), "a bigint, b bigint")
 
 
-def _groups(docs: DataFrame, shingle_words: int, most_bits: int) -> DataFrame:
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, int]:
     def fingerprinted(piece: pa.RecordBatch) -> dict:
         keys = {name: piece[name] for name in ("doc_id", *ROW_KEY)}
         return {**keys, "fingerprint": fingerprints_of(piece["text"], shingle_words)}
 
     texts = keyed_texts(docs)
-    rows = materialize(map_pieces(texts, fingerprinted, f"{texts.drop('text').schema.toDDL()}, fingerprint bigint"))
+    rows = map_pieces(texts, fingerprinted, f"{texts.drop('text').schema.toDDL()}, fingerprint bigint")
+    return measured(rows, F.count("*"))
+
+
+def _with_components(rows: DataFrame, count: int, most_bits: int) -> DataFrame:
     # Exact copies, however many, take part in the search as one fingerprint.
-    distinct, count = measured(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), F.count("*"))
-    clusters = connected_components(link_fingerprints(distinct, count, most_bits).distinct())
+    firsts = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct, count = measured(in_few_files(firsts, count), F.count("*"))
+    edges = in_few_files(link_fingerprints(distinct, count, most_bits).distinct(), count)
+    clusters = connected_components(edges).withColumnRenamed("node", "fingerprint")
 
-    linked = distinct.join(clusters.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    leaders = linked.groupBy("cluster").agg(F.min("first_id").alias("leader"))
-    led = lookup(clusters, leaders, ["cluster"]).select(F.col("node").alias("fingerprint"), "leader")
-    components = distinct.join(led, "fingerprint", "left")
+    leaders = distinct.join(clusters, "fingerprint").groupBy("cluster").agg(F.min("first_id").alias("leader"))
+    components = distinct.join(lookup(clusters, leaders, ["cluster"]), "fingerprint", "left")
     components = components.select("fingerprint", F.coalesce("leader", "first_id").alias("component_id"))
     return lookup(rows, components, ["fingerprint"])
 
