@@ -3,6 +3,7 @@
 import random
 import re
 import textwrap
+from itertools import pairwise
 
 import pytest
 
@@ -17,30 +18,70 @@ def normalised(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", text.lower().replace("licence", "license").replace("https", "http"))
 
 
-def closest(text: str) -> tuple[float, str]:
-    def bigrams(passage):
-        return set(zip(normalised(passage), normalised(passage)[1:]))
+def dice(*passages: str) -> float:
+    first, second = (set(pairwise(normalised(passage))) for passage in passages)
+    return 2 * len(first & second) / (len(first) + len(second))
 
-    def dice(first, second):
-        return 2 * len(first & second) / (len(first) + len(second))
 
-    scores = ((dice(bigrams(text), bigrams(template.text)), template.license) for template in STANDARD_TEMPLATES)
+def closest(text: str) -> tuple[float, str]:
+    scores = ((dice(text, template.text), template.license) for template in STANDARD_TEMPLATES)
     return min(scores, key=lambda score: (-score[0], score[1]))
 
 
+def best_whole_passage(result: dict) -> tuple[float | None, str | None]:
+    whole = ((match["dice"], match["license"]) for match in result["matches"] if not match["embedded"])
+    return next(whole, (None, None))
+
+
 @pytest.mark.parametrize("least_dice", [0.8, 0.55])
 def test_the_filters_lose_no_match(spark, least_dice):
     draw, texts = random.Random(0), []
-    for template in draw.choices(STANDARD_TEMPLATES, k=150) + list(STANDARD_TEMPLATES[-18:]):
+    for template in draw.choices(STANDARD_TEMPLATES, k=150) + list(STANDARD_TEMPLATES[-36:]):
         # Notices that are damaged on purpose: words are left out, and others added.
         kept = [word for word in normalised(template.text) if draw.random() > 0.1]
         texts.append(" ".join([*kept, prose(len(texts), draw.randint(0, len(kept) // 2))]))
 
     results = by_id(scan_licenses(corpus(spark, texts), least_dice=least_dice))
     expected = [best if best[0] >= least_dice else (None, None) for best in map(closest, texts)]
-    assert [(results[number]["dice"], results[number]["license"]) for number in range(len(texts))] == expected
+    assert [best_whole_passage(results[number]) for number in range(len(texts))] == expected
     assert 10 < expected.count((None, None)) < 150
 
+    embedded = [match for result in results.values() for match in result["matches"] if match["embedded"]]
+    assert embedded
+    for match in embedded:
+        own = [dice(match["passage"], t.text) for t in STANDARD_TEMPLATES if t.license == match["license"]]
+        assert match["dice"] in own and match["dice"] >= least_dice
+    for result in results.values():
+        best = min(((-match["dice"], match["license"]) for match in result["matches"]), default=None)
+        assert best == (result["license"] and (-result["dice"], result["license"]))
+
+
+def test_every_template_is_found_in_the_middle_of_a_sentence(spark):
+    texts = [f"{prose(1, 400)} {' '.join(normalised(t.text))} {prose(2, 400)}" for t in STANDARD_TEMPLATES]
+    found = bag(scan_licenses(corpus(spark, texts)), "doc_id", "licenses", "dice")
+    assert found == {(number, (template.license,), 1.0): 1 for number, template in enumerate(STANDARD_TEMPLATES)}
+
+
+def test_notices_that_run_on_are_told_from_their_relatives(spark):
+    full_bsd = max((t.text for t in STANDARD_TEMPLATES if t.license == "BSD-3-Clause"), key=len)
+    reworded_bsd = " ".join(normalised(full_bsd.replace("the copyright holder", "Nobody Ltd")))
+    expected = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ("MIT",),
+        "Copyright 2020 Nobody and the other authors, all rights reserved": ("LicenseRef-All-Rights-Reserved",),
+        "Our code is released under the ISC\nlicense and our data distributed under CC BY-SA 4.0 for now": (
+            "CC-BY-SA-4.0",
+            "ISC",
+        ),
+        f"{prose(1, 30)} this work is hereby licensed under the GNU General Public License, version 3": ("GPL-3.0",),
+        "int x; // SPDX-License-Identifier: Apache-2.0 as agreed with all of the authors": ("Apache-2.0",),
+        f"{prose(2, 500)} {reworded_bsd} {prose(3, 500)}": ("BSD-3-Clause",),
+        "and it is licensed under the MIT license " * 200: ("MIT",),
+        "The bar is licensed under the laws of the state, and the general public may come": (),
+    }
+    results = by_id(scan_licenses(corpus(spark, list(expected))))
+    assert [tuple(results[number]["licenses"]) for number in range(len(expected))] == list(expected.values())
+    assert [match["passage"] for match in results[0]["matches"]] == ["licensed under the mit license"]
+
 
 def test_notices_are_found_as_sentences_lines_comment_blocks_and_whole_texts(spark):
     full_mit = max((t.text for t in STANDARD_TEMPLATES if t.license == "MIT"), key=len)

@@ -1,4 +1,4 @@
-"""The wordings by which licences are recognised: short notices, standard headers and short full texts.
+"""The wordings by which licences are recognised: short notices, tags, standard headers and short full texts.
 
 Licences are named by their SPDX identifiers. Case and punctuation do not matter.
 """
@@ -115,6 +115,7 @@ _GRANTS_AND_RESTS = {
 
 STANDARD_TEMPLATES = (
     *(Template(key, f"{opening} {name}") for key, names in _NAMES.items() for name in names for opening in _OPENINGS),
+    *(Template(key, f"SPDX-License-Identifier: {key}") for key in _NAMES),
     *(Template(key, _GNU_HEADER.format(name=name, version=version)) for key, (name, version) in _GNU_LICENSES.items()),
     *(Template(key, text) for key, (grant, rest) in _GRANTS_AND_RESTS.items() for text in (grant, grant + rest)),
     Template(

@@ -2,7 +2,8 @@
 
 A notice is a small part of most documents, so every sentence, line and paragraph is compared with the templates,
 and so is the whole text. Two filters that lose no match keep that cheap: a passage must hold one of a few cue
-bigrams, and it meets only the templates whose number of bigrams is near enough to its own.
+bigrams, and it meets only the templates whose number of bigrams is near enough to its own. A notice that runs on
+into other text is found by laying the templates over the text wherever it has one of their cues.
 """
 
 from collections.abc import Sequence
@@ -26,7 +27,7 @@ _BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"[\r\n]", r"(?<=[.!?])\s|[\r\n]")
 # Spellings that count as the same word.
 _EQUIVALENTS = {"licence": "license", "https": "http"}
 _ROUNDING_SLACK = 1e-9
-_TEMPLATE_DDL = "array<struct<license: string, bigrams: array<string>, fewest: int, most: int>>"
+_TEMPLATE_DDL = "array<struct<license: string, pairs: array<string>, bigrams: array<string>, fewest: int, most: int>>"
 
 
 def scan_licenses(
@@ -35,9 +36,11 @@ def scan_licenses(
     """One row for each row of `docs`, made without a shuffle.
 
     `matches` lists the passages that reach `least_dice` with some template, best first, each with the `license` of
-    its closest template and their `dice`. `licenses` has the distinct names in order, and `license` and `dice`
-    are those of the best match. Ties go to the name that sorts first. A text that is null, empty or without a
-    notice has empty lists and nulls, and an empty table gives no rows.
+    its closest template and their `dice`. Further licences may be found `embedded` in the rest of the text;
+    their `passage` is the normalised words that were compared. `licenses` has the distinct names in order,
+    and `license` and `dice` are those of the best match. Ties go to the name that sorts first. A text that is null,
+    empty or without a notice has empty lists and nulls, a text of any length is read whole, repeated rows each get
+    the same result, further columns are ignored, and an empty table gives no rows.
     """
     if not 0 < least_dice <= 1:
         raise ValueError("The least Dice coefficient must lie above 0 and not above 1")
@@ -49,13 +52,23 @@ def scan_licenses(
         return text.rlike(_pattern_for(cues))
 
     def match(passage: Column) -> Column:
-        return _given(_bigrams(passage), lambda bigrams: _closest(bigrams, catalogue).withField("passage", passage))
+        bigrams = F.array_distinct(_given(normalised_words(passage), _pairs))
+        return _given(bigrams, lambda bigrams: _closest(bigrams, catalogue).withField("passage", passage))
+
+    def embedded(rest: Column) -> Column:
+        found = _given(normalised_words(rest), lambda words: _embedded(words, catalogue, cues, least_dice))
+        return F.when(has_cue(rest), found).otherwise(F.array())
+
+    def with_embedded(whole: Column) -> Column:
+        rest = F.aggregate(whole["passage"], text, lambda left, passage: F.replace(left, passage, F.lit(" ")))
+        further = F.filter(_given(rest, embedded), lambda found: ~F.array_contains(whole["license"], found["license"]))
+        return F.concat(whole, further)
 
     text = F.col("text")
     passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in _BREAKS)))
-    candidates = F.when(has_cue(text), F.filter(passages, has_cue)).otherwise(F.array())
-    close = F.filter(F.transform(candidates, match), lambda found: found["dice"] >= least_dice - _ROUNDING_SLACK)
-    ordered = F.transform(F.sort_array(close), lambda found: found.dropFields("rank"))
+    close = _reaching(F.transform(F.filter(passages, has_cue), match), least_dice)
+    ranked = F.when(has_cue(text), F.sort_array(_given(close, with_embedded))).otherwise(F.array())
+    ordered = F.transform(ranked, lambda found: found.dropFields("rank"))
 
     matches = F.col("matches")
     return with_columns_once(docs.select("doc_id", whole_text()), {"matches": ordered}).select(
@@ -99,28 +112,89 @@ def _given(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _bigrams(text: Column) -> Column:
-    def pairs(words: Column) -> Column:
-        count = F.greatest(F.size(words) - 1, F.lit(0))
-        return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
+def _pairs(words: Column) -> Column:
+    """The bigrams in the order of the text, with their repeats."""
+    count = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
+
+
+def _dice(bigrams: Column, template: Column) -> Column:
+    shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
+    return 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
+
+
+def _match(name: Column, dice: Column, embedded: bool) -> Column:
+    """A match whose first field, `rank`, makes the best sort first."""
+    return F.struct((-dice).alias("rank"), name.alias("license"), dice.alias("dice"), F.lit(embedded).alias("embedded"))
+
 
-    return F.array_distinct(_given(normalised_words(text), pairs))
+def _reaching(matches: Column, least_dice: float) -> Column:
+    return F.filter(matches, lambda found: found["dice"] >= least_dice - _ROUNDING_SLACK)
 
 
 def _closest(bigrams: Column, catalogue: Column) -> Column:
     """The `license` and `dice` of the best template of a fitting size, or null if no size fits."""
 
     def scored(template: Column) -> Column:
-        shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
-        return _given(
-            2 * shared / (F.size(bigrams) + F.size(template["bigrams"])),
-            lambda dice: F.struct((-dice).alias("rank"), template["license"].alias("license"), dice.alias("dice")),
-        )
+        return _given(_dice(bigrams, template), lambda dice: _match(template["license"], dice, embedded=False))
 
     fitting = F.filter(catalogue, lambda template: F.size(bigrams).between(template["fewest"], template["most"]))
     return F.array_min(F.transform(fitting, scored))
 
 
+def _embedded(words: Column, catalogue: Column, cues: Sequence[str], least_dice: float) -> Column:
+    """For each licence whose notice stands anywhere among the words, a match with the closest such stretch."""
+
+    def stretches(pairs: Column) -> Column:
+        def best_at(pair: Column, place: Column) -> Column:
+            sharing = F.filter(catalogue, lambda template: F.array_contains(template["bigrams"], pair))
+            laid = F.transform(sharing, lambda template: _laid_over(template, pairs, place))
+            return F.when(pair.isin(list(cues)), F.array_min(_reaching(laid, least_dice)))
+
+        return F.array_compact(F.transform(pairs, best_at))
+
+    def closest_by_license(notices: Column) -> Column:
+        def closest(name: Column) -> Column:
+            own = F.filter(notices, lambda notice: notice["license"] == name)
+            return F.array_min(F.transform(own, quoted))
+
+        return F.transform(F.array_distinct(notices["license"]), closest)
+
+    def quoted(notice: Column) -> Column:
+        passage = F.array_join(F.slice(words, notice["start"] + 1, notice["end"] - notice["start"] + 1), " ")
+        return _match(notice["license"], notice["dice"], embedded=True).withField("passage", passage)
+
+    return _given(_given(_given(_pairs(words), stretches), _without_overlaps), closest_by_license)
+
+
+def _laid_over(template: Column, pairs: Column, place: Column) -> Column:
+    """Compare a template with the stretch that it covers when the bigram at `place` lies on its own copy of it.
+
+    A long text can hold a shorter licence word for word, so stretches are ranked by their size as well as their fit.
+    """
+    origin = place - F.array_position(template["pairs"], pairs[place]).cast("int") + 1
+    start, end = F.greatest(origin, F.lit(0)), origin + F.size(template["pairs"])
+
+    def stretch(dice: Column) -> Column:
+        rank = -dice * dice * F.size(template["bigrams"])
+        fields = {"rank": rank, "license": template["license"], "dice": dice, "start": start, "end": end}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    covered = F.array_distinct(F.slice(pairs, start + 1, end - start))
+    return _given(_given(covered, lambda bigrams: _dice(bigrams, template)), stretch)
+
+
+def _without_overlaps(stretches: Column) -> Column:
+    """Of neighbouring stretches that overlap, and so are readings of one notice, keep the best."""
+
+    def add(kept: Column, stretch: Column) -> Column:
+        last = F.try_element_at(kept, F.lit(-1))
+        replaced = F.array_append(F.slice(kept, 1, F.size(kept) - 1), F.least(last, stretch))
+        return F.when(stretch["start"] < last["end"], replaced).otherwise(F.array_append(kept, stretch))
+
+    return F.aggregate(stretches, F.slice(stretches, 1, 0), add)
+
+
 def _prepared(spark: SparkSession, templates: Sequence[Template], least_dice: float) -> tuple[Column, list[str]]:
     """The templates' bigrams and size bounds as a constant, and the cues.
 
@@ -133,7 +207,8 @@ def _prepared(spark: SparkSession, templates: Sequence[Template], least_dice: fl
     ratio, size = least_dice / (2 - least_dice), F.size("bigrams")
     bounded = (
         rows.toDF("license", "text")
-        .select("license", _bigrams(F.col("text")).alias("bigrams"))
+        .select("license", _given(normalised_words(F.col("text")), _pairs).alias("pairs"))
+        .withColumn("bigrams", F.array_distinct("pairs"))
         .withColumn("fewest", F.greatest(F.ceil(size * ratio - _ROUNDING_SLACK), F.lit(1)).cast("int"))
         .withColumn("most", F.floor(size / ratio + _ROUNDING_SLACK).cast("int"))
     )
