@@ -41,6 +41,21 @@ def test_the_shuffle_depends_on_the_seed_and_not_on_the_layout(spark, configure)
     assert len(bag(assign_shards(docs, 7, seed=1), "doc_id", "shard", "slot") & first) < 10
 
 
+@pytest.mark.parametrize("hot_id, hot_text", [("NULL", "string(id)"), ("7", "'the same'")])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, like_a_cluster, configure, hot_id, hot_text):
+    docs = spark.range(9000).selectExpr(
+        f"if(id % 3 = 0, {hot_id}, id) AS doc_id", f"if(id % 3 = 0, {hot_text}, string(id)) AS text"
+    )
+    sharded = assign_shards(docs, 7)
+    assert max(bag(sharded.withColumn("task", F.spark_partition_id()).where("slot >= 0"), "task").values()) < 2000
+    placed = bag(sharded, "doc_id", "text", "shard", "slot")
+    assert Counter(row[2:] for row in placed.elements()) == all_places(9000, 7)
+    assert Counter(row[:2] for row in placed.elements()) == bag(docs, "doc_id", "text")
+
+    configure({"spark.sql.shuffle.partitions": "1"})
+    assert bag(assign_shards(docs, 7), "doc_id", "text", "shard", "slot") == placed
+
+
 def test_files_hold_every_text_in_slot_order(spark, like_a_cluster, tmp_path):
     sharded = assign_shards(corpus(spark, [f"text {number}" for number in range(200)]), 3)
     write_shards(sharded, str(tmp_path / "shards"))

@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigilake.functions.projection import with_columns_once
-from vigilake.sources.scratch import measured
+from vigilake.operators.skew import Series, total
+from vigilake.sources.scratch import materialize, measured
 
 FEISTEL_ROUNDS = 6
 
 _BUCKETS_PER_PARTITION = 16
 _MOST_BUCKET_BITS = 20
+_SMALLEST_CROWD = 1000
+_ORDER = ("hashed", "tie")
 
 
 def assign_shards(
@@ -51,23 +54,34 @@ def number_rows(rows: DataFrame, key: str, ties: Sequence[str] = ()) -> tuple[Da
     """Each whole `row` with its `number` from 0, in the order of the key's hash, and how many there are.
 
     The hash range is cut into buckets. A first pass over the key alone counts their rows, and each bucket then
-    numbers its own rows from its offset, so there is neither a global sort nor a task that sees all rows.
+    numbers its own rows from its offset, so there is neither a global sort nor a task that sees all rows. A bucket
+    that one repeated key has filled beyond a task's fair share is numbered in slices, with the same outcome.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = min((partitions * _BUCKETS_PER_PARTITION).bit_length(), _MOST_BUCKET_BITS)
     hashed = F.xxhash64(key)
     bucketed = rows.select(
-        F.struct("*").alias("row"), hashed.alias("hashed"), F.shiftright(hashed, 64 - bits).alias("bucket")
+        F.struct("*").alias("row"),
+        hashed.alias("hashed"),
+        F.xxhash64(*ties, key).alias("tie"),
+        F.shiftright(hashed, 64 - bits).alias("bucket"),
     )
 
     # One row for each bucket, which bounds both this window and the broadcast.
     so_far = F.sum("count").over(Window.orderBy("bucket"))
     sizes = bucketed.groupBy("bucket").count().withColumn("offset", so_far - F.col("count"))
-    offsets, count = measured(sizes, F.sum("count"))
+    offsets, *totals = measured(sizes, F.sum("count"), F.max("count"))
+    count, fullest = (value or 0 for value in totals)
 
-    in_bucket = Window.partitionBy("bucket").orderBy("hashed", *(F.col("row")[name] for name in (key, *ties)))
-    ranked = bucketed.withColumn("rank", F.row_number().over(in_bucket) - 1).join(F.broadcast(offsets), "bucket")
-    return ranked.select("row", (F.col("offset") + F.col("rank")).alias("number")), count or 0
+    fair_share = max(count // partitions, _SMALLEST_CROWD)
+    if fullest <= fair_share:
+        ranked = _ranked(bucketed)
+    else:
+        crowded = F.broadcast(offsets.where(F.col("count") > fair_share))
+        in_slices = _ranked_in_slices(bucketed.join(crowded, "bucket", "left_semi"))
+        ranked = _ranked(bucketed.join(crowded, "bucket", "left_anti")).unionByName(in_slices)
+    number = F.col("offset") + F.col("rank")
+    return ranked.join(F.broadcast(offsets), "bucket").select("row", number.alias("number")), count
 
 
 def permuted(spark: SparkSession, number: Column, count: int, seed: int) -> Column:
@@ -85,6 +99,17 @@ def permuted(spark: SparkSession, number: Column, count: int, seed: int) -> Colu
     )
 
 
+def _ranked(bucketed: DataFrame) -> DataFrame:
+    return bucketed.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy(*_ORDER)) - 1)
+
+
+def _ranked_in_slices(bucketed: DataFrame) -> DataFrame:
+    # Equal rows can be cut apart only by ids of their own, and only stored ids are the same when a task is run again.
+    distinct = materialize(bucketed.withColumn("copy", F.monotonically_increasing_id()))
+    ranked = Series.of(distinct, ["bucket"], [*_ORDER, "copy"]).before(rank=total(F.lit(1))).rows
+    return ranked.fillna(0, ["rank"]).drop("copy")
+
+
 def _encrypted(number: Column, side: int, seed: int) -> Column:
     def one_round(value: Column, round_number: Column) -> Column:
         left, right = _over(value, side), value % side
