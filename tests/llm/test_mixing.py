@@ -54,6 +54,16 @@ def test_excess_is_reshared_until_no_source_is_over_its_limit(spark):
     assert_follows_the_standard_weights(dicts(queries.standard_mix(documents(spark, rows)).allocation()), rows)
 
 
+def test_a_source_without_ids_still_meets_its_target(spark):
+    rows = [document(None, f"text {n}", source="a") for n in range(200)]
+    rows += [document(n, f"text {n}", source="b") for n in range(200)]
+    docs = documents(spark, rows)
+    mix = queries.standard_mix(docs)
+    allocation = dicts(mix.allocation())
+    assert_follows_the_standard_weights(allocation, rows)
+    assert mix.apply(docs).count() == sum(row["copies"] for row in allocation)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [mixing.MOST_BROADCAST_BYTES, 0])
 def test_thresholds_cut_where_a_sort_would_and_are_nested(spark, like_a_cluster, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(mixing, "MOST_BROADCAST_BYTES", broadcast_bytes)

@@ -103,8 +103,8 @@ def plan_mix(census: Census, weights: DataFrame, budgets: Sequence[float] = (1.0
     `weights` has `source` and `weight`. A source with no positive weight gets nothing, and of several weights the
     largest counts. No target exceeds `most_passes` times its source; the excess goes to the others by weight.
     Documents are taken whole, so a source misses its target by at most half of one document. Rows with the same
-    id, or with none, share a draw and are taken together. Documents without words are drawn like any other and add
-    nothing, and a source that has only those is left out. An empty corpus gives an empty mix.
+    id share a draw and are taken together; rows without one draw by their text. Documents without words are drawn
+    like any other and add nothing, and a source that has only those is left out. An empty corpus gives an empty mix.
     """
     budgets = tuple(sorted({float(budget) for budget in budgets}))
     if not budgets or budgets[0] < 0 or most_passes < 1:
@@ -128,7 +128,8 @@ def plan_mix(census: Census, weights: DataFrame, budgets: Sequence[float] = (1.0
 
 
 def _draw(seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint")), 64 - DRAW_BITS)
+    doc_id = F.col("doc_id").cast("bigint")
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, F.when(doc_id.isNull(), whole_text())), 64 - DRAW_BITS)
 
 
 def _copies() -> Column:
