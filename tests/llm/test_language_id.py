@@ -59,6 +59,13 @@ def test_the_whole_text_counts(spark, classifier):
     assert row["lang_pred"] == "cc"
 
 
+def test_numbers_do_not_weaken_a_short_text(spark, classifier):
+    # A made-up card number, phone number and address.
+    texts = [prose(1, 4, "bb"), f"4111111111111111 {prose(1, 4, 'bb')} +1 (202) 555-0147 192.0.2.17 ４７"]
+    found = by_id(classifier.identify(corpus(spark, texts)))
+    assert found[1]["lang_pred"] == "bb" and found[1]["score"] == found[0]["score"]
+
+
 def test_a_stronger_l1_penalty_leaves_fewer_weights(spark, classifier):
     sparse = fit_classifier(documents(spark, labelled(range(240))), Training(l1=0.1))
     assert 0 < np.count_nonzero(sparse.weights) < np.count_nonzero(classifier.weights) / 2

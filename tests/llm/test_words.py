@@ -30,6 +30,13 @@ def test_terms_know_their_place_in_the_original_text(texts):
     assert list(zip(found.strings().to_pylist(), *found.code_point_spans())) == expected
 
 
+@settings(database=None, deadline=None)
+@given(TEXTS)
+def test_runs_of_letters_end_at_digits(texts):
+    expected = [run.lower() for text in texts for run in regex.findall(r"[\pL\pM]+", text)]
+    assert Words.letters(pa.array(texts)).strings().to_pylist() == expected
+
+
 def test_hashes_are_equal_exactly_for_equal_words():
     distinct = ["a" * length + tail for length in range(1, 140) for tail in ("", "b", "\x00")]
     first, second = Words.split(pa.array([" ".join(distinct), "\n\n".join(distinct)])).hashes().reshape(2, -1)

@@ -132,8 +132,11 @@ def fit_classifier(docs: DataFrame, training: Training = Training()) -> Language
 
 
 def ngram_counts(texts: pa.Array) -> Features:
-    """How often each text has each hashed n-gram of its lower-cased words, with a space before and after each."""
-    words = Words.terms(texts)
+    """How often each text has each hashed n-gram of its lower-cased words, with a space before and after each.
+
+    Digits are left out. They say nothing of the language, yet their n-grams are rare enough to outweigh a short text.
+    """
+    words = Words.letters(texts)
     data, offsets = words.spaced()
     characters = np.frombuffer((" " * LONGEST_NGRAM + data.tobytes().decode()).encode("utf-32-le"), "<u4")
     byte_bounds = offsets[words.bounds]

@@ -37,6 +37,12 @@ class Words:
         data, offsets = _bytes_of(pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")))
         return cls._where(data, offsets, (data > 0x7F) | _between(data, "a", "z") | _between(data, "0", "9"))
 
+    @classmethod
+    def letters(cls, texts: pa.Array) -> "Words":
+        """The runs of letters and marks, in lower case."""
+        data, offsets = _bytes_of(pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM]", " ")))
+        return cls._where(data, offsets, (data > 0x7F) | _between(data, "a", "z"))
+
     @classmethod
     def _where(cls, data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> "Words":
         edges = np.flatnonzero(np.diff(inside, prepend=False))
