@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training a language model.
 
 Each takes a DataFrame of documents with an integer `doc_id` and a `text`, and reads no column but those that its
-docstring names. Nothing else in the library depends on this package.
+docstring names. Bytes that are not valid UTF-8 are read as U+FFFD; filters pass them on as they are. Nothing else in
+the library depends on this package.
 """
 
 import sys

@@ -26,9 +26,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def whole_text() -> Column:
-    """The document's text, with null read as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+def whole_text(name: str = "text") -> Column:
+    """A column of text, with null read as empty and bytes that are not valid UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
 def words_of(text: Column) -> Column:

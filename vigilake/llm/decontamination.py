@@ -59,6 +59,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     the answer. Each leak has the `item_id` as text, `bm25_share`, `question_overlap` and `answer_overlap`; the overlap
     of a part without words is null. Null texts are empty on both sides, a repeated item is reported once, and
     repeated documents each get the same result. An empty benchmark leaves all clean, and no documents give no rows.
+    A text of any length is searched to its end, an overlap that equals its limit counts, a null id stays null, and
+    further columns are ignored.
     """
     items, parts = _items(benchmark)
     if parts == 1:
@@ -83,7 +85,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 def _items(benchmark: DataFrame) -> tuple[DataFrame, int]:
     """The distinct items, with a null `answer` where it is part of the `question`, and how many indexes they need."""
     if {"question", "answer"} <= set(benchmark.columns):
-        question, answer = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("question", "answer"))
+        question, answer = whole_text("question"), whole_text("answer")
     else:
         question, answer = whole_text(), F.lit(None).cast("string")
     items = benchmark.select(F.col("item_id").cast("string"), question.alias("question"), answer.alias("answer"))
