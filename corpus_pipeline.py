@@ -1,7 +1,8 @@
 """From raw documents to training shards: identify languages, deduplicate, decontaminate, mix and shuffle.
 
 Each stage takes all that the one before has kept. All but the last return the columns that they were given,
-whatever further ones there are, and every stage turns an empty table into an empty table.
+whatever further ones there are. Every stage reads texts of any length whole and turns an empty table into an empty
+table.
 
     spark-submit corpus_pipeline.py DATA_DIR SHARD_DIR
 """

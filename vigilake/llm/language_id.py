@@ -71,7 +71,8 @@ class LanguageClassifier:
         """One row for each row of `docs`: `doc_id`, `lang_pred` and its probability as `score`, from the whole text.
 
         A text that is null or has no letter is `und` with score 0, as is every text if no language was learned.
-        Ties go to the language that sorts first, and an empty table gives no rows.
+        Ties go to the language that sorts first, repeated rows each get the same result, a null id stays null,
+        further columns are ignored, and an empty table gives no rows.
         """
         return docs.select("doc_id", self.prediction(whole_text()).alias("found")).select("doc_id", "found.*")
 

@@ -105,7 +105,8 @@ def score_documents(docs: DataFrame, held_out: Column, training: Training = Trai
     `train_tokens`, `base_score` (log10 probability by the smoothed counts alone), `score` (log10 probability by the
     model) and `perplexity`. A null or empty text is one token, its end. A text of any length is read to its end with
     the state carried along. Repeated rows are each counted and scored. With nothing to learn from, every token is
-    unknown; an empty table gives no rows.
+    unknown; an empty table gives no rows. Words of equal count are ranked by their spelling, a null id stays null,
+    and further columns are ignored.
     """
     docs = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), whole_text())
     vocabulary = Vocabulary.of(docs.where(~F.col("held_out")))

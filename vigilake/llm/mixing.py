@@ -105,6 +105,8 @@ def plan_mix(census: Census, weights: DataFrame, budgets: Sequence[float] = (1.0
     Documents are taken whole, so a source misses its target by at most half of one document. Rows with the same
     id share a draw and are taken together; rows without one draw by their text. Documents without words are drawn
     like any other and add nothing, and a source that has only those is left out. An empty corpus gives an empty mix.
+    A text of any length is counted whole, a document that is as near the target taken as left is taken, and further
+    columns play no part, whatever their names.
     """
     budgets = tuple(sorted({float(budget) for budget in budgets}))
     if not budgets or budgets[0] < 0 or most_passes < 1:

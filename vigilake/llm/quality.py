@@ -63,7 +63,9 @@ def judge_quality(
     `labels` has `doc_id` and `quality` (1 is good), and should be a random sample of each stratum. Null labels are
     ignored, and a document that is called both good and bad counts as good. Null is a stratum of its own. A stratum
     with too few good labels to prove any cutoff safe is held to the base rules alone. A signal that equals its
-    cutoff passes. Null and empty texts have no words and fail the base rules; an empty table gives no rows.
+    cutoff passes. Null and empty texts have no words and fail the base rules; an empty table gives no rows. A text
+    of any length is measured whole, repeated rows count as one label and each get the same result, a row with a null
+    id has no label, and further columns are ignored.
     """
     signals = signals or standard_signals()
     measures = materialize(measure_texts(docs, stratum))

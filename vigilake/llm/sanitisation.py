@@ -56,7 +56,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), taxonomy: DataFrame | N
     Spans count code points of the original text and are ordered by start. Their kinds are those of the
     identifiers, `protected`, `generalised` and `removed`. Spans that overlap are masked as one, named after the first.
     A null text is empty, a text without spans is unchanged, repeated rows each get the same result, and an empty
-    table gives no rows. `taxonomy` is described at `revealing_terms`.
+    table gives no rows. A text of any length is searched to its end, a null id stays null, and further columns are
+    ignored. `taxonomy` is described at `revealing_terms`.
     """
     texts = keyed_texts(docs)
     replacements, size = measured(

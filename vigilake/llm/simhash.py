@@ -43,7 +43,8 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in `most_bits` bits or fewer, and `component_id` is the
     smallest id that links lead to. A text with fewer words than a shingle is one shingle. Null and empty texts have
     fingerprint zero and so form a group. A bit that exactly half of the shingles set is 0. Repeated rows get equal
-    results, null ids never lead a group that has another, and an empty table gives no rows.
+    results, null ids never lead a group that has another, and an empty table gives no rows. Every shingle of a text
+    votes, however long it is, and further columns are ignored.
     """
     rows, count = _fingerprinted(docs, shingle_words)
     return _with_components(rows, count, most_bits).select("doc_id", "fingerprint", "component_id")

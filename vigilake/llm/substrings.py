@@ -69,7 +69,8 @@ def remove_repeated_passages(
     on what is left. One row for each row of `docs`: `doc_id`, `n_words`, `n_removed`, and as `text` the kept words
     with one space between them. Null and empty texts give an empty text, and an empty table gives no rows. A row
     that is repeated, id and text, is one document, so each repeat gets the same result. Null ids come last, and
-    different texts under one id are ordered by their checksum. Runs are compared by 128-bit hashes.
+    different texts under one id are ordered by their checksum. A text of any length is searched to its end, and
+    further columns are ignored. Runs are compared by 128-bit hashes.
 
     Later copies of a whole text lose all their windows and are left out of the search. Anchors and windows are
     compared by plain aggregations, which tasks combine before the shuffle. A passage that a third of all documents
