@@ -46,6 +46,13 @@ def test_ingest_release_compact_and_ask(spark, cli, tables, tmp_path):
     assert cli("sql", statement, *tables, "--output", tmp_path / "answer") == 0
     assert bag(spark.read.parquet(str(tmp_path / "answer"))) == {(2, 0, 1, 2024): 1}
 
+    quoted_unit = """
+        SELECT max(DATE_DIFF('day', DATE(onset_date), DATE(report_date))) AS slowest, 'day' AS unit
+        FROM processed_adverse_events
+    """
+    assert cli("sql", quoted_unit, *tables, "--output", tmp_path / "lag") == 0
+    assert bag(spark.read.parquet(str(tmp_path / "lag"))) == {(1, "day"): 1}
+
 
 def test_the_whole_flow_and_a_report_as_csv(spark, cli, folders, tables, tmp_path, capsys):
     raw = write_files(tmp_path / "raw", {"a.csv": csv_text(VALID, FAULTY)})

@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -188,7 +189,12 @@ def _sql(spark: SparkSession, arguments: Arguments) -> None:
     ReportBook.of_catalog(catalog).register_views()
     register_typed_view(catalog.read(PROCESSED_TABLE))
     spark.catalog.setCurrentDatabase(catalog.database)
-    _deliver(spark.sql(arguments.statement), arguments)
+    _deliver(spark.sql(_with_bare_date_units(arguments.statement)), arguments)
+
+
+def _with_bare_date_units(statement: str) -> str:
+    """Saved statements often quote the unit, as in `DATE_DIFF('day', a, b)`, which Spark takes only without quotes."""
+    return re.sub(r"(?i)\b(date_diff\s*\(\s*)'([a-z]+)'(?=\s*,)", r"\1\2", statement)
 
 
 def _worklists(spark: SparkSession, arguments: Arguments) -> None:
