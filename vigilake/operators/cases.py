@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.functions.severity import severity_name, severity_rank
+from vigilake.operators.sieve import Sieve, split_repeated
 from vigilake.operators.skew import group_by_hash_first
 from vigilake.schema import CASE_KEY, PROCESSED_COLUMNS, SEVERITIES
 
@@ -16,17 +17,29 @@ def merge_versions(current: DataFrame, reports: DataFrame) -> DataFrame:
     The latest report_date wins, then the latest ingestion_timestamp, then the worst severity.
     """
     versions = _versions(current, stored=True).union(_versions(reports, stored=False))
+    # Most cases have a single version, which wins without being sorted or shuffled.
+    rivals, alone = split_repeated(versions, CASE_KEY)
+    unopposed = alone.select(*CASE_KEY, F.col("version").alias("latest"), F.col("version.stored").alias("known"))
     action = F.when(~F.col("known"), INSERTED).when(F.col("latest.stored"), UNCHANGED).otherwise(UPDATED)
     return (
-        group_by_hash_first(versions, *CASE_KEY)
+        group_by_hash_first(rivals, *CASE_KEY)
         .agg(F.max("version").alias("latest"), F.bool_or("version.stored").alias("known"))
+        .select(unopposed.columns)
+        .union(unopposed)
         .select(*CASE_KEY, "latest.*", action.alias("merge_action"))
         .select(*PROCESSED_COLUMNS, "merge_action")
     )
 
 
-def current_versions(versions: DataFrame) -> DataFrame:
-    """Of the rows of each case, the one that `merge_versions` lets win, with all its columns."""
+def current_versions(versions: DataFrame, revised: DataFrame | None = None) -> DataFrame:
+    """Of the rows of each case, the one that `merge_versions` lets win, with all its columns.
+
+    `revised`, if given, must name every case that has several rows. The others are then spared the shuffle.
+    """
+    if revised is not None:
+        rivals, alone = Sieve(revised, CASE_KEY, revised.count()).split(versions)
+        return current_versions(rivals).union(alone)
+
     others = [name for name in versions.columns if name not in PROCESSED_COLUMNS]
     latest = group_by_hash_first(versions, *CASE_KEY).agg(F.max(F.struct(*_order(), *others)).alias("latest"))
     return latest.select(*CASE_KEY, "latest.*").select(versions.columns)
