@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import NOON, VALID, bag
+from vigilake.operators.duplicates import new_records
 from vigilake.plans.compaction import compact
+from vigilake.plans.incremental import append_new_only
 from vigilake.sources.stored import StoredTable
 
 ROWS, FILES = 240_000, 12
@@ -34,3 +36,15 @@ def test_compaction_reads_a_large_study_in_small_tasks(spark, zones, monkeypatch
     read_files = StoredTable.read_files
     monkeypatch.setattr(StoredTable, "read_files", lambda zone, files: in_small_tasks(read_files(zone, files)))
     assert bag(compact(zones)) == {("S1", ROWS, ROWS, FILES, 1): 1}
+
+
+def test_appending_only_new_records_reads_the_batch_and_the_zone_in_small_tasks(spark, zones, tmp_path, monkeypatch):
+    records(spark).write.partitionBy("study_id").parquet(zones.processed.root.path)
+    records(spark, start=100).write.parquet(delivered := str(tmp_path / "delivered"))
+
+    def compared(batch, stored, *further):
+        return new_records(in_small_tasks(batch), in_small_tasks(stored), *further)
+
+    monkeypatch.setattr("vigilake.plans.incremental.new_records", compared)
+    assert append_new_only(spark.read.parquet(delivered), zones, "run").count() == 100
+    assert zones.processed.read().count() == ROWS + 100
