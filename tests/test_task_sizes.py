@@ -1,13 +1,17 @@
 """A task that shuffles records holds all that it has read, so it may read only a bounded part of a large table."""
 
+import re
+
 import pytest
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import NOON, VALID, bag
+from tests.support import NOON, VALID, bag, final_plan
 from vigilake.operators.duplicates import new_records
 from vigilake.plans.compaction import compact
 from vigilake.plans.incremental import append_new_only
+from vigilake.session import partitioned_write_settings, tuned
 from vigilake.sources.stored import StoredTable
 
 ROWS, FILES = 240_000, 12
@@ -31,6 +35,12 @@ def in_small_tasks(rows: DataFrame) -> DataFrame:
     return rows.where(F.assert_true(read_so_far < ROWS // 3, "one task has read too much").isNull())
 
 
+def grouping_tasks() -> Column:
+    """Aggregate: the tasks in which the rows of a group were first grouped."""
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    return F.collect_set(task("ingestion_timestamp")).alias("tasks")
+
+
 def test_compaction_reads_a_large_study_in_small_tasks(spark, zones, monkeypatch):
     records(spark).write.partitionBy("study_id").parquet(zones.processed.root.path)
     read_files = StoredTable.read_files
@@ -48,3 +58,25 @@ def test_appending_only_new_records_reads_the_batch_and_the_zone_in_small_tasks(
     monkeypatch.setattr("vigilake.plans.incremental.new_records", compared)
     assert append_new_only(spark.read.parquet(delivered), zones, "run").count() == 100
     assert zones.processed.read().count() == ROWS + 100
+
+
+def test_records_that_one_task_reads_are_grouped_by_many(spark):
+    new = new_records(records(spark).coalesce(1), records(spark, start=ROWS // 10).coalesce(1), grouping_tasks())
+    records_by_task = bag(new.select(F.explode("tasks")))
+    assert records_by_task.total() == ROWS // 10
+    assert max(records_by_task.values()) < records_by_task.total() / 3
+
+
+def test_the_many_copies_of_one_record_are_grouped_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
+    copies = records(spark).withColumn("adverse_event", F.lit(VALID["adverse_event"]))
+    (new,) = new_records(copies, records(spark), F.count("*").alias("copies"), grouping_tasks()).collect()
+    assert new.copies == ROWS
+    assert len(new.tasks) == FILES
+
+
+def test_a_partitioned_write_has_no_more_shuffle_partitions_than_a_task_can_stream_to(spark, zones):
+    with tuned(spark, partitioned_write_settings(spark)):
+        plan = final_plan(zones.processed.balanced(spark.range(10).toDF("study_id")))
+    partitions = int(re.search(r"hashpartitioning\(study_id#\w+, (\d+)\)", plan)[1])
+    assert partitions <= int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))

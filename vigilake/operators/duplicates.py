@@ -36,8 +36,11 @@ def repeated_records(processed: DataFrame) -> DataFrame:
 def new_records(batch: DataFrame, stored: DataFrame, *further: Column) -> DataFrame:
     """The records of a batch that `stored` lacks, each once, with any further aggregates over its copies."""
     both = batch.unionByName(stored.select(*FIELDS, F.lit(True).alias("stored")), allowMissingColumns=True)
+    # Most records have no copy, so a task that grouped them as it read them would hold all of its input. Dealt out by
+    # a hash, they are grouped in parts of even size, and even the copies of a single record can go to several tasks.
+    dealt = both.withColumn("_lot", F.hash(*FIELDS)).hint("rebalance", "_lot")
     return (
-        both.groupBy(*FIELDS)
+        dealt.groupBy(*FIELDS)
         .agg(F.count("stored").alias("stored_copies"), *further)
         .where(F.col("stored_copies") == 0)
         .drop("stored_copies")
